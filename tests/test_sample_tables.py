@@ -1,0 +1,10 @@
+"""Every query with an exact result, on the sample tables."""
+
+import pytest
+
+from tests.expectations import EXACT_QUERIES, check_query
+
+
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_query_matches_its_independent_statement(spark, data_dir, query):
+    check_query(spark, query, data_dir)
