@@ -191,8 +191,8 @@ def stream(
         raise MissingInput(f"{name} needs --points-table")
     rows = stream_raw(spark, table, source, files_per_batch)
     if every:
-        job.start(rows, processingTime=every)
-        spark.streams.awaitAnyTermination()
+        with job.running(rows, processingTime=every):
+            spark.streams.awaitAnyTermination()
     else:
         job.catch_up(rows)
     return job.result()

@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aforo.functions.numbers import DECIMAL, INTEGER, is_finite
+from aforo.functions.numbers import DECIMAL, is_finite
 from aforo.functions.text import matches
 
 # Texts by which publishers mean "no value".
@@ -66,20 +66,23 @@ def column_names(header: Column) -> Column:
     )
 
 
-def value_kind(value: Column) -> Column:
-    """The kind of one value as a bit, 0 for null.
+def kinds_of(values: Column) -> Column:
+    """The kinds among an array of non-null values, as bits. Once there is text, the rest cannot matter."""
 
-    Codes such as '007' and integers beyond 64 bits count as text, since a number would damage them.
-    """
-    fits = value.try_cast("bigint").isNotNull()
-    number_kind = (
-        F.when(matches(value, INTEGER), F.when(fits, _WHOLE).otherwise(_TEXT))
-        .when(is_finite(value.try_cast("double")), _FRACTIONAL)
-        .otherwise(_TEXT)
+    def add(kinds: Column, value: Column) -> Column:
+        return F.when(kinds >= _TEXT, kinds).otherwise(kinds.bitwiseOR(_kind(value)))
+
+    return F.aggregate(F.array_distinct(values), F.lit(0), add)
+
+
+def _kind(value: Column) -> Column:
+    """Codes such as '007' and integers beyond 64 bits count as text, since a number would damage them."""
+    is_fractional = value.contains(".") | value.contains("e") | value.contains("E")
+    number_kind = F.when(is_fractional, F.when(is_finite(value.try_cast("double")), _FRACTIONAL)).when(
+        value.try_cast("bigint").isNotNull(), _WHOLE
     )
     return (
-        F.when(value.isNull(), 0)
-        .when(matches(value, _NO_LEADING_ZERO + DECIMAL), number_kind)
+        F.when(matches(value, _NO_LEADING_ZERO + DECIMAL), F.coalesce(number_kind, F.lit(_TEXT)))
         .when(matches(value, "(?i)true|false"), _BOOLEAN)
         .otherwise(_TEXT)
     )

@@ -13,7 +13,8 @@ from aforo.functions.text import matches
 TIME_FORMATS = ("Y-M-D h:m:s", "D/M/Y h:m:s", "Y/M/D h:m:s", "Y-M-DTh:m:s", "D/M/Y")
 
 _CASTABLE_FORMATS = ("Y-M-D h:m:s", "Y-M-DTh:m:s")
-_FIELD_PATTERNS = {"Y": r"(?!0000)(?<Y>\d{4})", **{field: rf"(?<{field}>\d\d?)" for field in "MDhms"}}
+_FIELD_PATTERNS = {"Y": r"(?!0000)\d\d\d\d", **dict.fromkeys("MDhms", r"\d\d?+")}
+_FIELD_WIDTHS = {"Y": 4, **dict.fromkeys("MDhms", 2)}
 
 
 def parse_time(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
@@ -23,15 +24,31 @@ def parse_time(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
     and casting once avoids the exception that ``try_to_timestamp`` raises for every format that fails.
     """
     text = F.trim(text)
-    return F.coalesce(*(_as_castable(text, shape) for shape in formats)).try_cast("timestamp_ntz")
+    castable = [F.when(matches(text, _pattern(shape)), _as_castable(text, shape)) for shape in formats]
+    return F.coalesce(*castable).try_cast("timestamp_ntz")
+
+
+def _pattern(shape: str, capture: bool = False) -> str:
+    def piece(letter: str) -> str:
+        if letter not in _FIELD_PATTERNS:
+            return re.escape(letter)
+        return f"(?<{letter}>{_FIELD_PATTERNS[letter]})" if capture else _FIELD_PATTERNS[letter]
+
+    return "".join(map(piece, shape))
 
 
 def _as_castable(text: Column, shape: str) -> Column:
-    pattern = "".join(_FIELD_PATTERNS.get(letter, re.escape(letter)) for letter in shape)
+    """Rewrite a text of the given shape as Y-M-D h:m:s. Most texts are zero-padded, and need no second pattern."""
     if shape in _CASTABLE_FORMATS:
-        return F.when(matches(text, pattern), text)
+        return text
     fields = [f"${{{field}}}" if field in shape else "0" for field in "YMDhms"]
-    return F.when(matches(text, pattern), F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*fields)))
+    rewritten = F.regexp_replace(text, _pattern(shape, capture=True), "{}-{}-{} {}:{}:{}".format(*fields))
+    if not shape.endswith(" h:m:s"):
+        return rewritten
+    layout = "".join(letter * _FIELD_WIDTHS.get(letter, 1) for letter in shape)
+    date = F.concat_ws("-", *(text.substr(layout.index(field) + 1, _FIELD_WIDTHS[field]) for field in "YMD"))
+    clock = text.substr(layout.index(" hh") + 1, len(" hh:mm:ss"))
+    return F.when(F.length(text) == len(layout), F.concat(date, clock)).otherwise(rewritten)
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -44,9 +61,12 @@ def minutes(count: int) -> Column:
 
 
 def floor_time(time: Column | str, step_minutes: int) -> Column:
-    """Cut a time down to a multiple of ``step_minutes``, which must divide the hour."""
-    minute = F.minute(time) - F.minute(time) % step_minutes
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time), minute)
+    """Cut a time down to a multiple of ``step_minutes``; null stays null. Use one per projection or grouping.
+
+    ``date_trunc`` goes by way of the session's time zone. A time window is plain arithmetic, but would
+    drop the rows without a time if it saw them.
+    """
+    return F.when(F.isnotnull(time), F.window(F.coalesce(time, _epoch()), f"{step_minutes} minutes")["start"])
 
 
 def seconds_between(start: Column, end: Column) -> Column:

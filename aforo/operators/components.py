@@ -1,29 +1,34 @@
 """Connected components by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.storage import materialize
+from aforo.operators.expand import expand_rows
+from aforo.storage import materialize, materialize_and_count
 
+SMALL_GRAPH_EDGES = 200_000
 
-def connected_components(edges: DataFrame, group: str) -> DataFrame:
+
+def connected_components(edges: DataFrame, group: str, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Label the nodes of one undirected graph per ``group``; ``edges`` has the ends ``a`` and ``b``.
 
     Returns the group, ``node`` and ``component`` for every node with an edge. A component is named
     after one of its nodes. In each step every node merges into the neighbour with the least hash, so
-    even a long chain collapses in a logarithmic number of steps over an ever smaller graph.
+    even a long chain collapses in a logarithmic number of steps over an ever smaller graph. Once all
+    groups together are down to ``small_graph_edges``, each is finished inside a task.
     """
     merges = []
     for step in count():
-        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
-        if edges.isEmpty():
+        edges, n_edges = materialize_and_count(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+        if n_edges <= small_graph_edges:
             break
         merges.append(materialize(_choose_leaders(edges, group, step), "merges"))
         edges = _contract(edges, merges[-1], group)
 
-    labels = edges.select(group, F.col("a").alias("node"), F.col("a").alias("component"))
+    labels = _label_in_tasks(edges, group)
     for merged in reversed(merges):
         later = labels.withColumnRenamed("node", "leader")
         labels = merged.join(later, [group, "leader"], "left").select(
@@ -44,3 +49,26 @@ def _contract(edges: DataFrame, leaders: DataFrame, group: str) -> DataFrame:
         edges = edges.join(renamed, [group, end])
     ends = ("leader_a", "leader_b")
     return edges.select(group, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+
+def _label_in_tasks(edges: DataFrame, group: str) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    graphs = edges.groupBy(group).agg(F.collect_list(F.array("a", "b")).alias("edges"))
+    return expand_rows(graphs, _labels, ["edges"], f"node {node_type}, component {node_type}", keep=[group])
+
+
+def _labels(edges: list[list]) -> Iterator[tuple]:
+    """Union-find with path halving."""
+    parent = {node: node for edge in edges for node in edge}
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in edges:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    for node in parent:
+        yield node, root(node)

@@ -1,60 +1,58 @@
 """Joins that neither broadcast blindly nor send a hot key to one task."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from aforo.operators.partitions import task_count
+from aforo.operators.partitions import estimated_bytes, task_count
 from aforo.storage import materialize
 
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a table with few rows per key.
 
-    The lookup table is measured, and broadcast if it is within the session's broadcast threshold.
-    Beyond that, hot keys are salted over as many tasks as their share of the rows calls for.
-    Both inputs may be evaluated twice, so materialize one that is costly. ``how`` must be a join
-    that emits no unmatched lookup rows: inner, left, left_semi or left_anti.
+    A lookup table within the session's broadcast threshold is left for Spark to broadcast. One that
+    seems larger is stored first, since estimates of aggregates and joins run high. If it really is
+    larger, the keys of ``facts`` are counted, and each hot one is spread by a hash of the ``salt_by``
+    columns, by default all, over as many tasks as its share of the rows calls for.
+
+    ``how`` must be a join that emits no unmatched lookup rows: inner, left, left_semi or left_anti.
     """
-    keys = list(keys)
-    if byte_size(lookup) <= _broadcast_threshold(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), keys, how)
-
-    hot = _hot_keys(facts, keys)
-    if hot.isEmpty():
-        return facts.join(lookup, keys, how)
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted = facts.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*facts.columns), n_salts)
-    )
-    copies = lookup.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
-    )
-    return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with over half of a task's fair share of rows: at most two per task, whatever the data."""
-    rows_per_salt = max(1, facts.count() / (2 * task_count(facts.sparkSession)))
-    counts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-    return materialize(counts.where(F.col("_n_salts") > 1), "hot-keys")
-
-
-def byte_size(rows: DataFrame) -> int:
-    """The uncompressed size of the rows, measured by one aggregation."""
-    size = F.lit(8 + 8 * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    if not _is_broadcast_size(lookup):
+        lookup = materialize(lookup, "lookup")
+        if not _is_broadcast_size(lookup):
+            return _salted_join(facts, lookup, keys, how, salt_by or facts.columns)
+    return facts.join(lookup, list(keys), how)
+
+
+def _is_broadcast_size(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
+) -> DataFrame:
+    hot_keys = F.broadcast(_hot_keys(facts, keys))
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(hot_keys, "_key_hash", "left").fillna(1, ["_n_salts"])
+
+    salt = F.pmod(F.xxhash64(*salt_by), F.col("_n_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n_salts") - 1))
+    salted = with_salt_count(facts).select(*facts.columns, salt.alias("_salt"))
+    copies = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys, null included, with over half of a task's fair share of rows: at most two per task."""
+    n_shares, seen = 2 * task_count(facts.sparkSession), Observation()
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().observe(seen, F.sum("count").alias("n_rows"))
+    heaviest = materialize(counts.orderBy(F.desc("count")).limit(n_shares), "hot-keys")
+    rows_per_salt = max(1, (seen.get["n_rows"] or 0) / n_shares)
+    return heaviest.select("_key_hash", F.ceil(F.col("count") / rows_per_salt).alias("_n_salts"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed."""
@@ -13,7 +15,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def widen_scan(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a file scan that has too few splits to occupy the cores. Large scans stay as they are."""
+def widen_scan(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a file scan that is too small to be split for every core. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if estimated_bytes(scan) >= cores * _SMALLEST_SPLIT_BYTES else scan.repartition(cores, *keys)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer plans with: for a stored table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aforo.operators.components import connected_components
 from aforo.operators.joins import lookup_join
-from aforo.storage import materialize
+from aforo.storage import materialize, materialize_and_count
 
 WITNESSES = 16
 # A cell's side is the radius divided by this: its diagonal is within the radius, and neighbours
@@ -28,20 +28,15 @@ def proximity_clusters(points: DataFrame, group: str, point_id: str, radius: flo
 
     Only points of the same non-null ``group`` can be neighbours.
     """
-    located = materialize(points.withColumn("node", _cell(radius, 0)), "points")
-    components = connected_components(_touching_cells(located, group, radius), group)
-    cells = (
-        located.groupBy(group, "node")
-        .agg(F.min(point_id).alias("cluster_id"), F.count("*").alias("cluster_size"))
-        .join(components, [group, "node"], "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    located = materialize(points.withColumn("node", _cell(radius, 0).cast("string")), "points")
+    components = materialize(connected_components(_touching_cells(located, group, radius), group), "components")
+    labelled = lookup_join(located, components, [group, "node"], salt_by=[point_id]).withColumn(
+        "component", F.coalesce("component", "node")
     )
-    cells = materialize(cells, "cells")
-    clusters = cells.groupBy(group, "component").agg(
-        F.min("cluster_id").alias("cluster_id"), F.sum("cluster_size").alias("cluster_size")
+    clusters = labelled.groupBy(group, "component").agg(
+        F.min(point_id).alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    labelled = lookup_join(located, cells.select(group, "node", "component"), [group, "node"], "inner")
-    clustered = lookup_join(labelled, clusters, [group, "component"], "inner")
+    clustered = lookup_join(labelled, clusters, [group, "component"], "inner", salt_by=[point_id])
     return clustered.select(*points.columns, "cluster_id", "cluster_size")
 
 
@@ -56,11 +51,11 @@ def _touching_cells(points: DataFrame, group: str, radius: float) -> DataFrame:
     for level in count():
         cells = materialize(_summarize_cells(points, group, radius, level), "cell-summaries")
         pairs = _finer_pairs(open_pairs, cells, group) if level else _nearby_pairs(cells, group)
-        pairs = materialize(_judge(pairs, group, radius), "cell-pairs")
+        pairs, n_undecided = materialize_and_count(_judge(pairs, group, radius), "cell-pairs", only=~F.col("touch"))
         found = pairs.where("touch").select(group, "a", "b")
         touching = touching.union(found) if level else found
         open_pairs = pairs.where(~F.col("touch")).join(found, [group, "a", "b"], "left_anti")
-        if open_pairs.isEmpty():
+        if not n_undecided or (level and open_pairs.isEmpty()):
             return touching
         unsettled = open_pairs.select(group, F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
         placed = points.withColumn("cell", _cell(radius, level))

@@ -1,17 +1,13 @@
 """Breadth-first walks over the link graphs of many sites at once.
 
-Both walks take ``starts`` (``walk_id``, ``site``, ``url``) and ``links`` (``site``, ``page``, ``target``
-and a ``position`` that is unique within the page). A URL leads to the page named by its text before any
-fragment, and no link leaves its site.
-
-The links of each site are counted first. A site within ``SMALL_SITE_LINKS`` is walked inside one task,
-which finishes the great majority in a single pass however deep they are. The others advance together
+The links ahead of each walk are counted first. A walk with at most ``SMALL_GRAPH_LINKS`` runs inside one
+task, which finishes the great majority in a single pass however deep they go. The others advance together
 one level at a time through joins, so that no task holds their graph.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, Window
@@ -20,115 +16,126 @@ from pyspark.sql import functions as F
 from aforo.functions.urls import without_fragment
 from aforo.operators.expand import expand_rows
 from aforo.operators.joins import lookup_join
-from aforo.storage import materialize
+from aforo.storage import materialize, materialize_and_count
 
-SMALL_SITE_LINKS = 20_000
+SMALL_GRAPH_LINKS = 50_000
 
 
 def visit_order(
-    starts: DataFrame, links: DataFrame, max_visits: int, small_site_links: int = SMALL_SITE_LINKS
+    starts: DataFrame, links: DataFrame, max_visits: int, small_graph_links: int = SMALL_GRAPH_LINKS
 ) -> DataFrame:
-    """The first ``max_visits`` URLs of each walk, with ``visit_no``, ``depth`` and ``parent_url``."""
-    small, large = _split_by_size(starts, links, small_site_links)
-    visits = _walk_in_tasks(*small, max_visits)
-    return visits.unionByName(_visit_by_levels(*large, max_visits)) if large else visits
-
-
-def shortest_depths(starts: DataFrame, links: DataFrame, small_site_links: int = SMALL_SITE_LINKS) -> DataFrame:
-    """Every URL that a walk can reach, with the least number of links to it as ``depth``."""
-    small, large = _split_by_size(starts, links, small_site_links)
-    depths = _walk_in_tasks(*small, None).select("walk_id", "url", "depth")
-    return depths.unionByName(_depths_by_levels(*large)) if large else depths
-
-
-def _split_by_size(
-    starts: DataFrame, links: DataFrame, small_site_links: int
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Starts and links of the small sites, and of the large ones if there are any."""
-    sizes = links.groupBy("site").count()
-    large_sites = sizes.where(F.col("count") > small_site_links).select("site")
-    if large_sites.isEmpty():
-        return [starts, links], []
-    large_sites = materialize(large_sites, "large-sites")
-    small = [lookup_join(rows, large_sites, ["site"], "left_anti") for rows in (starts, links)]
-    large = [lookup_join(rows, large_sites, ["site"], "left_semi") for rows in (starts, links)]
-    return small, large
-
-
-def _walk_in_tasks(starts: DataFrame, links: DataFrame, max_visits: int | None) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("position", "page", "target")))
-    graphs = links.groupBy("site").agg(ordered.alias("links"))
+    """The first ``max_visits`` URLs of each walk, with ``visit_no``, ``depth`` and ``parent_url``.
+
+    ``starts`` has ``walk_id``, ``site`` and ``url``; ``links`` has ``site``, ``page``, ``target`` and a
+    ``position`` that is unique within the page. A URL leads to the page named by its text before any
+    fragment, and no link leaves its site.
+    """
+    large_sites = links.groupBy("site").count().where(F.col("count") > small_graph_links).select("site")
+    large_sites, n_large = materialize_and_count(large_sites, "large-sites")
+    if not n_large:
+        return _visit_in_tasks(starts, links, max_visits)
+    small, large = (lookup_join(starts, large_sites, ["site"], how) for how in ("left_anti", "left_semi"))
+    large_links = materialize(lookup_join(links, large_sites, ["site"], "left_semi").drop("site"), "links")
+    return _visit_in_tasks(small, links, max_visits).unionByName(_visit_by_levels(large, large_links, max_visits))
+
+
+def _visit_in_tasks(starts: DataFrame, links: DataFrame, max_visits: int) -> DataFrame:
+    ahead = links.select("site", F.struct("position", "page", "target").alias("link")).join(starts, "site")
+    walks = ahead.unionByName(starts, allowMissingColumns=True).groupBy("walk_id", "url")
     return expand_rows(
-        starts.join(graphs, "site", "left"),
-        partial(_walk, max_visits=max_visits),
+        walks.agg(F.sort_array(F.collect_list("link")).alias("links")),
+        partial(_visits, max_visits),
         ["url", "links.page", "links.target"],
-        "url string, visit_no int, depth int, parent_url string",
+        "visit_no int, url string, depth int, parent_url string",
         keep=["walk_id"],
     )
 
 
-def _walk(start: str, pages: list | None, targets: list | None, max_visits: int | None) -> Iterator[tuple]:
+def _visits(max_visits: int, start: str, pages: list[str], targets: list[str]) -> Iterator[tuple]:
     targets_of = defaultdict(list)
-    for page, target in zip(pages or (), targets or ()):
+    for page, target in zip(pages, targets):
         targets_of[page].append(target)
-    order, arrival = [start], {start: (0, None)}
-    for visit_no, url in enumerate(islice(order, max_visits), 1):
-        depth, parent = arrival[url]
-        yield url, visit_no, depth, parent
-        for target in targets_of.pop(url.partition("#")[0], ()):
-            if target not in arrival:
-                arrival[target] = (depth + 1, url)
-                order.append(target)
+    walk = _breadth_first({start: 0}, lambda url: targets_of.pop(url.partition("#")[0], ()))
+    for visit_no, visit in enumerate(islice(walk, max_visits), 1):
+        yield visit_no, *visit
 
 
 def _visit_by_levels(starts: DataFrame, links: DataFrame, max_visits: int) -> DataFrame:
-    # A page's first ``max_visits`` targets fill the walk on their own, so later ones are never reached.
-    # That bounds what one walk ranks per level by the square of ``max_visits``.
-    place = F.row_number().over(Window.partitionBy("page").orderBy("position"))
-    reachable = links.withColumn("position", place).where(F.col("position") <= max_visits)
-    reachable = materialize(reachable.drop("site"), "links")
+    """A walk keeps at most ``max_visits`` rows, and ranks only the new targets of that many pages."""
     walk = Window.partitionBy("walk_id")
-
-    def next_level(frontier: DataFrame, seen: DataFrame) -> DataFrame:
+    visits = starts.select("walk_id", "url").withColumns(
+        {"visit_no": F.lit(1), "depth": F.lit(0), "parent_url": F.lit(None).cast("string"), "n_queued": F.lit(1)}
+    )
+    for depth in count():
+        goes_on = (F.col("depth") == depth) & (F.col("n_queued") < max_visits)
+        visits, n_open = materialize_and_count(visits.where(F.col("visit_no") <= max_visits), "visits", only=goes_on)
+        if not n_open:
+            return visits.drop("n_queued")
         queued = (
-            frontier.where(F.col("n_queued") < max_visits)
-            .join(reachable, without_fragment(F.col("url")) == F.col("page"))
+            visits.where(goes_on)
+            .join(links, without_fragment(F.col("url")) == F.col("page"))
             .groupBy("walk_id", "n_queued", "target")
             .agg(F.min(F.struct("visit_no", "position", "url")).alias("via"))
             .withColumnRenamed("target", "url")
-            .join(seen, ["walk_id", "url"], "left_anti")
+            .join(visits, ["walk_id", "url"], "left_anti")
         )
-        return queued.select(
+        level = queued.select(
             "walk_id",
             "url",
             (F.col("n_queued") + F.row_number().over(walk.orderBy("via"))).cast("int").alias("visit_no"),
+            F.lit(depth + 1).alias("depth"),
             F.col("via.url").alias("parent_url"),
             (F.col("n_queued") + F.count("*").over(walk)).alias("n_queued"),
-        ).where(F.col("visit_no") <= max_visits)
-
-    first = starts.select("walk_id", "url").withColumns(
-        {"visit_no": F.lit(1), "parent_url": F.lit(None).cast("string"), "n_queued": F.lit(1).cast("bigint")}
-    )
-    return _expand_levels(first, next_level).drop("n_queued")
-
-
-def _depths_by_levels(starts: DataFrame, links: DataFrame) -> DataFrame:
-    links = materialize(links.select("page", "target"), "links")
-
-    def next_level(frontier: DataFrame, seen: DataFrame) -> DataFrame:
-        reached = frontier.join(links, without_fragment(F.col("url")) == F.col("page"))
-        targets = reached.select("walk_id", F.col("target").alias("url")).distinct()
-        return targets.join(seen, ["walk_id", "url"], "left_anti")
-
-    return _expand_levels(starts.select("walk_id", "url"), next_level)
-
-
-def _expand_levels(first: DataFrame, next_level: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``next_level(frontier, seen)`` until it finds nothing; return all rows with their depth."""
-    seen = materialize(first.withColumn("depth", F.lit(0)), "walk")
-    for depth in count():
-        frontier = seen.where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            return seen
-        found = next_level(frontier, seen).withColumn("depth", F.lit(depth + 1))
-        seen = materialize(seen.unionByName(found), "walk")
+        )
+        visits = visits.unionByName(level)
+
+
+def shortest_depths(pages: DataFrame, small_graph_links: int = SMALL_GRAPH_LINKS) -> DataFrame:
+    """``walk_id``, ``url`` and the least number of links, ``depth``, for every page that a walk can reach.
+
+    ``pages`` is a stored table with one row per ``walk_id`` and ``url``, the array of its ``targets``, and
+    ``is_start``. Each level leaves only the pages still ahead, so the work shrinks as it goes, and even a
+    large site finishes its long tail of deep pages inside one task.
+    """
+    depth = F.col("depth")
+    ahead = pages.select("walk_id", "url", "targets", F.when(F.col("is_start"), 0).alias("depth"))
+    levels, remainders = [], []
+    while True:
+        sizes = ahead.groupBy("walk_id").agg(
+            (F.sum(F.size("targets") + 1) > small_graph_links).alias("is_large"), F.count(depth).alias("n_frontier")
+        )
+        walks, n_large = materialize_and_count(sizes.where(F.col("n_frontier") > 0), "walks", only=F.col("is_large"))
+        sized = lookup_join(ahead, walks, ["walk_id"], "inner", salt_by=["url"])
+        remainders.append(sized.where(~F.col("is_large")))
+        if not n_large:
+            break
+        frontier = sized.where(F.col("is_large") & depth.isNotNull())
+        levels.append(frontier.select("walk_id", "url", depth))
+        reached = frontier.select("walk_id", F.explode("targets").alias("url"), (depth + 1).alias("depth")).distinct()
+        unreached = sized.where(F.col("is_large") & depth.isNull()).select("walk_id", "url", "targets")
+        ahead = materialize(unreached.join(reached, ["walk_id", "url"], "left"), "pages-ahead")
+    return reduce(DataFrame.unionByName, levels, _depths_in_tasks(reduce(DataFrame.unionByName, remainders)))
+
+
+def _depths_in_tasks(pages: DataFrame) -> DataFrame:
+    walks = pages.groupBy("walk_id").agg(F.collect_list(F.struct("url", "targets", "depth")).alias("pages"))
+    arguments = ["pages.url", "pages.targets", "pages.depth"]
+    return expand_rows(walks, _depths, arguments, "url string, depth int", keep=["walk_id"])
+
+
+def _depths(urls: list[str], targets: list[list[str]], depths: list[int | None]) -> Iterator[tuple]:
+    targets_of = dict(zip(urls, targets))
+    frontier = {url: depth for url, depth in zip(urls, depths) if depth is not None}
+    for url, depth, _ in _breadth_first(frontier, lambda url: targets_of.keys() & targets_of[url]):
+        yield url, depth
+
+
+def _breadth_first(starts: dict[str, int], targets_of: Callable[[str], Iterable[str]]) -> Iterator[tuple]:
+    """Yield ``(url, depth, parent)`` in order of visiting, from start URLs that share one depth."""
+    queue, seen = [(url, depth, None) for url, depth in starts.items()], set(starts)
+    for url, depth, parent in queue:
+        yield url, depth, parent
+        for target in targets_of(url):
+            if target not in seen:
+                seen.add(target)
+                queue.append((target, depth + 1, url))

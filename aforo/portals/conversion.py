@@ -9,22 +9,21 @@ from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.csv_fields import padded_values
 from aforo.functions.text import or_empty
 from aforo.functions.urls import entry_stem, local_name, table_stem, url_format
 from aforo.operators.columns import in_order
 from aforo.operators.expand import expand_rows
 from aforo.operators.joins import lookup_join
-from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, fitting_records
-from aforo.portals.downloads import csv_blocks, newest_downloads, successful
+from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, table_blocks
+from aforo.portals.downloads import newest_downloads, successful
 from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import fingerprints, http_failed
 from aforo.sources.csv_blocks import BLOCK_CHARACTERS
-from aforo.storage import OwnFolder, materialize, task_file_system
+from aforo.storage import OwnFolder, materialize, scratch_scope, task_file_system
 
 # Why a download is not converted, in the words of the ledger's note.
 REASON_NOTES = {
@@ -50,7 +49,7 @@ _PATH_NAME_LENGTH = 50
 def assess(files: DataFrame) -> DataFrame:
     """The outcome that converting each URL would have, without writing anything."""
     downloads = newest_downloads(files)
-    return _outcomes(_intake(downloads), _tally(csv_blocks(downloads)))
+    return _outcomes(_intake(downloads), _tally(table_blocks(downloads)))
 
 
 class Converter:
@@ -62,6 +61,7 @@ class Converter:
         self.ledger = VersionedTable(spark, f"{output_dir}/ledger", _LEDGER_SCHEMA)
         self._blocks_per_part = max(1, part_bytes // BLOCK_CHARACTERS)
 
+    @scratch_scope()
     def run(self, files: DataFrame, overwrite: bool = False) -> DataFrame:
         """Convert each URL's newest download, merge the outcomes into the ledger and return all of it.
 
@@ -74,47 +74,31 @@ class Converter:
         is_skipped = F.col("action") == "skipped"
         skipped = work.where(is_skipped).withColumns({name: F.col("before")[name] for name in _OUTCOME_COLUMNS})
         due = work.where(~is_skipped)
-        converted = self._convert(files.join(due, "file_id", "left_semi"), due)
-        updates = skipped.select(ledger.columns).unionByName(converted.select(ledger.columns))
-        self.ledger.replace(updates.unionByName(ledger.join(work, "url", "left_anti")))
-        return self.ledger.read()
 
-    def _convert(self, downloads: DataFrame, intake: DataFrame) -> DataFrame:
         run_folder = OwnFolder(self.spark, self.tables_dir, "run")
-        blocks = materialize(csv_blocks(downloads), "csv-blocks")
+        blocks = materialize(table_blocks(files.join(due, "file_id", "left_semi")), "csv-blocks")
         receipts = materialize(write_typed_tables(self._typed_blocks(blocks), str(run_folder)), "receipts")
-        written = receipts.groupBy(F.col("owner").alias("file_id")).agg(
-            F.sum(F.when(F.col("n_bytes") > 0, F.col("n_written"))).alias("n_written"), F.min("error").alias("error")
-        )
-        is_faulty = F.col("error").isNotNull() | ((F.col("n_tables") > 0) & ~F.col("n_written").eqNullSafe(F.col("n_rows")))
-        verified = _tally(blocks).join(written, "file_id", "left").withColumn(
-            "problem", F.when(is_faulty, "write_failed").otherwise(F.col("problem"))
-        )
-        verified = materialize(verified, "tallies")
-        _discard_parts(receipts, verified.where(F.col("problem") == "write_failed"), run_folder)
-
-        output = F.concat(F.lit(f"{run_folder}/"), _download_folder())
-        return _outcomes(intake, verified).withColumns(
-            {
-                "parquet_path": F.when(F.col("status") == "converted", output).otherwise(""),
-                "note": F.coalesce("error", "note"),
-            }
-        )
+        converted = _verified_outcomes(due, _tally(blocks), receipts, run_folder)
+
+        updates = skipped.select(ledger.columns).unionByName(converted.select(ledger.columns))
+        merged, faults = updates.unionByName(ledger.join(work, "url", "left_anti")), Observation()
+        write_failed = F.col("reason") == "write_failed"
+        self.ledger.replace(merged.observe(faults, F.count_if(write_failed).alias("count")))
+        if faults.get["count"]:
+            _discard_parts(receipts, self.ledger.read().where(write_failed), run_folder)
+        return self.ledger.read()
 
     def _typed_blocks(self, blocks: DataFrame) -> DataFrame:
-        schemas = column_kinds(blocks).groupBy(SOURCE_KEY).agg(
-            in_order("column_no", "column_name").alias("column_names"),
-            in_order("column_no", "data_type").alias("data_types"),
-        )
+        types = column_kinds(blocks).groupBy(SOURCE_KEY).agg(in_order("column_no", "data_type").alias("data_types"))
         entry_folder = _numbered_name("entry_no", entry_stem(F.col("entry_name")), ".parquet")
-        return lookup_join(blocks, materialize(schemas, "schemas"), SOURCE_KEY, "inner").select(
+        return lookup_join(blocks, types, SOURCE_KEY, "inner", salt_by=["block_no"]).select(
             F.col("file_id").alias("owner"),
             F.concat_ws("/", _download_folder(), entry_folder).alias("table"),
             F.floor(F.col("block_no") / self._blocks_per_part).alias("part_no"),
             "block_no",
             "column_names",
             "data_types",
-            F.transform(fitting_records(), lambda fields: padded_values(fields, F.size("header"))).alias("rows"),
+            "rows",
         )
 
 
@@ -140,15 +124,32 @@ def _plan_actions(intake: DataFrame, ledger: DataFrame, overwrite: bool) -> Data
 
 def _tally(blocks: DataFrame) -> DataFrame:
     opens_source = F.col("entry_no").isNotNull() & (F.col("block_no") == 0)
-    is_headless = opens_source & F.col("header").isNull()
-    counted = blocks.withColumn("n_fitting", F.size(fitting_records()))
-    return counted.groupBy("file_id").agg(
+    is_headless = opens_source & F.col("column_names").isNull()
+    return blocks.groupBy("file_id").agg(
         F.min("problem").alias("problem"),
         F.min(F.when(is_headless, F.col("entry_name"))).alias("failed_entry"),
-        F.count_if(opens_source & F.col("header").isNotNull()).cast("int").alias("n_tables"),
+        F.count_if(opens_source & ~is_headless).cast("int").alias("n_tables"),
         F.count_if(is_headless).cast("int").alias("n_failed"),
-        F.sum("n_fitting").alias("n_rows"),
-        F.sum(F.size("records") - F.col("n_fitting")).alias("n_rejected"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_rejected").alias("n_rejected"),
+    )
+
+
+def _verified_outcomes(intake: DataFrame, tallies: DataFrame, receipts: DataFrame, run_folder: OwnFolder) -> DataFrame:
+    """The outcomes with ``parquet_path``, once every output is checked against its source's row count."""
+    written = receipts.groupBy(F.col("owner").alias("file_id")).agg(
+        F.sum(F.when(F.col("n_bytes") > 0, F.col("n_written"))).alias("n_written"), F.min("error").alias("error")
+    )
+    is_short = (F.col("n_tables") > 0) & ~F.col("n_written").eqNullSafe(F.col("n_rows"))
+    verified = tallies.join(written, "file_id", "left").withColumn(
+        "problem", F.when(F.col("error").isNotNull() | is_short, "write_failed").otherwise(F.col("problem"))
+    )
+    output = F.concat(F.lit(f"{run_folder}/"), _download_folder())
+    return _outcomes(intake, verified).withColumns(
+        {
+            "parquet_path": F.when(F.col("status") == "converted", output).otherwise(""),
+            "note": F.coalesce("error", "note"),
+        }
     )
 
 
@@ -161,10 +162,11 @@ def _outcomes(intake: DataFrame, tallies: DataFrame) -> DataFrame:
         .otherwise(or_empty("problem"))
     )
     reason = F.col("reason")
+    failed_entries = F.format_string("entries without a header: %d, such as %s", "n_failed", "failed_entry")
     note = F.coalesce(
         F.when(reason == "http_error", F.format_string("HTTP %d", "http_status")),
         *(F.when(reason == name, text) for name, text in REASON_NOTES.items()),
-        F.when(F.col("n_failed") > 0, F.format_string("entries without a header: %d, such as %s", "n_failed", "failed_entry")),
+        F.when(F.col("n_failed") > 0, failed_entries),
     )
     judged = intake.join(tallies, "file_id", "left").withColumn("reason", first_reason)
     return judged.fillna(0, ["bytes", *_COUNTS]).withColumns(
@@ -184,7 +186,8 @@ def _download_folder() -> Column:
 
 
 def _numbered_name(number: str, name: Column, extension: str) -> Column:
-    return F.concat(F.col(number).cast("string"), F.lit("-"), F.substring(name, 1, _PATH_NAME_LENGTH), F.lit(extension))
+    short_name = F.substring(name, 1, _PATH_NAME_LENGTH)
+    return F.concat(F.col(number).cast("string"), F.lit("-"), short_name, F.lit(extension))
 
 
 def _discard_parts(receipts: DataFrame, failed: DataFrame, run_folder: OwnFolder) -> None:

@@ -3,11 +3,14 @@
 A source is one loose CSV or one CSV entry of a ZIP, identified by ``file_id`` and ``entry_no``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.functions.csv_fields import column_names, field_value, padded_values, type_of_kinds, value_kind
+from aforo.functions.csv_fields import column_names, kinds_of, padded_values, type_of_kinds
 from aforo.functions.text import matches
+from aforo.operators.columns import computed_once
 from aforo.operators.ranking import number_rows
 from aforo.portals.downloads import csv_blocks, newest_downloads, successful
 from aforo.sinks.formats import PARQUET
@@ -39,50 +42,62 @@ def quarantine_overlong(files: DataFrame, output_dir: str) -> DataFrame:
     return PARQUET.write(rejected, output_dir, "rejected_records")
 
 
-def fitting_records() -> Column:
-    """A block's records without the overlong ones."""
-    return F.filter("records", lambda fields: F.size(fields) <= F.size("header"))
+def table_blocks(downloads: DataFrame) -> DataFrame:
+    """The blocks of the downloads' sources as pieces of tables.
 
+    ``rows`` holds one value per column for each of the ``n_rows`` records that fit the header, and
+    ``n_rejected`` counts the others. ``columns`` sums up each column of the block, so that types can be
+    decided for a stored copy without reading its rows again.
+    """
+    n_columns = F.size("header")
+    fitting = F.filter("records", lambda fields: F.size(fields) <= n_columns)
 
-def cells(blocks: DataFrame, *keep: str) -> DataFrame:
-    """One row per field of each fitting record: ``column_no``, ``column_name`` and ``value``.
+    def summed_up(column: Column) -> Column:
+        counted = column.withField("kinds", kinds_of(column["values"])).withField("n_values", F.size(column["values"]))
+        return counted.dropFields("values")
 
-    A block without records gives one row per column with ``is_data`` false, so no column goes unseen.
-    """
-    named = blocks.withColumns({"records": fitting_records(), "names": column_names(F.col("header"))})
-    rows = explode_records(named, *SOURCE_KEY, *keep, "names", outer=True)
-    return rows.select("*", F.posexplode("names").alias("index", "column_name")).select(
-        *SOURCE_KEY,
-        *keep,
-        (F.col("index") + 1).alias("column_no"),
-        "column_name",
-        F.col("fields").isNotNull().alias("is_data"),
-        field_value(F.get("fields", F.col("index"))).alias("value"),
+    return (
+        csv_blocks(downloads)
+        .withColumn("rows", computed_once(F.transform(fitting, lambda fields: padded_values(fields, n_columns))))
+        .withColumns({"column_names": column_names(F.col("header")), "n_rows": F.size("rows")})
+        .withColumn("n_rejected", F.col("n_records") - F.col("n_rows"))
+        .withColumn("columns", F.transform(_block_columns(), summed_up))
+        .drop("header", "records", "records_before", "n_records")
     )
 
 
+def _block_columns() -> Column:
+    """Each column of a block as ``column_no``, ``column_name`` and its non-null ``values``."""
+
+    def column(name: Column, index: Column) -> Column:
+        values = F.array_compact(F.transform("rows", lambda row: row[index]))
+        return F.struct((index + 1).alias("column_no"), name.alias("column_name"), values.alias("values"))
+
+    return F.transform("column_names", column)
+
+
 def column_kinds(blocks: DataFrame, *keep: str) -> DataFrame:
-    """Per column of each source, the ``kinds`` of value in the whole file and the resulting ``data_type``."""
-    value = F.col("value")
-    columns = cells(blocks, *keep).groupBy(*SOURCE_KEY, *keep, "column_no", "column_name").agg(
-        F.bit_or(value_kind(value)).alias("kinds"),
-        F.count(value).alias("n_values"),
-        F.count_if(F.col("is_data") & value.isNull()).alias("n_nulls"),
+    """Per column of each source in :func:`table_blocks`, its ``kinds`` of value and the resulting ``data_type``."""
+    pieces = blocks.select(*SOURCE_KEY, *keep, "n_rows", F.inline("columns"))
+    columns = pieces.groupBy(*SOURCE_KEY, *keep, "column_no", "column_name").agg(
+        F.bit_or("kinds").alias("kinds"),
+        F.sum("n_values").alias("n_values"),
+        F.sum(F.col("n_rows") - F.col("n_values")).alias("n_nulls"),
     )
     return columns.withColumn("data_type", type_of_kinds(F.col("kinds")))
 
 
 def column_types(files: DataFrame) -> DataFrame:
     """Name, type and null count of each column of every source."""
-    columns = column_kinds(csv_blocks(newest_downloads(files)))
+    columns = column_kinds(table_blocks(newest_downloads(files)))
     return columns.select(*SOURCE_KEY, "column_no", "column_name", "data_type", "n_values", "n_nulls")
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """The columns that appear, vanish or change type between successive good downloads of a CSV."""
-    columns = column_kinds(csv_blocks(successful(files, "CSV")), "url")
-    schemas = columns.groupBy("url", "file_id").agg(F.collect_list(F.struct("column_name", "data_type")).alias("columns"))
-    editions = number_rows(materialize(schemas, "schemas"), "url", F.col("file_id"), F.shiftright("file_id", 16), "edition")
+    columns = column_kinds(table_blocks(successful(files, "CSV")), "url").groupBy("url", "file_id")
+    schemas = materialize(columns.agg(F.collect_list(F.struct("column_name", "data_type")).alias("columns")), "schemas")
+    editions = number_rows(schemas, "url", F.col("file_id"), F.shiftright("file_id", 16), "edition")
 
     # Each edition is the new side of its own comparison and the old side of the next.
     is_new = F.col("step") == 0
@@ -115,14 +130,18 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def guide_audit(files: DataFrame) -> DataFrame:
     """Whether each source is UTF-8, comma-separated, free of D/M/Y dates, and keeps numbers apart from text."""
-    value = F.col("value")
     source = [*SOURCE_KEY, "url", "encoding", "delimiter"]
-    flagged = cells(csv_blocks(newest_downloads(files)), *source[2:]).withColumn(
-        "is_numeric", matches(value, r"[+-]?\d++(?:[.,]\d++)?")
-    )
-    columns = flagged.groupBy(*source, "column_no").agg(
-        F.bool_or(value.rlike(r"\A\d\d?/\d\d?/\d{4}")).alias("has_local_date"),
-        (F.bool_or("is_numeric") & ~F.bool_and("is_numeric")).alias("is_mixed"),
+
+    def any_value(test: Callable[[Column], Column]) -> Column:
+        return F.bool_or(F.exists("values", test))
+
+    def is_numeric(value: Column) -> Column:
+        return matches(value, r"[+-]?\d++(?:[.,]\d++)?")
+
+    pieces = table_blocks(newest_downloads(files)).select(*source, F.inline(_block_columns()))
+    columns = pieces.withColumn("values", F.array_distinct("values")).groupBy(*source, "column_no").agg(
+        any_value(lambda value: value.contains("/") & value.rlike(r"\A\d\d?/\d\d?/\d{4}")).alias("has_local_date"),
+        (any_value(is_numeric) & any_value(lambda value: ~is_numeric(value))).alias("is_mixed"),
     )
     audit = columns.groupBy(*source).agg(
         (F.col("encoding") == "utf-8").alias("is_utf8"),
@@ -136,9 +155,12 @@ def guide_audit(files: DataFrame) -> DataFrame:
 
 def column_cardinality(files: DataFrame) -> DataFrame:
     """Per column name across all sources, the number of values and an estimate of the distinct ones."""
-    values = cells(csv_blocks(newest_downloads(files))).where(F.col("value").isNotNull())
+    pieces = table_blocks(newest_downloads(files)).select(*SOURCE_KEY, F.inline(_block_columns()))
+    distinct = F.posexplode(F.array_distinct("values")).alias("index", "value")
+    values = pieces.withColumn("n_values", F.size("values")).select("column_name", *SOURCE_KEY, "n_values", distinct)
     per_source = values.groupBy("column_name", *SOURCE_KEY).agg(
-        F.count("*").alias("n_values"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch")
+        F.sum(F.when(F.col("index") == 0, F.col("n_values"))).alias("n_values"),
+        F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"),
     )
     return per_source.groupBy("column_name").agg(
         F.count("*").alias("n_sources"),

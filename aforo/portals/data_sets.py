@@ -1,53 +1,55 @@
 """Combining CSV sources that share a header into one Parquet data set each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.errors import CheckFailed
-from aforo.functions.csv_fields import column_names, padded_values, type_of_kinds
+from aforo.functions.csv_fields import type_of_kinds
 from aforo.operators.columns import in_order
 from aforo.operators.joins import lookup_join
-from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, fitting_records
-from aforo.portals.downloads import csv_blocks, newest_downloads
+from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, table_blocks
+from aforo.portals.downloads import newest_downloads
 from aforo.sinks.formats import PARQUET
 from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
-from aforo.storage import OwnFolder, materialize
+from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope
 
 # Added to every data set, to tell which source each row came from.
 PROVENANCE_COLUMNS = ["source_file_id", "source_entry_no"]
 
 
+@scratch_scope()
 def union_by_header(files: DataFrame, output_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write one data set per distinct header, whatever the encodings and delimiters; return their index.
 
     The index is also kept as ``data_set_index``. Its ``path`` tells where each data set lies, and
     ``n_rows`` is read back from the written files.
     """
-    names_digest = F.sha2(F.to_json(column_names(F.col("header"))), 256)
-    blocks = materialize(csv_blocks(newest_downloads(files)).withColumn("data_set", names_digest), "csv-blocks")
+    names_digest = F.sha2(F.to_json("column_names"), 256)
+    blocks = materialize(table_blocks(newest_downloads(files)).withColumn("data_set", names_digest), "csv-blocks")
     data_sets = materialize(_describe(blocks, part_bytes), "data-sets")
 
-    def with_provenance(fields: Column) -> Column:
-        source = F.array(*(F.col(name).cast("string") for name in SOURCE_KEY))
-        return F.concat(padded_values(fields, F.size("header")), source)
-
     # Blocks are dealt over a data set's parts by hash, so even the largest is written by many tasks.
-    typed = lookup_join(blocks, data_sets, ["data_set"], "inner").select(
+    block_key = [*SOURCE_KEY, "block_no"]
+    provenance = F.array(*(F.col(name).cast("string") for name in SOURCE_KEY))
+    typed = lookup_join(blocks.drop("column_names"), data_sets, ["data_set"], "inner", salt_by=block_key).select(
         F.col("first_file_id").alias("owner"),
         "table",
-        F.pmod(F.xxhash64(*SOURCE_KEY, "block_no"), F.col("n_parts")).alias("part_no"),
+        F.pmod(F.xxhash64(*block_key), F.col("n_parts")).alias("part_no"),
         "block_no",
         F.concat("column_names", F.lit(PROVENANCE_COLUMNS)).alias("column_names"),
         F.concat("data_types", F.lit(["bigint"] * len(PROVENANCE_COLUMNS))).alias("data_types"),
-        F.transform(fitting_records(), with_provenance).alias("rows"),
+        F.transform("rows", lambda row: F.concat(row, provenance)).alias("rows"),
     )
     run_folder = OwnFolder(files.sparkSession, f"{output_dir}/data_sets", "run")
-    receipts = materialize(write_typed_tables(typed, str(run_folder)), "receipts")
-    if failure := receipts.where(F.col("error").isNotNull()).first():
+    failed = F.col("error").isNotNull()
+    receipts, n_failed = materialize_and_count(write_typed_tables(typed, str(run_folder)), "receipts", only=failed)
+    if n_failed:
+        failure = receipts.where(failed).first()
         run_folder.remove()
         raise CheckFailed(f"{failure.path} could not be written: {failure.error}")
 
-    written = receipts.groupBy(F.substring_index("path", "/", 1).alias("table")).agg(F.sum("n_written").alias("n_rows"))
+    table = F.substring_index("path", "/", 1).alias("table")
+    written = receipts.groupBy(table).agg(F.sum("n_written").alias("n_rows"))
     index = data_sets.join(written, "table").withColumn("path", F.concat(F.lit(f"{run_folder}/"), "table"))
     return PARQUET.write(index.drop("table", "data_set", "n_parts"), output_dir, "data_set_index")
 
@@ -60,7 +62,8 @@ def _describe(blocks: DataFrame, part_bytes: int) -> DataFrame:
         F.ceil(F.sum("n_bytes") / part_bytes).alias("n_parts"),
     )
     data_sets = columns.groupBy("data_set", "first", "n_sources", "n_parts").agg(
-        in_order("column_no", "column_name").alias("column_names"), in_order("column_no", "data_type").alias("data_types")
+        in_order("column_no", "column_name").alias("column_names"),
+        in_order("column_no", "data_type").alias("data_types"),
     )
     return data_sets.select(
         *(F.col("first")[name].alias(f"first_{name}") for name in SOURCE_KEY),

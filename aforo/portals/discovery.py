@@ -15,7 +15,7 @@ from aforo.functions.urls import RESOURCE_FORMATS, authority, mentioned_urls, ur
 from aforo.operators.joins import lookup_join
 from aforo.operators.ranking import number_rows
 from aforo.portals.links import MAX_PAGES, LinkGraph
-from aforo.storage import materialize
+from aforo.storage import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
@@ -132,9 +132,8 @@ class Discovery:
         if only_without_direct:
             served = self._direct().select("portal_id").distinct()
             openings = lookup_join(openings, served, ["portal_id"], "left_anti")
-        links = self.graph.resource_links.where(F.col("first_written").isNotNull())
-        offers = openings.join(links.select("page_url", "url", "first_written.*", "n_resources"), "page_url")
-        taken = _first_offers(_within_page_limit(materialize(offers, "offers"), self.max_per_page))
+        offers = openings.join(self.graph.resource_links().where(~F.col("is_blank")), "page_url")
+        taken = _first_offers(_within_page_limit(offers, self.max_per_page))
         return taken.withColumnRenamed("title", "resource_title").withColumns(
             {"source": F.lit("catalog_page"), "place": _place(_CATALOG_STAGE, "line_no", "mention_no", "anchor_no")}
         )
@@ -165,25 +164,28 @@ def _within_page_limit(offers: DataFrame, limit: int) -> DataFrame:
     This is deferred acceptance: every URL goes to its earliest remaining offer, each page cuts off what
     exceeds its limit, and so on until no page overflows. Only URLs on overfull pages take part.
     """
-    crowded = offers.where(F.col("n_resources") > limit).select("portal_id", "url")
-    if crowded.isEmpty():
+    crowded = offers.where(F.col("n_anchors") > limit)
+    contested, n_contested = materialize_and_count(offers.join(crowded, ["portal_id", "url"], "left_semi"), "contested")
+    if not n_contested:
         return offers
-    contested = materialize(lookup_join(offers, crowded.distinct(), ["portal_id", "url"], "left_semi"), "contested")
-    place = F.row_number().over(Window.partitionBy(_OPENING).orderBy("anchor_no"))
 
-    def before_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
-        within = F.col("stop").isNull() | (F.col("anchor_no") < F.col("stop"))
+    def up_to(stops: DataFrame, rows: DataFrame) -> DataFrame:
+        within = F.col("stop").isNull() | (F.col("anchor_no") <= F.col("stop"))
         return rows.join(stops, _OPENING, "left").where(within).select(rows.columns)
 
-    stops = contested.select(*_OPENING, F.col("anchor_no").alias("stop")).limit(0)
+    page = Window.partitionBy(_OPENING).orderBy("anchor_no")
+    remaining = contested
     while True:
-        claims = _first_offers(before_stops(contested, stops)).withColumn("place", place)
-        overflow = claims.where(F.col("place") == limit + 1).select(*_OPENING, F.col("anchor_no").alias("stop"))
-        both = stops.withColumn("moved", F.lit(False)).unionByName(overflow.withColumn("moved", F.lit(True)))
-        stops = both.groupBy(_OPENING).agg(F.min("stop").alias("stop"), F.bool_or("moved").alias("moved"))
-        stops = materialize(stops, "stops")
-        if stops.where("moved").isEmpty():
-            return before_stops(offers, stops)
+        claims = _first_offers(remaining).select(
+            *_OPENING,
+            F.col("anchor_no").alias("stop"),
+            F.row_number().over(page).alias("n_given"),
+            F.lead("anchor_no").over(page).isNotNull().alias("overflows"),
+        )
+        stops, n_overflowing = materialize_and_count(claims.where(claims.n_given == limit), "stops", claims.overflows)
+        if not n_overflowing:
+            return up_to(stops, offers)
+        remaining = up_to(stops, contested)
 
 
 def _place(stage: int, step: str, position: str, detail: str | None = None) -> Column:
@@ -201,7 +203,8 @@ def _numbered(finds: DataFrame, name: str) -> DataFrame:
 
 
 def _stack(*finds: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, (rows.select("portal_id", "url", "place", "source", "resource_title") for rows in finds))
+    columns = ["portal_id", "url", "place", "source", "resource_title"]
+    return reduce(DataFrame.union, (rows.select(columns) for rows in finds))
 
 
 def _format() -> Column:

@@ -2,12 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.urls import RESOURCE_FORMATS, authority, without_fragment
 from aforo.operators.joins import lookup_join
-from aforo.operators.traversal import SMALL_SITE_LINKS, shortest_depths, visit_order
+from aforo.operators.traversal import SMALL_GRAPH_LINKS, shortest_depths, visit_order
 from aforo.sources.html_links import read_links
 from aforo.storage import materialize
 
@@ -18,95 +18,92 @@ FILE_ENDINGS = ("csv", "zip", "pdf", "json", "xml")
 
 def page_anchors(fetched_pages: DataFrame) -> DataFrame:
     """Every link on the usable pages, with its absolute target, title and file format."""
-    return read_links(fetched_pages).where(F.col("anchor_no").isNotNull()).drop("is_blank")
+    return read_links(fetched_pages).where(F.col("anchor_no").isNotNull()).drop("is_blank", "n_anchors")
 
 
 class LinkGraph:
-    """Several questions about one set of fetched pages, whose HTML is parsed once, on first use."""
+    """Several questions about one set of fetched pages, whose HTML is read once, on first use."""
 
-    def __init__(self, fetched_pages: DataFrame, small_site_links: int = SMALL_SITE_LINKS):
+    def __init__(self, fetched_pages: DataFrame, small_graph_links: int = SMALL_GRAPH_LINKS):
         self._fetched_pages = fetched_pages
-        self._small_site_links = small_site_links
+        self._small_graph_links = small_graph_links
 
     @cached_property
     def _links(self) -> DataFrame:
-        return materialize(read_links(self._fetched_pages), "anchors")
-
-    @cached_property
-    def _followable(self) -> DataFrame:
-        target, site = F.col("target"), authority(F.col("page_url"))
+        target = F.col("target")
         is_file = target.rlike(rf"(?i)\.(?:{'|'.join(FILE_ENDINGS)})\z")
-        edges = self._links.where((authority(target) == site) & ~is_file).groupBy("page_url", "target")
-        counted = edges.agg(F.min("anchor_no").alias("first_anchor_no"), F.count("*").alias("n_links"))
-        return materialize(counted.withColumn("site", site), "followable")
+        links = read_links(self._fetched_pages).withColumn("site", authority(F.col("page_url")))
+        classified = links.withColumns(
+            {
+                "is_followable": (authority(target) == F.col("site")) & ~is_file,
+                "title": F.when(_is_resource(), F.col("title")),
+            }
+        )
+        return materialize(classified.drop("page_id"), "anchors")
 
-    @cached_property
     def resource_links(self) -> DataFrame:
-        """One row per page and CSV or ZIP ``url`` on it.
-
-        ``first``, ``last`` and ``first_written`` (the first with a non-empty href) give an anchor's
-        number and title. ``n_resources`` counts the page's rows.
-        """
-        anchor = F.struct("anchor_no", "title")
-        resources = self._links.where(F.col("format").isin(*RESOURCE_FORMATS)).repartition("page_url")
-        per_target = resources.groupBy("page_url", F.col("target").alias("url")).agg(
-            F.min(anchor).alias("first"),
-            F.max(anchor).alias("last"),
-            F.min(F.when(~F.col("is_blank"), anchor)).alias("first_written"),
-            F.count("*").alias("n_links"),
+        """The anchors that lead to a CSV or ZIP ``url``."""
+        return self._links.where(_is_resource()).select(
+            "page_url", F.col("target").alias("url"), "anchor_no", "title", "is_blank", "n_anchors"
         )
-        n_resources = F.count("*").over(Window.partitionBy("page_url"))
-        return materialize(per_target.withColumn("n_resources", n_resources), "resource-links")
 
     def follow_links(self) -> DataFrame:
         """The links that a same-host crawl may follow, and whether each leads to a usable page."""
-        return self._mark_usable(self._followable.drop("site"), "target", "target_usable")
+        edges = self._links.where("is_followable").groupBy("page_url", "target")
+        counted = edges.agg(F.min("anchor_no").alias("first_anchor_no"), F.count("*").alias("n_links"))
+        return self._mark_usable(counted, "target", "target_usable")
 
     def visits(self, portals: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         """The URLs that a breadth-first crawl of each portal visits, in order."""
-        return self._mark_usable(materialize(self._crawl(portals, max_pages), "visits"), "url", "usable")
+        visits = self._mark_usable(self._crawl(portals, max_pages), "url", "usable")
+        return visits.select("portal_id", "url", "visit_no", "depth", "parent_url", "usable")
 
     def crawled_resources(self, portals: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-        """The resources each crawl meets: where first (``visit_no``, ``anchor_no``), how often, and the last title."""
+        """The resources each crawl meets: first at ``visit_no`` and ``anchor_no``, how often, and the last title."""
         pages = self._crawl(portals, max_pages).groupBy("portal_id", without_fragment(F.col("url")).alias("page_url"))
         visited = pages.agg(
-            F.min("visit_no").alias("visit_no"), F.max("visit_no").alias("last_visit_no"), F.count("*").alias("n_visits")
+            F.min("visit_no").alias("visit_no"), F.max("visit_no").alias("last_visit"), F.count("*").alias("n_visits")
         )
-        met = visited.join(self.resource_links, "page_url").groupBy("portal_id", "url").agg(
-            F.min(F.struct("visit_no", "first.anchor_no")).alias("first"),
-            F.max(F.struct("last_visit_no", "last.title"))["title"].alias("resource_title"),
-            F.sum(F.col("n_visits") * F.col("n_links")).alias("n_links"),
+        met = visited.join(self.resource_links(), "page_url").groupBy("portal_id", "url").agg(
+            F.min(F.struct("visit_no", "anchor_no")).alias("first"),
+            F.max(F.struct("last_visit", "anchor_no", "title"))["title"].alias("resource_title"),
+            F.sum("n_visits").alias("n_links"),
         )
         return met.select("portal_id", "url", "first.*", "resource_title", "n_links")
 
     def page_depths(self, portals: DataFrame) -> DataFrame:
         """How many clicks each page of a portal's host lies from its start; null if no path leads there."""
-        starts = _starts(portals).withColumn("url", without_fragment(F.col("url")))
-        links = self._walkable().withColumn("target", without_fragment(F.col("target")))
-        depths = shortest_depths(starts, links, self._small_site_links)
-        resource = F.when(F.col("format").isin(*RESOURCE_FORMATS), F.col("target"))
-        pages = self._links.groupBy(F.col("page_url").alias("url")).agg(F.count_distinct(resource).alias("n_resources"))
-        hosted = lookup_join(pages.withColumn("site", authority(F.col("url"))), starts.drop("url"), ["site"], "inner")
-        return hosted.join(depths, ["walk_id", "url"], "left").select(
+        target = F.col("target")
+        pages = self._links.groupBy("site", F.col("page_url").alias("url")).agg(
+            F.collect_set(F.when(F.col("is_followable"), without_fragment(target))).alias("targets"),
+            F.size(F.collect_set(F.when(_is_resource(), target))).cast("bigint").alias("n_resources"),
+        )
+        starts = _starts(portals).select("walk_id", "site", without_fragment(F.col("url")).alias("start"))
+        hosted = lookup_join(pages, starts, ["site"], "inner", salt_by=["url"])
+        is_start = (F.col("url") == F.col("start")).alias("is_start")
+        hosted = materialize(hosted.select("walk_id", "url", "targets", "n_resources", is_start), "pages")
+        return hosted.join(shortest_depths(hosted, self._small_graph_links), ["walk_id", "url"], "left").select(
             F.col("walk_id").alias("portal_id"), "url", "depth", "n_resources"
         )
 
     def _crawl(self, portals: DataFrame, max_pages: int) -> DataFrame:
-        visits = visit_order(_starts(portals), self._walkable(), max_pages, self._small_site_links)
-        return visits.withColumnRenamed("walk_id", "portal_id")
-
-    def _walkable(self) -> DataFrame:
-        return self._followable.select(
-            "site", F.col("page_url").alias("page"), "target", F.col("first_anchor_no").alias("position")
+        links = self._links.where("is_followable").select(
+            "site", F.col("page_url").alias("page"), "target", F.col("anchor_no").alias("position")
         )
+        visits = visit_order(_starts(portals), links, max_pages, self._small_graph_links)
+        return visits.withColumnRenamed("walk_id", "portal_id")
 
     def _mark_usable(self, rows: DataFrame, url: str, name: str) -> DataFrame:
-        pages = self._links.where(F.col("anchor_no").isNull())
+        pages = self._links.where((F.col("anchor_no") == 1) | (F.col("n_anchors") == 0))
         usable = pages.select(F.col("page_url").alias("_page"), F.lit(True).alias(name))
         marked = lookup_join(rows.withColumn("_page", without_fragment(F.col(url))), usable, ["_page"])
         return marked.drop("_page").fillna(False, [name])
 
 
+def _is_resource() -> Column:
+    return F.col("format").isin(*RESOURCE_FORMATS)
+
+
 def _starts(portals: DataFrame) -> DataFrame:
     start = F.col("start_url")
     return portals.where(start.isNotNull()).select(

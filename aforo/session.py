@@ -1,5 +1,8 @@
 """The Spark session that the command line runs in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,19 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings; master and sizing come from spark-submit."""
     conf = SparkConf().setAll(list({**SETTINGS, **(overrides or {})}.items()))
     return SparkSession.builder.appName("aforo").config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream started inside it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -26,23 +26,19 @@ def publish_table(
     The new table is complete under a working name before the old one steps aside. If the swap is
     interrupted, :func:`open_table` puts the old table back.
     """
-    incoming, outgoing = f"{name}__incoming", _outgoing_name(name)
     _restore(spark, name)
-    for table in (name, incoming, outgoing):
-        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise JobError(f"{table} is not an external table, so it will not be replaced")
-    _drop(spark, incoming)
-    _drop(spark, outgoing)
+    if not spark.catalog.tableExists(name):
+        _create(spark, name, path, schema, partition_by)
+        return spark.table(name)
 
-    layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path",
-        {"name": incoming, "path": str(Location(spark, path))},
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(incoming)
-    if spark.catalog.tableExists(name):
-        _rename(spark, name, outgoing)
+    incoming, outgoing = f"{name}__incoming", _outgoing_name(name)
+    for table in filter(spark.catalog.tableExists, (name, incoming, outgoing)):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise JobError(f"{table} is not an external table, so it will not be replaced")
+        if table != name:
+            _drop(spark, table)
+    _create(spark, incoming, path, schema, partition_by)
+    _rename(spark, name, outgoing)
     _rename(spark, incoming, name)
     _drop(spark, outgoing)
     return spark.table(name)
@@ -61,6 +57,16 @@ def first_existing(spark: SparkSession, names: Sequence[str]) -> tuple[str, Data
     raise MissingInput(f"there is no table or view named {' or '.join(names)}")
 
 
+def _create(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None) -> None:
+    layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path",
+        {"name": name, "path": str(Location(spark, path))},
+    )
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
 def _outgoing_name(name: str) -> str:
     return f"{name}__outgoing"
 

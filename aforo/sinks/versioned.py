@@ -31,6 +31,7 @@ class VersionedTable:
         self._partition = F.regexp_replace(name, r"[^\w-]", "_")
         self._is_partitioned = partition is not None
         self._own_folders: list[OwnFolder] = []
+        self._known_commit = {"version": 0, "batch_id": -1, "partitions": {}}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
@@ -72,7 +73,8 @@ class VersionedTable:
             "batch_id": previous["batch_id"] if batch_id is None else batch_id,
             "partitions": current,
         }
-        (self._commits / f"{commit['version']:012}.json").create_text(json.dumps(commit))
+        self._commit_file(commit["version"]).create_text(json.dumps(commit))
+        self._known_commit = commit
         self._own_folders.append(folder)
         self._remove_own_leftovers(_folders_of(previous) | _folders_of(commit))
 
@@ -82,10 +84,13 @@ class VersionedTable:
         return [f"{self._root}/{name}" for name in self._root.names("data-*") if name not in in_use]
 
     def _last_commit(self) -> dict:
-        names = self._commits.names("*.json")
-        if not names:
-            return {"version": 0, "batch_id": -1, "partitions": {}}
-        return json.loads((self._commits / names[-1]).read_text())
+        if not self._known_commit["version"] or self._commit_file(self._known_commit["version"] + 1).exists():
+            for name in self._commits.names("*.json")[-1:]:
+                self._known_commit = json.loads((self._commits / name).read_text())
+        return self._known_commit
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:012}.json"
 
     def _remove_own_leftovers(self, in_use: set[str]) -> None:
         """Drop what this writer made and has since replaced, sparing the version just before for readers."""

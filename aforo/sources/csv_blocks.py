@@ -63,8 +63,8 @@ def read_csv_blocks(
 ) -> DataFrame:
     """The ``keep`` columns, led by the file's id, and the fields of :class:`Block` for files with content.
 
-    ``header`` comes back as an array of fields, null for a source without one, and ``records`` as an
-    array of such arrays. An archive that yields no source gives one row whose ``problem`` is
+    ``header`` comes back as an array of fields, null for a source without one, and ``records`` as
+    ``n_records`` such arrays. An archive that yields no source gives one row whose ``problem`` is
     'bad_zip' or 'no_csv'.
     """
     cut = partial(
@@ -80,6 +80,7 @@ def read_csv_blocks(
         {
             "header": split_fields(F.col("header"), delimiter),
             "records": F.transform("records", lambda record: split_fields(record, delimiter)),
+            "n_records": F.size("records"),
         }
     )
 

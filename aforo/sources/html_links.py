@@ -1,71 +1,77 @@
-"""The links on fetched web pages."""
+"""The links on fetched web pages.
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
+Finding anchors needs HTML's tokens but not its tree, and the tokens are regular. So one pattern steps
+through the tags, comments and scripts of a page inside the JVM, in linear time however broken the markup.
+Only texts that hold an entity visit Python, which has the table of their names.
+"""
 
-from pyspark.sql import DataFrame
+import html
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.functions.text import WHITE_SPACE
+from aforo.functions.text import trim_white_space
 from aforo.functions.urls import join_url, remove_dot_segments, url_format
 from aforo.operators.columns import computed_once
-from aforo.operators.expand import expand_rows
 from aforo.operators.latest import newest_fetches
 from aforo.sources.content import http_failed
 
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+"
+_MARKUP = "|".join(
+    [
+        r"<!--.*?(?:-->|\z)",
+        *(rf"<{name}(?=[\s/>]).*?(?:</{name}\s*+>|\z)" for name in ("script", "style")),
+        r"<[!?][^>]*+>?",
+        rf"</?[a-z]{_REST_OF_TAG}>?",
+    ]
+)
+_HREF = r"href(?=[\s/>=])"
+_UP_TO_HREF = rf"<a[\s/]++(?:(?!{_HREF})[^\s/>][^\s/>=]*+\s*+(?:{_VALUE})?+[\s/]*+)*+{_HREF}"
+# As in a browser, an anchor that is left open ends where the next one begins.
+_CONTENT = rf"(?:[^<]++|(?!</?a[\s/>])(?:{_MARKUP}|<))*+"
+# The group is an anchor from just after the word 'href' to its end, and empty for any other token.
+_TOKEN = rf"(?is)(?=<)(?:{_UP_TO_HREF}({_REST_OF_TAG}>{_CONTENT})|{_MARKUP})"
+
 
 def read_links(fetched_pages: DataFrame) -> DataFrame:
     """One row per anchor of each usable page, with its absolute ``target``, ``title`` and ``format``.
 
-    A page is usable if its newest fetch succeeded and is HTML. Each usable page also gives one row
-    with a null ``anchor_no``, so that pages without links are known without reading the HTML again.
+    A page is usable if its newest fetch succeeded and is HTML. ``n_anchors`` counts the page's anchors,
+    and ``is_blank`` marks an empty href. A page without anchors gives one row with a null ``anchor_no``.
     """
     usable = newest_fetches(fetched_pages, "url", "page_id").where(
         ~http_failed() & F.col("content_type").contains("text/html") & F.col("html").isNotNull()
     )
-    anchors = expand_rows(
-        usable.withColumnRenamed("url", "page_url"),
-        _anchor_rows,
-        ["html"],
-        "anchor_no int, href string, title string",
-        keep=["page_id", "page_url"],
-    )
+    found = F.array_remove(F.regexp_extract_all("html", F.lit(_TOKEN), 1), "")
+    pages = usable.select("page_id", F.col("url").alias("page_url"), found.alias("anchors"))
+    anchor, href = F.col("anchor"), F.col("href")
     return (
-        anchors.withColumn("target", join_url(F.col("page_url"), F.col("href")))
+        pages.withColumn("n_anchors", F.size("anchors"))
+        .select("page_id", "page_url", "n_anchors", F.posexplode_outer("anchors").alias("index", "anchor"))
+        .withColumns({"anchor_no": F.col("index") + 1, "href": _href(anchor), "title": _text(anchor)})
+        .withColumns({name: trim_white_space(_decode_entities(F.col(name))) for name in ("href", "title")})
+        .withColumn("target", join_url(F.col("page_url"), href))
         .withColumn("target", computed_once(remove_dot_segments(F.col("target"))))
-        .withColumns({"format": url_format(F.col("target")), "is_blank": F.col("href") == ""})
-        .select("page_id", "anchor_no", "page_url", "target", "title", "format", "is_blank")
+        .withColumns({"format": url_format(F.col("target")), "is_blank": href == ""})
+        .select("page_id", "anchor_no", "page_url", "target", "title", "format", "is_blank", "n_anchors")
     )
 
 
-class _AnchorCollector(HTMLParser):
-    """Gathers each link with the pieces of its text. As in a browser, a new anchor ends an open one."""
-
-    def __init__(self):
-        super().__init__()
-        self.anchors: list[tuple[str, list[str]]] = []
-        self._text: list[str] | None = None
+def _href(anchor: Column) -> Column:
+    value = F.regexp_extract(anchor, r"""\A\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)""", 1)
+    # Without its semicolon, the '&reg' in '?a=1&region=2' is no entity.
+    return F.regexp_replace(value, "&(?=[A-Za-z0-9]++(?!;))", "&amp;")
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
-            hrefs = [value or "" for name, value in attrs if name == "href"]
-            self._text = [] if hrefs else None
-            if hrefs:
-                self.anchors.append((hrefs[0], self._text))
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._text = None
+def _text(anchor: Column) -> Column:
+    return F.regexp_replace(anchor, rf"(?is)\A{_REST_OF_TAG}>|(?=<)(?:{_MARKUP})", "")
 
-    def handle_data(self, data: str) -> None:
-        if self._text is not None and self.cdata_elem not in ("script", "style"):
-            self._text.append(data)
 
+def _decode_entities(text: Column) -> Column:
+    @F.arrow_udf("string")
+    def unescape(texts: pa.Array) -> pa.Array:
+        return pa.array([escaped and html.unescape(escaped) for escaped in texts.to_pylist()], pa.string())
 
-def _anchor_rows(html: str) -> Iterator[tuple]:
-    collector = _AnchorCollector()
-    collector.feed(html)
-    collector.close()
-    yield None, None, None
-    for anchor_no, (href, text) in enumerate(collector.anchors, 1):
-        yield anchor_no, href.strip(WHITE_SPACE), "".join(text).strip(WHITE_SPACE)
+    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)

@@ -59,7 +59,6 @@ HISTORY = InputTable(
     "traffic_history",
     "id bigint, fecha string, tipo_elem string, intensidad double, ocupacion double, carga double, "
     "vmed double, error string, periodo_integracion int",
-    heavy_by="fecha",
 )
 SNAPSHOTS = InputTable(
     "feed_snapshots",

@@ -3,11 +3,15 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aforo.errors import JobError
 
@@ -15,6 +19,8 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list["OwnFolder"]] = ContextVar("scoped_folders")
+
 
 class Location:
     """A file or folder, reached through the same Hadoop connectors that Spark reads with."""
@@ -76,6 +82,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
@@ -117,15 +124,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(OwnFolder(spark, scratch_root(spark), label))
 
 
+def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new scratch folder, removed when the enclosing :func:`scratch_scope` or else the application ends."""
+    folder = OwnFolder(spark, scratch_root(spark), label)
+    folder.make_folder()
+    folder.remove_on_exit()
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders made inside the block as it ends, for jobs whose result is stored elsewhere."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and return the stored copy.
+    """Compute ``rows`` once into a temporary folder and return the stored copy.
 
     The copy survives lost executors, has a real size for the optimizer to plan joins with, and lets
-    each reader prune columns. It is removed when the application ends.
+    each reader prune columns.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_root(spark), label)
+    folder = str(temporary_folder(rows.sparkSession, label))
     log.debug("Storing %s in %s", label, folder)
-    rows.write.parquet(str(folder))
-    folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_count(rows: DataFrame, label: str, only: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting all rows or ``only`` some while they are written."""
+    written = Observation()
+    counted = F.count("*") if only is None else F.count_if(only)
+    return materialize(rows.observe(written, counted.alias("count")), label), written.get["count"]

@@ -1,15 +1,20 @@
-"""What all streaming jobs share: their folders, their sinks, and replaying a stored table through them."""
+"""What all streaming jobs share: their folders, their sinks, and the ways of running them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aforo.functions.times import seconds_between, time_literal
 from aforo.operators.columns import empty_frame
-from aforo.storage import Location, OwnFolder, scratch_root
+from aforo.session import temporary_settings
+from aforo.storage import Location, scratch_scope
+from aforo.streaming.replay import Replay
+
+# No job holds results back for the watermark, so expired state can wait for the next batch with data.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,47 +37,38 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        return [
-            writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
-        ]
+    @contextmanager
+    def running(self, stream: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Run the job's queries for the length of a block; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        with ExitStack() as stops:
+            queries = []
+            with temporary_settings(self.spark, _STREAM_SETTINGS):
+                for name, writer in self.writers(self._input(stream)).items():
+                    checkpoint = f"{self.output_dir}/checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                    stops.callback(queries[-1].stop)
+            yield queries
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
+        with self.running(stream, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
 
+    @scratch_scope()
     def replay(self, table: DataFrame, n_batches: int = 3) -> DataFrame:
-        """Feed a stored table through a new job in order of ``fetched_at`` and return the result.
-
-        The table is cut into equal spans of time in one pass. Each span is then moved into the folder
-        that the stream watches, and the job is resumed from its checkpoint to process it.
-        """
-        fetched_at = F.col("fetched_at")
-        first, last = table.agg(F.min(fetched_at), F.max(fetched_at)).first()
-        span = ((last - first).total_seconds() if first else 0) + 1
-        batch_no = F.floor(seconds_between(time_literal(first), fetched_at) / span * n_batches)
-
-        rows = table.select(list(self.input_columns or table.columns))
-        folder = OwnFolder(self.spark, scratch_root(self.spark), "replay")
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("batch_no", F.format_string("%06d", batch_no)).write.partitionBy("batch_no").parquet(str(waiting))
-        inbox.make_folder()
-        folder.remove_on_exit()
-
-        stream = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(inbox))
-        for name in waiting.names("batch_no=*"):
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
-            self.catch_up(stream)
+        """Feed a stored table through a new job, batch by batch in order of ``fetched_at``; return the result."""
+        replay = Replay(self._input(table), n_batches)
+        with self.running(replay.stream, processingTime="0 seconds") as queries:
+            for _ in replay.deliveries():
+                # The first wait may be ended by a look at the folder that began before the delivery.
+                for query in 2 * queries:
+                    query.processAllAvailable()
         return self.result()
 
+    def _input(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.input_columns) if self.input_columns else rows
+
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to a Parquet table exactly once, by way of the file sink's own log."""
         return rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")

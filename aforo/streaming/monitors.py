@@ -34,7 +34,7 @@ class LatestState(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         credible = stream.where(F.col("idelem").isNotNull() & (F.col("fecha_hora") <= F.col("fetched_at")))
-        return {"latest_state": credible.select(*self.input_columns).writeStream.foreachBatch(self._upsert)}
+        return {"latest_state": credible.writeStream.foreachBatch(self._upsert)}
 
     def _upsert(self, readings: DataFrame, batch_id: int) -> None:
         def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:

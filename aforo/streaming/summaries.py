@@ -1,6 +1,7 @@
 """Streams that keep figures per window of time up to date, unfinished windows included.
 
-Their tables are divided by day, and a batch rewrites only the days that it changes.
+Their tables are divided into spans of three hours, and a batch rewrites only the spans that it changes:
+as readings may be two hours late, usually one or two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from aforo.traffic.readings import CONGESTED_LEVEL
 from aforo.traffic.views import mean_readings
 
 _JAMMED_LEVEL = 3
+_SPAN_MINUTES = 180
 
 
 class MinuteSummary(StreamJob):
@@ -31,7 +33,7 @@ class MinuteSummary(StreamJob):
             f"{output_dir}/minute_summary",
             "minuto timestamp_ntz, subarea string, nivel_servicio double, n_rows bigint, "
             "intensidad_media double, ocupacion_media double",
-            partition=F.to_date("minuto"),
+            partition=floor_time("minuto", _SPAN_MINUTES),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -67,7 +69,7 @@ class DistrictTraffic(StreamJob):
             f"{output_dir}/district_traffic",
             "window_start timestamp_ntz, distrito string, n_rows bigint, n_congested bigint, "
             "n_measured bigint, sum_intensidad double",
-            partition=F.to_date("window_start"),
+            partition=floor_time("window_start", _SPAN_MINUTES),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -85,7 +87,8 @@ class DistrictTraffic(StreamJob):
             )
             return add_up_by("window_start", "distrito")(stored, with_district(per_point, self.points).drop("idelem"))
 
-        self.totals.merge(readings.withColumn("window_start", floor_time("fecha_hora", 15)), add_per_district, batch_id)
+        windowed = readings.withColumn("window_start", floor_time("fecha_hora", 15))
+        self.totals.merge(windowed, add_per_district, batch_id)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("sum_intensidad", "n_measured").alias("intensidad_media")
@@ -100,11 +103,11 @@ class TopPoints(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, limit: int = 15):
         super().__init__(spark, output_dir)
         self.limit = limit
-        point, day = "idelem bigint, intensidad_media double", F.to_date("window_start")
+        point, span = "idelem bigint, intensidad_media double", floor_time("window_start", _SPAN_MINUTES)
         # All means are kept, because a late reading can push a point out and let any other one in.
-        self.means = VersionedTable(spark, f"{output_dir}/window_means", f"window_start timestamp_ntz, {point}", day)
+        self.means = VersionedTable(spark, f"{output_dir}/window_means", f"window_start timestamp_ntz, {point}", span)
         self.ranking = VersionedTable(
-            spark, f"{output_dir}/top_points", f"window_start timestamp_ntz, row_no int, {point}", day
+            spark, f"{output_dir}/top_points", f"window_start timestamp_ntz, row_no int, {point}", span
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -116,10 +119,10 @@ class TopPoints(StreamJob):
         return {"top_points": for_each_batch(changed, self._revise)}
 
     def _revise(self, changed: DataFrame, batch_id: int) -> None:
-        days = self.means.merge(changed, overwrite_by("window_start", "idelem"), batch_id)
-        if days:
+        spans = self.means.merge(changed, overwrite_by("window_start", "idelem"), batch_id)
+        if spans:
             order = [F.desc("intensidad_media"), F.asc("idelem")]
-            self.ranking.replace(top_rows_per_group(self.means.read(days), "window_start", self.limit, order), days)
+            self.ranking.replace(top_rows_per_group(self.means.read(spans), "window_start", self.limit, order), spans)
 
     def result(self) -> DataFrame:
         return self.ranking.read()

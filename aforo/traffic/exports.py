@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.times import floor_time
+from aforo.operators.partitions import widen_scan
 from aforo.sinks.formats import OPEN_FORMATS
 
 
 def export_readings(readings: DataFrame, output_dir: str) -> DataFrame:
     """Write the readings as CSV, JSON Lines and Parquet; return hourly control totals of each as read back."""
-    totals = [
-        control_totals(file_format.write(readings, output_dir, f"readings.{name}")).select(F.lit(name).alias("format"), "*")
-        for name, file_format in OPEN_FORMATS.items()
-    ]
+    rows = widen_scan(readings, "snapshot_id", "idelem")
+    totals = []
+    for name, file_format in OPEN_FORMATS.items():
+        read_back = file_format.write(rows, output_dir, f"readings.{name}")
+        totals.append(control_totals(read_back).select(F.lit(name).alias("format"), "*"))
     return reduce(DataFrame.unionByName, totals)
 
 
