@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aforo.operators.partitions import estimated_bytes, task_count
+from aforo.operators.partitions import is_broadcast_size, task_count
 from aforo.storage import materialize
 
 
@@ -21,16 +21,27 @@ def lookup_join(
 
     ``how`` must be a join that emits no unmatched lookup rows: inner, left, left_semi or left_anti.
     """
-    if not _is_broadcast_size(lookup):
+    if not is_broadcast_size(lookup):
         lookup = materialize(lookup, "lookup")
-        if not _is_broadcast_size(lookup):
+        if not is_broadcast_size(lookup):
             return _salted_join(facts, lookup, keys, how, salt_by or facts.columns)
     return facts.join(lookup, list(keys), how)
 
 
-def _is_broadcast_size(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+def pick_by_id(documents: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The ``documents`` whose unique id occurs in ``wanted``, if possible without shuffling their payloads.
+
+    A run usually wants either few of the documents or nearly all. So the ids to keep are broadcast if
+    they are within the threshold, or else the ids to leave out. Only if both lists are too long are the
+    documents shuffled, evenly, by their id.
+    """
+    kept = wanted.select(id_column)
+    if not is_broadcast_size(kept):
+        kept = materialize(kept, "kept-ids")
+    if is_broadcast_size(kept):
+        return documents.join(kept, id_column, "left_semi")
+    left_out = materialize(documents.select(id_column).join(kept, id_column, "left_anti"), "left-out-ids")
+    return documents.join(left_out, id_column, "left_anti")
 
 
 def _salted_join(

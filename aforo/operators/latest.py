@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aforo.operators.joins import pick_by_id
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Per key, the ``order`` columns of its greatest row (null lowest), beside ``extra`` aggregates."""
@@ -14,5 +16,4 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def newest_fetches(fetches: DataFrame, key: str, fetch_id: str) -> DataFrame:
     """Per key, the whole row with the highest unique ``fetch_id``. Payloads never enter the aggregate."""
-    newest = fetches.groupBy(key).agg(F.max(fetch_id).alias(fetch_id)).select(fetch_id)
-    return fetches.join(newest, fetch_id, "left_semi")
+    return pick_by_id(fetches, fetches.groupBy(key).agg(F.max(fetch_id).alias(fetch_id)), fetch_id)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark cuts no scan into pieces smaller than the first, and cannot cut a Parquet row group at all.
+SMALLEST_SPLIT_BYTES = 4 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -15,10 +17,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def widen_scan(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a file scan that is too small to be split for every core. Large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if estimated_bytes(scan) >= cores * _SMALLEST_SPLIT_BYTES else scan.repartition(cores, *keys)
+def widen(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
+    """Spread an input that has less than one split per core. Larger inputs and streams are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_wide = rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes
+    return rows if is_wide else rows.repartition(cores, *keys)
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord, by the session's threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def estimated_bytes(rows: DataFrame) -> int:

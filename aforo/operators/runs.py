@@ -7,12 +7,12 @@ from aforo.functions.times import floor_time
 
 
 def equal_runs(
-    rows: DataFrame, key: str, time: str, value: Column, level: Column, max_gap: Column | None = None
+    rows: DataFrame, key: str, time: str, value: Column, level: Column, wanted: Column, max_gap: Column | None = None
 ) -> DataFrame:
     """The longest stretches of a key's rows that share ``value`` and lie at most ``max_gap`` apart.
 
     ``rows`` holds one row per key and time. Returns the key, ``value``, ``first_time``,
-    ``last_time``, ``n_rows`` and ``peak``, the greatest ``level``.
+    ``last_time``, ``n_rows`` and ``peak``, the greatest ``level``, of the runs for which ``wanted`` holds.
 
     No task sees a key's whole series: runs are found hour by hour, and only the first and last run
     of each hour meet their neighbours from other hours.
@@ -27,10 +27,11 @@ def equal_runs(
         level.alias("peak"),
     )
     hourly = _join_neighbours(singles, key, max_gap, may_continue=F.lit(True))
-    # A run in the middle of its hour is final, and gets a scope to itself.
-    regrouped = hourly.withColumn("_scope", F.when(~F.col("_is_first") & ~F.col("_is_last"), F.col("first_time")))
+    # A run in the middle of its hour is final: it is judged at once, and gets a scope to itself.
+    is_final = ~F.col("_is_first") & ~F.col("_is_last")
+    regrouped = hourly.where(~is_final | wanted).withColumn("_scope", F.when(is_final, F.col("first_time")))
     runs = _join_neighbours(regrouped, key, max_gap, may_continue=F.col("_is_first"))
-    return runs.drop("_scope", "_is_first", "_is_last")
+    return runs.where(wanted).drop("_scope", "_is_first", "_is_last")
 
 
 def _join_neighbours(runs: DataFrame, key: str, max_gap: Column | None, may_continue: Column) -> DataFrame:

@@ -34,9 +34,15 @@ def visit_order(
     large_sites, n_large = materialize_and_count(large_sites, "large-sites")
     if not n_large:
         return _visit_in_tasks(starts, links, max_visits)
-    small, large = (lookup_join(starts, large_sites, ["site"], how) for how in ("left_anti", "left_semi"))
-    large_links = materialize(lookup_join(links, large_sites, ["site"], "left_semi").drop("site"), "links")
-    return _visit_in_tasks(small, links, max_visits).unionByName(_visit_by_levels(large, large_links, max_visits))
+
+    def small(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, large_sites, ["site"], "left_anti")
+
+    def large(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, large_sites, ["site"], "left_semi").drop("site")
+
+    by_levels = _visit_by_levels(large(starts), materialize(large(links), "links"), max_visits)
+    return _visit_in_tasks(small(starts), small(links), max_visits).unionByName(by_levels)
 
 
 def _visit_in_tasks(starts: DataFrame, links: DataFrame, max_visits: int) -> DataFrame:

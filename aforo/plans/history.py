@@ -9,7 +9,7 @@ from aforo.functions.times import time_literal
 from aforo.sinks.catalog import publish_view
 from aforo.sinks.time_ordered import profile_columns
 from aforo.sources.tables import ARCHIVES, HISTORY, READINGS
-from aforo.storage import scratch_folder
+from aforo.storage import scratch_folder, scratch_scope, temporary_folder
 from aforo.traffic import history, history_load, views
 
 BACKFILL_STOP = datetime(2025, 2, 15)
@@ -66,9 +66,9 @@ FROM ({PARSED_HISTORY_SQL}) GROUP BY ALL
 
 def history_time_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a table, rebuild it in time order, and profile the result by day."""
-    output_dir = scratch_folder(spark, "history")
-    history.store_history(HISTORY.load(spark, data_dir), output_dir)
-    return history.daily_profile(history.cluster_by_time(spark, output_dir))
+    with scratch_scope():
+        history.store_history(HISTORY.load(spark, data_dir), str(temporary_folder(spark, "unordered")))
+        return history.daily_profile(history.cluster_by_time(spark, scratch_folder(spark, "history")))
 
 
 EXPORTED_SUMMARY_SQL = """

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a stored table in several batches with a restart between them."""
+"""The streaming jobs, each fed a stored table in several batches, in the order in which it was fetched."""
 
 from pyspark.sql import DataFrame, SparkSession
 

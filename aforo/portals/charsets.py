@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.urls import RESOURCE_FORMATS, url_format
-from aforo.operators.expand import expand_rows
 from aforo.portals.downloads import newest_downloads, successful
-from aforo.sources.content import content_arguments, open_content
-from aforo.sources.csv_blocks import csv_entries
+from aforo.sources.archives import open_csv_sources
+from aforo.sources.content import expand_files
 
-SAMPLE_BYTES = 512_000
+OPENING_BYTES = 512_000
 # The candidates, most common first; the first wins a tie.
 CHARSETS = ("latin-1", "windows-1252", "iso-8859-15", "cp850", "mac-roman")
 # The letters and signs to be expected in Spanish text.
@@ -27,33 +26,34 @@ EXPECTED_CHARACTERS = "áéíóúüñçÁÉÍÓÚÜÑÇºª¿¡€‘’“”«
 _EXPECTED, _OTHER_LETTER, _OTHER_SIGN, _IMPOSSIBLE = 3, 1, 0, -10
 
 
-def guess_charsets(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
-    """The likeliest ``charset`` of each source that is not Unicode, judged by its first ``sample_bytes``.
+def guess_charsets(files: DataFrame, opening_bytes: int = OPENING_BYTES) -> DataFrame:
+    """The likeliest ``charset`` of each source that is not Unicode.
 
-    ``confidence`` is the share of the sample's non-ASCII bytes that read as expected characters. It is
-    null if the sample has none, and the guess is then merely the most common candidate.
+    The first ``opening_bytes`` decide. Where they fit several candidates equally well, as plain ASCII
+    does, the rest of the file settles the matter. ``confidence`` is the share of the whole file's
+    non-ASCII bytes that the winner reads as expected characters.
     """
-    sources = successful(newest_downloads(files), *RESOURCE_FORMATS)
-    histograms = expand_rows(
-        sources,
-        partial(_high_byte_counts, sample_bytes=sample_bytes),
-        [*content_arguments(sources), url_format(F.col("url")) == "ZIP"],
-        "entry_no int, n_sampled_bytes bigint, high_byte int, count bigint",
+    histograms = expand_files(
+        successful(newest_downloads(files), *RESOURCE_FORMATS),
+        partial(_high_byte_counts, opening_bytes=opening_bytes),
+        "entry_no int, n_bytes bigint, high_byte int, in_opening bigint, in_file bigint",
         keep=["file_id", "url"],
+        arguments=[url_format(F.col("url")) == "ZIP"],
     )
 
     def verdict(rank: int, charset: str) -> Column:
         weights = ", ".join(str(_weight(byte, charset)) for byte in range(128, 256))
-        weight, count = F.expr(f"array({weights})[high_byte]"), F.col("count")
+        weight, in_file = F.expr(f"array({weights})[high_byte]"), F.col("in_file")
         return F.struct(
-            F.sum(count * weight).alias("score"),
+            F.sum(F.col("in_opening") * weight).alias("opening_score"),
+            F.sum(in_file * weight).alias("file_score"),
             F.lit(-rank).alias("precedence"),
             F.lit(charset).alias("charset"),
-            F.try_divide(F.sum(F.when(weight == _EXPECTED, count).otherwise(0)), F.sum(count)).alias("confidence"),
+            (F.sum(F.when(weight == _EXPECTED, in_file).otherwise(0)) / F.sum(in_file)).alias("confidence"),
         )
 
-    guesses = histograms.groupBy("file_id", "entry_no", "url", "n_sampled_bytes").agg(
-        F.sum("count").alias("n_non_ascii_bytes"),
+    guesses = histograms.groupBy("file_id", "entry_no", "url", "n_bytes").agg(
+        F.sum("in_file").alias("n_non_ascii_bytes"),
         F.greatest(*(verdict(rank, charset) for rank, charset in enumerate(CHARSETS))).alias("best"),
     )
     return guesses.select("*", "best.charset", "best.confidence").drop("best")
@@ -68,14 +68,17 @@ def _weight(byte: int, charset: str) -> int:
     return _OTHER_LETTER if character.isalpha() else _OTHER_SIGN
 
 
-def _high_byte_counts(payload: bytes | None, path: str | None, is_zip: bool, sample_bytes: int) -> Iterator[tuple]:
-    reopen = partial(open_content, payload, path)
-    with reopen() as stream:
-        for entry in csv_entries(stream, reopen, is_zip) or ():
+def _high_byte_counts(payload: bytes | None, path: str | None, is_zip: bool, opening_bytes: int) -> Iterator[tuple]:
+    with open_csv_sources(payload, path, is_zip) as entries:
+        for entry in entries or ():
             if entry.facts.encoding != "latin-1":
                 continue
             with entry.open() as content:
-                sample = content.read(sample_bytes)[len(entry.facts.mark) :]
-            counts = np.bincount(np.frombuffer(sample, np.uint8), minlength=256)[128:]
-            for high_byte in np.flatnonzero(counts).tolist() or [0]:
-                yield entry.number, len(sample), high_byte, int(counts[high_byte])
+                in_opening = _histogram(content.read(opening_bytes).removeprefix(entry.facts.mark))
+                in_file = sum(map(_histogram, iter(partial(content.read, OPENING_BYTES), b"")), in_opening)
+            for byte in np.flatnonzero(in_file).tolist():
+                yield entry.number, entry.facts.n_bytes, byte, int(in_opening[byte]), int(in_file[byte])
+
+
+def _histogram(chunk: bytes) -> np.ndarray:
+    return np.bincount(np.frombuffer(chunk, np.uint8), minlength=256)[128:]

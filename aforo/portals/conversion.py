@@ -16,7 +16,7 @@ from aforo.functions.text import or_empty
 from aforo.functions.urls import entry_stem, local_name, table_stem, url_format
 from aforo.operators.columns import in_order
 from aforo.operators.expand import expand_rows
-from aforo.operators.joins import lookup_join
+from aforo.operators.joins import lookup_join, pick_by_id
 from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, table_blocks
 from aforo.portals.downloads import newest_downloads, successful
 from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
@@ -76,7 +76,7 @@ class Converter:
         due = work.where(~is_skipped)
 
         run_folder = OwnFolder(self.spark, self.tables_dir, "run")
-        blocks = materialize(table_blocks(files.join(due, "file_id", "left_semi")), "csv-blocks")
+        blocks = materialize(table_blocks(pick_by_id(files, due, "file_id")), "csv-blocks")
         receipts = materialize(write_typed_tables(self._typed_blocks(blocks), str(run_folder)), "receipts")
         converted = _verified_outcomes(due, _tally(blocks), receipts, run_folder)
 
@@ -192,9 +192,8 @@ def _numbered_name(number: str, name: Column, extension: str) -> Column:
 
 def _discard_parts(receipts: DataFrame, failed: DataFrame, run_folder: OwnFolder) -> None:
     """Remove the parts that this run wrote for downloads that it could not finish."""
-    if not failed.isEmpty():
-        parts = receipts.where(F.col("error").isNull()).join(failed, F.col("owner") == F.col("file_id"), "left_semi")
-        expand_rows(parts, partial(_remove_part, str(run_folder)), ["path"], "removed string").count()
+    parts = receipts.where(F.col("error").isNull()).join(failed, F.col("owner") == F.col("file_id"), "left_semi")
+    expand_rows(parts, partial(_remove_part, str(run_folder)), ["path"], "removed string").count()
 
 
 def _remove_part(run_folder: str, path: str) -> Iterator[tuple]:

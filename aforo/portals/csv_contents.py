@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.functions.csv_fields import column_names, kinds_of, padded_values, type_of_kinds
+from aforo.functions.csv_fields import column_names, kinds_of, padded_values, split_fields, type_of_kinds
 from aforo.functions.text import matches
 from aforo.operators.columns import computed_once
 from aforo.operators.ranking import number_rows
@@ -50,7 +50,8 @@ def table_blocks(downloads: DataFrame) -> DataFrame:
     decided for a stored copy without reading its rows again.
     """
     n_columns = F.size("header")
-    fitting = F.filter("records", lambda fields: F.size(fields) <= n_columns)
+    split = F.transform("records", lambda record: split_fields(record, F.col("delimiter")))
+    fitting = F.filter(split, lambda fields: F.size(fields) <= n_columns)
 
     def summed_up(column: Column) -> Column:
         counted = column.withField("kinds", kinds_of(column["values"])).withField("n_values", F.size(column["values"]))
@@ -60,9 +61,9 @@ def table_blocks(downloads: DataFrame) -> DataFrame:
         csv_blocks(downloads)
         .withColumn("rows", computed_once(F.transform(fitting, lambda fields: padded_values(fields, n_columns))))
         .withColumns({"column_names": column_names(F.col("header")), "n_rows": F.size("rows")})
-        .withColumn("n_rejected", F.col("n_records") - F.col("n_rows"))
+        .withColumn("n_rejected", F.size("records") - F.col("n_rows"))
         .withColumn("columns", F.transform(_block_columns(), summed_up))
-        .drop("header", "records", "records_before", "n_records")
+        .drop("header", "records", "records_before")
     )
 
 
@@ -78,7 +79,9 @@ def _block_columns() -> Column:
 
 def column_kinds(blocks: DataFrame, *keep: str) -> DataFrame:
     """Per column of each source in :func:`table_blocks`, its ``kinds`` of value and the resulting ``data_type``."""
-    pieces = blocks.select(*SOURCE_KEY, *keep, "n_rows", F.inline("columns"))
+    # For a plain ``inline`` the optimizer would compute ``columns`` again, only to see if it is empty.
+    headed = blocks.where(F.col("delimiter").isNotNull())
+    pieces = headed.select(*SOURCE_KEY, *keep, "n_rows", F.inline_outer("columns"))
     columns = pieces.groupBy(*SOURCE_KEY, *keep, "column_no", "column_name").agg(
         F.bit_or("kinds").alias("kinds"),
         F.sum("n_values").alias("n_values"),

@@ -15,11 +15,14 @@ from aforo.functions.urls import RESOURCE_FORMATS, authority, mentioned_urls, ur
 from aforo.operators.joins import lookup_join
 from aforo.operators.ranking import number_rows
 from aforo.portals.links import MAX_PAGES, LinkGraph
+from aforo.session import concurrently
 from aforo.storage import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
 MAX_PER_PAGE = 300
+# The ways of finding a resource: named in the catalog, linked from a page it names, or met by the crawl.
+SOURCES = ("catalog", "catalog_page", "crawl")
 
 _CATALOG_STAGE, _CRAWL_STAGE = 0, 1
 # How many catalog lines or crawl visits are numbered together in one task.
@@ -54,13 +57,14 @@ class Discovery:
 
     def catalog_page_resources(self) -> DataFrame:
         """The resources on the pages that each catalog names, in order of taking."""
-        return _numbered(materialize(self._paged(), "finds"), "resource_no").select(
+        self._read_inputs()
+        return _numbered(self._paged(), "resource_no").select(
             "portal_id", "url", "resource_no", "page_url", "resource_title", "format"
         )
 
     def crawl_resources(self) -> DataFrame:
         """The resources that each crawl comes across, in order of first sight."""
-        return _numbered(materialize(self._crawled(), "finds"), "resource_no").select(
+        return _numbered(self._crawled(), "resource_no").select(
             "portal_id", "url", "resource_no", "resource_title", "format", "n_links"
         )
 
@@ -70,8 +74,7 @@ class Discovery:
 
         A URL found twice keeps its first place and takes ``source`` and title from its last find.
         """
-        finds = _stack(self._direct(), self._paged(only_without_direct=True), self._crawled())
-        merged = finds.groupBy("portal_id", "url").agg(
+        merged = self._all_finds(pages_as_fallback=True).groupBy("portal_id", "url").agg(
             F.min("place").alias("place"), F.max(F.struct("place", "source", "resource_title")).alias("last")
         )
         resources = merged.select("portal_id", "url", "place", "last.source", "last.resource_title", _format())
@@ -84,10 +87,9 @@ class Discovery:
 
     def coverage(self) -> DataFrame:
         """Per portal, what each way of discovery finds, and how much :attr:`resources` leaves out."""
-        direct, paged, crawled = (F.col(source) for source in ("catalog", "catalog_page", "crawl"))
-        urls = _stack(self._direct(), self._paged(), self._crawled()).groupBy("portal_id", "url").agg(
-            *(F.bool_or(F.col("source") == source).alias(source) for source in ("catalog", "catalog_page", "crawl"))
-        )
+        direct, paged, crawled = map(F.col, SOURCES)
+        found_by = [F.bool_or(F.col("source") == source).alias(source) for source in SOURCES]
+        urls = self._all_finds(pages_as_fallback=False).groupBy("portal_id", "url").agg(*found_by)
         counts = urls.groupBy("portal_id").agg(
             F.count_if(direct).alias("n_direct"),
             F.count_if(paged).alias("n_paged"),
@@ -111,6 +113,16 @@ class Discovery:
             names = ", ".join(str(row.portal_id) for row in first[:shown])
             log.warning("Nothing was found for portal(s) %s%s", names, " and more" if first[shown:] else "")
 
+    def _all_finds(self, pages_as_fallback: bool) -> DataFrame:
+        self._read_inputs()
+        finds = concurrently(self.portals.sparkSession, lambda: self._paged(pages_as_fallback), self._crawled)
+        columns = ["portal_id", "url", "place", "source", "resource_title"]
+        return reduce(DataFrame.union, (rows.select(columns) for rows in (self._direct(), *finds)))
+
+    def _read_inputs(self) -> None:
+        """Have the catalogs and the pages read side by side, rather than each on its first use."""
+        concurrently(self.portals.sparkSession, lambda: self._mentions, lambda: self.graph.anchors)
+
     @cached_property
     def _mentions(self) -> DataFrame:
         hosts = self.portals.select("portal_id", "allowed_hosts")
@@ -127,21 +139,23 @@ class Discovery:
             }
         )
 
-    def _paged(self, only_without_direct: bool = False) -> DataFrame:
+    def _paged(self, as_fallback: bool = False) -> DataFrame:
         openings = self._mentions.where("may_open").select(*_OPENING, without_fragment(F.col("url")).alias("page_url"))
-        if only_without_direct:
+        if as_fallback:
             served = self._direct().select("portal_id").distinct()
             openings = lookup_join(openings, served, ["portal_id"], "left_anti")
         offers = openings.join(self.graph.resource_links().where(~F.col("is_blank")), "page_url")
         taken = _first_offers(_within_page_limit(offers, self.max_per_page))
-        return taken.withColumnRenamed("title", "resource_title").withColumns(
+        finds = taken.withColumnRenamed("title", "resource_title").withColumns(
             {"source": F.lit("catalog_page"), "place": _place(_CATALOG_STAGE, "line_no", "mention_no", "anchor_no")}
         )
+        return materialize(finds, "paged")
 
     def _crawled(self) -> DataFrame:
-        return self.graph.crawled_resources(self.portals, self.max_pages).withColumns(
+        finds = self.graph.crawled_resources(self.portals, self.max_pages).withColumns(
             {"source": F.lit("crawl"), "place": _place(_CRAWL_STAGE, "visit_no", "anchor_no")}
         )
+        return materialize(finds, "crawled")
 
 
 def _first_mentions(catalog_lines: DataFrame, *extra: Column) -> DataFrame:
@@ -202,10 +216,5 @@ def _numbered(finds: DataFrame, name: str) -> DataFrame:
     return number_rows(finds, "portal_id", F.col("place"), block, name).withColumn("format", _format())
 
 
-def _stack(*finds: DataFrame) -> DataFrame:
-    columns = ["portal_id", "url", "place", "source", "resource_title"]
-    return reduce(DataFrame.union, (rows.select(columns) for rows in finds))
-
-
 def _format() -> Column:
     return url_format(F.col("url")).alias("format")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aforo.errors import NothingToLoad
 from aforo.functions.urls import authority, local_name, url_path
+from aforo.operators.joins import pick_by_id
 from aforo.portals.conversion import REASON_NOTES, Converter, assess
 from aforo.portals.discovery import Discovery
 from aforo.sinks.formats import CSV
@@ -29,7 +30,9 @@ _NO_DOWNLOAD = {
 }
 
 
-def convert_portals(discovery: Discovery, downloads_location: str, output_dir: str, overwrite: bool = False) -> DataFrame:
+def convert_portals(
+    discovery: Discovery, downloads_location: str, output_dir: str, overwrite: bool = False
+) -> DataFrame:
     """Convert what the portals publish, write ``inventory.csv`` and return its rows.
 
     ``downloads_location`` is a Parquet table of downloads or a folder of landed files. A resource that
@@ -45,8 +48,8 @@ def convert_portals(discovery: Discovery, downloads_location: str, output_dir: s
     landed = ledger.join(downloads.select("file_id", "local_path"), "file_id").withColumn(
         "local_path", F.when(F.col("sha256") != "", F.col("local_path"))
     )
-    inventory = _with_outcomes(resources, landed).fillna("", ["local_path", "parquet_path"])
-    return CSV.write(inventory.withColumn("dataset_title", F.lit("")).select(INVENTORY_COLUMNS), output_dir, "inventory.csv")
+    inventory = _with_outcomes(resources, landed).withColumn("dataset_title", F.lit("")).select(INVENTORY_COLUMNS)
+    return CSV.write(inventory.fillna("", ["local_path", "parquet_path"]), output_dir, "inventory.csv")
 
 
 def outcome_counts(discovery: Discovery, files: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def _with_outcomes(resources: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def _newest_of(files: DataFrame, urls: DataFrame) -> DataFrame:
     newest = files.groupBy("url").agg(F.max("file_id").alias("file_id")).join(urls, "url", "left_semi")
-    return files.join(materialize(newest.select("file_id"), "wanted"), "file_id", "left_semi")
+    return pick_by_id(files, materialize(newest.select("file_id"), "wanted"), "file_id")
 
 
 def _downloads_of(urls: DataFrame, location: str) -> DataFrame:

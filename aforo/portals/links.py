@@ -29,7 +29,8 @@ class LinkGraph:
         self._small_graph_links = small_graph_links
 
     @cached_property
-    def _links(self) -> DataFrame:
+    def anchors(self) -> DataFrame:
+        """The stored rows of :func:`read_links`, with their ``site`` and whether a crawl may follow them."""
         target = F.col("target")
         is_file = target.rlike(rf"(?i)\.(?:{'|'.join(FILE_ENDINGS)})\z")
         links = read_links(self._fetched_pages).withColumn("site", authority(F.col("page_url")))
@@ -43,13 +44,13 @@ class LinkGraph:
 
     def resource_links(self) -> DataFrame:
         """The anchors that lead to a CSV or ZIP ``url``."""
-        return self._links.where(_is_resource()).select(
+        return self.anchors.where(_is_resource()).select(
             "page_url", F.col("target").alias("url"), "anchor_no", "title", "is_blank", "n_anchors"
         )
 
     def follow_links(self) -> DataFrame:
         """The links that a same-host crawl may follow, and whether each leads to a usable page."""
-        edges = self._links.where("is_followable").groupBy("page_url", "target")
+        edges = self.anchors.where("is_followable").groupBy("page_url", "target")
         counted = edges.agg(F.min("anchor_no").alias("first_anchor_no"), F.count("*").alias("n_links"))
         return self._mark_usable(counted, "target", "target_usable")
 
@@ -74,7 +75,7 @@ class LinkGraph:
     def page_depths(self, portals: DataFrame) -> DataFrame:
         """How many clicks each page of a portal's host lies from its start; null if no path leads there."""
         target = F.col("target")
-        pages = self._links.groupBy("site", F.col("page_url").alias("url")).agg(
+        pages = self.anchors.groupBy("site", F.col("page_url").alias("url")).agg(
             F.collect_set(F.when(F.col("is_followable"), without_fragment(target))).alias("targets"),
             F.size(F.collect_set(F.when(_is_resource(), target))).cast("bigint").alias("n_resources"),
         )
@@ -87,14 +88,14 @@ class LinkGraph:
         )
 
     def _crawl(self, portals: DataFrame, max_pages: int) -> DataFrame:
-        links = self._links.where("is_followable").select(
+        links = self.anchors.where("is_followable").select(
             "site", F.col("page_url").alias("page"), "target", F.col("anchor_no").alias("position")
         )
         visits = visit_order(_starts(portals), links, max_pages, self._small_graph_links)
         return visits.withColumnRenamed("walk_id", "portal_id")
 
     def _mark_usable(self, rows: DataFrame, url: str, name: str) -> DataFrame:
-        pages = self._links.where((F.col("anchor_no") == 1) | (F.col("n_anchors") == 0))
+        pages = self.anchors.where((F.col("anchor_no") == 1) | (F.col("n_anchors") == 0))
         usable = pages.select(F.col("page_url").alias("_page"), F.lit(True).alias(name))
         marked = lookup_join(rows.withColumn("_page", without_fragment(F.col(url))), usable, ["_page"])
         return marked.drop("_page").fillna(False, [name])

@@ -1,9 +1,11 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and two ways of using one."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only shape how the work is spread.
@@ -40,3 +42,13 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

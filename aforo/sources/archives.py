@@ -4,13 +4,13 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from aforo.operators.expand import expand_rows
-from aforo.sources.content import ContentFacts, content_arguments, inspect, open_content
+from aforo.sources.content import ContentFacts, expand_files, inspect, open_content
 
 # What the standard library raises for damaged, encrypted or exotically compressed archives. Failures
 # of the storage itself are left to fail the task, so that Spark tries again.
@@ -43,10 +43,19 @@ def checked_entries(stream: BinaryIO) -> list[Entry] | None:
     return entries
 
 
+@contextmanager
+def open_csv_sources(payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[list[Entry] | None]:
+    """The CSV entries of an archive, None if it is unreadable, or a loose file as its own only entry."""
+    reopen = partial(open_content, payload, path)
+    with reopen() as stream:
+        entries = checked_entries(stream) if is_zip else [Entry(0, None, inspect(stream), reopen)]
+        yield entries and [entry for entry in entries if entry.is_csv]
+
+
 def read_entries(archives: DataFrame, keep: list[str]) -> DataFrame:
     """One row per entry of each readable archive, with the size and checksum of its unpacked content."""
     schema = "entry_no int, entry_name string, n_bytes bigint, sha256 string, is_csv boolean"
-    return expand_rows(archives, _entry_rows, content_arguments(archives), schema, keep)
+    return expand_files(archives, _entry_rows, schema, keep)
 
 
 def _entry_rows(payload: bytes | None, path: str | None) -> Iterator[tuple]:

@@ -6,13 +6,14 @@ Files are streamed, never loaded whole, so they may be larger than memory or Spa
 import codecs
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple, TextIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.expand import expand_rows
+from aforo.operators.partitions import ROW_GROUP_BYTES, widen
 from aforo.storage import task_file_system
 
 FIRST_ERROR_STATUS = 400
@@ -40,11 +41,25 @@ def has_content(files: DataFrame) -> Column:
     return F.col("payload" if "payload" in files.columns else "path").isNotNull()
 
 
-def content_arguments(files: DataFrame) -> list[Column]:
-    """The arguments of :func:`open_content`, for either kind of table."""
+def for_parsing(documents: DataFrame, id_column: str) -> DataFrame:
+    """Give every core some documents. They compress so well that one row group can be minutes of work."""
+    return widen(documents, id_column, split_bytes=ROW_GROUP_BYTES)
+
+
+def expand_files(
+    files: DataFrame,
+    generate: Callable[..., Iterable[tuple]],
+    schema: str,
+    keep: Sequence[str],
+    arguments: Sequence[Column] = (),
+    weigh: Callable[[tuple], int] | None = None,
+) -> DataFrame:
+    """:func:`expand_rows` with ``generate(payload, path, *arguments)``; ``keep`` begins with the file's id."""
     if "payload" in files.columns:
-        return [F.col("payload").cast("binary"), F.lit(None).cast("string")]
-    return [F.lit(None).cast("binary"), F.col("path")]
+        content = [F.col("payload").cast("binary"), F.lit(None).cast("string")]
+    else:
+        content = [F.lit(None).cast("binary"), F.col("path")]
+    return expand_rows(for_parsing(files, keep[0]), generate, [*content, *arguments], schema, keep, weigh)
 
 
 def open_content(payload: bytes | None, path: str | None) -> BinaryIO:
@@ -86,10 +101,10 @@ def fingerprints(files: DataFrame, keep: list[str]) -> DataFrame:
     if "payload" in files.columns:
         n_bytes = F.octet_length("payload").cast("bigint")
         return files.select(*keep, n_bytes.alias("n_bytes"), F.sha2("payload", 256).alias("sha256"))
-    return expand_rows(files, _fingerprint, ["path"], "n_bytes bigint, sha256 string", keep)
+    return expand_files(files, _fingerprint, "n_bytes bigint, sha256 string", keep)
 
 
-def _fingerprint(path: str) -> Iterator[tuple]:
-    with open_content(None, path) as stream:
+def _fingerprint(payload: bytes | None, path: str | None) -> Iterator[tuple]:
+    with open_content(payload, path) as stream:
         facts = inspect(stream)
     yield facts.n_bytes, facts.sha256

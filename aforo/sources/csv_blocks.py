@@ -10,16 +10,16 @@ import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from typing import BinaryIO, NamedTuple, TextIO
+from typing import NamedTuple, TextIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.csv_fields import split_fields
-from aforo.operators.expand import expand_rows
+from aforo.operators.columns import computed_once
 from aforo.operators.partitions import spread
-from aforo.sources.archives import Entry, checked_entries
-from aforo.sources.content import as_text, content_arguments, inspect, open_content
+from aforo.sources.archives import Entry, open_csv_sources
+from aforo.sources.content import as_text, expand_files
 
 # The delimiters in use, most likely first.
 DELIMITERS = ";,\t|"
@@ -63,35 +63,34 @@ def read_csv_blocks(
 ) -> DataFrame:
     """The ``keep`` columns, led by the file's id, and the fields of :class:`Block` for files with content.
 
-    ``header`` comes back as an array of fields, null for a source without one, and ``records`` as
-    ``n_records`` such arrays. An archive that yields no source gives one row whose ``problem`` is
-    'bad_zip' or 'no_csv'.
+    ``header`` comes back as an array of fields, null for a source without one. An archive that yields
+    no source gives one row whose ``problem`` is 'bad_zip' or 'no_csv'.
     """
     cut = partial(
         _file_blocks,
         max_entries=1 if first_entry_only else None,
         cut_entry=partial(_entry_blocks, choose_delimiter, headers_only, block_characters),
     )
-    blocks = expand_rows(files, cut, [*content_arguments(files), is_zip], _BLOCK_SCHEMA, keep, _block_size)
+    blocks = expand_files(files, cut, _BLOCK_SCHEMA, keep, [is_zip], _block_size)
     if not headers_only:
         blocks = spread(blocks, keep[0], "entry_no", "block_no")
-    delimiter = F.col("delimiter")
-    return blocks.withColumns(
-        {
-            "header": split_fields(F.col("header"), delimiter),
-            "records": F.transform("records", lambda record: split_fields(record, delimiter)),
-            "n_records": F.size("records"),
-        }
-    )
+    return blocks.withColumn("header", split_fields(F.col("header"), F.col("delimiter")))
 
 
 def explode_records(blocks: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:
-    """One row per data record: ``record_no``, its ``fields`` and the header's ``n_columns``."""
-    described = blocks.select(*keep, F.array_size("header").alias("n_columns"), "records_before", "records")
+    """One row per data record: ``record_no``, its ``fields`` and the header's ``n_columns``.
+
+    With ``outer``, a block without records gives one row in which the first two are null.
+    """
+    n_columns = F.array_size("header").alias("n_columns")
     explode = F.posexplode_outer if outer else F.posexplode
-    records = described.select("*", explode("records").alias("_index", "fields"))
-    numbered = records.withColumn("record_no", F.col("records_before") + F.col("_index") + 1)
-    return numbered.drop("records", "records_before", "_index")
+    return (
+        blocks.select(*keep, n_columns, "delimiter", "records_before", "records")
+        .select("*", explode("records").alias("_index", "_record"))
+        .withColumn("record_no", F.col("records_before") + F.col("_index") + 1)
+        .withColumn("fields", computed_once(split_fields(F.col("_record"), F.col("delimiter"))))
+        .drop("delimiter", "records_before", "records", "_index", "_record")
+    )
 
 
 def is_overlong() -> Column:
@@ -111,12 +110,6 @@ def first_heading(*candidates: str) -> Column:
     return F.get(F.array_intersect(F.lit(list(candidates)), "header"), 0)
 
 
-def csv_entries(stream: BinaryIO, reopen: Callable[[], BinaryIO], is_zip: bool) -> list[Entry] | None:
-    """The CSV sources in a file; None for an unreadable archive."""
-    entries = checked_entries(stream) if is_zip else [Entry(0, None, inspect(stream), reopen)]
-    return entries and [entry for entry in entries if entry.is_csv]
-
-
 def _file_blocks(
     payload: bytes | None,
     path: str | None,
@@ -124,9 +117,7 @@ def _file_blocks(
     max_entries: int | None,
     cut_entry: Callable[[Entry], Iterator[Block]],
 ) -> Iterator[Block]:
-    reopen = partial(open_content, payload, path)
-    with reopen() as stream:
-        entries = csv_entries(stream, reopen, is_zip)
+    with open_csv_sources(payload, path, is_zip) as entries:
         if not entries:
             yield Block(problem="bad_zip" if entries is None else "no_csv")
             return

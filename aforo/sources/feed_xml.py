@@ -14,7 +14,7 @@ from aforo.functions.numbers import parse_double, parse_whole_number
 from aforo.functions.text import WHITE_SPACE
 from aforo.functions.times import local_to_utc, parse_time
 from aforo.operators.expand import expand_rows
-from aforo.sources.content import http_failed, open_content
+from aforo.sources.content import for_parsing, http_failed, open_content
 
 # Each column of a reading and the child element that holds it.
 FEED_ELEMENTS = {
@@ -48,7 +48,8 @@ def feed_texts(snapshots: DataFrame) -> DataFrame:
     'http_error', 'no_payload', 'ill_formed' or 'empty'. All other rows are 'loaded'.
     """
     content = [F.col(c) if c in snapshots.columns else F.lit(None).cast("string") for c in ("payload", "path")]
-    return expand_rows(snapshots, _texts, [http_failed(), *content], _TEXTS_SCHEMA, SNAPSHOT_COLUMNS)
+    documents = for_parsing(snapshots, "snapshot_id")
+    return expand_rows(documents, _texts, [http_failed(), *content], _TEXTS_SCHEMA, SNAPSHOT_COLUMNS)
 
 
 def typed_fields(source_zone: str = "UTC") -> dict[str, Column]:

@@ -15,7 +15,7 @@ from aforo.functions.text import trim_white_space
 from aforo.functions.urls import join_url, remove_dot_segments, url_format
 from aforo.operators.columns import computed_once
 from aforo.operators.latest import newest_fetches
-from aforo.sources.content import http_failed
+from aforo.sources.content import for_parsing, http_failed
 
 _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+"
@@ -45,7 +45,7 @@ def read_links(fetched_pages: DataFrame) -> DataFrame:
         ~http_failed() & F.col("content_type").contains("text/html") & F.col("html").isNotNull()
     )
     found = F.array_remove(F.regexp_extract_all("html", F.lit(_TOKEN), 1), "")
-    pages = usable.select("page_id", F.col("url").alias("page_url"), found.alias("anchors"))
+    pages = for_parsing(usable, "page_id").select("page_id", F.col("url").alias("page_url"), found.alias("anchors"))
     anchor, href = F.col("anchor"), F.col("href")
     return (
         pages.withColumn("n_anchors", F.size("anchors"))

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aforo.errors import MissingInput
 from aforo.operators.columns import require_columns
-from aforo.operators.partitions import widen_scan
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table's name and schema. ``heavy_by`` is a key to spread it on if its rows are costly to parse."""
+    """A table's name and schema."""
 
     name: str
     schema: str
-    heavy_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -29,7 +27,7 @@ class InputTable:
         """The table stored at ``path``; fails clearly if it or one of its columns is missing."""
         rows = read_parquet(spark, path)
         require_columns(rows, self.columns, f"the table {self.name} at {path}")
-        return widen_scan(rows, self.heavy_by) if self.heavy_by else rows
+        return rows
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table from a data folder that holds every table as ``<name>.parquet``."""
@@ -63,27 +61,22 @@ HISTORY = InputTable(
 SNAPSHOTS = InputTable(
     "feed_snapshots",
     "snapshot_id bigint, zone_id bigint, fetched_at timestamp_ntz, http_status int, payload string",
-    heavy_by="snapshot_id",
 )
 POINT_FILES = InputTable(
     "point_files",
     "list_id bigint, zone_id bigint, file_name string, fetched_at timestamp_ntz, payload string",
-    heavy_by="list_id",
 )
 ARCHIVES = InputTable(
     "history_archives",
     "archive_id bigint, zone_id bigint, file_name string, fetched_at timestamp_ntz, payload binary",
-    heavy_by="archive_id",
 )
 PORTALS = InputTable("portals", "portal_id bigint, start_url string, allowed_hosts array<string>")
 CATALOG_LINES = InputTable("catalog_lines", "portal_id bigint, line_no bigint, line_text string")
 PAGES = InputTable(
     "portal_pages",
     "page_id bigint, url string, fetched_at timestamp_ntz, http_status int, content_type string, html string",
-    heavy_by="page_id",
 )
 DOWNLOADS = InputTable(
     "portal_files",
     "file_id bigint, url string, fetched_at timestamp_ntz, http_status int, payload binary",
-    heavy_by="file_id",
 )

@@ -15,6 +15,14 @@ from aforo.streaming.replay import Replay
 
 # No job holds results back for the watermark, so expired state can wait for the next batch with data.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself. The default way of
+# checkpointing would start several processes for every small file.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -40,9 +48,10 @@ class StreamJob(ABC):
     @contextmanager
     def running(self, stream: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
         """Run the job's queries for the length of a block; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        is_mounted = str(Location(self.spark, self.output_dir)).startswith("file:")
         with ExitStack() as stops:
             queries = []
-            with temporary_settings(self.spark, _STREAM_SETTINGS):
+            with temporary_settings(self.spark, _STREAM_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})):
                 for name, writer in self.writers(self._input(stream)).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -75,7 +84,9 @@ class StreamJob(ABC):
 
     def _appended(self, name: str, schema: str) -> DataFrame:
         folder = Location(self.spark, f"{self.output_dir}/{name}")
-        return self.spark.read.schema(schema).parquet(str(folder)) if folder.exists() else empty_frame(self.spark, schema)
+        if not folder.exists():
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(str(folder))
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aforo.functions.numbers import positive_zero
 from aforo.portals.conversion import Converter
+from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.feed_xml import FEED_COLUMNS, feed_readings
 from aforo.sources.tables import READINGS
@@ -54,9 +55,12 @@ class FileConversion(StreamJob):
         return {"conversion": stream.writeStream.foreachBatch(self._convert)}
 
     def _convert(self, downloads: DataFrame, batch_id: int) -> None:
-        self.converter.run(downloads)
         counts = downloads.groupBy("url").agg(F.count("*").alias("n_downloads"))
-        self.download_counts.merge(counts, add_up_by("url"), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.converter.run(downloads),
+            lambda: self.download_counts.merge(counts, add_up_by("url"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.converter.ledger.read().join(self.download_counts.read(), "url")

@@ -1,6 +1,6 @@
 """Streams that watch the state of each point and the quality of each snapshot."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,7 @@ OUTAGE_MINUTES = 15
 
 _STATE_ORDER = ("fecha_hora", "fetched_at", "intensidad", "ocupacion", "nivel_servicio", "st_x", "st_y")
 _LOG_NAMES = {TIME_PRESENT.name: "n_no_time", OCCUPANCY_RANGE.name: "n_bad_ocupacion", LEVEL_RANGE.name: "n_bad_nivel"}
+_LOG_COUNTS = ("n_rows", *_LOG_NAMES.values())
 _UNSETTLED = "unsettled"
 
 
@@ -47,40 +48,41 @@ class LatestState(StreamJob):
 
 
 class QualityLog(StreamJob):
-    """The data checks per snapshot, added up over however many batches its readings fall into."""
+    """The data checks per snapshot, added up over however many batches its readings fall into.
+
+    The log is divided by day of fetching, so a batch rewrites only the current day.
+    """
 
     input_columns = ("snapshot_id", "fecha_hora", "ocupacion", "nivel_servicio", "fetched_at")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = ", ".join(f"{name} bigint" for name in ("snapshot_id", "n_rows", *_LOG_NAMES.values()))
-        self.log = VersionedTable(spark, f"{output_dir}/quality_log", schema, _id_range(F.col("snapshot_id")))
+        schema = "fetched_on date, snapshot_id bigint, " + ", ".join(f"{name} bigint" for name in _LOG_COUNTS)
+        self.log = VersionedTable(spark, f"{output_dir}/quality_log", schema, F.col("fetched_on"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"quality_log": stream.writeStream.foreachBatch(self._add)}
+        dated = stream.withColumn("fetched_on", F.to_date("fetched_at"))
+        return {"quality_log": dated.writeStream.foreachBatch(self._add)}
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
+        key = ["fetched_on", "snapshot_id"]
+
         def add_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            counts = check_counts(incoming, ["snapshot_id"]).withColumnsRenamed(_LOG_NAMES)
-            return add_up_by("snapshot_id")(stored, counts)
+            return add_up_by(*key)(stored, check_counts(incoming, key).withColumnsRenamed(_LOG_NAMES))
 
         self.log.merge(readings, add_counts, batch_id)
 
     def result(self) -> DataFrame:
+        totals = self.log.read().groupBy("snapshot_id").agg(*(F.sum(name).alias(name) for name in _LOG_COUNTS))
         passed = (F.greatest(*_LOG_NAMES.values()) == 0) & F.col("n_rows").between(*ROW_COUNT_BOUNDS)
-        return self.log.read().withColumn("passed", passed)
-
-
-def _id_range(snapshot_id: Column) -> Column:
-    """Ranges that widen with the id: recent ids share a few, and there are never many, however sparse the ids."""
-    return F.floor(F.log1p(F.abs(snapshot_id / 1e7)) * 16)
+        return totals.withColumn("passed", passed)
 
 
 class PointOutages(StreamJob):
     """The silences of more than a quarter-hour of each point, with the time at which it came back.
 
     The table holds each point's spans of steady reporting; an outage is what follows a span. A span is
-    settled once no timely reading can fall before its successor any more. Settled spans are written once,
+    settled once no timely reading can fall before its successor any more. Settled spans are filed by day,
     and each batch merges its readings only with the unsettled ones, a handful per point.
     """
 
@@ -92,8 +94,8 @@ class PointOutages(StreamJob):
             spark,
             f"{output_dir}/outages",
             "idelem bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, back_at timestamp_ntz, "
-            "is_outage boolean, settled_in_batch bigint",
-            partition=F.coalesce(F.col("settled_in_batch").cast("string"), F.lit(_UNSETTLED)),
+            "is_outage boolean, settled_on date",
+            partition=F.coalesce(F.col("settled_on").cast("string"), F.lit(_UNSETTLED)),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -111,14 +113,14 @@ class PointOutages(StreamJob):
         span = ["idelem", "first_seen", "last_seen"]
         spans = _join_spans(self.spans.read([_UNSETTLED]).select(span).union(slots.select(span)))
 
-        now, back_at = time_literal(newest_fetch), F.col("back_at")
+        now, today, back_at = time_literal(newest_fetch), newest_fetch.date(), F.col("back_at")
         judged = spans.withColumns(
             {
                 "is_outage": F.coalesce(back_at, now) > F.col("last_seen") + minutes(OUTAGE_MINUTES),
-                "settled_in_batch": F.when(back_at <= now - minutes(MAX_LATENESS_MINUTES), batch_id),
+                "settled_on": F.when(back_at <= now - minutes(MAX_LATENESS_MINUTES), today),
             }
         )
-        self.spans.replace(judged, [_UNSETTLED], batch_id)
+        self.spans.replace(judged.unionByName(self.spans.read([str(today)])), [_UNSETTLED], batch_id)
 
     def result(self) -> DataFrame:
         silent_s = seconds_between(F.col("last_seen"), F.col("back_at")).alias("silent_s")
@@ -136,4 +138,4 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     joined = numbered.groupBy("idelem", "span_no").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    return joined.withColumn("back_at", F.lead("first_seen").over(timeline))
+    return joined.withColumn("back_at", F.lead("first_seen").over(timeline)).drop("span_no")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.times import time_literal
+from aforo.operators.partitions import widen
 from aforo.storage import temporary_folder
 
 
@@ -20,7 +21,8 @@ class Replay:
 
         folder = temporary_folder(spark, "replay")
         self._n_batches, self._waiting, self._inbox = n_batches, folder / "waiting", folder / "inbox"
-        table.withColumn("batch_no", batch_no).write.partitionBy("batch_no").parquet(str(self._waiting))
+        spans = widen(table, "fetched_at").withColumn("batch_no", batch_no)
+        spans.write.partitionBy("batch_no").parquet(str(self._waiting))
         self._inbox.make_folder()
         self.stream = spark.readStream.schema(table.schema).parquet(str(self._inbox), recursiveFileLookup=True)
 

@@ -14,8 +14,15 @@ def episodes(readings: DataFrame, max_gap_minutes: int = 15) -> DataFrame:
     """Each point's unbroken spells of congestion, with their length and worst level."""
     level = F.col("level")
     instants = _with_level(readings).groupBy(READING_KEY).agg(F.max("nivel_servicio").alias("level"))
-    runs = equal_runs(instants, "idelem", "fecha_hora", level >= CONGESTED_LEVEL, level, minutes(max_gap_minutes))
-    return runs.where("value").select(
+    runs = equal_runs(
+        instants,
+        *READING_KEY,
+        value=level >= CONGESTED_LEVEL,
+        level=level,
+        wanted=F.col("value"),
+        max_gap=minutes(max_gap_minutes),
+    )
+    return runs.select(
         "idelem", "first_time", "last_time", F.col("n_rows").alias("n_instants"), F.col("peak").alias("worst_level")
     )
 
@@ -31,7 +38,7 @@ def jams(readings: DataFrame, min_mean_level: float = 1.5, radius_metres: float
             F.min(F.struct(F.col("st_x").alias("x"), F.col("st_y").alias("y"))).alias("position"),
         )
     )
-    congested = hourly.where(F.col("nivel_medio") >= min_mean_level).select("hora", "idelem", "nivel_medio", "position.*")
+    congested = hourly.where(F.col("nivel_medio") >= min_mean_level).select("*", "position.*").drop("position")
     return proximity_clusters(congested, "hora", "idelem", radius_metres).drop("x", "y")
 
 

@@ -1,22 +1,25 @@
 """Publishing the readings in open formats."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.times import floor_time
-from aforo.operators.partitions import widen_scan
+from aforo.operators.partitions import widen
+from aforo.session import concurrently
 from aforo.sinks.formats import OPEN_FORMATS
 
 
 def export_readings(readings: DataFrame, output_dir: str) -> DataFrame:
     """Write the readings as CSV, JSON Lines and Parquet; return hourly control totals of each as read back."""
-    rows = widen_scan(readings, "snapshot_id", "idelem")
-    totals = []
-    for name, file_format in OPEN_FORMATS.items():
-        read_back = file_format.write(rows, output_dir, f"readings.{name}")
-        totals.append(control_totals(read_back).select(F.lit(name).alias("format"), "*"))
+    rows = widen(readings, "snapshot_id", "idelem")
+
+    def export(name: str) -> DataFrame:
+        read_back = OPEN_FORMATS[name].write(rows, output_dir, f"readings.{name}")
+        return control_totals(read_back).select(F.lit(name).alias("format"), "*")
+
+    totals = concurrently(readings.sparkSession, *(partial(export, name) for name in OPEN_FORMATS))
     return reduce(DataFrame.unionByName, totals)
 
 

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 READINGS_TABLE = "feed_readings"
 
+_FIRST_LOOK_SNAPSHOTS = 16
+
 
 def ingest_feed(
     snapshots: DataFrame, output_dir: str, table_name: str = READINGS_TABLE, source_zone: str = "UTC"
@@ -25,10 +27,10 @@ def ingest_feed(
     Raises :class:`NothingToLoad` before writing if no snapshot holds a reading, so that an outage of
     the feed cannot empty the table.
     """
-    readings = feed_readings(snapshots, source_zone)
-    if readings.isEmpty():
+    # A look at a few snapshots nearly always finds one, and spares parsing all of them twice.
+    if not (_has_readings(snapshots.limit(_FIRST_LOOK_SNAPSHOTS)) or _has_readings(snapshots)):
         raise NothingToLoad("no snapshot holds a reading")
-    written = _write_readings(readings, output_dir)
+    written = _write_readings(feed_readings(snapshots, source_zone), output_dir)
     table = publish_table(snapshots.sparkSession, table_name, f"{output_dir}/readings", written.schema)
     profile = time_profile(table, "fecha_hora")
     log.info("Loaded %d readings into %s; the newest is from %s", profile.n_rows, table_name, profile.ts_max)
@@ -41,6 +43,10 @@ def validate_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
     return check_report(written, groups=snapshots.select("snapshot_id")).drop("column_name")
 
 
+def _has_readings(snapshots: DataFrame) -> bool:
+    return feed_readings(snapshots).count() > 0
+
+
 def _write_readings(readings: DataFrame, output_dir: str) -> DataFrame:
     return PARQUET.write(with_day(readings, "fecha_hora").sortWithinPartitions("fecha_hora"), output_dir, "readings")
 

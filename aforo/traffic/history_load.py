@@ -5,6 +5,7 @@ reissue never displaces a good month.
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 from aforo.errors import CheckFailed, NothingToLoad
 from aforo.functions.numbers import parse_double, parse_integer
 from aforo.functions.times import parse_time
-from aforo.operators.joins import lookup_join
+from aforo.operators.joins import lookup_join, pick_by_id
+from aforo.operators.latest import greatest_per_key
 from aforo.sinks.catalog import publish_table
 from aforo.sinks.formats import PARQUET
-from aforo.sinks.time_ordered import DAY_COLUMN, in_time_order, profile_columns
+from aforo.sinks.time_ordered import DAY_COLUMN, TimeProfile, in_time_order, profile_columns
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import has_content
 from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks
 from aforo.sources.tables import HISTORY
-from aforo.storage import materialize
+from aforo.storage import materialize, scratch_scope
 from aforo.traffic.history import HISTORY_TABLE, TIME_HEADINGS
 
 log = logging.getLogger(__name__)
@@ -29,34 +31,33 @@ log = logging.getLogger(__name__)
 MONTH_FILE = ["zone_id", "file_name"]
 
 _ARCHIVE_COLUMNS = ["archive_id", *MONTH_FILE, "archive_month"]
+_FINDINGS = ["problem", "entry_name", "time_column"]
+_COUNTS = ["n_rows", "n_rejected", "n_no_time"]
 _ROW_SCHEMA = (
     "archive_id bigint, record_no bigint, zone_id bigint, file_name string, archive_month date, "
     f"{HISTORY.schema}, ts timestamp_ntz, {DAY_COLUMN} date"
 )
+_RECORD_SCHEMA = "archive_id bigint, zone_id bigint, file_name string, loads boolean"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_ROWS = TimeProfile(0, None, None)
 
 
 def load_report(archives: DataFrame) -> DataFrame:
     """Per archive: whether it loads, from which entry and time column, its row counts and time range."""
-    loads, kept = F.col("time_column").isNotNull(), ~is_overlong()
-    records = _records(_unpack(archives), "problem", "entry_name", "time_column", outer=True)
-    contents = records.groupBy("archive_id", "problem", "entry_name", "time_column").agg(
-        F.count_if(loads & kept).alias("n_rows"),
-        F.count_if(loads & ~kept).alias("n_rejected"),
-        F.count_if(loads & kept & F.col("ts").isNull()).alias("n_no_time"),
-        F.min(F.when(kept, F.col("ts"))).alias("ts_min"),
-        F.max(F.when(kept, F.col("ts"))).alias("ts_max"),
-    )
     outcome = (
-        F.when(loads, "loaded")
+        F.when(F.col("loads"), "loaded")
         .when(F.col("entry_name").isNotNull(), "no_time_column")
         .when(F.col("problem") == "no_csv", "no_csv")
         .otherwise("unreadable")
     )
-    report = archives.join(contents, "archive_id", "left").fillna(0, ["n_rows", "n_rejected", "n_no_time"])
-    return report.select("archive_id", *MONTH_FILE, outcome.alias("outcome"), *contents.columns[2:])
+    contents = _examine(_records(archives)).drop(*MONTH_FILE)
+    report = archives.join(contents, "archive_id", "left").fillna(0, _COUNTS)
+    return report.select(
+        "archive_id", *MONTH_FILE, outcome.alias("outcome"), "entry_name", "time_column", *_COUNTS, "ts_min", "ts_max"
+    )
 
 
+@scratch_scope()
 def load_months(
     archives: DataFrame,
     output_dir: str,
@@ -72,31 +73,39 @@ def load_months(
     for wanted, part in ((year, F.year), (month, F.month)):
         if wanted is not None:
             archives = archives.where(part(_archive_month()) == wanted)
-    blocks = materialize(_unpack(archives), "history-blocks")
-    chosen = _latest_issues(blocks)
-    months = [row.archive_month for row in chosen.select("archive_month").distinct().collect()]
-    if not months:
+    records = materialize(_records(archives), "history-records")
+    issues = materialize(_latest_issues(_examine(records)), "issues")
+    totals = issues.groupBy("archive_month").agg(F.sum("n_rows"), F.min("ts_min"), F.max("ts_max"))
+    expected = _by_month(totals)
+    if not expected:
         raise NothingToLoad("no archive holds a CSV with a time column")
 
-    rows = materialize(_rows_of(blocks, chosen), "history-rows")
-    expected = {row[0]: row[1:] for row in _month_profiles(rows).collect()}
     path = f"{output_dir}/history"
-    ordered = in_time_order(rows, "ts", "archive_month")
-    writer = ordered.write.partitionBy("archive_month").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
-    for emptied in set(months) - set(expected):
+    ordered = in_time_order(_rows_of(records, issues), "ts", "archive_month")
+    ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="archive_month")
+    # A dynamic overwrite passes over a month that was reloaded without any rows.
+    for emptied in (loaded for loaded, profile in expected.items() if profile == _NO_ROWS):
         PARQUET.write(ordered.drop("archive_month").limit(0), path, f"archive_month={emptied or _NULL_PARTITION}")
 
     table = publish_table(archives.sparkSession, table_name, path, ordered.schema, "archive_month")
-    reloaded = table.where(F.coalesce(F.col("archive_month").isin([m for m in months if m]), F.lit(None in months)))
-    written = {row[0]: row[1:] for row in _month_profiles(reloaded).collect() if row[0] in months}
-    if written != expected:
-        raise CheckFailed(f"{table_name} holds {written} per month instead of {expected}")
-    for loaded_month, (n_rows, ts_min, ts_max) in written.items():
-        log.info("Loaded %d rows for %s, from %s to %s", n_rows, loaded_month, ts_min, ts_max)
+    _verify(table, expected)
     return table
 
 
+def _verify(table: DataFrame, expected: dict[date | None, TimeProfile]) -> None:
+    month = F.col("archive_month")
+    reloaded = table.where(month.isin(list(filter(None, expected))) | month.isNull())
+    written = _by_month(reloaded.groupBy(month).agg(*profile_columns("ts")))
+    for loaded, profile in expected.items():
+        if written.get(loaded, _NO_ROWS) != profile:
+            raise CheckFailed(f"the month {loaded} was stored with {written.get(loaded)} instead of {profile}")
+        log.info("Loaded the month %s: %d rows, from %s to %s", loaded, *profile)
+
+
+def _by_month(profiles: DataFrame) -> dict[date | None, TimeProfile]:
+    return {month: TimeProfile(*profile) for month, *profile in profiles.collect()}
+
+
 class Backfill:
     """A history table beside a lasting record of the archives examined for it.
 
@@ -106,27 +115,25 @@ class Backfill:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.table = VersionedTable(spark, f"{output_dir}/backfill", _ROW_SCHEMA, F.col("archive_month"))
-        self.record = VersionedTable(
-            spark, f"{output_dir}/backfill_record", "archive_id bigint, zone_id bigint, file_name string, loads boolean"
-        )
+        self.record = VersionedTable(spark, f"{output_dir}/backfill_record", _RECORD_SCHEMA)
 
+    @scratch_scope()
     def run(self, archives: DataFrame) -> DataFrame:
         """Load what the record shows to be missing or reissued, and report what happened to each month."""
         record = self.record.read()
         unseen = archives.select("archive_id", *MONTH_FILE).join(record, "archive_id", "left_anti")
-        later = lookup_join(unseen, _loaded(record, "loaded_id"), MONTH_FILE).where(
+        due = lookup_join(unseen, _loaded(record, "loaded_id"), MONTH_FILE).where(
             F.col("loaded_id").isNull() | (F.col("archive_id") > F.col("loaded_id"))
         )
-        blocks = materialize(_unpack(archives.join(later, "archive_id", "left_semi")), "history-blocks")
-        chosen = _latest_issues(blocks)
+        records = materialize(_records(pick_by_id(archives, due, "archive_id")), "history-records")
+        examined = materialize(_examine(records), "examined")
 
         def with_new_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
             kept = lookup_join(stored.drop(DAY_COLUMN), issues.select(MONTH_FILE), MONTH_FILE, "left_anti")
-            return in_time_order(kept.unionByName(_rows_of(blocks, issues)), "ts", "archive_month")
+            return in_time_order(kept.unionByName(_rows_of(records, issues)), "ts", "archive_month")
 
-        self.table.merge(chosen, with_new_issues)
-        examined = _first_blocks(blocks).select("archive_id", *MONTH_FILE, F.col("time_column").isNotNull().alias("loads"))
-        self.record.replace(record.unionByName(examined))
+        self.table.merge(_latest_issues(examined), with_new_issues)
+        self.record.replace(record.unionByName(examined.select(record.columns)))
         return self._report(archives, record)
 
     def _report(self, archives: DataFrame, earlier_record: DataFrame) -> DataFrame:
@@ -152,38 +159,41 @@ def _archive_month() -> Column:
     return F.regexp_replace(month_and_year, "(.+)-(.+)", "$2-$1").try_cast("date")
 
 
-def _unpack(archives: DataFrame) -> DataFrame:
+def _records(archives: DataFrame) -> DataFrame:
+    """The typed records of each archive's first CSV. ``fits`` is null in the one row of an archive without any."""
     files = archives.where(has_content(archives)).withColumn("archive_month", _archive_month())
     blocks = read_csv_blocks(files, _ARCHIVE_COLUMNS, F.lit(True), lambda header: ";", first_entry_only=True)
-    return blocks.withColumn("time_column", first_heading(*TIME_HEADINGS))
-
-
-def _first_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.where(F.col("block_no") == 0)
-
-
-def _latest_issues(blocks: DataFrame) -> DataFrame:
-    loading = _first_blocks(blocks).where(F.col("time_column").isNotNull())
-    return loading.groupBy(*MONTH_FILE, "archive_month").agg(F.max("archive_id").alias("archive_id"))
-
-
-def _rows_of(blocks: DataFrame, issues: DataFrame) -> DataFrame:
-    wanted = lookup_join(blocks, issues.select("archive_id"), ["archive_id"], "left_semi")
-    kept = _records(wanted).where(~is_overlong())
-    return kept.select("archive_id", "record_no", *MONTH_FILE, "archive_month", *HISTORY.columns, "ts")
-
-
-def _records(blocks: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    blocks = blocks.withColumn("time_column", first_heading(*TIME_HEADINGS))
     headings = {name: F.lit(name) for name in HISTORY.columns} | {"fecha": F.col("time_column")}
-    return named_fields(blocks, [*_ARCHIVE_COLUMNS, *keep], headings, outer).withColumns(
+    typed = named_fields(blocks, [*_ARCHIVE_COLUMNS, *_FINDINGS], headings, outer=True).withColumns(
         {
             "id": parse_integer(F.col("id")),
             "periodo_integracion": parse_integer(F.col("periodo_integracion"), "int"),
             **{name: parse_double(F.col(name)) for name in ("intensidad", "ocupacion", "carga", "vmed")},
             "ts": parse_time(F.col("fecha")),
+            "fits": ~is_overlong(),
         }
     )
+    return typed.drop("fields", "n_columns")
+
+
+def _examine(records: DataFrame) -> DataFrame:
+    loads, fits, ts = F.col("time_column").isNotNull(), F.col("fits"), F.col("ts")
+    return records.groupBy(*_ARCHIVE_COLUMNS, *_FINDINGS).agg(
+        loads.alias("loads"),
+        F.count_if(loads & fits).alias("n_rows"),
+        F.count_if(loads & ~fits).alias("n_rejected"),
+        F.count_if(loads & fits & ts.isNull()).alias("n_no_time"),
+        F.min(F.when(fits, ts)).alias("ts_min"),
+        F.max(F.when(fits, ts)).alias("ts_max"),
+    )
+
+
+def _latest_issues(examined: DataFrame) -> DataFrame:
+    issue = ["archive_id", *TimeProfile._fields]
+    return greatest_per_key(examined.where("loads"), [*MONTH_FILE, "archive_month"], issue)
 
 
-def _month_profiles(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("archive_month").agg(*profile_columns("ts"))
+def _rows_of(records: DataFrame, issues: DataFrame) -> DataFrame:
+    rows = records.where("fits").select("archive_id", "record_no", *MONTH_FILE, "archive_month", *HISTORY.columns, "ts")
+    return lookup_join(rows, issues.select("archive_id"), ["archive_id"], "left_semi", salt_by=["record_no"])

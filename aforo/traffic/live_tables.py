@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.operators.joins import lookup_join
+from aforo.operators.joins import lookup_join, pick_by_id
 from aforo.operators.latest import greatest_per_key
+from aforo.session import concurrently
 from aforo.sinks.formats import PARQUET
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import http_failed
 from aforo.sources.feed_xml import feed_readings
 from aforo.sources.tables import READINGS
-from aforo.storage import materialize, unique_name
+from aforo.storage import materialize, scratch_scope, unique_name
 from aforo.traffic.readings import READING_KEY, VERSION_ORDER, deduplicate, has_key
 
 _SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
@@ -22,6 +23,7 @@ class CurrentSnapshots:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.table = VersionedTable(spark, f"{output_dir}/current", f"zone_id bigint, pm_no int, {READINGS.schema}")
 
+    @scratch_scope()
     def refresh(self, snapshots: DataFrame) -> DataFrame:
         """Replace the rows of every zone that has a newer snapshot with readings; return the table.
 
@@ -35,7 +37,7 @@ class CurrentSnapshots:
         )
 
         def parse(chosen: DataFrame) -> DataFrame:
-            return materialize(feed_readings(snapshots.join(chosen, "snapshot_id", "left_semi")), "readings")
+            return materialize(feed_readings(pick_by_id(snapshots, chosen, "snapshot_id")), "readings")
 
         first_choice = parse(_newest_snapshots(newer))
         earlier = parse(_outside_zones(newer, first_choice))
@@ -73,12 +75,16 @@ class ReadingStore:
         """Start the table afresh from earlier deliveries."""
         self.table.replace(deduplicate(readings).withColumn("origin", F.lit("stored")))
 
+    @scratch_scope()
     def upsert(self, snapshots: DataFrame) -> DataFrame:
         """Merge the snapshots' readings in and return the table. Readings without a key go to ``keyless``."""
         incoming = materialize(feed_readings(snapshots), "readings")
-        PARQUET.write(incoming.where(~has_key()), self.keyless_dir, f"merge=m{unique_name()}")
         keyed = incoming.where(has_key()).select(*READING_KEY, *VERSION_ORDER, F.lit("inserted").alias("origin"))
-        self.table.merge(keyed, _latest_versions)
+        concurrently(
+            snapshots.sparkSession,
+            lambda: PARQUET.write(incoming.where(~has_key()), self.keyless_dir, f"merge=m{unique_name()}"),
+            lambda: self.table.merge(keyed, _latest_versions),
+        )
         return self.table.read()
 
 

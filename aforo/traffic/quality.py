@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.errors import CheckFailed
+from aforo.session import concurrently
 from aforo.sinks.formats import PARQUET
 
 
@@ -85,5 +86,9 @@ def quarantine(rows: DataFrame, output_dir: str, checks: Sequence[RowCheck] = RE
     """Split rows into the tables ``accepted`` and ``quarantine``; return the latter with ``failed_checks``."""
     fails_any = F.greatest(F.lit(False), *(check.fails() for check in checks))
     reasons = F.array_compact(F.array(*(F.when(check.fails(), check.name) for check in checks)))
-    PARQUET.write(rows.where(~fails_any), output_dir, "accepted")
-    return PARQUET.write(rows.where(fails_any).withColumn("failed_checks", reasons), output_dir, "quarantine")
+    _, quarantined = concurrently(
+        rows.sparkSession,
+        lambda: PARQUET.write(rows.where(~fails_any), output_dir, "accepted"),
+        lambda: PARQUET.write(rows.where(fails_any).withColumn("failed_checks", reasons), output_dir, "quarantine"),
+    )
+    return quarantined
