@@ -1,264 +1,45 @@
-"""The command line: ``python -m aforo <job> ...``. Each job is a function below, its options its parameters.
-
-A location of raw input is a Parquet table if it ends in '.parquet', and otherwise a folder of landed files.
-"""
+"""The command line, ``python -m aforo JOB ...``, built from the functions in :mod:`aforo.commands`."""
 
 import argparse
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 from pathlib import Path
 from typing import get_args
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from aforo import plans
-from aforo.errors import JobError, MissingInput
-from aforo.functions.urls import authority
-from aforo.operators.columns import empty_frame
-from aforo.portals.conversion import Converter
-from aforo.portals.discovery import Discovery
-from aforo.portals.inventory import convert_portals
-from aforo.portals.links import MAX_PAGES, LinkGraph
+from aforo.commands import JOBS
+from aforo.errors import JobError
 from aforo.session import build_session
-from aforo.sinks.catalog import publish_view
-from aforo.sinks.formats import OPEN_FORMATS
-from aforo.sources.catalog_text import read_catalog_file
-from aforo.sources.landing import is_table, read_raw, stream_raw
-from aforo.sources.tables import (
-    ARCHIVES,
-    CATALOG_LINES,
-    DOWNLOADS,
-    PAGES,
-    POINT_FILES,
-    POINTS,
-    PORTALS,
-    READINGS,
-    SNAPSHOTS,
-    read_parquet,
-)
-from aforo.storage import Location
-from aforo.streaming import ingest, monitors, summaries
-from aforo.traffic import exports, feed, geo, history, history_load, points, quality, realtime
-from aforo.traffic.live_tables import CurrentSnapshots, ReadingStore
 
 log = logging.getLogger(__name__)
 
-# Each streaming job by name, with the table whose rows it takes in.
-STREAMS = {
-    "feed-ingest": (ingest.FeedIngest, SNAPSHOTS),
-    "file-conversion": (ingest.FileConversion, DOWNLOADS),
-    "deduplicate": (ingest.Deduplication, READINGS),
-    "minute-summary": (summaries.MinuteSummary, READINGS),
-    "district-traffic": (summaries.DistrictTraffic, READINGS),
-    "top-points": (summaries.TopPoints, READINGS),
-    "latest-state": (monitors.LatestState, READINGS),
-    "validate": (monitors.QualityLog, READINGS),
-    "point-outages": (monitors.PointOutages, READINGS),
+_RAW_INPUT = "a folder of landed {}, or a table of them whose name ends in .parquet"
+# Help for the arguments that a job's own description does not cover.
+_ARGUMENT_HELP = {
+    "snapshots": _RAW_INPUT.format("XML snapshots"),
+    "point_lists": _RAW_INPUT.format("CSV lists"),
+    "archives": _RAW_INPUT.format("MM-YYYY.zip archives"),
+    "downloads": _RAW_INPUT.format("CSV and ZIP files"),
+    "source": "the landing folder or the folder of Parquet files to watch",
+    "readings": "a Parquet table of readings",
+    "points_table": "a Parquet table of measurement points",
+    "data_dir": "a folder that holds each input table as NAME.parquet",
+    "output_dir": "the folder to write inside; created if missing",
+    "source_zone": "the time zone of the sensors' clocks; times are stored in UTC",
+    "key_column": "the heading of the point's id, if it is neither id nor idelem",
+    "current_only": "keep only each zone's latest list",
+    "quarantine_dir": "also split the rows into accepted and quarantine inside this folder",
+    "max_pages": "the most URLs that one crawl visits",
+    "overwrite": "convert again what is converted already",
+    "files_per_batch": "the most new files that one batch takes in",
+    "explain": "print Spark's plan for the result",
 }
 
 
-def ingest_feed(spark: SparkSession, snapshots: str, output_dir: str, source_zone: str = "UTC") -> None:
-    """Load XML snapshots into OUTPUT_DIR/readings."""
-    feed.ingest_feed(read_raw(spark, SNAPSHOTS, snapshots), output_dir, source_zone=source_zone)
-
-
-def refresh_current(spark: SparkSession, snapshots: str, output_dir: str) -> DataFrame:
-    """Bring the live table up to each zone's newest good snapshot."""
-    return CurrentSnapshots(spark, output_dir).refresh(read_raw(spark, SNAPSHOTS, snapshots))
-
-
-def upsert_feed(spark: SparkSession, snapshots: str, output_dir: str, start_from: str | None = None) -> DataFrame:
-    """Merge snapshots into the stored readings, optionally starting afresh from a table of readings."""
-    store = ReadingStore(spark, output_dir)
-    if start_from:
-        store.initialize(READINGS.read(spark, start_from))
-    return store.upsert(read_raw(spark, SNAPSHOTS, snapshots))
-
-
-def ingest_points(
-    spark: SparkSession, point_lists: str, output_dir: str, key_column: str | None = None, current_only: bool = False
-) -> None:
-    """Load monthly CSV lists of points into OUTPUT_DIR/points."""
-    headings = [key_column] if key_column else points.KEY_HEADINGS
-    lists = read_raw(spark, POINT_FILES, point_lists)
-    points.ingest_points(lists, output_dir, current_only=current_only, key_headings=headings)
-
-
-def live(spark: SparkSession, snapshots: str, point_lists: str, output_dir: str, source_zone: str = "UTC") -> None:
-    """Load the feed and the point lists, create the views and preview the enriched one."""
-    realtime.run_live_flow(spark, snapshots, point_lists, output_dir, source_zone)
-
-
-def validate(spark: SparkSession, readings: str, quarantine_dir: str | None = None, enforce: bool = False) -> None:
-    """Report the data checks on a Parquet table of readings; with --enforce, fail unless all pass."""
-    rows = read_parquet(spark, readings)
-    report = quality.check_report(rows)
-    report.show()
-    if quarantine_dir:
-        quality.quarantine(rows, quarantine_dir)
-    if enforce:
-        quality.enforce(report)
-
-
-def load_history(
-    spark: SparkSession, archives: str, output_dir: str, year: int | None = None, month: int | None = None
-) -> None:
-    """Load monthly ZIP archives, by default all, into OUTPUT_DIR/history."""
-    history_load.load_months(read_raw(spark, ARCHIVES, archives), output_dir, year, month)
-
-
-def backfill_history(spark: SparkSession, archives: str, output_dir: str) -> DataFrame:
-    """Start or resume a backfill, unpacking only missing and reissued archives."""
-    return history_load.Backfill(spark, output_dir).run(read_raw(spark, ARCHIVES, archives)).groupBy("action").count()
-
-
-def export_summary(spark: SparkSession, table: str, output_dir: str, time: str = "fecha", key: str = "id") -> DataFrame:
-    """Export a Parquet table's mean intensity and occupancy per time and point, as Parquet and CSV."""
-    return history.export_summary(read_parquet(spark, table), output_dir, time, key)
-
-
-def export_readings(spark: SparkSession, readings: str, output_dir: str) -> DataFrame:
-    """Publish readings as CSV, JSON Lines and Parquet."""
-    return exports.export_readings(READINGS.read(spark, readings), output_dir)
-
-
-def export_points(
-    spark: SparkSession, readings: str, points_table: str, output_dir: str, utm_zone: int | None = None
-) -> DataFrame:
-    """Publish the points as GeoJSON and GeoParquet; with --utm-zone, in longitude and latitude."""
-    return geo.export_points(READINGS.read(spark, readings), POINTS.read(spark, points_table), output_dir, utm_zone)
-
-
-def convert_files(spark: SparkSession, downloads: str, output_dir: str, overwrite: bool = False) -> DataFrame:
-    """Convert CSV and ZIP files to Parquet, skipping those that the ledger shows as done."""
-    ledger = Converter(spark, output_dir).run(read_raw(spark, DOWNLOADS, downloads), overwrite)
-    return ledger.groupBy("action", "status", "reason").count()
-
-
-def convert_portal(
-    spark: SparkSession,
-    downloads: str,
-    output_dir: str,
-    catalog: str | None = None,
-    start_url: str | None = None,
-    allowed_hosts: str = "",
-    portals: str | None = None,
-    pages: str | None = None,
-    max_pages: int = MAX_PAGES,
-    overwrite: bool = False,
-) -> DataFrame:
-    """Discover resources, convert them and write the inventory.
-
-    Describe one portal by a catalog file, a start URL or both, or many by the Parquet tables --portals and
-    --catalog. Catalog pages are opened on the start URL's host and on the comma-separated --allowed-hosts.
-    --pages is the Parquet table of fetched pages.
-    """
-    if portals:
-        settings = PORTALS.read(spark, portals)
-    else:
-        start = F.lit(start_url).cast("string")
-        hosts = F.array_append(F.split(F.lit(allowed_hosts), ","), authority(start))
-        settings = spark.range(1).toDF("portal_id").withColumns({"start_url": start, "allowed_hosts": hosts})
-    if catalog:
-        lines = CATALOG_LINES.read(spark, catalog) if is_table(catalog) else read_catalog_file(spark, catalog, 0)
-    else:
-        lines = empty_frame(spark, CATALOG_LINES.schema)
-    graph = LinkGraph(PAGES.read(spark, pages) if pages else empty_frame(spark, PAGES.schema))
-    inventory = convert_portals(Discovery(settings, lines, graph, max_pages), downloads, output_dir, overwrite)
-    return inventory.groupBy("source", "status", "reason").count()
-
-
-def stream(
-    spark: SparkSession,
-    name: str,
-    source: str,
-    output_dir: str,
-    points_table: str | None = None,
-    files_per_batch: int = 10_000,
-    every: str | None = None,
-) -> DataFrame:
-    """Run a streaming job until it has caught up, or for good at an interval such as --every '5 minutes'."""
-    job_class, table = _choose(STREAMS, name, "stream")
-    if job_class is not summaries.DistrictTraffic:
-        job = job_class(spark, output_dir)
-    elif points_table:
-        job = job_class(spark, output_dir, POINTS.read(spark, points_table))
-    else:
-        raise MissingInput(f"{name} needs --points-table")
-    rows = stream_raw(spark, table, source, files_per_batch)
-    if every:
-        with job.running(rows, processingTime=every):
-            spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up(rows)
-    return job.result()
-
-
-def query(
-    spark: SparkSession,
-    name: str,
-    data_dir: str,
-    output_dir: str | None = None,
-    file_format: str = "parquet",
-    explain: bool = False,
-) -> DataFrame:
-    """Run a named query on the tables in DATA_DIR, and optionally save it as parquet, csv or jsonl."""
-    sink = _choose(OPEN_FORMATS, file_format, "file format")
-    result = _choose(named_queries(), name, "query")(spark, data_dir)
-    if explain:
-        result.explain("formatted")
-    return sink.write(result, output_dir, f"{name}.{file_format}") if output_dir else result
-
-
-def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
-    """Run SQL on the tables that earlier loads left in OUTPUT_DIR, and on the views over them."""
-    folders = {feed.READINGS_TABLE: "readings", points.POINTS_TABLE: "points", history.HISTORY_TABLE: "history"}
-    loaded = {
-        name: publish_view(read_parquet(spark, f"{output_dir}/{folder}"), name)
-        for name, folder in folders.items()
-        if (Location(spark, output_dir) / folder).exists()
-    }
-    if feed.READINGS_TABLE in loaded and points.POINTS_TABLE in loaded:
-        realtime.publish_views(loaded[feed.READINGS_TABLE], loaded[points.POINTS_TABLE])
-    return spark.sql(statement)
-
-
-JOBS = (
-    ingest_feed,
-    refresh_current,
-    upsert_feed,
-    ingest_points,
-    live,
-    validate,
-    load_history,
-    backfill_history,
-    export_summary,
-    export_readings,
-    export_points,
-    convert_files,
-    convert_portal,
-    stream,
-    query,
-    sql,
-)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of :mod:`aforo.plans` by name."""
-    modules = [import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job. Returns 1 after logging a failure that the operator can act on, else 0."""
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     _set_up_logging(options.pop("verbose"), options.pop("log_file"))
@@ -282,17 +63,22 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=manual.splitlines()[0], description=manual)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, metavar=parameter.name.upper())
-            elif parameter.annotation is bool:
-                command.add_argument(flag, action="store_true")
-            else:
-                value_type = (*get_args(parameter.annotation), parameter.annotation)[0]
-                command.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)r")
+            _add_argument(command, parameter)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, text = "--" + parameter.name.replace("_", "-"), _ARGUMENT_HELP.get(parameter.name, "")
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, metavar=parameter.name.upper(), help=text)
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true", help=text)
+    else:
+        value_type = (*get_args(parameter.annotation), parameter.annotation)[0]
+        default = "" if parameter.default in (None, "") else f" (default: {parameter.default})"
+        command.add_argument(flag, type=value_type, default=parameter.default, help=text + default)
+
+
 def _set_up_logging(verbose: bool, log_file: Path | None) -> None:
     handlers = [logging.StreamHandler()]
     if log_file:
@@ -300,9 +86,3 @@ def _set_up_logging(verbose: bool, log_file: Path | None) -> None:
         handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
     logging.getLogger("aforo").setLevel(logging.DEBUG if verbose else logging.INFO)
-
-
-def _choose(choices: dict, name: str, described_as: str):
-    if name not in choices:
-        raise MissingInput(f"there is no {described_as} named {name}; choose from {', '.join(sorted(choices))}")
-    return choices[name]

@@ -18,9 +18,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def widen(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Spread an input that has less than one split per core. Larger inputs and streams are not shuffled."""
+    """Spread an input whose splits would leave most cores idle. Larger inputs and streams are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_wide = rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes
+    is_wide = rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes / 2
     return rows if is_wide else rows.repartition(cores, *keys)
 
 

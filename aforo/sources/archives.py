@@ -15,6 +15,9 @@ from aforo.sources.content import ContentFacts, expand_files, inspect, open_cont
 # What the standard library raises for damaged, encrypted or exotically compressed archives. Failures
 # of the storage itself are left to fail the task, so that Spark tries again.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OverflowError)
+_BZIP2_DAMAGE = "Invalid data stream"
+# An archive without entries. Looking for its directory seeks before the start, which a landed file refuses.
+_EMPTY_ARCHIVE = b"PK\x05\x06" + bytes(18)
 
 
 class Entry(NamedTuple):
@@ -32,6 +35,8 @@ class Entry(NamedTuple):
 
 def checked_entries(stream: BinaryIO) -> list[Entry] | None:
     """An archive's entries in stored order, or None unless all of them unpack with the right checksum."""
+    if stream.read(len(_EMPTY_ARCHIVE) + 1) == _EMPTY_ARCHIVE:
+        return []
     try:
         archive = zipfile.ZipFile(stream)
         entries = []
@@ -40,6 +45,10 @@ def checked_entries(stream: BinaryIO) -> list[Entry] | None:
                 entries.append(Entry(number, member.filename, inspect(content), partial(archive.open, member)))
     except _DAMAGE:
         return None
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise
+        return None
     return entries
 
 

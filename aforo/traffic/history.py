@@ -1,5 +1,6 @@
 """The quarter-hour history: reading its times, storing it in time order, and daily summaries."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,11 +10,14 @@ from aforo.errors import CheckFailed
 from aforo.functions.numbers import is_finite, nan_to_null
 from aforo.functions.times import TIME_FORMATS, parse_time
 from aforo.operators.columns import computed_once, first_present
+from aforo.operators.partitions import widen
 from aforo.sinks.catalog import open_table, publish_table
 from aforo.sinks.formats import CSV, PARQUET
 from aforo.sinks.time_ordered import in_time_order, profile_columns
 from aforo.storage import unique_name
 
+log = logging.getLogger(__name__)
+
 HISTORY_TABLE = "history"
 # The columns in which a history file may give its time, by preference.
 TIME_HEADINGS = ("fecha_hora", "fecha")
@@ -42,7 +46,7 @@ def timed_counts(history: DataFrame) -> DataFrame:
 def store_history(history: DataFrame, output_dir: str, table_name: str = HISTORY_TABLE) -> DataFrame:
     """Write history rows as they are to a new folder and publish them as a table."""
     folder = f"history-{unique_name()}"
-    written = PARQUET.write(history, output_dir, folder)
+    written = PARQUET.write(widen(history, *history.columns), output_dir, folder)
     return publish_table(history.sparkSession, table_name, f"{output_dir}/{folder}", written.schema)
 
 
@@ -57,6 +61,7 @@ def cluster_by_time(spark: SparkSession, output_dir: str, table_name: str = HIST
     rebuilt = PARQUET.write(in_time_order(with_ts(old), "ts"), output_dir, folder)
     if rebuilt.count() != old.count():
         raise CheckFailed(f"the rebuilt copy of {table_name} has a different number of rows")
+    log.info("Rebuilt %s in time order in %s/%s", table_name, output_dir, folder)
     return publish_table(spark, table_name, f"{output_dir}/{folder}", rebuilt.schema)
 
 

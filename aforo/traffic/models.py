@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.times import floor_time, is_weekend, minutes, time_literal
 from aforo.operators.columns import in_order
+from aforo.session import concurrently
 from aforo.storage import materialize
 from aforo.traffic.history import timed_counts
 
@@ -36,8 +38,9 @@ def forecast_backtest(history: DataFrame, held_out_days: int = 3) -> DataFrame:
     Returns the ``actual`` beside the ``predicted`` value and the point's plain mean as ``baseline``.
     """
     slot = ["weekend", "hour_no"]
-    hourly = timed_counts(history).groupBy("id", floor_time("ts", 60).alias("hora")).agg(F.avg("intensidad").alias("actual"))
-    hourly = materialize(hourly, "hourly").withColumns({"weekend": is_weekend("hora"), "hour_no": F.hour("hora")})
+    hours = timed_counts(history).groupBy("id", floor_time("ts", 60).alias("hora"))
+    hourly = materialize(hours.agg(F.avg("intensidad").alias("actual")), "hourly")
+    hourly = hourly.withColumns({"weekend": is_weekend("hora"), "hour_no": F.hour("hora")})
     last_day = hourly.agg(F.max(F.to_date("hora"))).first()[0]
     held_out = F.to_date("hora") > F.lit(last_day and last_day - timedelta(days=held_out_days))
 
@@ -116,7 +119,8 @@ def cluster_profiles(history: DataFrame, n_clusters: int = 4) -> DataFrame:
     # Seeding draws per partition, so the layout is made to depend on the data alone.
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     training = vectors.repartition(math.ceil(n_points / _PROFILES_PER_TASK), "id").sortWithinPartitions("id")
-    fits = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(training) for seed in _CLUSTERING_SEEDS]
+    starts = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no") for seed in _CLUSTERING_SEEDS]
+    fits = concurrently(history.sparkSession, *(partial(start.fit, training) for start in starts))
     best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     assigned = best.transform(vectors).drop("features")
 

@@ -16,7 +16,8 @@ _QUANTILE_ACCURACY = 1000
 
 def weekly_profile(history: DataFrame) -> DataFrame:
     """Mean, spread and relative weight of each point's intensity by weekday (1 is Monday) and hour."""
-    hours = timed_counts(history).groupBy("id", (F.weekday("ts") + 1).alias("weekday_no"), F.hour("ts").alias("hour_no"))
+    hour_of_week = [(F.weekday("ts") + 1).alias("weekday_no"), F.hour("ts").alias("hour_no")]
+    hours = timed_counts(history).groupBy("id", *hour_of_week)
     profile = hours.agg(
         F.count("*").alias("n_rows"),
         F.avg("intensidad").alias("intensidad_media"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from aforo.functions.text import matches
@@ -13,7 +13,7 @@ from aforo.sinks.catalog import publish_table
 from aforo.sinks.formats import PARQUET
 from aforo.sources.content import has_content
 from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks
-from aforo.storage import materialize
+from aforo.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,7 @@ KEY_HEADINGS = ("id", "idelem")
 
 def listed_points(point_files: DataFrame, key_headings: Sequence[str] = KEY_HEADINGS) -> DataFrame:
     """One typed row per record of every list that has a key column. Codes stay text."""
-    records = _list_records(point_files, key_headings).where(F.col("key_column").isNotNull() & ~is_overlong())
-    return records.select(
-        "list_id", F.col("record_no").cast("int"), "zone_id", "list_month", "id", *POINT_ATTRIBUTES
-    )
+    return _as_points(_list_records(point_files, key_headings))
 
 
 def list_report(point_files: DataFrame, key_headings: Sequence[str] = KEY_HEADINGS) -> DataFrame:
@@ -63,6 +60,11 @@ def _list_records(point_files: DataFrame, key_headings: Sequence[str]) -> DataFr
     )
 
 
+def _as_points(records: DataFrame) -> DataFrame:
+    usable = records.where(F.col("key_column").isNotNull() & ~is_overlong())
+    return usable.select("list_id", F.col("record_no").cast("int"), "zone_id", "list_month", "id", *POINT_ATTRIBUTES)
+
+
 def _list_delimiter(header: str) -> str:
     return ";" if ";" in header else ","
 
@@ -73,6 +75,7 @@ def current_points(listed: DataFrame) -> DataFrame:
     return lookup_join(listed, latest, ["list_id"], "left_semi")
 
 
+@scratch_scope()
 def ingest_points(
     point_files: DataFrame,
     output_dir: str,
@@ -80,13 +83,20 @@ def ingest_points(
     current_only: bool = False,
     key_headings: Sequence[str] = KEY_HEADINGS,
 ) -> DataFrame:
-    """Write all lists, or only each zone's latest, to ``points`` and publish them as a table."""
-    points = listed_points(point_files, key_headings)
+    """Write all lists, or only each zone's latest, to ``points`` and publish them as a table.
+
+    Lists without a key column are left out with a warning; :func:`list_report` names them.
+    """
+    left_out, is_keyless = Observation(), F.col("key_column").isNull() & (F.col("record_no") == 1)
+    records = _list_records(point_files, key_headings).observe(left_out, F.count_if(is_keyless).alias("n_lists"))
+    points = _as_points(records)
     if current_only:
         points = current_points(materialize(points, "points"))
     written = PARQUET.write(points, output_dir, "points")
     table = publish_table(point_files.sparkSession, table_name, f"{output_dir}/points", written.schema)
     log.info("Loaded %d points into %s", table.count(), table_name)
+    if left_out.get["n_lists"]:
+        log.warning("Left out %d list(s) without a column %s", left_out.get["n_lists"], " or ".join(key_headings))
     return table
 
 
@@ -106,10 +116,7 @@ def monthly_changes(listed: DataFrame) -> DataFrame:
 
     # Every entry takes part in two comparisons: as the new side of its own month, and as the old
     # side of the zone's next one.
-    roles = F.array(
-        F.struct("list_month", F.col("before").alias("previous_month"), F.lit(True).alias("is_new")),
-        F.struct(F.col("after").alias("list_month"), F.col("list_month").alias("previous_month"), F.lit(False).alias("is_new")),
-    )
+    roles = F.array(_role("list_month", "before", is_new=True), _role("after", "list_month", is_new=False))
     sides = (
         lookup_join(entries.where(F.col("id").isNotNull()), lists, ["list_id"], "inner")
         .select("zone_id", "id", F.struct(*POINT_ATTRIBUTES).alias("entry"), F.inline(roles))
@@ -131,6 +138,12 @@ def monthly_changes(listed: DataFrame) -> DataFrame:
     )
 
 
+def _role(month: str, previous_month: str, is_new: bool) -> Column:
+    return F.struct(
+        F.col(month).alias("list_month"), F.col(previous_month).alias("previous_month"), F.lit(is_new).alias("is_new")
+    )
+
+
 def key_audit(readings: DataFrame, points: DataFrame) -> DataFrame:
     """Per id, whether it is unlisted, silent or listed twice, and how many surplus rows a join gives it."""
     reported = readings.groupBy(F.col("idelem").alias("id")).agg(

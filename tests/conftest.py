@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from aforo.session import build_session
+from aforo.session import build_session, temporary_settings
+from tests.awkward_tables import all_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +15,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # Tests are many short jobs, for which the optimizing compiler is only a burden.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -32,14 +38,19 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), all_tables())
+
+
 @pytest.fixture
 def out(tmp_path):
+    """An output folder that does not exist yet, with a space in its name."""
     return str(tmp_path / "out put")
 
 
 @pytest.fixture
 def without_broadcast(spark):
     """Plan every join as it would be planned for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

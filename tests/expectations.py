@@ -96,10 +96,12 @@ _FREE_COLUMNS = ("unique_name", "local_path", "parquet_path", "note")
 
 
 def check_query(spark, query, data_dir):
+    """Assert that a query returns the expected rows, and return how many these are."""
     result = query(spark, data_dir).drop(*_FREE_COLUMNS)
     if query in SQL:
         expected = run_sql(data_dir, SQL[query])
-        assert not expected or result.columns == list(expected[0])
+        assert all(result.columns == list(row) for row in expected[:1])
     else:
-        expected = BRUTE_FORCE[query](data_dir)
+        expected = list(BRUTE_FORCE[query](data_dir))
     assert_same_rows(result, expected)
+    return len(expected)

@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,12 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def evaluate(spark, function, inputs, data_type="string"):
+    """``{input: result}`` for a column function of one argument."""
+    rows = frame(spark, f"given {data_type}", [(value,) for value in inputs])
+    return dict(zip(inputs, rows.select(function(F.col("given"))).toArrow()[0].to_pylist()))
+
+
 def completed(table, rows):
     """Rows for an input table, with ids and other never-null columns filled in where a test leaves them out."""
     filled = _FILLED | (_FILLED_IN_READINGS if "subarea" in table.columns else {})
@@ -79,7 +87,7 @@ def feed_xml(*readings):
 
 
 def local(path):
-    return Path(path.removeprefix("file:"))
+    return Path(str(path).removeprefix("file:"))
 
 
 def stored(data_dir, name):
@@ -103,6 +111,26 @@ def grouped(rows, *keys):
     return groups
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def file_states(folder):
+    """The size and time of change of every file below a folder."""
+    files = (path for path in local(folder).rglob("*") if path.is_file())
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*arguments, **options):
+    raise Stop
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
