@@ -15,6 +15,7 @@ from aforo.functions.text import WHITE_SPACE
 from aforo.functions.times import local_to_utc, parse_time
 from aforo.operators.expand import expand_rows
 from aforo.sources.content import for_parsing, http_failed, open_content
+from aforo.sources.tables import READINGS
 
 # Each column of a reading and the child element that holds it.
 FEED_ELEMENTS = {
@@ -35,6 +36,7 @@ FEED_ELEMENTS = {
 }
 FEED_COLUMNS = list(FEED_ELEMENTS)
 SNAPSHOT_COLUMNS = ["snapshot_id", "zone_id", "fetched_at"]
+FEED_READINGS_SCHEMA = f"zone_id bigint, pm_no int, {READINGS.schema}"
 
 _MEASURES = ("intensidad", "ocupacion", "carga", "nivel_servicio", "intensidad_sat", "velocidad")
 _TEXTS_SCHEMA = "outcome string, pm_no int, " + ", ".join(f"{name} string" for name in FEED_COLUMNS)

@@ -8,8 +8,7 @@ from aforo.functions.numbers import positive_zero
 from aforo.portals.conversion import Converter
 from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
-from aforo.sources.feed_xml import FEED_COLUMNS, feed_readings
-from aforo.sources.tables import READINGS
+from aforo.sources.feed_xml import FEED_COLUMNS, FEED_READINGS_SCHEMA, feed_readings
 from aforo.streaming.base import StreamJob, add_up_by
 from aforo.streaming.lateness import timely_events
 
@@ -23,7 +22,7 @@ class FeedIngest(StreamJob):
         return {"readings": self._append(feed_readings(stream), "readings")}
 
     def result(self) -> DataFrame:
-        readings = self._appended("readings", f"pm_no int, zone_id bigint, {READINGS.schema}")
+        readings = self._appended("readings", FEED_READINGS_SCHEMA)
         return readings.select("snapshot_id", "pm_no", "zone_id", "fetched_at", *FEED_COLUMNS)
 
 

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from aforo.operators.joins import lookup_join, pick_by_id
 from aforo.operators.latest import greatest_per_key
 from aforo.session import concurrently
-from aforo.sinks.formats import PARQUET
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import http_failed
-from aforo.sources.feed_xml import feed_readings
-from aforo.sources.tables import READINGS
-from aforo.storage import materialize, scratch_scope, unique_name
+from aforo.sources.feed_xml import FEED_READINGS_SCHEMA, feed_readings
+from aforo.storage import materialize, scratch_scope
 from aforo.traffic.readings import READING_KEY, VERSION_ORDER, deduplicate, has_key
 
 _SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
@@ -21,7 +19,7 @@ class CurrentSnapshots:
     """The readings of each zone's newest good snapshot."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = VersionedTable(spark, f"{output_dir}/current", f"zone_id bigint, pm_no int, {READINGS.schema}")
+        self.table = VersionedTable(spark, f"{output_dir}/current", FEED_READINGS_SCHEMA)
 
     @scratch_scope()
     def refresh(self, snapshots: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ class ReadingStore:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.keyless_dir = f"{output_dir}/keyless"
+        self.keyless = VersionedTable(spark, f"{output_dir}/keyless", FEED_READINGS_SCHEMA, F.to_date("fetched_at"))
         self.table = VersionedTable(
             spark,
             f"{output_dir}/store",
@@ -82,12 +80,16 @@ class ReadingStore:
         keyed = incoming.where(has_key()).select(*READING_KEY, *VERSION_ORDER, F.lit("inserted").alias("origin"))
         concurrently(
             snapshots.sparkSession,
-            lambda: PARQUET.write(incoming.where(~has_key()), self.keyless_dir, f"merge=m{unique_name()}"),
+            lambda: self.keyless.merge(incoming.where(~has_key()), _each_once),
             lambda: self.table.merge(keyed, _latest_versions),
         )
         return self.table.read()
 
 
+def _each_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming).distinct()
+
+
 def _latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("matched")
     return greatest_per_key(stored.unionByName(incoming), READING_KEY, VERSION_ORDER, origin.alias("origin"))

@@ -112,8 +112,8 @@ def working_day_profiles(history: DataFrame) -> DataFrame:
 def cluster_profiles(history: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Group points by the shape of their working day: the best of a few seeded k-means fits."""
     profiles = materialize(working_day_profiles(history), "profiles")
-    n_points = profiles.count()
-    if not n_points:
+    n_points, any_differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not any_differ:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
     # Seeding draws per partition, so the layout is made to depend on the data alone.
