@@ -19,6 +19,7 @@ from aforo.portals.inventory import convert_portals
 from aforo.portals.links import MAX_PAGES, LinkGraph
 from aforo.sinks.catalog import publish_table, publish_view
 from aforo.sinks.formats import CSV, OPEN_FORMATS, PARQUET
+from aforo.sinks.versioned import versioned_tables
 from aforo.sources.catalog_text import read_catalog_file
 from aforo.sources.landing import is_table, read_raw, stream_raw
 from aforo.sources.tables import (
@@ -240,7 +241,13 @@ def query(
 
 
 def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
-    """Run SQL on the tables that earlier loads left in OUTPUT_DIR, and on the views over them."""
+    """Run SQL on the tables that earlier jobs left in OUTPUT_DIR.
+
+    The loads give feed_readings, listed_points and history, and the first two the views traffic_enriched
+    and traffic_summary. A table that a job keeps up to date, such as ledger, goes by its folder's name.
+    """
+    for name, table in versioned_tables(spark, output_dir).items():
+        publish_view(table.read(), name)
     folders = {feed.READINGS_TABLE: "readings", points.POINTS_TABLE: "points", history.HISTORY_TABLE: "history"}
     loaded = {
         name: publish_view(read_parquet(spark, f"{output_dir}/{folder}"), name)
@@ -252,6 +259,13 @@ def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def list_superseded(spark: SparkSession, output_dir: str) -> None:
+    """Print the folders of old table versions in OUTPUT_DIR, which may be removed while no job runs there."""
+    for table in versioned_tables(spark, output_dir).values():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 JOBS = (
     ingest_feed,
     report_feed,
@@ -273,6 +287,7 @@ JOBS = (
     describe,
     query,
     sql,
+    list_superseded,
 )
 
 

@@ -18,7 +18,7 @@ from aforo.operators.expand import expand_rows
 from aforo.operators.joins import lookup_join
 from aforo.storage import materialize, materialize_and_count
 
-SMALL_GRAPH_LINKS = 50_000
+SMALL_GRAPH_LINKS = 200_000
 
 
 def visit_order(

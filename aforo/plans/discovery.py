@@ -21,73 +21,130 @@ FROM mentions GROUP BY portal_id, url
 
 
 def catalog_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract and classify the distinct URLs in each portal's catalog."""
+    """Extract and classify the distinct URLs in each portal's catalog.
+
+    A catalog export is treated as free text, since its layout differs from portal to portal. Each URL is
+    numbered by its first mention and marked CSV, ZIP or UNKNOWN by its extension.
+    """
     return discovery.catalog_urls(CATALOG_LINES.load(spark, data_dir))
 
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every link on the fetched pages."""
+    """List every link on the fetched pages.
+
+    Only a URL's newest fetch counts, and only if it brought HTML. Each anchor comes with its absolute
+    target, its visible text and the target's file format.
+    """
     return links.page_anchors(PAGES.load(spark, data_dir))
 
 
 def crawl_follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the link graph that a same-host crawl may follow."""
+    """Build the link graph that a same-host crawl may follow.
+
+    An edge leads from a page to a target on the same host that is not a data file or PDF. ``target_usable``
+    is false for a dead end.
+    """
     return _graph(spark, data_dir).follow_links()
 
 
 def crawl_visit_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl each portal breadth-first over the fetched pages, up to 2,000 URLs."""
+    """Crawl each portal breadth-first over the fetched pages, up to 2,000 URLs.
+
+    Gives the order, depth and parent that a crawler with one queue would record, and so shows how much of a
+    portal fits in the page budget. Dead links use up budget too.
+    """
     return _graph(spark, data_dir).visits(PORTALS.load(spark, data_dir))
 
 
 def crawl_page_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many clicks each page lies from its portal's start."""
+    """Measure how many clicks each page lies from its portal's start.
+
+    There is no page budget here. A null ``depth`` marks a page that no crawl can reach, and ``n_resources``
+    tells how many files are hidden with it.
+    """
     return _graph(spark, data_dir).page_depths(PORTALS.load(spark, data_dir))
 
 
 def crawl_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the CSV and ZIP links that each crawl comes across."""
+    """Collect the CSV and ZIP links that each crawl comes across.
+
+    A resource is numbered by where the crawl first met it, and titled by the last link to it.
+    """
     return _discovery(spark, data_dir).crawl_resources()
 
 
 def catalog_page_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the CSV and ZIP links on catalog pages, at most 300 new ones per page."""
+    """Collect the CSV and ZIP links on catalog pages, at most 300 new ones per page.
+
+    For catalogs that name data-set pages instead of files. Only pages on a portal's allowed hosts are
+    opened, and what an overfull page leaves behind can still be taken from a later one.
+    """
     return _discovery(spark, data_dir).catalog_page_resources()
 
 
 def resource_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each portal's resources in order of discovery, and log the portals that have none."""
+    """List each portal's resources in order of discovery, and log the portals that have none.
+
+    The catalog's direct links come first, or failing those the links on its pages; then come the crawl's.
+    This is the work list of the portal conversion.
+    """
     run = _discovery(spark, data_dir)
     run.log_fruitless_portals()
     return run.numbered_resources()
 
 
 def portals_without_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the portals for which discovery finds nothing, so that their settings can be fixed."""
+    """List the portals for which discovery finds nothing, so that their settings can be fixed.
+
+    The start URL and the number of URLs in the catalog hint at which of the two is at fault.
+    """
     return _discovery(spark, data_dir).fruitless_portals()
 
 
 def catalog_crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare per portal what the catalog, its pages and the crawl each find."""
+    """Compare per portal what the catalog, its pages and the crawl each find.
+
+    ``n_crawl_only`` counts files that the catalog fails to mention, and ``n_missed`` files that discovery
+    passes over because it stops at a catalog's direct links.
+    """
     return _discovery(spark, data_dir).coverage()
 
 
 def broken_resource_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find CSV and ZIP links whose download failed or is missing."""
+    """Find CSV and ZIP links whose download failed or is missing.
+
+    Each comes with its problem, how many links and pages point to it, and one of those pages to start
+    repairs with.
+    """
     return downloads.broken_links(page_anchors(spark, data_dir), DOWNLOADS.load(spark, data_dir))
 
 
 def portal_convert_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover every portal's resources, convert them to Parquet and write the inventory."""
+    """Discover every portal's resources, convert them to Parquet and write the inventory.
+
+    One row per portal and resource tells how it was found, what was landed, where its Parquet lies, or why
+    there is none. Files that no portal links to are left alone.
+    """
     run = _discovery(spark, data_dir)
     return inventory.convert_portals(run, DOWNLOADS.path_in(data_dir), scratch_folder(spark, "portals"))
 
 
 def inventory_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise a dry run of the conversion by portal, way of discovery, format and outcome."""
+    """Summarise a dry run of the conversion by portal, way of discovery, format and outcome.
+
+    The files are read but not written, to size a run or to see what would fail in it.
+    """
     return inventory.outcome_counts(_discovery(spark, data_dir), DOWNLOADS.load(spark, data_dir))
 
 
+def portal_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each portal by how much of what it publishes is readable and follows the format guide.
+
+    One count per rule shows a publisher which single change would improve the most files.
+    """
+    return inventory.scorecard(_discovery(spark, data_dir), DOWNLOADS.load(spark, data_dir))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> links.LinkGraph:
     return links.LinkGraph(PAGES.load(spark, data_dir))
 

@@ -7,58 +7,116 @@ from aforo.sources.tables import POINT_FILES, READINGS, SNAPSHOTS
 from aforo.storage import scratch_folder
 from aforo.traffic import feed, points
 from aforo.traffic.live_tables import CurrentSnapshots, ReadingStore
+from aforo.traffic.readings import MEASURES
 from aforo.traffic.realtime import run_live_flow
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the XML snapshots into one typed table of readings."""
+    """Load the XML snapshots into one typed table of readings.
+
+    Every ``pm`` element of a well-formed, successfully fetched snapshot gives a row. Missing text becomes
+    '', and a number or time that cannot be read becomes null.
+    """
     table = feed.ingest_feed(SNAPSHOTS.load(spark, data_dir), scratch_folder(spark, "feed"))
     return table.select("snapshot_id", "pm_no", *FEED_COLUMNS)
 
 
 def feed_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every snapshot whether it loads, why not, and what it holds."""
+    """Tell for every snapshot whether it loads, why not, and what it holds.
+
+    The load passes over bad snapshots in silence; this report is where they show up, as 'http_error',
+    'no_payload', 'ill_formed' or 'empty'.
+    """
     return feed.write_ingest_report(SNAPSHOTS.load(spark, data_dir), scratch_folder(spark, "feed"))
 
 
 def feed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per zone and field how many values the load turns into null."""
+    """Show per zone and field how many values the load turns into null.
+
+    Missing values are told apart from unreadable ones, and the commonest unreadable text points to the
+    cause.
+    """
     return feed.field_audit(SNAPSHOTS.load(spark, data_dir))
 
 
+REPEATED_DOCUMENTS_SQL = """
+SELECT zone_id, sha256(payload) AS sha256, min(snapshot_id) AS snapshot_id, count(*) AS n_fetches,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM feed_snapshots WHERE http_status < 400 AND payload IS NOT NULL GROUP BY zone_id, payload HAVING count(*) > 1
+"""
+
+
+def feed_repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find zones whose feed keeps serving the very same document.
+
+    A frozen feed still answers and still loads, so no other check notices it. ``snapshot_id`` names one
+    copy of the document.
+    """
+    return feed.repeated_documents(SNAPSHOTS.load(spark, data_dir))
+
+
 def feed_validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the snapshots and run the data checks on each."""
+    """Load the snapshots and run the data checks on each.
+
+    Four rows per snapshot, taken from the written readings. A snapshot that gave no readings fails the row
+    count.
+    """
     return feed.validate_snapshots(SNAPSHOTS.load(spark, data_dir), scratch_folder(spark, "feed"))
 
 
 def feed_replace_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the live table up to each zone's newest good snapshot."""
+    """Bring the live table up to each zone's newest good snapshot.
+
+    A zone whose latest download failed or is empty keeps the readings of the one before, so the map never
+    goes blank.
+    """
     table = CurrentSnapshots(spark, scratch_folder(spark, "feed")).refresh(SNAPSHOTS.load(spark, data_dir))
-    return table.select("zone_id snapshot_id pm_no fecha_hora idelem intensidad ocupacion nivel_servicio subarea".split())
+    return table.select("zone_id", "snapshot_id", "pm_no", "fecha_hora", "idelem", *MEASURES, "subarea")
 
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the earlier readings, then merge the new snapshots into them."""
+    """Store the earlier readings, then merge the new snapshots into them.
+
+    Each point and instant keeps its latest delivery, so corrections replace what they correct. ``origin``
+    tells whether a key was stored, inserted or matched.
+    """
     store = ReadingStore(spark, scratch_folder(spark, "feed"))
     store.initialize(READINGS.load(spark, data_dir))
     return store.upsert(SNAPSHOTS.load(spark, data_dir))
 
 
 def realtime_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live flow from raw snapshots and point lists to the enriched view."""
-    return run_live_flow(spark, SNAPSHOTS.path_in(data_dir), POINT_FILES.path_in(data_dir), scratch_folder(spark, "live"))
+    """Run the live flow from raw snapshots and point lists to the enriched view.
+
+    Loads both inputs, publishes both views, logs a preview, and returns each reading with the description
+    that the current lists give its point.
+    """
+    snapshots, point_lists = SNAPSHOTS.path_in(data_dir), POINT_FILES.path_in(data_dir)
+    return run_live_flow(spark, snapshots, point_lists, scratch_folder(spark, "live"))
 
 
 def points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly point lists into one typed table."""
+    """Load the monthly point lists into one typed table.
+
+    Columns are found by heading, whatever their order or delimiter. Codes stay text so that leading zeros
+    survive, and every issue of a list is kept.
+    """
     return points.ingest_points(POINT_FILES.load(spark, data_dir), scratch_folder(spark, "points"))
 
 
 def points_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every point list whether it loads, and how many records it keeps and loses."""
+    """Tell for every point list whether it loads, and how many records it keeps and loses.
+
+    A list without a key column gives no points at all, which would otherwise surface only as unmatched
+    readings.
+    """
     return points.list_report(POINT_FILES.load(spark, data_dir))
 
 
 def points_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the points that each monthly list adds, removes or changes."""
+    """Track the points that each monthly list adds, removes or changes.
+
+    The last issue of each month is compared with the zone's list before it. A removed point is shown with
+    its old values.
+    """
     return points.monthly_changes(points.listed_points(POINT_FILES.load(spark, data_dir)))

@@ -15,12 +15,19 @@ CONVERSION_STOP = datetime(2025, 7, 5)
 
 
 def resource_output_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive safe file names from URLs and resolve those that would collide."""
+    """Derive safe file names from URLs and resolve those that would collide.
+
+    Many resources are called just 'data.csv'. Where several would share a Parquet name, ``unique_name``
+    adds a digest of the URL, the same in every run.
+    """
     return downloads.output_names(DOWNLOADS.load(spark, data_dir))
 
 
 def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what the downloaded ZIP archives hold."""
+    """List what the downloaded ZIP archives hold.
+
+    One row per entry of each readable archive, with the size and checksum of its unpacked content.
+    """
     return downloads.archive_entries(DOWNLOADS.load(spark, data_dir))
 
 
@@ -34,63 +41,108 @@ WINDOW copies AS (PARTITION BY payload) QUALIFY n_urls > 1
 
 
 def duplicate_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files published under several URLs."""
+    """Find files published under several URLs.
+
+    Copies are equal byte for byte. Each names the copy that was downloaded first, which is the only one
+    worth storing and converting.
+    """
     return downloads.duplicates(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_dialect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the encoding, delimiter and column count of every CSV."""
+    """Detect the encoding, delimiter and column count of every CSV.
+
+    Covers loose files (``entry_no`` 0) and those inside ZIPs. The encoding is judged on all bytes, and the
+    delimiter on the header.
+    """
     return csv_contents.dialects(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_charset_guess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess the legacy character set of every CSV that is not Unicode."""
+    """Guess the legacy character set of every CSV that is not Unicode.
+
+    Conversion reads such files as Latin-1; this shows where that garbles signs such as '€', and with what
+    ``confidence``.
+    """
     return charsets.guess_charsets(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every CSV into records, padding short ones and skipping overlong ones."""
+    """Read every CSV into records, padding short ones and skipping overlong ones.
+
+    ``fields`` has one text per column of the header. Empty fields and words such as NA or null become null.
+    """
     return csv_contents.records(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the overlong records, so that publishers can repair them."""
+    """Keep the overlong records, so that publishers can repair them.
+
+    These have more fields than their header, usually through an unquoted delimiter. They are written to a
+    quarantine table just as they were published.
+    """
     return csv_contents.quarantine_overlong(DOWNLOADS.load(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide the name and type of each CSV column from the whole file."""
+    """Decide the name and type of each CSV column from the whole file.
+
+    A column is bigint, double or boolean only if every value is. Codes such as '007', decimal commas and
+    dates stay text, so that conversion loses nothing.
+    """
     return csv_contents.column_types(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect columns that changed between two downloads of one CSV."""
+    """Detect columns that changed between two downloads of one CSV.
+
+    An added, removed or retyped column is what breaks the programs that read a file. Failed and empty
+    downloads in between are passed over.
+    """
     return csv_contents.schema_drift(DOWNLOADS.load(spark, data_dir))
 
 
 def format_guide_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every CSV for UTF-8, commas, ISO dates and unmixed columns."""
+    """Audit every CSV for UTF-8, commas, ISO dates and unmixed columns.
+
+    These are the format guide's rules for open data. A file is ``compliant`` if it keeps all four.
+    """
     return csv_contents.guide_audit(DOWNLOADS.load(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values under each column name, to spot shared keys and code lists."""
+    """Estimate the distinct values under each column name, to spot shared keys and code lists.
+
+    The numbers of files and values are exact; ``n_distinct`` is usually within 2 %.
+    """
     return csv_contents.column_cardinality(DOWNLOADS.load(spark, data_dir))
 
 
 def csv_union_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the CSV files that share a header into one Parquet data set each."""
+    """Combine the CSV files that share a header into one Parquet data set each.
+
+    Portals publish one subject as many yearly or monthly files. Each data set gets types that fit all its
+    files, and every row tells which file it came from.
+    """
     return data_sets.union_by_header(DOWNLOADS.load(spark, data_dir), scratch_folder(spark, "union")).drop("path")
 
 
 def landed_files_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert all downloads to Parquet and return the ledger."""
+    """Convert all downloads to Parquet and return the ledger.
+
+    Each URL's newest download gets a row with its checksum, its tables and rows, or the ``reason`` why it
+    was not converted.
+    """
     ledger = Converter(spark, scratch_folder(spark, "converted")).run(DOWNLOADS.load(spark, data_dir))
     return ledger.drop("note", "parquet_path", "previous_status", "action")
 
 
 def convert_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = CONVERSION_STOP) -> DataFrame:
-    """Convert what was fetched before ``stopped_at``, then resume with everything and report on that run."""
+    """Convert what was fetched before ``stopped_at``, then resume with everything and report on that run.
+
+    The second run knows only the ledger. ``action`` tells whether it found a URL new, retried it, skipped
+    it as unchanged, or converted it again.
+    """
     files, output_dir = DOWNLOADS.load(spark, data_dir), scratch_folder(spark, "converted")
     Converter(spark, output_dir).run(files.where(F.col("fetched_at") < time_literal(stopped_at)))
     ledger = Converter(spark, output_dir).run(files)

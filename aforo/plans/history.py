@@ -16,18 +16,29 @@ BACKFILL_STOP = datetime(2025, 2, 15)
 
 
 def history_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly archives into one typed table, stored by month in time order."""
+    """Load the monthly archives into one typed table, stored by month in time order.
+
+    Of each zone's month, the last issue that loads counts. Its first CSV is read; overlong records are
+    dropped, and unreadable values become null.
+    """
     table = history_load.load_months(ARCHIVES.load(spark, data_dir), scratch_folder(spark, "history"))
     return table.select("archive_id", "record_no", "zone_id", "archive_month", *HISTORY.columns, "ts")
 
 
 def history_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every archive whether it loads, from which entry, and what it holds."""
+    """Tell for every archive whether it loads, from which entry, and what it holds.
+
+    Superseded issues are included. The counts and the time range show at a glance whether a month is whole.
+    """
     return history_load.load_report(ARCHIVES.load(spark, data_dir))
 
 
 def history_backfill_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = BACKFILL_STOP) -> DataFrame:
-    """Backfill what was fetched before ``stopped_at``, then resume with everything and report on that run."""
+    """Backfill what was fetched before ``stopped_at``, then resume with everything and report on that run.
+
+    Per zone and month, ``action`` tells whether it was kept without unpacking, added, replaced by a
+    reissue, or is still missing.
+    """
     archives, output_dir = ARCHIVES.load(spark, data_dir), scratch_folder(spark, "history")
     history_load.Backfill(spark, output_dir).run(archives.where(F.col("fetched_at") < time_literal(stopped_at)))
     return history_load.Backfill(spark, output_dir).run(archives)
@@ -46,7 +57,11 @@ WHERE id IS NOT NULL AND ts IS NOT NULL AND isfinite(intensidad) AND intensidad
 
 
 def history_parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a timestamp to every history row, whichever of five ways its time is written."""
+    """Add a timestamp to every history row, whichever of five ways its time is written.
+
+    Day comes before month. A text of another shape, or an impossible time, gives a null ``ts``; no row is
+    dropped.
+    """
     return history.with_ts(HISTORY.load(spark, data_dir))
 
 
@@ -54,7 +69,10 @@ TABLE_PROFILE_SQL = f"SELECT count(*) AS n_rows, min(ts) AS ts_min, max(ts) AS t
 
 
 def history_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the history at a glance, by its row count and its first and last time."""
+    """Verify the history at a glance, by its row count and its first and last time.
+
+    Rows whose time cannot be read are counted too.
+    """
     return history_parse_times(spark, data_dir).agg(*profile_columns("ts"))
 
 
@@ -65,7 +83,11 @@ FROM ({PARSED_HISTORY_SQL}) GROUP BY ALL
 
 
 def history_time_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as a table, rebuild it in time order, and profile the result by day."""
+    """Store the history as a table, rebuild it in time order, and profile the result by day.
+
+    In the rebuilt table each file covers its own range of time, so a query on a few days reads only a few
+    files.
+    """
     with scratch_scope():
         history.store_history(HISTORY.load(spark, data_dir), str(temporary_folder(spark, "unordered")))
         return history.daily_profile(history.cluster_by_time(spark, scratch_folder(spark, "history")))
@@ -79,7 +101,11 @@ FROM traffic_history GROUP BY ALL
 
 
 def history_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the means per stored time and point as Parquet and CSV."""
+    """Export the means per stored time and point as Parquet and CSV.
+
+    The time is taken as the text that it was published as, and both exports are sorted by it, descending.
+    NaN counts as missing.
+    """
     return history.export_summary(HISTORY.load(spark, data_dir), scratch_folder(spark, "export"))
 
 
@@ -93,7 +119,10 @@ WHERE ts IS NOT NULL GROUP BY ALL
 
 
 def history_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the history per point and day, with the day's peak."""
+    """Summarise the history per point and day, with the day's peak.
+
+    Times are parsed first, so the way a time is written makes no difference. NaN counts as missing.
+    """
     return history.daily_summary(HISTORY.load(spark, data_dir))
 
 
@@ -112,7 +141,11 @@ FROM gaps GROUP BY id, dia
 
 
 def history_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per point and day how much of the history is there."""
+    """Measure per point and day how much of the history is there.
+
+    Gives the share of the day's 96 quarter-hours with a valid count, and the longest stretch without one.
+    Wholly silent days are listed as well.
+    """
     return history.completeness(HISTORY.load(spark, data_dir))
 
 
@@ -129,6 +162,10 @@ FROM ({PARSED_HISTORY_SQL})
 
 
 def traffic_unified_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish live readings and history under one schema."""
+    """Publish live readings and history under one schema.
+
+    The view ``traffic_unified`` lets one query serve both. What a source lacks is null, and nothing is
+    merged or dropped.
+    """
     rows = views.unified(READINGS.load(spark, data_dir), HISTORY.load(spark, data_dir))
     return publish_view(rows, views.UNIFIED_VIEW)

@@ -15,7 +15,11 @@ FROM (SELECT *, avg(intensidad) OVER (PARTITION BY id) AS overall FROM ({TIMED_C
 
 
 def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each point's typical week by weekday and hour."""
+    """Describe each point's typical week by weekday and hour.
+
+    Faults and gaps are left out. ``relative_level`` is the hour's mean over the point's overall mean, which
+    makes large and small roads comparable.
+    """
     return patterns.weekly_profile(HISTORY.load(spark, data_dir))
 
 
@@ -30,25 +34,45 @@ WHERE n_peers >= 8 AND usual >= 50 AND (intensidad > 2 * usual OR intensidad < u
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag history rows far from what is usual for their point, kind of day and hour."""
+    """Flag history rows far from what is usual for their point, kind of day and hour.
+
+    A spike is over twice the median of such rows, and a drop under half of it. Hours with fewer than 8 rows
+    or a median under 50 are too thin to judge.
+    """
     return patterns.anomalies(HISTORY.load(spark, data_dir))
 
 
 def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each point's median and high percentiles of intensity."""
+    """Estimate each point's median and high percentiles of intensity.
+
+    Road planning sizes for the 85th and 99th percentile rather than the mean. Estimates are within 0.1 % in
+    rank.
+    """
     return patterns.intensity_quantiles(HISTORY.load(spark, data_dir))
 
 
 def intensity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each point's hourly intensity and test that on the last three days."""
+    """Forecast each point's hourly intensity and test that on the last three days.
+
+    Those days play no part in training. Each of their hours comes with its ``actual`` value, the
+    ``predicted`` one, and the point's plain mean as a ``baseline`` to beat.
+    """
     return models.forecast_backtest(HISTORY.load(spark, data_dir))
 
 
 def service_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the service level from the measures, and fill it in where the feed lacks it."""
+    """Learn the service level from the measures, and fill it in where the feed lacks it.
+
+    The last two hours are held out and predicted as well; their ``labelled`` rows show how far to trust the
+    rest.
+    """
     return models.predict_service_levels(READINGS.load(spark, data_dir))
 
 
 def point_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group points by the shape of their working day."""
+    """Group points by the shape of their working day.
+
+    A profile is the share of each hour in a point's traffic, so size plays no part. Four clusters separate,
+    say, morning peaks from night life.
+    """
     return models.cluster_profiles(HISTORY.load(spark, data_dir))

@@ -14,7 +14,11 @@ FROM traffic_readings r LEFT JOIN measure_points p ON p.id = r.idelem
 
 
 def traffic_enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every reading with the details of its point."""
+    """Publish every reading with the details of its point.
+
+    The view is ``traffic_enriched``. A reading without a listed point stays, with nulls; a point listed
+    twice doubles its readings.
+    """
     rows = views.enriched(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir))
     return publish_view(rows, views.ENRICHED_VIEW)
 
@@ -27,7 +31,10 @@ FROM traffic_readings GROUP BY ALL
 
 
 def traffic_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish mean intensity and occupancy per minute, subarea and service level."""
+    """Publish mean intensity and occupancy per minute, subarea and service level.
+
+    The view is ``traffic_summary``. It takes the readings as they are, repeats and fault values included.
+    """
     return publish_view(views.minute_summary(READINGS.load(spark, data_dir)), views.SUMMARY_VIEW)
 
 
@@ -50,7 +57,10 @@ SELECT *, n_failed = 0 AS passed FROM (
 
 
 def traffic_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the readings for missing times, values out of range and a plausible row count."""
+    """Check the readings for missing times, values out of range and a plausible row count.
+
+    One row per check tells how many rows fail it. A failed check is reported, not raised.
+    """
     return quality.check_report(READINGS.load(spark, data_dir))
 
 
@@ -64,9 +74,12 @@ FROM traffic_readings WHERE len(failed_checks) > 0
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into accepted and quarantined ones, and return the latter."""
+    """Split the readings into accepted and quarantined ones, and return the latter.
+
+    Both parts are written with all their columns. ``failed_checks`` names every check that a row fails.
+    """
     rejected = quality.quarantine(READINGS.load(spark, data_dir), scratch_folder(spark, "quality"))
-    return rejected.select("snapshot_id fetched_at fecha_hora idelem intensidad ocupacion nivel_servicio failed_checks".split())
+    return rejected.select("snapshot_id", "fetched_at", "fecha_hora", "idelem", *readings.MEASURES, "failed_checks")
 
 
 DEDUPLICATED_SQL = """
@@ -80,7 +93,11 @@ QUALIFY row_number() OVER (
 
 
 def readings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce overlapping snapshots to the latest delivery of each point and instant."""
+    """Reduce overlapping snapshots to the latest delivery of each point and instant.
+
+    A later delivery is a correction and wins. The row also tells how often, and when first, the reading
+    came.
+    """
     return readings.deduplicate(READINGS.load(spark, data_dir))
 
 
@@ -95,7 +112,11 @@ GROUP BY ALL
 
 
 def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report hour by hour how late readings arrive."""
+    """Report hour by hour how late readings arrive.
+
+    A reading over 30 minutes old misses the live lists, and one over two hours old misses the charts as
+    well. The median delay is exact.
+    """
     return readings.delay_report(READINGS.load(spark, data_dir))
 
 
@@ -111,7 +132,11 @@ GROUP BY idelem, intensidad, run HAVING count(*) >= 12
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that keep reporting one intensity while their clock advances."""
+    """Find sensors that keep reporting one intensity while their clock advances.
+
+    Twelve equal values in a row, an hour of readings, are taken for a fault. A reading delivered again
+    counts once.
+    """
     return readings.stuck_runs(READINGS.load(spark, data_dir))
 
 
@@ -129,7 +154,10 @@ FROM (
 
 
 def point_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that match no point, match twice or never report."""
+    """Find the ids that match no point, match twice or never report.
+
+    Explains the nulls and the surplus rows of the enriched view, id by id.
+    """
     return points.key_audit(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir))
 
 
@@ -145,10 +173,19 @@ SELECT unnest(['csv', 'jsonl', 'parquet']) AS format, * FROM (
 
 
 def open_formats_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the readings as CSV, JSON Lines and Parquet, and show that the three agree."""
+    """Publish the readings as CSV, JSON Lines and Parquet, and show that the three agree.
+
+    Each export is read back and summed up per hour, by figures that would expose lost rows, damaged text or
+    times, and '' turned into null.
+    """
     return exports.export_readings(READINGS.load(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def geo_points_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the points with their positions as GeoJSON and GeoParquet."""
-    return geo.export_points(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir), scratch_folder(spark, "export"))
+    """Publish the points with their positions as GeoJSON and GeoParquet.
+
+    A point lies where it reports most often. Each row holds its geometry and names the two files that
+    contain it.
+    """
+    output_dir = scratch_folder(spark, "export")
+    return geo.export_points(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir), output_dir)

@@ -24,7 +24,11 @@ FROM {LAST_MINUTES_SQL.format(30)} QUALIFY row_no <= 50
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 50 newest readings of the last half hour."""
+    """Show the 50 newest readings of the last half hour.
+
+    The window ends at the latest fetch rather than at the wall clock, as in all queries on recent readings,
+    so a result can be reproduced.
+    """
     return recent.newest_readings(READINGS.load(spark, data_dir))
 
 
@@ -37,7 +41,10 @@ FROM {LAST_MINUTES_SQL.format(90)} LEFT JOIN measure_points p ON p.id = idelem Q
 
 
 def latest_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 100 newest readings of the last 90 minutes with the details of their points."""
+    """Show the 100 newest readings of the last 90 minutes with the details of their points.
+
+    A reading without a listed point is shown with nulls, and a point listed twice takes two places.
+    """
     return recent.newest_with_points(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir))
 
 
@@ -49,7 +56,10 @@ FROM {LAST_MINUTES_SQL.format(120)} GROUP BY ALL
 
 
 def recent_subarea_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the last two hours per minute and subarea, newest first."""
+    """Summarise the last two hours per minute and subarea, newest first.
+
+    Gives mean intensity and occupancy of the readings as they are.
+    """
     return recent.subarea_summary(READINGS.load(spark, data_dir))
 
 
@@ -60,7 +70,10 @@ FROM {LAST_MINUTES_SQL.format(120)} GROUP BY ALL
 
 
 def minute_intensity_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the network's mean intensity per minute over the last two hours."""
+    """Chart the network's mean intensity per minute over the last two hours.
+
+    Rows come oldest first; a minute without readings has none.
+    """
     return recent.intensity_series(READINGS.load(spark, data_dir)).drop("n_rows")
 
 
@@ -72,7 +85,10 @@ FROM {LAST_MINUTES_SQL.format(60)} GROUP BY idelem, fecha_hora QUALIFY row_no <=
 
 
 def top_point_instants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten busiest combinations of point and instant in the last hour."""
+    """Rank the ten busiest combinations of point and instant in the last hour.
+
+    One point may take several places. Ties go to the lower id and the earlier time.
+    """
     return recent.busiest(READINGS.load(spark, data_dir), ["idelem", "fecha_hora"], limit=10)
 
 
@@ -84,7 +100,10 @@ FROM {LAST_MINUTES_SQL.format(60)} GROUP BY idelem QUALIFY row_no <= 15
 
 
 def top_points_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 15 busiest points of the last hour."""
+    """Rank the 15 busiest points of the last hour.
+
+    Busy means a high mean intensity. Ties go to the lower id.
+    """
     return recent.busiest(READINGS.load(spark, data_dir), ["idelem"], limit=15)
 
 
@@ -103,7 +122,11 @@ FROM {LAST_MINUTES_SQL.format(30)} WHERE st_x IS NOT NULL AND st_y IS NOT NULL Q
 
 
 def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the live map with the 1,000 newest positioned readings of the last half hour."""
+    """Feed the live map with the 1,000 newest positioned readings of the last half hour.
+
+    Each has a radius that grows with intensity and a ready popup. ``lon`` and ``lat`` are the feed's own
+    coordinates, not converted.
+    """
     return maps.markers(READINGS.load(spark, data_dir))
 
 
@@ -121,7 +144,11 @@ FROM (
 
 
 def source_fallback_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one chart twice: while only the history exists, and again once the enriched view does."""
+    """Draw one chart twice: while only the history exists, and again once the enriched view does.
+
+    The chart picks its source and time column by what exists, so it works before the live feed has ever
+    been loaded.
+    """
     # Names of this call's own, so that views published earlier in the session play no part.
     views = {source: f"{source}_{unique_name()}" for source in ("enriched", "history")}
 

@@ -13,12 +13,18 @@ TIMELY_SQL = "SELECT * FROM traffic_readings WHERE fecha_hora BETWEEN fetched_at
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each snapshot's readings exactly once as it lands."""
+    """Append each snapshot's readings exactly once as it lands.
+
+    The table ends up with the rows of ``feed_ingest``, plus the zone and fetch time of each.
+    """
     return FeedIngest(spark, scratch_folder(spark, "stream")).replay(SNAPSHOTS.load(spark, data_dir))
 
 
 def stream_file_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert downloads as they land and keep the ledger current."""
+    """Convert downloads as they land and keep the ledger current.
+
+    A URL's newest download decides its outcome, in whichever order the downloads arrive.
+    """
     ledger = FileConversion(spark, scratch_folder(spark, "stream")).replay(DOWNLOADS.load(spark, data_dir))
     return ledger.select("url", "file_id", "n_downloads", "status", "reason", "sha256", "n_tables", "n_rows")
 
@@ -30,7 +36,11 @@ WHERE idelem IS NOT NULL
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each reading on once, however often it is delivered."""
+    """Pass each reading on once, however often it is delivered.
+
+    A correction with other values passes as a new reading. Readings are remembered for two hours, and older
+    ones are not accepted.
+    """
     return Deduplication(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 
 
@@ -42,7 +52,10 @@ FROM ({TIMELY_SQL}) GROUP BY ALL
 
 
 def stream_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the per-minute summary current, allowing two hours of lateness."""
+    """Keep the per-minute summary current, allowing two hours of lateness.
+
+    Readings that are older, ahead of time or without a time are set aside in a table of their own.
+    """
     return MinuteSummary(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 
 
@@ -55,7 +68,10 @@ FROM ({TIMELY_SQL}) LEFT JOIN ({POINT_DISTRICTS_SQL}) USING (idelem) GROUP BY AL
 
 
 def stream_district_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep quarter-hour traffic figures per district current."""
+    """Keep quarter-hour traffic figures per district current.
+
+    Counts all timely readings and the congested ones, and averages their intensity, faults aside.
+    """
     job = DistrictTraffic(spark, scratch_folder(spark, "stream"), POINTS.load(spark, data_dir))
     return job.replay(READINGS.load(spark, data_dir))
 
@@ -73,7 +89,11 @@ GROUP BY window_start, idelem QUALIFY row_no <= 15
 
 
 def stream_top_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the top 15 points of each sliding hour current."""
+    """Keep the top 15 points of each sliding hour current.
+
+    A window starts every quarter-hour, and readings up to two hours late revise the rankings that they
+    belong to.
+    """
     return TopPoints(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 
 
@@ -86,7 +106,10 @@ QUALIFY row_number() OVER (PARTITION BY idelem ORDER BY fecha_hora DESC, fetched
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each point's newest reading, unharmed by late deliveries."""
+    """Keep each point's newest reading, unharmed by late deliveries.
+
+    A reading dated after its own fetch is ignored, or one fast clock would block its point's updates.
+    """
     return LatestState(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 
 
@@ -102,7 +125,10 @@ FROM (
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a running log of the data checks per snapshot."""
+    """Keep a running log of the data checks per snapshot.
+
+    A snapshot whose readings fall into several batches is still judged as a whole.
+    """
     return QualityLog(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 
 
@@ -117,5 +143,9 @@ WHERE coalesce(back_at, (SELECT max(fetched_at) FROM traffic_readings)) > last_s
 
 
 def stream_point_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect when a point falls silent for more than a quarter-hour, and when it returns."""
+    """Detect when a point falls silent for more than a quarter-hour, and when it returns.
+
+    ``back_at`` is null while the outage lasts. A reading that arrives up to two hours late shortens or
+    cancels it.
+    """
     return PointOutages(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))

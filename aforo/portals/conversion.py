@@ -7,7 +7,7 @@ at any point without harming what earlier runs made.
 
 from collections.abc import Iterator
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import fingerprints, http_failed
 from aforo.sources.csv_blocks import BLOCK_CHARACTERS
-from aforo.storage import OwnFolder, materialize, scratch_scope, task_file_system
+from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope, task_file_system
 
 # Why a download is not converted, in the words of the ledger's note.
 REASON_NOTES = {
@@ -53,12 +53,17 @@ def assess(files: DataFrame) -> DataFrame:
 
 
 class Converter:
-    """The converted tables and the ledger in one output folder."""
+    """The converted tables and the ledger in one output folder.
+
+    No run deletes what an earlier one made, since someone may still be reading it. Outputs that the ledger
+    has stopped pointing to are listed in ``retired``, for the operator to remove.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, part_bytes: int = PART_BYTES):
         self.spark = spark
         self.tables_dir = f"{output_dir}/tables"
         self.ledger = VersionedTable(spark, f"{output_dir}/ledger", _LEDGER_SCHEMA)
+        self.retired = VersionedTable(spark, f"{output_dir}/retired", "url string, parquet_path string")
         self._blocks_per_part = max(1, part_bytes // BLOCK_CHARACTERS)
 
     @scratch_scope()
@@ -69,23 +74,26 @@ class Converter:
         or 'skipped' because the same bytes were converted before, which ``overwrite`` rules out.
         A download older than the one in the ledger is ignored.
         """
-        ledger = self.ledger.read()
-        work = materialize(_plan_actions(_intake(newest_downloads(files)), ledger, overwrite), "conversion-plan")
-        is_skipped = F.col("action") == "skipped"
-        skipped = work.where(is_skipped).withColumns({name: F.col("before")[name] for name in _OUTCOME_COLUMNS})
-        due = work.where(~is_skipped)
+        ledger, action = self.ledger.read(), F.col("action")
+        planned = _plan_actions(_intake(newest_downloads(files)), ledger, overwrite)
+        work, n_changed = materialize_and_count(planned, "conversion-plan", only=action == "changed")
+        due = work.where(action != "skipped")
 
         run_folder = OwnFolder(self.spark, self.tables_dir, "run")
         blocks = materialize(table_blocks(pick_by_id(files, due, "file_id")), "csv-blocks")
         receipts = materialize(write_typed_tables(self._typed_blocks(blocks), str(run_folder)), "receipts")
-        converted = _verified_outcomes(due, _tally(blocks), receipts, run_folder)
 
-        updates = skipped.select(ledger.columns).unionByName(converted.select(ledger.columns))
-        merged, faults = updates.unionByName(ledger.join(work, "url", "left_anti")), Observation()
-        write_failed = F.col("reason") == "write_failed"
+        converted = _verified_outcomes(due, _tally(blocks), receipts, run_folder)
+        skipped = work.where(action == "skipped").withColumns({c: F.col("before")[c] for c in _OUTCOME_COLUMNS})
+        unseen = ledger.join(work, "url", "left_anti")
+        merged = reduce(DataFrame.union, (rows.select(ledger.columns) for rows in (converted, skipped, unseen)))
+        faults, write_failed = Observation(), F.col("reason") == "write_failed"
         self.ledger.replace(merged.observe(faults, F.count_if(write_failed).alias("count")))
+
         if faults.get["count"]:
             _discard_parts(receipts, self.ledger.read().where(write_failed), run_folder)
+        if n_changed:
+            self.retired.merge(work.where(action == "changed").select("url", "before.parquet_path"), DataFrame.union)
         return self.ledger.read()
 
     def _typed_blocks(self, blocks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from aforo.errors import NothingToLoad
 from aforo.functions.urls import authority, local_name, url_path
 from aforo.operators.joins import pick_by_id
 from aforo.portals.conversion import REASON_NOTES, Converter, assess
+from aforo.portals.csv_contents import guide_audit
 from aforo.portals.discovery import Discovery
 from aforo.sinks.formats import CSV
 from aforo.sources.landing import is_table, read_landed
@@ -61,6 +62,29 @@ def outcome_counts(discovery: Discovery, files: DataFrame) -> DataFrame:
     )
 
 
+def scorecard(discovery: Discovery, files: DataFrame) -> DataFrame:
+    """Per portal, how many resources hold a readable table, and how many keep each rule of the format guide.
+
+    A ZIP keeps a rule only if all its tables do.
+    """
+    rules = {
+        "n_utf8": F.col("is_utf8"),
+        "n_comma": F.col("is_comma"),
+        "n_iso_dates": F.col("n_local_date_columns") == 0,
+        "n_unmixed": F.col("n_mixed_columns") == 0,
+        "n_compliant": F.col("compliant"),
+    }
+    resources = discovery.resources
+    audit = guide_audit(_newest_of(files, resources.select("url").distinct()))
+    verdicts = audit.groupBy("url").agg(*(F.bool_and(keeps).alias(name) for name, keeps in rules.items()))
+    counts = resources.join(verdicts, "url", "left").groupBy("portal_id").agg(
+        F.count("*").alias("n_resources"),
+        F.count("n_compliant").alias("n_readable"),
+        *(F.count_if(name).alias(name) for name in rules),
+    )
+    return counts.withColumn("compliant_share", F.col("n_compliant") / F.col("n_resources"))
+
+
 def _with_outcomes(resources: DataFrame, outcomes: DataFrame) -> DataFrame:
     return resources.join(outcomes.drop("format"), "url", "left").fillna(_NO_DOWNLOAD)
 

@@ -3,7 +3,6 @@
 import json
 import math
 import struct
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,16 +44,16 @@ def write_point_layers(
     spark = points.sparkSession
     edition = Location(spark, output_dir) / f"{name}-{unique_name()}"
     (edition / "geoparquet").make_folder()
-    write_part = partial(_write_part, str(edition), is_lon_lat)
-    receipts = encoded.withColumn("_part", part).groupBy("_part").applyInArrow(lambda rows: write_part(rows), "n bigint")
+    folder, parts = str(edition), encoded.withColumn("_part", part).groupBy("_part")
+    receipts = parts.applyInArrow(lambda rows: _write_part(folder, is_lon_lat, rows), "n bigint")
     if (receipts.agg(F.sum("n")).first()[0] or 0) != n_points:
         raise CheckFailed(f"not all points reached {edition}")
 
     schema = points.withColumn("geometry", F.lit(None).cast("binary")).schema
     return spark.read.schema(schema).parquet(f"{edition}/geoparquet").withColumns(
         {
-            "geojson_path": F.concat(F.lit(str(edition)), F.format_string(_GEOJSON_PART, part)),
-            "geoparquet_path": F.concat(F.lit(str(edition)), F.format_string(_GEOPARQUET_PART, part)),
+            "geojson_path": F.concat(F.lit(folder), F.format_string(_GEOJSON_PART, part)),
+            "geoparquet_path": F.concat(F.lit(folder), F.format_string(_GEOPARQUET_PART, part)),
         }
     )
 

@@ -17,6 +17,7 @@ from aforo.storage import Location, OwnFolder
 
 WHOLE_TABLE = "all"
 _PART = "part"
+_COMMITS = "commits"
 
 
 class VersionedTable:
@@ -26,7 +27,6 @@ class VersionedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        self._commits = self._root / "commits"
         name = F.lit(WHOLE_TABLE) if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
         self._partition = F.regexp_replace(name, r"[^\w-]", "_")
         self._is_partitioned = partition is not None
@@ -71,6 +71,7 @@ class VersionedTable:
         commit = {
             "version": previous["version"] + 1,
             "batch_id": previous["batch_id"] if batch_id is None else batch_id,
+            "schema": self.schema.toNullable().toDDL(),
             "partitions": current,
         }
         self._commit_file(commit["version"]).create_text(json.dumps(commit))
@@ -85,12 +86,11 @@ class VersionedTable:
 
     def _last_commit(self) -> dict:
         if not self._known_commit["version"] or self._commit_file(self._known_commit["version"] + 1).exists():
-            for name in self._commits.names("*.json")[-1:]:
-                self._known_commit = json.loads((self._commits / name).read_text())
+            self._known_commit = _newest_commit(self._root) or self._known_commit
         return self._known_commit
 
     def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:012}.json"
+        return self._root / _COMMITS / f"{version:012}.json"
 
     def _remove_own_leftovers(self, in_use: set[str]) -> None:
         """Drop what this writer made and has since replaced, sparing the version just before for readers."""
@@ -100,5 +100,17 @@ class VersionedTable:
         self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
 
 
+def versioned_tables(spark: SparkSession, output_dir: str) -> dict[str, VersionedTable]:
+    """The tables that jobs keep in an output folder, by name, for reading."""
+    root = Location(spark, output_dir)
+    commits = {name: _newest_commit(root / name) for name in root.names()}
+    return {name: VersionedTable(spark, str(root / name), found["schema"]) for name, found in commits.items() if found}
+
+
+def _newest_commit(table: Location) -> dict | None:
+    names = (table / _COMMITS).names("*.json")
+    return json.loads((table / _COMMITS / names[-1]).read_text()) if names else None
+
+
 def _folders_of(commit: dict) -> set[str]:
     return {path.partition("/")[0] for path in commit["partitions"].values()}

@@ -6,6 +6,8 @@ Only texts that hold an entity visit Python, which has the table of their names.
 """
 
 import html
+import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,7 +53,7 @@ def read_links(fetched_pages: DataFrame) -> DataFrame:
         pages.withColumn("n_anchors", F.size("anchors"))
         .select("page_id", "page_url", "n_anchors", F.posexplode_outer("anchors").alias("index", "anchor"))
         .withColumns({"anchor_no": F.col("index") + 1, "href": _href(anchor), "title": _text(anchor)})
-        .withColumns({name: trim_white_space(_decode_entities(F.col(name))) for name in ("href", "title")})
+        .withColumns({"href": _decoded(href, _unescape_attribute), "title": _decoded(F.col("title"), html.unescape)})
         .withColumn("target", join_url(F.col("page_url"), href))
         .withColumn("target", computed_once(remove_dot_segments(F.col("target"))))
         .withColumns({"format": url_format(F.col("target")), "is_blank": href == ""})
@@ -60,18 +62,21 @@ def read_links(fetched_pages: DataFrame) -> DataFrame:
 
 
 def _href(anchor: Column) -> Column:
-    value = F.regexp_extract(anchor, r"""\A\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)""", 1)
-    # Without its semicolon, the '&reg' in '?a=1&region=2' is no entity.
-    return F.regexp_replace(value, "&(?=[A-Za-z0-9]++(?!;))", "&amp;")
+    return F.regexp_extract(anchor, r"""\A\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)""", 1)
 
 
 def _text(anchor: Column) -> Column:
     return F.regexp_replace(anchor, rf"(?is)\A{_REST_OF_TAG}>|(?=<)(?:{_MARKUP})", "")
 
 
-def _decode_entities(text: Column) -> Column:
+def _decoded(text: Column, unescape: Callable[[str], str]) -> Column:
     @F.arrow_udf("string")
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([escaped and html.unescape(escaped) for escaped in texts.to_pylist()], pa.string())
+    def decode_entities(texts: pa.Array) -> pa.Array:
+        return pa.array([escaped and unescape(escaped) for escaped in texts.to_pylist()], pa.string())
 
-    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)
+    return trim_white_space(F.coalesce(decode_entities(F.when(text.contains("&"), text)), text))
+
+
+def _unescape_attribute(value: str) -> str:
+    """Without its semicolon, the '&reg' in '?a=1&region=2' is no entity."""
+    return html.unescape(re.sub("&(?=[A-Za-z0-9]++(?!;))", "&amp;", value))

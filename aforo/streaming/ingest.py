@@ -11,8 +11,7 @@ from aforo.sinks.versioned import VersionedTable
 from aforo.sources.feed_xml import FEED_COLUMNS, FEED_READINGS_SCHEMA, feed_readings
 from aforo.streaming.base import StreamJob, add_up_by
 from aforo.streaming.lateness import timely_events
-
-_MEASURES = ("intensidad", "ocupacion", "nivel_servicio")
+from aforo.traffic.readings import MEASURES
 
 
 class FeedIngest(StreamJob):
@@ -29,16 +28,16 @@ class FeedIngest(StreamJob):
 class Deduplication(StreamJob):
     """Passes each timely reading on once; a correction with other values counts as a new reading."""
 
-    input_columns = ("idelem", "fecha_hora", *_MEASURES, "fetched_at")
+    input_columns = ("idelem", "fecha_hora", *MEASURES, "fetched_at")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # The state store compares bytes, to which 0.0 and -0.0 differ.
-        keyed = stream.where(F.col("idelem").isNotNull()).withColumns({m: positive_zero(F.col(m)) for m in _MEASURES})
-        unique = timely_events(keyed).dropDuplicates(["idelem", "event_time", *_MEASURES])
-        return {"unique_readings": self._append(unique.select("idelem", "fecha_hora", *_MEASURES), "unique_readings")}
+        keyed = stream.where(F.col("idelem").isNotNull()).withColumns({m: positive_zero(F.col(m)) for m in MEASURES})
+        unique = timely_events(keyed).dropDuplicates(["idelem", "event_time", *MEASURES])
+        return {"unique_readings": self._append(unique.select("idelem", "fecha_hora", *MEASURES), "unique_readings")}
 
     def result(self) -> DataFrame:
-        measures = ", ".join(f"{name} double" for name in _MEASURES)
+        measures = ", ".join(f"{name} double" for name in MEASURES)
         return self._appended("unique_readings", f"idelem bigint, fecha_hora timestamp_ntz, {measures}")
 
 

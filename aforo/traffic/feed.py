@@ -9,7 +9,8 @@ from aforo.errors import NothingToLoad
 from aforo.sinks.catalog import publish_table
 from aforo.sinks.formats import PARQUET
 from aforo.sinks.time_ordered import time_profile, with_day
-from aforo.sources.feed_xml import feed_readings, feed_texts, typed_fields
+from aforo.sources.content import fingerprints, http_failed
+from aforo.sources.feed_xml import SNAPSHOT_COLUMNS, feed_readings, feed_texts, typed_fields
 from aforo.traffic.quality import check_report
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,18 @@ def write_ingest_report(snapshots: DataFrame, output_dir: str) -> DataFrame:
     return PARQUET.write(report, output_dir, "ingest_report")
 
 
+def repeated_documents(snapshots: DataFrame) -> DataFrame:
+    """The documents that a zone served more than once, byte for byte, with the first and last time it did."""
+    served = fingerprints(snapshots.where(~http_failed()), SNAPSHOT_COLUMNS)
+    documents = served.groupBy("zone_id", "sha256").agg(
+        F.min("snapshot_id").alias("snapshot_id"),
+        F.count("*").alias("n_fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    return documents.where(F.col("n_fetches") > 1)
+
+
 def field_audit(snapshots: DataFrame) -> DataFrame:
     """Per zone and typed field, how many values are read, missing or unreadable, and the commonest bad text."""
     # Only texts that fail are carried along, so all good values of a field collapse into one group.

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from aforo.functions.numbers import nan_to_null
 from aforo.functions.times import floor_time, minutes, time_literal
-from aforo.operators.columns import first_present
+from aforo.operators.columns import first_present, require_columns
 from aforo.operators.ranking import top_rows
 from aforo.sinks.catalog import first_existing
 from aforo.sinks.time_ordered import since
+from aforo.storage import materialize
 from aforo.traffic.history import HISTORY_TABLE
+from aforo.traffic.readings import MEASURES
 from aforo.traffic.views import ENRICHED_VIEW, enriched, mean_readings
 
 # The columns in which a source may keep its parsed time, by preference.
 TIME_COLUMNS = ("fecha_hora", "ts")
-_MEASURES = ("intensidad", "ocupacion", "nivel_servicio")
 
 
 @dataclass(frozen=True)
@@ -54,18 +55,26 @@ def ascending(*names: str) -> list[Column]:
 def newest_readings(
     readings: DataFrame, window_minutes: int = 30, limit: int = 50, now: datetime | None = None
 ) -> DataFrame:
-    shown = last_minutes(readings, window_minutes, now).select("fecha_hora", "idelem", *_MEASURES)
-    return top_rows(shown, limit, [F.desc("fecha_hora"), *ascending("idelem", *_MEASURES)])
+    """The newest readings, numbered in ``row_no``. Ties are broken by the values, so the list is repeatable."""
+    require_columns(readings, ["idelem"], "the readings table")
+    shown = last_minutes(readings, window_minutes, now).select("fecha_hora", "idelem", *MEASURES)
+    return top_rows(shown, limit, [F.desc("fecha_hora"), *ascending("idelem", *MEASURES)])
 
 
 def newest_with_points(
     readings: DataFrame, points: DataFrame, window_minutes: int = 90, limit: int = 100, now: datetime | None = None
 ) -> DataFrame:
-    """The newest readings with their point's description, district and neighbourhood."""
-    shown = enriched(last_minutes(readings, window_minutes, now), points).select(
-        "fecha_hora", "idelem", F.col("desc_punto").alias("descripcion"), "distrito", "barrio", *_MEASURES
+    """The newest readings with their point's description, district and neighbourhood.
+
+    Every reading gives at least one row, so only the first ``limit`` of them need to be looked up.
+    """
+    require_columns(points, ["id"], "the points table")
+    newest = materialize(newest_readings(readings, window_minutes, limit, now), "newest")
+    their_points = points.join(F.broadcast(newest.select(F.col("idelem").alias("id"))), "id", "left_semi")
+    shown = enriched(newest, their_points).select(
+        "fecha_hora", "idelem", F.col("desc_punto").alias("descripcion"), "distrito", "barrio", *MEASURES
     )
-    ties = ascending("idelem", *_MEASURES, "descripcion", "distrito", "barrio")
+    ties = ascending("idelem", *MEASURES, "descripcion", "distrito", "barrio")
     return top_rows(shown, limit, [F.desc("fecha_hora"), *ties])
 
 

@@ -89,6 +89,7 @@ def snapshots():
         (1, 305, 0, feed_xml(dressed | {"st_x": "440,5", "ocupacion": 101}, good | {"intensidad": ""})),
         (1, 310, 200, feed_xml(good)[:-3]),
         (1, 315, 503, feed_xml(good)),
+        (2, 295, 200, nested),
         (2, 300, 200, nested),
         (2, 300, 200, '<?xml version="1.0" encoding="ISO-8859-1"?>' + feed_xml(junk | {"descripcion": "Peña"})),
         (3, 300, 200, "<pms><!-- <pm/> --><fecha_hora>2025-07-08 12:00:00</fecha_hora></pms>"),

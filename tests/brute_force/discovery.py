@@ -5,11 +5,12 @@ import re
 from functools import cache
 from urllib.parse import urljoin, urlsplit
 
-from tests.brute_force.files import format_of, landed_files_convert
+from tests.brute_force.files import format_guide_audit, format_of, landed_files_convert
 from tests.support import grouped, stored
 
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
 _ANCHOR = re.compile(rf"(?is)<a(\s{_ATTRIBUTES})>(.*?)</a>")
+_HIDDEN = re.compile(r"(?is)<!--.*?-->|<script.*?</script>")
 _HREF = re.compile(r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
 
 
@@ -37,7 +38,7 @@ def _pages(data_dir):
     for url, page in newest.items():
         if page["http_status"] < 400 and "text/html" in (page["content_type"] or "") and page["html"] is not None:
             anchors = pages[url] = []
-            for attributes, content in _ANCHOR.findall(re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", page["html"])):
+            for attributes, content in _ANCHOR.findall(_HIDDEN.sub("", page["html"])):
                 if found := _HREF.search(attributes):
                     href = html.unescape(found[found.lastindex]).strip()
                     target = urljoin(url, href)
@@ -195,3 +196,21 @@ def inventory_outcome_counts(data_dir):
     for rows in grouped(portal_convert_inventory(data_dir), "portal_id", "source", "format", "reason").values():
         totals = {name: sum(row[name] for row in rows) for name in ("bytes", "n_rows")}
         yield rows[0] | totals | {"n_resources": len(rows)}
+
+
+def portal_quality_scorecard(data_dir):
+    audits = grouped(format_guide_audit(data_dir), "url")
+    for portal_id, resources in grouped(resource_discovery(data_dir), "portal_id").items():
+        readable = [audits[resource["url"]] for resource in resources if resource["url"] in audits]
+        n_compliant = sum(all(table["compliant"] for table in tables) for tables in readable)
+        yield {
+            "portal_id": portal_id,
+            "n_resources": len(resources),
+            "n_readable": len(readable),
+            "n_utf8": sum(all(table["is_utf8"] for table in tables) for tables in readable),
+            "n_comma": sum(all(table["is_comma"] for table in tables) for tables in readable),
+            "n_iso_dates": sum(not any(table["n_local_date_columns"] for table in tables) for tables in readable),
+            "n_unmixed": sum(not any(table["n_mixed_columns"] for table in tables) for tables in readable),
+            "n_compliant": n_compliant,
+            "compliant_share": n_compliant / len(resources),
+        }

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests are many short jobs, for which the optimizing compiler is only a burden.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -43,6 +43,12 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), all_tables())
 
 
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def tables(request, awkward_dir, data_dir):
+    """Each kind of data folder in turn."""
+    return awkward_dir if request.param == "awkward" else data_dir
+
+
 @pytest.fixture
 def out(tmp_path):
     """An output folder that does not exist yet, with a space in its name."""

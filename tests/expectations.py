@@ -7,6 +7,7 @@ from tests.brute_force import traffic as slow_traffic
 from tests.support import assert_same_rows, run_sql
 
 SQL = {
+    feed.feed_repeated_documents: feed.REPEATED_DOCUMENTS_SQL,
     readings.traffic_enriched_view: readings.ENRICHED_SQL,
     readings.traffic_summary_view: readings.MINUTE_SUMMARY_SQL,
     readings.traffic_validate: readings.CHECK_REPORT_SQL,
@@ -75,6 +76,7 @@ BRUTE_FORCE = {
     discovery.broken_resource_links: slow_discovery.broken_resource_links,
     discovery.portal_convert_inventory: slow_discovery.portal_convert_inventory,
     discovery.inventory_outcome_counts: slow_discovery.inventory_outcome_counts,
+    discovery.portal_quality_scorecard: slow_discovery.portal_quality_scorecard,
     files.resource_output_names: slow_files.resource_output_names,
     files.archive_entries: slow_files.archive_entries,
     files.csv_dialect_profile: slow_files.csv_dialect_profile,

@@ -3,8 +3,9 @@
 import pytest
 
 from aforo.cli import main
+from aforo.sources.tables import READINGS
 from tests.awkward_tables import SITE
-from tests.support import feed_xml, land, local
+from tests.support import at, feed_xml, land, local, values, write_tables
 
 
 @pytest.fixture
@@ -22,7 +23,6 @@ def run(spark, capsys):
         ("ingest-feed {data}/feed_snapshots.parquet {out} --source-zone Europe/Paris", "readings/part-*"),
         ("report-feed {data}/feed_snapshots.parquet {out}", "ingest_report/part-*"),
         ("refresh-current {data}/feed_snapshots.parquet {out}", "current/commits/*.json"),
-        ("upsert-feed {data}/feed_snapshots.parquet {out} --start-from {data}/traffic_readings.parquet", "store/*"),
         ("ingest-points {data}/point_files.parquet {out} --key-column code --current-only", "points/part-*"),
         ("load-history {data}/history_archives.parquet {out} --year 2024 --month 11", "history/*=2024-11-01/part-*"),
         ("report-history {data}/history_archives.parquet {out}", "load_report/part-*"),
@@ -46,6 +46,15 @@ def test_sql_sees_what_the_live_flow_loaded(run, tmp_path, out):
     assert "Ribera" in run("sql", out, "SELECT barrio FROM traffic_enriched")
 
 
+def test_sql_sees_the_current_version_of_an_updated_table(run, spark, tmp_path, out):
+    stored = write_tables(tmp_path, {READINGS: [{"idelem": 1, "fecha_hora": at(), "intensidad": 111.0}]})
+    landing = land(tmp_path / "landing", {"a.xml": feed_xml({"idelem": 1, "fecha_hora": at(), "intensidad": 222})})
+    run("upsert-feed", landing, out, "--start-from", READINGS.path_in(stored))
+    assert "222.0" in run("sql", out, "SELECT sum(intensidad) FROM store")
+    (superseded,) = run("list-superseded", out).splitlines()
+    assert values(spark.read.parquet(superseded), "intensidad") == [111]
+
+
 def test_a_stream_catches_up_with_a_landing_folder(run, tmp_path, out):
     landing = land(tmp_path / "landing", {"a.xml": feed_xml({"descripcion": "Ribera"})})
     assert "Ribera" in run("stream", "feed-ingest", landing, out)

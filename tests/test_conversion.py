@@ -64,6 +64,9 @@ def test_reruns_skip_what_is_done_unless_told_to_overwrite(spark, out):
         assert [content(path) for *_, path in ledger] == [{"a": [3]}, {"a": [1]}]
         assert len(file_states(f"{out}/tables").items() - first_output.items()) == n_new_files
 
+    retired = values(Converter(spark, out).retired.read(), "parquet_path")
+    assert sorted(map(local, [*retired, *(path for *_, path in ledger)])) == sorted(local(out).glob("tables/*/*"))
+
 
 def test_nothing_counts_as_converted_before_the_ledger_says_so(spark, out, monkeypatch):
     files, interrupted = downloads(spark, ("a.csv", b"a\n1\n")), Converter(spark, out)

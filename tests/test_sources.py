@@ -51,7 +51,8 @@ def test_dialects(spark):
         b"a" + "\nñ".encode() * 800_000: ("utf-8", False, ";", ["a"]),
         b"\r\n": ("utf-8", False, None, None),
     }
-    found = values(blocks_of(spark, expected, headers_only=True), "file_id", "encoding", "has_bom", "delimiter", "header")
+    blocks = blocks_of(spark, expected, headers_only=True)
+    found = values(blocks, "file_id", "encoding", "has_bom", "delimiter", "header")
     assert [row[1:] for row in found] == list(expected.values())
 
 
@@ -102,7 +103,7 @@ def test_anchors_in_untidy_markup(spark):
         "<a data-href=no title='href=no' HREF = yes href=no>x</A>": [("yes", "x")],
         "<a href>self</a><abbr href=no>x</abbr><a>none</a>": [("", "self")],
         '<img alt="<a href=no>"><style>a::after{content:"<a href=no>"}</style><!-- <a href=no>': [],
-        "<a href='x?a=1&region=2&amp;b=&#51;'>1 &lt; 2 <!-- no --><i>< 3</i></a>": [("x?a=1&region=2&b=3", "1 < 2 < 3")],
+        "<a href='x?a=1&region=2&amp;b=&#51;'>1 &lt; 2 <!--no--><i>< 3</i></a>": [("x?a=1&region=2&b=3", "1 < 2 < 3")],
         "<a\nhref=' a b '\n>\n two\n lines&nbsp;</a >": [("a b", "two\n lines")],
         "<" * 50_000 + "<p x=1 " * 20_000 + "><a href=late>" + "<b>x</b>" * 20_000: [("late", "x" * 20_000)],
     }
