@@ -31,6 +31,11 @@ _ARGUMENT_HELP = {
     "key_column": "the heading of the point's id, if it is neither id nor idelem",
     "current_only": "keep only each zone's latest list",
     "quarantine_dir": "also split the rows into accepted and quarantine inside this folder",
+    "catalog": "the portal's exported catalog, or a Parquet table of the catalog lines of many portals",
+    "start_url": "where the crawl begins",
+    "allowed_hosts": "comma-separated hosts whose catalog pages may be opened, besides that of the start URL",
+    "portals": "a Parquet table with the settings of many portals",
+    "pages": "the Parquet table of fetched pages",
     "max_pages": "the most URLs that one crawl visits",
     "overwrite": "convert again what is converted already",
     "files_per_batch": "the most new files that one batch takes in",
@@ -43,8 +48,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     _set_up_logging(options.pop("verbose"), options.pop("log_file"))
+    if "spark" in inspect.signature(job).parameters:
+        options["spark"] = spark or build_session()
     try:
-        result = job(spark or build_session(), **options)
+        result = job(**options)
     except JobError as error:
         log.error("%s", error)
         return 1
@@ -62,8 +69,9 @@ def _parser() -> argparse.ArgumentParser:
         manual = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=manual.splitlines()[0], description=manual)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name != "spark":
+                _add_argument(command, parameter)
     return parser
 
 

@@ -162,9 +162,7 @@ def convert_portal(
 ) -> DataFrame:
     """Discover resources, convert them and write the inventory.
 
-    Describe one portal by a catalog file, a start URL or both, or many by the Parquet tables --portals and
-    --catalog. Catalog pages are opened on the start URL's host and on the comma-separated --allowed-hosts.
-    --pages is the Parquet table of fetched pages.
+    Describe one portal by a catalog file, a start URL or both, or many by --portals and --catalog.
     """
     if portals:
         settings = PORTALS.read(spark, portals)
@@ -212,7 +210,7 @@ def stream(
     return job.result()
 
 
-def describe(spark: SparkSession, name: str | None = None) -> None:
+def describe(name: str | None = None) -> None:
     """List the named queries, or explain the one given by --name."""
     if name:
         print(inspect.getdoc(_choose(named_queries(), name, "query")))

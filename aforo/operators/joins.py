@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aforo.operators.partitions import is_broadcast_size, task_count
+from aforo.operators.partitions import is_broadcast_size, shuffle_partitions
 from aforo.storage import materialize
 
 
@@ -62,7 +62,7 @@ def _salted_join(
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys, null included, with over half of a task's fair share of rows: at most two per task."""
-    n_shares, seen = 2 * task_count(facts.sparkSession), Observation()
+    n_shares, seen = 2 * shuffle_partitions(facts.sparkSession), Observation()
     counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().observe(seen, F.sum("count").alias("n_rows"))
     heaviest = materialize(counts.orderBy(F.desc("count")).limit(n_shares), "hot-keys")
     rows_per_salt = max(1, (seen.get["n_rows"] or 0) / n_shares)

@@ -2,14 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from aforo.session import is_single_machine
+
 # Spark cuts no scan into pieces smaller than the first, and cannot cut a Parquet row group at all.
 SMALLEST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to spread heavy work over. On a single machine, more than one per core only costs time."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -18,10 +25,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def widen(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Spread an input whose splits would leave most cores idle. Larger inputs and streams are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_wide = rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes / 2
-    return rows if is_wide else rows.repartition(cores, *keys)
+    """Spread an input whose splits would leave most tasks idle. Larger inputs and streams are not shuffled."""
+    is_wide = rows.isStreaming or estimated_bytes(rows) >= task_count(rows.sparkSession) * split_bytes / 2
+    return rows if is_wide else spread(rows, *keys)
 
 
 def is_broadcast_size(rows: DataFrame) -> bool:

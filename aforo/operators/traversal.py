@@ -30,7 +30,10 @@ def visit_order(
     ``position`` that is unique within the page. A URL leads to the page named by its text before any
     fragment, and no link leaves its site.
     """
-    large_sites = links.groupBy("site").count().where(F.col("count") > small_graph_links).select("site")
+    # Each walk gets its own copy of its site's links, so many walks make even a small site large.
+    sites = links.select("site", "page").unionByName(starts.select("site", "url"), allowMissingColumns=True)
+    sizes = sites.groupBy("site").agg((F.count("page") * F.count("url")).alias("n_links"))
+    large_sites = sizes.where(F.col("n_links") > small_graph_links).select("site")
     large_sites, n_large = materialize_and_count(large_sites, "large-sites")
     if not n_large:
         return _visit_in_tasks(starts, links, max_visits)
@@ -46,7 +49,8 @@ def visit_order(
 
 
 def _visit_in_tasks(starts: DataFrame, links: DataFrame, max_visits: int) -> DataFrame:
-    ahead = links.select("site", F.struct("position", "page", "target").alias("link")).join(starts, "site")
+    placed = links.select("site", F.struct("position", "page", "target").alias("link"))
+    ahead = lookup_join(placed, starts, ["site"], "inner")
     walks = ahead.unionByName(starts, allowMissingColumns=True).groupBy("walk_id", "url")
     return expand_rows(
         walks.agg(F.sort_array(F.collect_list("link")).alias("links")),

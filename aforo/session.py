@@ -1,31 +1,39 @@
-"""The Spark session that the command line runs in, and two ways of using one."""
+"""The Spark session that the command line runs in, and helpers for working in any session."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only shape how the work is spread.
-SETTINGS = {
+# Results never depend on any of these settings. The first two can only be made before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs more than planning small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw tables hold a whole document per row, so the default batch of 4,096 rows can be huge.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording the Python call site of every column expression costs more than planning small jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's settings; master and sizing come from spark-submit."""
-    conf = SparkConf().setAll(list({**SETTINGS, **(overrides or {})}.items()))
-    return SparkSession.builder.appName("aforo").config(conf=conf).getOrCreate()
+    """Return a session with the library's defaults, unless spark-submit or ``overrides`` set them otherwise."""
+    spark = SparkSession.builder.appName("aforo").config(map=_STARTUP_SETTINGS | (overrides or {})).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

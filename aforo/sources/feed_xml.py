@@ -4,7 +4,9 @@ Spark's XML reader salvages rows from cut-off documents, and keeps the last of r
 snapshot has to load whole or not at all, so a Python task lifts out the raw texts and Spark types them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,7 @@ FEED_READINGS_SCHEMA = f"zone_id bigint, pm_no int, {READINGS.schema}"
 _MEASURES = ("intensidad", "ocupacion", "carga", "nivel_servicio", "intensidad_sat", "velocidad")
 _TEXTS_SCHEMA = "outcome string, pm_no int, " + ", ".join(f"{name} string" for name in FEED_COLUMNS)
 _NO_READING = (None,) * (1 + len(FEED_COLUMNS))
+_CHUNK_SIZE = 1 << 20
 
 
 def feed_texts(snapshots: DataFrame) -> DataFrame:
@@ -74,22 +77,54 @@ def feed_readings(snapshots: DataFrame, source_zone: str = "UTC") -> DataFrame:
     return typed.select("snapshot_id", "pm_no", "zone_id", "fetched_at", *FEED_COLUMNS)
 
 
-def _texts(refused: bool, payload: str | bytes | None, path: str | None) -> Iterator[tuple]:
-    outcome, readings = ("http_error", []) if refused else _find_readings(payload, path)
+def _texts(refused: bool, payload: str | None, path: str | None) -> Iterator[tuple]:
+    if refused or (payload is None and path is None):
+        yield "http_error" if refused else "no_payload", *_NO_READING
+        return
+    try:
+        readings, pm_no = _find_readings(partial(_chunks, payload, path)), 0
+    except (ElementTree.ParseError, LookupError, ValueError):
+        yield "ill_formed", *_NO_READING
+        return
     for pm_no, reading in enumerate(readings, 1):
-        yield outcome, pm_no, *[reading.findtext(tag, "").strip(WHITE_SPACE) for tag in FEED_ELEMENTS.values()]
-    if not readings:
-        yield outcome, *_NO_READING
+        yield "loaded", pm_no, *[reading.findtext(tag, "").strip(WHITE_SPACE) for tag in FEED_ELEMENTS.values()]
+    if not pm_no:
+        yield "empty", *_NO_READING
 
 
-def _find_readings(payload: str | bytes | None, path: str | None) -> tuple[str, list[ElementTree.Element]]:
-    if path is not None:
+def _chunks(payload: str | None, path: str | None) -> Iterator[str | bytes]:
+    if path is None:
+        yield from (payload[start : start + _CHUNK_SIZE] for start in range(0, len(payload), _CHUNK_SIZE))
+    else:
         with open_content(None, path) as stream:
-            payload = stream.read()
-    if payload is None:
-        return "no_payload", []
-    try:
-        readings = list(ElementTree.fromstring(payload).iter("pm"))
-    except (ElementTree.ParseError, LookupError, ValueError):
-        return "ill_formed", []
-    return "loaded" if readings else "empty", readings
+            yield from iter(partial(stream.read, _CHUNK_SIZE), b"")
+
+
+def _find_readings(read_chunks: Callable[[], Iterator[str | bytes]]) -> Iterator[ElementTree.Element]:
+    """The ``pm`` elements in document order. An ill-formed document raises before any of them is seen.
+
+    A long document is checked in a pass of its own, so that it need not be held in memory as a tree.
+    """
+    opening = list(islice(read_chunks(), 2))
+    if len(opening) == 1:
+        return ElementTree.fromstring(opening[0]).iter("pm")
+    ElementTree.fromstringlist(read_chunks(), ElementTree.XMLParser(target=object()))
+    return _stream_readings(read_chunks())
+
+
+def _stream_readings(chunks: Iterator[str | bytes]) -> Iterator[ElementTree.Element]:
+    def events() -> Iterator[tuple[str, ElementTree.Element]]:
+        parser = ElementTree.XMLPullParser(["start", "end"])
+        for chunk in chunks:
+            parser.feed(chunk)
+            yield from parser.read_events()
+        parser.close()
+        yield from parser.read_events()
+
+    depth = 0
+    for event, element in events():
+        if element.tag == "pm":
+            depth += 1 if event == "start" else -1
+            if not depth:
+                yield from element.iter("pm")
+                element.clear()

@@ -57,6 +57,8 @@ def stream_raw(spark: SparkSession, table: InputTable, location: str, files_per_
 
     Spark's file streams do not report empty files.
     """
+    if not Location(spark, location).exists():
+        raise MissingInput(f"there is no folder to watch at {location}")
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if is_table(location) or table not in _EXTENSIONS:
         return reader.schema(table.schema).parquet(location)

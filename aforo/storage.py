@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.errors import JobError
+from aforo.session import is_single_machine
 
 log = logging.getLogger(__name__)
 
@@ -105,11 +106,10 @@ def task_file_system(path: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise JobError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return _single_machine_root()
 

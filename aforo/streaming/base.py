@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aforo.operators.columns import empty_frame
+from aforo.operators.partitions import task_count
 from aforo.session import temporary_settings
 from aforo.storage import Location, scratch_scope
 from aforo.streaming.replay import Replay
@@ -48,10 +49,9 @@ class StreamJob(ABC):
     @contextmanager
     def running(self, stream: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
         """Run the job's queries for the length of a block; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        is_mounted = str(Location(self.spark, self.output_dir)).startswith("file:")
         with ExitStack() as stops:
             queries = []
-            with temporary_settings(self.spark, _STREAM_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})):
+            with temporary_settings(self.spark, self._settings()):
                 for name, writer in self.writers(self._input(stream)).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -75,6 +75,12 @@ class StreamJob(ABC):
                     query.processAllAvailable()
         return self.result()
 
+    def _settings(self) -> dict[str, str]:
+        # Every partition of a stream's state costs files in every batch, and Spark never merges them.
+        settings = _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        is_mounted = str(Location(self.spark, self.output_dir)).startswith("file:")
+        return settings | _MOUNTED_DISK_SETTINGS if is_mounted else settings
+
     def _input(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.input_columns) if self.input_columns else rows
 

@@ -51,14 +51,16 @@ def store_history(history: DataFrame, output_dir: str, table_name: str = HISTORY
 
 
 def cluster_by_time(spark: SparkSession, output_dir: str, table_name: str = HISTORY_TABLE) -> DataFrame:
-    """Rebuild a history table under its own name, with ``ts`` added and the rows in time order.
+    """Rebuild a Parquet table of history under its own name, with ``ts`` added and the rows in time order.
 
     The copy goes to a new folder and takes the name only once its row count is confirmed, so a stop
     at any point leaves a complete table.
     """
     old = open_table(spark, table_name)
     folder = f"history-{unique_name()}"
-    rebuilt = PARQUET.write(in_time_order(with_ts(old), "ts"), output_dir, folder)
+    # Its place in the old file tells a row from its copies, so that a mass of them can be spread as well.
+    placed = old.withColumn("_place", F.col("_metadata.row_index"))
+    rebuilt = PARQUET.write(in_time_order(with_ts(placed), "ts").drop("_place"), output_dir, folder)
     if rebuilt.count() != old.count():
         raise CheckFailed(f"the rebuilt copy of {table_name} has a different number of rows")
     log.info("Rebuilt %s in time order in %s/%s", table_name, output_dir, folder)

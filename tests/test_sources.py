@@ -90,6 +90,12 @@ def test_feed_fields_are_trimmed_decoded_and_typed(spark):
     assert (expected | {"carga": None, "intensidad": None, "subarea": ""}).items() <= reading.items()
 
 
+def test_a_long_snapshot_loads_whole_or_not_at_all(spark):
+    document = feed_xml(*({"idelem": number, "descripcion": "Peña"} for number in range(1, 20_001)))
+    readings = feed_readings(table_of(spark, SNAPSHOTS, [{"payload": document}, {"payload": document[:-1]}]))
+    assert values(readings, "pm_no", "idelem", "descripcion") == [(n, n, "Peña") for n in range(1, 20_001)]
+
+
 def test_landed_snapshots_are_read_in_their_declared_encoding(spark, tmp_path):
     declared = '<?xml version="1.0" encoding="{}"?>' + feed_xml({"descripcion": "Peña"})
     files = {f"{name}.xml": declared.format(name).encode("latin-1") for name in ("ISO-8859-1", "UTF-8", "unheard-of")}

@@ -1,4 +1,4 @@
-"""Streaming jobs under restarts, repeated batches and late readings."""
+"""Streaming jobs under restarts, repeated batches and late readings. The cut-off snapshot is made up."""
 
 import pytest
 from pyspark.sql import functions as F
