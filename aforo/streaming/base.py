@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aforo.operators.columns import empty_frame
 from aforo.operators.partitions import task_count
-from aforo.session import temporary_settings
+from aforo.session import is_single_machine, temporary_settings
 from aforo.storage import Location, scratch_scope
 from aforo.streaming.replay import Replay
 
@@ -24,6 +24,12 @@ _MOUNTED_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# On a cluster, state goes to the executors' disks instead of their heaps, unless the session chose a store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -65,7 +71,7 @@ class StreamJob(ABC):
                 query.awaitTermination()
 
     @scratch_scope()
-    def replay(self, table: DataFrame, n_batches: int = 3) -> DataFrame:
+    def replay(self, table: DataFrame, n_batches: int | None = None) -> DataFrame:
         """Feed a stored table through a new job, batch by batch in order of ``fetched_at``; return the result."""
         replay = Replay(self._input(table), n_batches)
         with self.running(replay.stream, processingTime="0 seconds") as queries:
@@ -78,8 +84,11 @@ class StreamJob(ABC):
     def _settings(self) -> dict[str, str]:
         # Every partition of a stream's state costs files in every batch, and Spark never merges them.
         settings = _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        is_mounted = str(Location(self.spark, self.output_dir)).startswith("file:")
-        return settings | _MOUNTED_DISK_SETTINGS if is_mounted else settings
+        if str(Location(self.spark, self.output_dir)).startswith("file:"):
+            settings |= _MOUNTED_DISK_SETTINGS
+        if not is_single_machine(self.spark) and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings |= _STATE_ON_DISK
+        return settings
 
     def _input(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.input_columns) if self.input_columns else rows

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.times import time_literal
-from aforo.operators.partitions import widen
+from aforo.operators.partitions import ROW_GROUP_BYTES, estimated_bytes, task_count, widen
 from aforo.storage import temporary_folder
 
+MIN_BATCHES = 3
+
 
 class Replay:
-    """Cuts a table into equal spans of ``fetched_at``, to be delivered to ``stream`` one after the other."""
+    """Cuts a table into equal spans of ``fetched_at``, to be delivered to ``stream`` one after the other.
+
+    Unless ``n_batches`` is given, a span holds about what the cluster reads in one wave of tasks, so that
+    a stream's state stays bounded however long the table is.
+    """
 
-    def __init__(self, table: DataFrame, n_batches: int):
+    def __init__(self, table: DataFrame, n_batches: int | None = None):
         spark, fetched_at = table.sparkSession, F.col("fetched_at")
-        first, last = table.agg(F.min(fetched_at), F.max(fetched_at)).first()
-        cuts = [first + (last - first) * number / n_batches for number in range(1, n_batches)] if first else []
-        batch_no = sum(((fetched_at > time_literal(cut)).cast("int") for cut in cuts), F.lit(0))
+        n_batches = n_batches or max(MIN_BATCHES, estimated_bytes(table) // (task_count(spark) * ROW_GROUP_BYTES))
+        first, last = map(time_literal, table.agg(F.min(fetched_at), F.max(fetched_at)).first())
+        second, last_second = ((time - first).cast("bigint") for time in (fetched_at, last))
+        batch_no = F.floor(second * n_batches / (last_second + 1))
 
         folder = temporary_folder(spark, "replay")
         self._n_batches, self._waiting, self._inbox = n_batches, folder / "waiting", folder / "inbox"

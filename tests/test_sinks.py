@@ -16,6 +16,7 @@ from aforo.session import temporary_settings
 from aforo.sinks import catalog, geo
 from aforo.sinks.formats import CSV, JSON_LINES, OPEN_FORMATS, PARQUET
 from aforo.sinks.time_ordered import in_time_order
+from aforo.sinks.typed_tables import write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.tables import POINTS, READINGS
 from aforo.traffic.geo import export_points
@@ -52,6 +53,18 @@ def test_time_ordered_files_do_not_overlap_even_around_a_crowded_instant(spark,
     assert max(map(len, files)) < 2000
 
 
+def test_tasks_that_run_twice_leave_each_typed_part_once(spark, out):
+    schema = (
+        "owner bigint, table string, part_no int, block_no int, column_names array<string>, "
+        "data_types array<string>, rows array<array<string>>"
+    )
+    blocks = [(1, "numbers", number // 2, number, ["n"], ["bigint"], [[f"+{number}"]]) for number in range(4)]
+    for _ in range(2):
+        assert values(write_typed_tables(frame(spark, schema, blocks), out), "n_written") == [2, 2]
+    assert len(list(local(out).glob("numbers/*"))) == 2
+    assert pq.read_table(f"{out}/numbers").to_pydict() == {"n": [0, 1, 2, 3]}
+
+
 def append(stored, incoming):
     return stored.unionByName(incoming)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aforo.plans import streams
 from aforo.sources.landing import stream_raw
 from aforo.sources.tables import DOWNLOADS, POINTS, READINGS, SNAPSHOTS
+from aforo.streaming import base
 from aforo.streaming.ingest import Deduplication, FeedIngest, FileConversion
 from aforo.streaming.lateness import is_timely
 from aforo.streaming.monitors import LatestState, PointOutages, QualityLog
@@ -62,6 +63,13 @@ def test_old_state_is_dropped_but_a_reading_at_the_limit_still_counts(spark, out
     assert job.result().count() == 3
 
 
+def test_on_a_cluster_state_is_kept_on_disk(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr(base, "is_single_machine", lambda session: False)
+    passed_on = Deduplication(spark, out).replay(READINGS.load(spark, awkward_dir))
+    assert_same_rows(passed_on, run_sql(awkward_dir, streams.UNIQUE_READINGS_SQL))
+    assert list(local(out).rglob("*.changelog"))
+
+
 def test_untimely_readings_are_set_aside_whole(spark, awkward_dir, out):
     readings, job = READINGS.load(spark, awkward_dir), MinuteSummary(spark, out)
     n_summed = job.replay(readings, n_batches=2).agg(F.sum("n_rows")).first()[0]
