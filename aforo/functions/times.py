@@ -69,6 +69,11 @@ def floor_time(time: Column | str, step_minutes: int) -> Column:
     return F.when(F.isnotnull(time), F.window(F.coalesce(time, _epoch()), f"{step_minutes} minutes")["start"])
 
 
+def span_number(time: Column, span_minutes: int) -> Column:
+    """The number of the span of time that holds ``time``, counted from 1970."""
+    return F.floor((time - _epoch()).cast("bigint") / (60 * span_minutes))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, fractions kept."""
     return _exact_seconds(end - start).cast("double")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from aforo.session import is_single_machine
 
-# Spark cuts no scan into pieces smaller than the first, and cannot cut a Parquet row group at all.
+# By default Spark cuts no scan into pieces smaller than the first, and cannot cut a Parquet row group at all.
 SMALLEST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
 

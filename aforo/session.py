@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw tables hold a whole document per row, so the default batch of 4,096 rows can be huge.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Readings take only a few bytes each, so the default least split of 4 MB is a million rows for one core.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

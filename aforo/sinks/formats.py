@@ -1,6 +1,7 @@
 """Exports that read back to exactly the rows written: UTF-8, ISO 8601 times in UTC, '' apart from null."""
 
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,11 @@ class FileFormat:
         return spark.read.load(path, self.source, schema, **self.options, **self.read_options)
 
 
+def partition_name(value: date | int | str | None) -> str:
+    """What follows the '=' in the folder name that Spark gives to a partition."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 _TEXT_OPTIONS = {"encoding": "UTF-8", "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 PARQUET = FileFormat("parquet", {"compression": "snappy"})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aforo.operators.columns import empty_frame
+from aforo.sinks.formats import partition_name
 from aforo.storage import Location, OwnFolder
 
 WHOLE_TABLE = "all"
@@ -21,14 +22,13 @@ _COMMITS = "commits"
 
 
 class VersionedTable:
-    """``partition`` computes a row's partition, as a short text such as a date; few, not one per key."""
+    """``partition`` computes a row's partition, as a date, a whole number or a word; few, not one per key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        name = F.lit(WHOLE_TABLE) if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
-        self._partition = F.regexp_replace(name, r"[^\w-]", "_")
+        self._partition = F.lit(WHOLE_TABLE) if partition is None else partition
         self._is_partitioned = partition is not None
         self._own_folders: list[OwnFolder] = []
         self._known_commit = {"version": 0, "batch_id": -1, "partitions": {}}
@@ -52,7 +52,7 @@ class VersionedTable:
         """
         touched = [WHOLE_TABLE]
         if self._is_partitioned:
-            touched = [row[0] for row in incoming.select(self._partition).distinct().collect()]
+            touched = [partition_name(row[0]) for row in incoming.select(self._partition).distinct().collect()]
         if touched and (batch_id is None or not self.has_batch(batch_id)):
             self.replace(combine(self.read(touched), incoming), touched, batch_id)
         return touched

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aforo.functions.numbers import non_negative
-from aforo.functions.times import floor_time, from_instant
+from aforo.functions.times import floor_time, from_instant, span_number
 from aforo.operators.ranking import top_rows_per_group
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.tables import READINGS
@@ -33,7 +33,7 @@ class MinuteSummary(StreamJob):
             f"{output_dir}/minute_summary",
             "minuto timestamp_ntz, subarea string, nivel_servicio double, n_rows bigint, "
             "intensidad_media double, ocupacion_media double",
-            partition=floor_time("minuto", _SPAN_MINUTES),
+            partition=span_number(F.col("minuto"), _SPAN_MINUTES),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -69,7 +69,7 @@ class DistrictTraffic(StreamJob):
             f"{output_dir}/district_traffic",
             "window_start timestamp_ntz, distrito string, n_rows bigint, n_congested bigint, "
             "n_measured bigint, sum_intensidad double",
-            partition=floor_time("window_start", _SPAN_MINUTES),
+            partition=span_number(F.col("window_start"), _SPAN_MINUTES),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -103,7 +103,7 @@ class TopPoints(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, limit: int = 15):
         super().__init__(spark, output_dir)
         self.limit = limit
-        point, span = "idelem bigint, intensidad_media double", floor_time("window_start", _SPAN_MINUTES)
+        point, span = "idelem bigint, intensidad_media double", span_number(F.col("window_start"), _SPAN_MINUTES)
         # All means are kept, because a late reading can push a point out and let any other one in.
         self.means = VersionedTable(spark, f"{output_dir}/window_means", f"window_start timestamp_ntz, {point}", span)
         self.ranking = VersionedTable(

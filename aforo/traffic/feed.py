@@ -45,7 +45,7 @@ def validate_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _has_readings(snapshots: DataFrame) -> bool:
-    return feed_readings(snapshots).count() > 0
+    return feed_texts(snapshots).where(F.col("outcome") == "loaded").count() > 0
 
 
 def _write_readings(readings: DataFrame, output_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from aforo.functions.times import parse_time
 from aforo.operators.joins import lookup_join, pick_by_id
 from aforo.operators.latest import greatest_per_key
 from aforo.sinks.catalog import publish_table
-from aforo.sinks.formats import PARQUET
+from aforo.sinks.formats import PARQUET, partition_name
 from aforo.sinks.time_ordered import DAY_COLUMN, TimeProfile, in_time_order, profile_columns
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import has_content
@@ -38,7 +38,6 @@ _ROW_SCHEMA = (
     f"{HISTORY.schema}, ts timestamp_ntz, {DAY_COLUMN} date"
 )
 _RECORD_SCHEMA = "archive_id bigint, zone_id bigint, file_name string, loads boolean"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NO_ROWS = TimeProfile(0, None, None)
 
 
@@ -85,7 +84,7 @@ def load_months(
     ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="archive_month")
     # A dynamic overwrite passes over a month that was reloaded without any rows.
     for emptied in (loaded for loaded, profile in expected.items() if profile == _NO_ROWS):
-        PARQUET.write(ordered.drop("archive_month").limit(0), path, f"archive_month={emptied or _NULL_PARTITION}")
+        PARQUET.write(ordered.drop("archive_month").limit(0), path, f"archive_month={partition_name(emptied)}")
 
     table = publish_table(archives.sparkSession, table_name, path, ordered.schema, "archive_month")
     _verify(table, expected)
