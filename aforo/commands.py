@@ -17,7 +17,7 @@ from aforo.portals.conversion import Converter
 from aforo.portals.discovery import Discovery
 from aforo.portals.inventory import convert_portals
 from aforo.portals.links import MAX_PAGES, LinkGraph
-from aforo.sinks.catalog import publish_table, publish_view
+from aforo.sinks.catalog import publish_table, temporary_views
 from aforo.sinks.formats import CSV, OPEN_FORMATS, PARQUET
 from aforo.sinks.versioned import versioned_tables
 from aforo.sources.catalog_text import read_catalog_file
@@ -244,17 +244,16 @@ def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     The loads give feed_readings, listed_points and history, and the first two the views traffic_enriched
     and traffic_summary. A table that a job keeps up to date, such as ledger, goes by its folder's name.
     """
-    for name, table in versioned_tables(spark, output_dir).items():
-        publish_view(table.read(), name)
-    folders = {feed.READINGS_TABLE: "readings", points.POINTS_TABLE: "points", history.HISTORY_TABLE: "history"}
-    loaded = {
-        name: publish_view(read_parquet(spark, f"{output_dir}/{folder}"), name)
-        for name, folder in folders.items()
-        if (Location(spark, output_dir) / folder).exists()
-    }
-    if feed.READINGS_TABLE in loaded and points.POINTS_TABLE in loaded:
-        realtime.publish_views(loaded[feed.READINGS_TABLE], loaded[points.POINTS_TABLE])
-    return spark.sql(statement)
+    tables = {name: table.read() for name, table in versioned_tables(spark, output_dir).items()}
+    loads = {feed.READINGS_TABLE: "readings", points.POINTS_TABLE: "points", history.HISTORY_TABLE: "history"}
+    for name, folder in loads.items():
+        if (Location(spark, output_dir) / folder).exists():
+            tables[name] = read_parquet(spark, f"{output_dir}/{folder}")
+    if feed.READINGS_TABLE in tables and points.POINTS_TABLE in tables:
+        realtime.publish_views(tables[feed.READINGS_TABLE], tables[points.POINTS_TABLE])
+    # The names are only lent to the statement, or they would hide the tables of later loads.
+    with temporary_views(tables):
+        return spark.sql(statement)
 
 
 def list_superseded(spark: SparkSession, output_dir: str) -> None:

@@ -13,10 +13,12 @@ _PLAIN_FORMAT = "0." + "#" * 340
 
 
 def is_finite(number: Column) -> Column:
+    """False for infinities and for NaN, which Spark sorts above them."""
     return F.abs(number) < float("inf")
 
 
 def nan_to_null(number: Column | str) -> Column:
+    """Null in place of NaN, so that aggregates skip it."""
     return F.nanvl(number, F.lit(None).cast("double"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The characters with the Unicode White_Space property.
 _WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
+# The most characters in a file name.
 SAFE_NAME_LENGTH = 200
 
 

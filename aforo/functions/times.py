@@ -57,6 +57,7 @@ def time_literal(moment: datetime | None) -> Column:
 
 
 def minutes(count: int) -> Column:
+    """An interval, to add to a time or take from it."""
     return F.expr(f"INTERVAL {int(count)} MINUTES")
 
 
@@ -80,6 +81,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def local_to_utc(time: Column, zone: str) -> Column:
+    """The UTC time for a time read off a clock in ``zone``."""
     return time if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
 
 
@@ -94,6 +96,7 @@ def from_instant(instant: Column) -> Column:
 
 
 def is_weekend(time: Column | str) -> Column:
+    """Whether a time falls on a Saturday or Sunday."""
     return F.weekday(time) >= 5
 
 

@@ -14,6 +14,7 @@ DEFAULT_FILE_NAME = "recurso"
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _ORIGIN = rf"(?:{_SCHEME})?+(?://[^/?#]*+)?+"
+# A web address in free text runs up to white space, a quote or an angle bracket.
 _MENTION = r"""(?i)https?://[^\p{IsWhite_Space}"'<>]+"""
 
 
@@ -38,10 +39,12 @@ def authority(url: Column) -> Column:
 
 
 def without_fragment(url: Column) -> Column:
+    """The URL up to any '#', which names the page that a link leads to."""
     return F.substring_index(url, "#", 1)
 
 
 def url_path(url: Column) -> Column:
+    """What lies between the host and any query or fragment."""
     return F.regexp_extract(url, rf"\A{_ORIGIN}([^?#]*)", 1)
 
 

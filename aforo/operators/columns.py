@@ -10,6 +10,7 @@ from aforo.errors import MissingInput
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], described_as: str) -> None:
+    """Raise :class:`MissingInput` unless ``rows`` has all these columns."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise MissingInput(f"{described_as} lacks the column(s) {', '.join(missing)}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aforo.operators.expand import expand_rows
 from aforo.storage import materialize, materialize_and_count
 
+# About a second of work and a few tens of megabytes for one task.
 SMALL_GRAPH_EDGES = 200_000
 
 

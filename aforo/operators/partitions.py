@@ -16,6 +16,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session's joins and aggregates shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

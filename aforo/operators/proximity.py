@@ -51,7 +51,7 @@ def _touching_cells(points: DataFrame, group: str, radius: float) -> DataFrame:
     for level in count():
         cells = materialize(_summarize_cells(points, group, radius, level), "cell-summaries")
         pairs = _finer_pairs(open_pairs, cells, group) if level else _nearby_pairs(cells, group)
-        pairs, n_undecided = materialize_and_count(_judge(pairs, group, radius), "cell-pairs", only=~F.col("touch"))
+        pairs, n_undecided = materialize_and_count(_compare(pairs, group, radius), "cell-pairs", only=~F.col("touch"))
         found = pairs.where("touch").select(group, "a", "b")
         touching = touching.union(found) if level else found
         open_pairs = pairs.where(~F.col("touch")).join(found, [group, "a", "b"], "left_anti")
@@ -100,7 +100,7 @@ def _finer_pairs(open_pairs: DataFrame, cells: DataFrame, group: str) -> DataFra
     )
 
 
-def _judge(pairs: DataFrame, group: str, radius: float) -> DataFrame:
+def _compare(pairs: DataFrame, group: str, radius: float) -> DataFrame:
     """Keep the pairs that provably touch and those that still might."""
     a, b = F.col("a"), F.col("b")
 

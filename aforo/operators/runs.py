@@ -27,7 +27,7 @@ def equal_runs(
         level.alias("peak"),
     )
     hourly = _join_neighbours(singles, key, max_gap, may_continue=F.lit(True))
-    # A run in the middle of its hour is final: it is judged at once, and gets a scope to itself.
+    # A run in the middle of its hour is final: it is filtered at once, and gets a scope to itself.
     is_final = ~F.col("_is_first") & ~F.col("_is_last")
     regrouped = hourly.where(~is_final | wanted).withColumn("_scope", F.when(is_final, F.col("first_time")))
     runs = _join_neighbours(regrouped, key, max_gap, may_continue=F.col("_is_first"))

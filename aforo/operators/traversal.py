@@ -18,6 +18,7 @@ from aforo.operators.expand import expand_rows
 from aforo.operators.joins import lookup_join
 from aforo.storage import materialize, materialize_and_count
 
+# About a second of work and a few tens of megabytes for one task.
 SMALL_GRAPH_LINKS = 200_000
 
 

@@ -11,6 +11,7 @@ from aforo.portals.conversion import Converter
 from aforo.sources.tables import DOWNLOADS
 from aforo.storage import scratch_folder
 
+# Where the first of the two runs stops by default.
 CONVERSION_STOP = datetime(2025, 7, 5)
 
 
@@ -52,7 +53,7 @@ def duplicate_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_dialect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the encoding, delimiter and column count of every CSV.
 
-    Covers loose files (``entry_no`` 0) and those inside ZIPs. The encoding is judged on all bytes, and the
+    Covers loose files (``entry_no`` 0) and those inside ZIPs. The encoding is decided on all bytes, and the
     delimiter on the header.
     """
     return csv_contents.dialects(DOWNLOADS.load(spark, data_dir))

@@ -12,6 +12,7 @@ from aforo.sources.tables import ARCHIVES, HISTORY, READINGS
 from aforo.storage import scratch_folder, scratch_scope, temporary_folder
 from aforo.traffic import history, history_load, views
 
+# Where the first of the two runs stops by default.
 BACKFILL_STOP = datetime(2025, 2, 15)
 
 

@@ -37,7 +37,7 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag history rows far from what is usual for their point, kind of day and hour.
 
     A spike is over twice the median of such rows, and a drop under half of it. Hours with fewer than 8 rows
-    or a median under 50 are too thin to judge.
+    or a median under 50 are too thin to tell.
     """
     return patterns.anomalies(HISTORY.load(spark, data_dir))
 

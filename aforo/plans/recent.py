@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.plans.history import PARSED_HISTORY_SQL
-from aforo.sinks.catalog import publish_view
+from aforo.sinks.catalog import temporary_views
 from aforo.sources.tables import HISTORY, POINTS, READINGS
 from aforo.storage import unique_name
 from aforo.traffic import maps, recent
@@ -162,11 +162,8 @@ def source_fallback_series(spark: SparkSession, data_dir: str) -> DataFrame:
             "intensidad_media",
         )
 
-    try:
-        publish_view(with_ts(HISTORY.load(spark, data_dir)), views["history"])
+    with temporary_views({views["history"]: with_ts(HISTORY.load(spark, data_dir))}):
         from_history = chart()
-        publish_view(enriched(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir)), views["enriched"])
-        return from_history.unionByName(chart())
-    finally:
-        for name in views.values():
-            spark.catalog.dropTempView(name)
+        live = enriched(READINGS.load(spark, data_dir), POINTS.load(spark, data_dir))
+        with temporary_views({views["enriched"]: live}):
+            return from_history.unionByName(chart())

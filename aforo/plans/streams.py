@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a stored table in several batches, in the order in which it was fetched."""
+"""The streaming jobs, each fed a stored table in order of fetching, in several batches with restarts between."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,7 +127,7 @@ FROM (
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running log of the data checks per snapshot.
 
-    A snapshot whose readings fall into several batches is still judged as a whole.
+    A snapshot whose readings fall into several batches is still checked as a whole.
     """
     return QualityLog(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 

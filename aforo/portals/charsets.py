@@ -17,6 +17,7 @@ from aforo.portals.downloads import newest_downloads, successful
 from aforo.sources.archives import open_csv_sources
 from aforo.sources.content import expand_files
 
+# How much of a file's beginning has the first say.
 OPENING_BYTES = 512_000
 # The candidates, most common first; the first wins a tie.
 CHARSETS = ("latin-1", "windows-1252", "iso-8859-15", "cp850", "mac-roman")

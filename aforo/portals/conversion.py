@@ -176,8 +176,8 @@ def _outcomes(intake: DataFrame, tallies: DataFrame) -> DataFrame:
         *(F.when(reason == name, text) for name, text in REASON_NOTES.items()),
         F.when(F.col("n_failed") > 0, failed_entries),
     )
-    judged = intake.join(tallies, "file_id", "left").withColumn("reason", first_reason)
-    return judged.fillna(0, ["bytes", *_COUNTS]).withColumns(
+    decided = intake.join(tallies, "file_id", "left").withColumn("reason", first_reason)
+    return decided.fillna(0, ["bytes", *_COUNTS]).withColumns(
         {
             "sha256": or_empty("sha256"),
             "status": F.when(reason == "", "converted").otherwise("error"),

@@ -20,6 +20,7 @@ from aforo.storage import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
+# The most new resources that one catalog page may give.
 MAX_PER_PAGE = 300
 # The ways of finding a resource: named in the catalog, linked from a page it names, or met by the crawl.
 SOURCES = ("catalog", "catalog_page", "crawl")

@@ -11,6 +11,7 @@ from aforo.operators.traversal import SMALL_GRAPH_LINKS, shortest_depths, visit_
 from aforo.sources.html_links import read_links
 from aforo.storage import materialize
 
+# The most URLs that one crawl visits.
 MAX_PAGES = 2000
 # Endings of links that lead to files, which a crawl does not open.
 FILE_ENDINGS = ("csv", "zip", "pdf", "json", "xml")

@@ -3,7 +3,8 @@
 All tables are external, so dropping one only takes its name away and never deletes a file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,18 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+@contextmanager
+def temporary_views(views: dict[str, DataFrame]) -> Iterator[None]:
+    """Publish views for the length of a block. DataFrames built on them stay usable afterwards."""
+    try:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name, rows in views.items():
+            rows.sparkSession.catalog.dropTempView(name)
+
+
 def publish_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
 ) -> DataFrame:
@@ -45,6 +58,7 @@ def publish_table(
 
 
 def open_table(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a named table or view; fails clearly if there is none."""
     return first_existing(spark, [name])[1]
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source with the options under which it writes and reads back without loss."""
+
     source: str
     options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)

@@ -14,12 +14,15 @@ DAY_COLUMN = "dia"
 
 
 class TimeProfile(NamedTuple):
+    """A table's row count with its first and last time."""
+
     n_rows: int
     ts_min: datetime | None
     ts_max: datetime | None
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the calendar day of ``time``, by which scans can skip row groups."""
     return rows.withColumn(DAY_COLUMN, F.to_date(time))
 
 
@@ -44,4 +47,5 @@ def profile_columns(time: str) -> list[Column]:
 
 
 def time_profile(rows: DataFrame, time: str) -> TimeProfile:
+    """Compute the :class:`TimeProfile` of a whole table."""
     return TimeProfile(*rows.agg(*profile_columns(time)).first())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from aforo.operators.partitions import spread
 from aforo.storage import task_file_system, unique_name
 
+# How much CSV text goes into one Parquet file, and so into a task's memory at a time.
 PART_BYTES = 64 << 20
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}

@@ -38,6 +38,7 @@ def http_failed() -> Column:
 
 
 def has_content(files: DataFrame) -> Column:
+    """Whether a fetch left anything behind, if only an empty file."""
     return F.col("payload" if "payload" in files.columns else "path").isNotNull()
 
 
@@ -63,6 +64,7 @@ def expand_files(
 
 
 def open_content(payload: bytes | None, path: str | None) -> BinaryIO:
+    """A seekable stream over a file's bytes, for use inside a task."""
     if path is None:
         return io.BytesIO(payload)
     file_system, inner_path = task_file_system(path)

@@ -49,6 +49,7 @@ _BLOCK_SCHEMA = (
 
 
 def most_frequent_delimiter(header: str) -> str:
+    """The delimiter that occurs most often in a header, outside quotes."""
     return max(DELIMITERS, key=re.sub(r'"[^"]*"?', "", header).count)
 
 

@@ -31,6 +31,7 @@ def read_raw(spark: SparkSession, table: InputTable, location: str) -> DataFrame
 
 
 def is_table(location: str) -> bool:
+    """Whether a location of raw input is a Parquet table of payloads rather than a landing folder."""
     return location.rstrip("/").endswith(".parquet")
 
 

@@ -35,6 +35,7 @@ class InputTable:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table; raises :class:`MissingInput` if there is none at ``path``."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:

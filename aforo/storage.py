@@ -90,6 +90,7 @@ class OwnFolder(Location):
 
 
 def unique_name() -> str:
+    """A random name that no other run will choose."""
     return uuid.uuid4().hex[:16]
 
 

@@ -29,6 +29,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -72,13 +73,13 @@ class StreamJob(ABC):
 
     @scratch_scope()
     def replay(self, table: DataFrame, n_batches: int | None = None) -> DataFrame:
-        """Feed a stored table through a new job, batch by batch in order of ``fetched_at``; return the result."""
+        """Feed a stored table through a new job in order of ``fetched_at``, and return the result.
+
+        The job stops after each batch and resumes from its checkpoint for the next, as it would on a schedule.
+        """
         replay = Replay(self._input(table), n_batches)
-        with self.running(replay.stream, processingTime="0 seconds") as queries:
-            for _ in replay.deliveries():
-                # The first wait may be ended by a look at the folder that began before the delivery.
-                for query in 2 * queries:
-                    query.processAllAvailable()
+        for _ in replay.deliveries():
+            self.catch_up(replay.stream)
         return self.result()
 
     def _settings(self) -> dict[str, str]:

@@ -114,13 +114,13 @@ class PointOutages(StreamJob):
         spans = _join_spans(self.spans.read([_UNSETTLED]).select(span).union(slots.select(span)))
 
         now, today, back_at = time_literal(newest_fetch), newest_fetch.date(), F.col("back_at")
-        judged = spans.withColumns(
+        marked = spans.withColumns(
             {
                 "is_outage": F.coalesce(back_at, now) > F.col("last_seen") + minutes(OUTAGE_MINUTES),
                 "settled_on": F.when(back_at <= now - minutes(MAX_LATENESS_MINUTES), today),
             }
         )
-        self.spans.replace(judged.unionByName(self.spans.read([str(today)])), [_UNSETTLED], batch_id)
+        self.spans.replace(marked.unionByName(self.spans.read([str(today)])), [_UNSETTLED], batch_id)
 
     def result(self) -> DataFrame:
         silent_s = seconds_between(F.col("last_seen"), F.col("back_at")).alias("silent_s")

@@ -1,28 +1,27 @@
 """A stored table as a stream, for running a streaming job over deliveries that lie in the past."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.times import time_literal
-from aforo.operators.partitions import ROW_GROUP_BYTES, estimated_bytes, task_count, widen
+from aforo.operators.partitions import SMALLEST_SPLIT_BYTES, estimated_bytes, task_count, widen
 from aforo.storage import temporary_folder
+from aforo.streaming.lateness import MAX_LATENESS_MINUTES
 
 MIN_BATCHES = 3
 
 
 class Replay:
-    """Cuts a table into equal spans of ``fetched_at``, to be delivered to ``stream`` one after the other.
-
-    Unless ``n_batches`` is given, a span holds about what the cluster reads in one wave of tasks, so that
-    a stream's state stays bounded however long the table is.
-    """
+    """Cuts a table into equal spans of ``fetched_at``, to be delivered to ``stream`` one after the other."""
 
     def __init__(self, table: DataFrame, n_batches: int | None = None):
         spark, fetched_at = table.sparkSession, F.col("fetched_at")
-        n_batches = n_batches or max(MIN_BATCHES, estimated_bytes(table) // (task_count(spark) * ROW_GROUP_BYTES))
-        first, last = map(time_literal, table.agg(F.min(fetched_at), F.max(fetched_at)).first())
+        earliest, latest = table.agg(F.min(fetched_at), F.max(fetched_at)).first()
+        n_batches = n_batches or _batch_count(table, latest - earliest if earliest else timedelta())
+        first, last = time_literal(earliest), time_literal(latest)
         second, last_second = ((time - first).cast("bigint") for time in (fetched_at, last))
         batch_no = F.floor(second * n_batches / (last_second + 1))
 
@@ -40,3 +39,9 @@ class Replay:
             if span.exists():
                 span.move_to(self._inbox / f"batch-{batch_no}")
                 yield batch_no
+
+
+def _batch_count(table: DataFrame, duration: timedelta) -> int:
+    """Small batches keep state small, down to the span of lateness for which it is held anyway."""
+    by_size = estimated_bytes(table) // (task_count(table.sparkSession) * SMALLEST_SPLIT_BYTES)
+    return max(MIN_BATCHES, min(by_size, duration // timedelta(minutes=MAX_LATENESS_MINUTES)))

@@ -41,6 +41,7 @@ def markers(readings: DataFrame, window_minutes: int = 30, limit: int = 1000, no
 
 
 def _popup() -> Column:
+    # The popup's labels and the value shown behind each.
     lines = {
         "idelem": F.col("idelem").cast("string"),
         "hora": F.substring_index(F.col("fecha_hora").cast("string"), ".", 1),

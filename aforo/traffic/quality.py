@@ -24,6 +24,7 @@ class RowCheck:
 
 
 def not_null(column: str) -> RowCheck:
+    """The column must have a value."""
     return RowCheck(f"{column}_not_null", column, lambda value: value.isNull())
 
 

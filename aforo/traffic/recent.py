@@ -24,6 +24,8 @@ TIME_COLUMNS = ("fecha_hora", "ts")
 
 @dataclass(frozen=True)
 class Source:
+    """A table or view to chart from, and the column that holds its time."""
+
     name: str
     rows: DataFrame
     time_column: str
@@ -49,6 +51,7 @@ def last_minutes(rows: DataFrame, window_minutes: int, now: datetime | None = No
 
 
 def ascending(*names: str) -> list[Column]:
+    """Sort orders with nulls last, for breaking ties."""
     return [F.col(name).asc_nulls_last() for name in names]
 
 

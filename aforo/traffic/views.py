@@ -31,6 +31,7 @@ def enriched(readings: DataFrame, points: DataFrame, point_key: str = "id") -> D
 
 
 def mean_readings() -> list[Column]:
+    """The aggregates for mean intensity and mean occupancy."""
     return [F.avg("intensidad").alias("intensidad_media"), F.avg("ocupacion").alias("ocupacion_media")]
 
 

@@ -97,7 +97,7 @@ def test_a_late_reading_can_push_a_point_out_of_the_ranking(spark, tmp_path, out
     assert values(deliver(job, inbox, reading(1, 0.0, 120)), "idelem") == [2] * 4
 
 
-def test_a_snapshot_split_over_batches_is_judged_as_one(spark, tmp_path, out):
+def test_a_snapshot_split_over_batches_is_checked_as_one(spark, tmp_path, out):
     job, inbox = QualityLog(spark, out), tmp_path / "inbox"
     assert values(deliver(job, inbox, {"fecha_hora": at()}), "n_rows", "passed") == [(1, True)]
     assert values(deliver(job, inbox, {"fetched_at": at(1440)}), "n_rows", "passed") == [(2, False)]
