@@ -3,7 +3,7 @@
 import io
 import math
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -144,8 +144,14 @@ def assert_same_rows(actual, expected):
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = list(actual[0]) if actual else []
-    for got, wanted in zip(values(actual, *columns), values(expected, *columns)):
-        assert _same(got, wanted), f"for {columns}\n   got {got}\nwanted {wanted}"
+    found, wanted = (Counter(_hashable([row[c] for c in columns]) for row in rows) for rows in (actual, expected))
+    surplus, lacking = (sorted(rest.elements(), key=_sort_key) for rest in (found - wanted, wanted - found))
+    for found_row, wanted_row in zip(surplus, lacking, strict=True):
+        assert _same(found_row, wanted_row), f"for {columns}\n   got {found_row}\nwanted {wanted_row}"
+
+
+def _hashable(row):
+    return tuple([tuple(value) if isinstance(value, list) else value for value in row])
 
 
 def _sort_key(value):
