@@ -25,9 +25,9 @@ def first_present(rows: DataFrame, candidates: Sequence[str]) -> str:
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer can see is empty."""
+    """No rows, in a form that the optimizer can see is empty, and so drops from joins."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
 
 
 def computed_once(expression: Column) -> Column:

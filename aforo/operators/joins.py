@@ -14,10 +14,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a table with few rows per key.
 
-    A lookup table within the session's broadcast threshold is left for Spark to broadcast. One that
-    seems larger is stored first, since estimates of aggregates and joins run high. If it really is
-    larger, the keys of ``facts`` are counted, and each hot one is spread by a hash of the ``salt_by``
-    columns, by default all, over as many tasks as its share of the rows calls for.
+    A lookup table within the session's broadcast threshold is broadcast. One that seems larger is stored
+    first, since estimates of aggregates and joins run high. If it really is larger, the keys of ``facts`` are
+    counted, and each hot one is spread by a hash of the ``salt_by`` columns, by default all, over as many tasks
+    as its share of the rows calls for. The facts are never broadcast, however small their files are.
 
     ``how`` must be a join that emits no unmatched lookup rows: inner, left, left_semi or left_anti.
     """
@@ -25,7 +25,7 @@ def lookup_join(
         lookup = materialize(lookup, "lookup")
         if not is_broadcast_size(lookup):
             return _salted_join(facts, lookup, keys, how, salt_by or facts.columns)
-    return facts.join(lookup, list(keys), how)
+    return facts.join(F.broadcast(lookup), list(keys), how)
 
 
 def pick_by_id(documents: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
@@ -57,7 +57,7 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n_salts") - 1))
     salted = with_salt_count(facts).select(*facts.columns, salt.alias("_salt"))
     copies = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

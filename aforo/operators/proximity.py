@@ -89,7 +89,7 @@ def _nearby_pairs(cells: DataFrame, group: str) -> DataFrame:
         for dx, dy in _FORWARD_OFFSETS
     ]
     seeking = _side(cells, group, "a", "cell").withColumn("cell_b", F.explode(F.array(*neighbours)))
-    return seeking.join(_side(cells, group, "b", "cell"), [group, "cell_b"])
+    return seeking.join(_side(cells, group, "b", "cell").hint("merge"), [group, "cell_b"])
 
 
 def _finer_pairs(open_pairs: DataFrame, cells: DataFrame, group: str) -> DataFrame:

@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, group: str, order: Column, block: Column, name:
     offset = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
     offsets = sizes.select(group, "_block", offset.alias("_offset"))
     place = F.row_number().over(Window.partitionBy(group, "_block").orderBy(order))
-    return blocked.join(offsets, [group, "_block"]).select(*rows.columns, (F.col("_offset") + place).alias(name))
+    placed = _join_for_window(blocked, offsets, [group, "_block"])
+    return placed.select(*rows.columns, (F.col("_offset") + place).alias(name))
 
 
 def exact_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -55,7 +56,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.join(bands, [*keys, "_band"])
+        _join_for_window(banded, bands, [*keys, "_band"])
         .withColumn("_before", F.col("_before") + F.sum(weight).over(in_band) - F.col(weight))
         .where(_holds_middle(F.col("_before"), F.col(weight)))
         .groupBy(*keys, "n_values")
@@ -63,5 +64,10 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     )
 
 
+def _join_for_window(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """The window that follows shuffles by the same keys, so a broadcast would save nothing."""
+    return rows.join(totals.hint("merge"), keys)
+
+
 def _holds_middle(before: Column, size: Column) -> Column:
     return (2 * before <= F.col("n_values")) & (2 * (before + size) >= F.col("n_values"))

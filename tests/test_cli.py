@@ -70,6 +70,12 @@ def test_one_portal_is_converted_from_a_catalog_file_and_a_start_url(run, awkwar
     assert "|crawl|converted||4|" in shown
 
 
+def test_a_catalog_with_direct_links_needs_no_pages(run, awkward_dir, tmp_path, out):
+    land(tmp_path, {"catalog.csv": f"{SITE}/same.csv"})
+    shown = run("convert-portal", f"{awkward_dir}/portal_files.parquet", out, "--catalog", tmp_path / "catalog.csv")
+    assert "|catalog|converted||1|" in shown.replace(" ", "")
+
+
 def test_failed_checks_end_a_run_only_if_enforced(run, awkward_dir, out):
     readings = f"{awkward_dir}/traffic_readings.parquet"
     assert "ocupacion_range" in run("validate", readings, "--quarantine-dir", out)

@@ -1,5 +1,6 @@
 """The generic operators against plain versions, on both their small and their fully distributed paths."""
 
+import re
 from itertools import groupby, islice, pairwise
 from random import Random
 from statistics import median
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aforo.functions.times import minutes
+from aforo.operators.columns import empty_frame
 from aforo.operators.components import connected_components
 from aforo.operators.expand import BATCH_BYTES, expand_rows
 from aforo.operators.joins import lookup_join, pick_by_id
@@ -50,6 +52,17 @@ def test_picking_few_or_nearly_all_documents_shuffles_none(spark, wanted, n_rows
         assert picked.where(wanted).count() == picked.count() == n_rows
 
 
+def test_facts_are_not_broadcast_even_if_their_files_are_the_smaller(spark):
+    facts = materialize(spark.range(1000).selectExpr("0L AS id", "repeat('x', 1000) AS payload"), "facts")
+    plan = plan_of(lookup_join(facts, spark.range(10_000), ["id"], "inner"))
+    (broadcast_input,) = re.findall(r"\) BroadcastExchange\nInput .*", plan)
+    assert "payload" not in broadcast_input
+
+
+def test_a_join_with_an_empty_frame_is_planned_away(spark):
+    assert "Join" not in plan_of(empty_frame(spark, "id bigint").join(spark.range(10**9), "id", "left_anti"))
+
+
 def test_only_small_inputs_are_widened(spark):
     assert "Exchange" in plan_of(widen(spark.range(10), "id"))
     assert "Exchange" not in plan_of(widen(spark.range(10**9), "id"))
