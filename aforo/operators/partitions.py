@@ -26,8 +26,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def widen(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Spread an input whose splits would leave most tasks idle. Larger inputs and streams are not shuffled."""
-    is_wide = rows.isStreaming or estimated_bytes(rows) >= task_count(rows.sparkSession) * split_bytes / 2
+    """Spread a stream's batches, or an input whose splits would leave most tasks idle. Larger ones stay put."""
+    is_wide = not rows.isStreaming and estimated_bytes(rows) >= task_count(rows.sparkSession) * split_bytes / 2
     return rows if is_wide else spread(rows, *keys)
 
 
