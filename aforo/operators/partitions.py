@@ -1,6 +1,7 @@
-"""Spreading rows over tasks. Rows are placed by a hash, so a retried task sees the same ones."""
+"""Spreading rows over tasks. Rows are placed by their values, so a retried task sees the same ones."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aforo.session import is_single_machine
 
@@ -25,6 +26,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def deal(rows: DataFrame, owner: str, piece_no: Column | str) -> DataFrame:
+    """Hand each owner's numbered pieces to the tasks in turn. A hash would place a few large ones unevenly."""
+    n_tasks = task_count(rows.sparkSession)
+    turn = F.hash(owner).cast("bigint") + F.floor(piece_no)
+    return rows.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
+
+
 def widen(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
     """Spread a stream's batches, or an input whose splits would leave most tasks idle. Larger ones stay put."""
     is_wide = not rows.isStreaming and estimated_bytes(rows) >= task_count(rows.sparkSession) * split_bytes / 2

@@ -22,7 +22,7 @@ from aforo.portals.downloads import newest_downloads, successful
 from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import fingerprints, http_failed
-from aforo.sources.csv_blocks import BLOCK_CHARACTERS
+from aforo.sources.csv_text import BLOCK_CHARACTERS
 from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope, task_file_system
 
 # Why a download is not converted, in the words of the ledger's note.

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.operators.partitions import spread
+from aforo.operators.partitions import deal
 from aforo.storage import task_file_system, unique_name
 
 # How much CSV text goes into one Parquet file, and so into a task's memory at a time.
@@ -38,7 +38,7 @@ def write_typed_tables(blocks: DataFrame, root: str) -> DataFrame:
     file or the ``error`` that kept it from being written.
     """
     path = F.format_string("%s/part-%05d.snappy.parquet", "table", "part_no").alias("path")
-    parts = spread(blocks.select(path, "owner", "block_no", "column_names", "data_types", "rows"), "path")
+    parts = deal(blocks, "table", "part_no").select(path, "owner", "block_no", "column_names", "data_types", "rows")
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = [

@@ -1,16 +1,14 @@
 """CSV files of unknown encoding and delimiter, loose or zipped, as evenly sized blocks of records.
 
 Spark's CSV reader takes one dialect per job and cannot see into a ZIP, which for an open-data portal
-means one job per file. Here a single job streams through all files and does only what is sequential by
-nature: unzip, decode, and cut the text where records end. The blocks are then shuffled, so that
-splitting fields, typing and writing use the whole cluster even if one file holds most of the data.
+means one job per file. Here a single job streams through all files and only unzips, decodes and cuts the
+text where records end. The blocks are then shuffled, so that splitting fields, typing and writing use the
+whole cluster even if one file holds most of the data. A large loose file in a landing folder is not even
+read by one task, but by byte ranges.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
-from typing import NamedTuple, TextIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,63 +16,41 @@ from pyspark.sql import functions as F
 from aforo.functions.csv_fields import split_fields
 from aforo.operators.columns import computed_once
 from aforo.operators.partitions import spread
-from aforo.sources.archives import Entry, open_csv_sources
+from aforo.sources import csv_text
+from aforo.sources.archives import open_csv_sources
 from aforo.sources.content import as_text, expand_files
-
-# The delimiters in use, most likely first.
-DELIMITERS = ";,\t|"
-BLOCK_CHARACTERS = 32 << 10
-
-
-class Block(NamedTuple):
-    """Consecutive raw records of one CSV source. Block 0 exists even if the source has no record."""
-
-    problem: str | None = None
-    entry_no: int | None = None
-    entry_name: str | None = None
-    n_bytes: int | None = None
-    encoding: str | None = None
-    has_bom: bool | None = None
-    delimiter: str | None = None
-    header: str | None = None
-    block_no: int = 0
-    records_before: int = 0
-    records: list[str] | tuple = ()
-
-
-_BLOCK_SCHEMA = (
-    "problem string, entry_no int, entry_name string, n_bytes bigint, encoding string, has_bom boolean, "
-    "delimiter string, header string, block_no bigint, records_before bigint, records array<string>"
-)
-
-
-def most_frequent_delimiter(header: str) -> str:
-    """The delimiter that occurs most often in a header, outside quotes."""
-    return max(DELIMITERS, key=re.sub(r'"[^"]*"?', "", header).count)
+from aforo.sources.csv_ranges import RANGE_BYTES, find_ranges, range_blocks
+from aforo.sources.csv_text import Block
 
 
 def read_csv_blocks(
     files: DataFrame,
     keep: list[str],
     is_zip: Column,
-    choose_delimiter: Callable[[str], str] = most_frequent_delimiter,
+    choose_delimiter: Callable[[str], str] = csv_text.most_frequent_delimiter,
     first_entry_only: bool = False,
     headers_only: bool = False,
-    block_characters: int = BLOCK_CHARACTERS,
+    block_characters: int = csv_text.BLOCK_CHARACTERS,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns, led by the file's id, and the fields of :class:`Block` for files with content.
 
     ``header`` comes back as an array of fields, null for a source without one. An archive that yields
     no source gives one row whose ``problem`` is 'bad_zip' or 'no_csv'.
     """
-    cut = partial(
-        _file_blocks,
-        max_entries=1 if first_entry_only else None,
-        cut_entry=partial(_entry_blocks, choose_delimiter, headers_only, block_characters),
-    )
-    blocks = expand_files(files, cut, _BLOCK_SCHEMA, keep, [is_zip], _block_size)
-    if not headers_only:
-        blocks = spread(blocks, keep[0], "entry_no", "block_no")
+
+    def blocks_of(whole_files: DataFrame) -> DataFrame:
+        cut = partial(_file_blocks, choose_delimiter, first_entry_only, headers_only, block_characters)
+        blocks = expand_files(whole_files, cut, csv_text.BLOCK_SCHEMA, keep, [is_zip], Block.n_characters)
+        return blocks if headers_only else spread(blocks, keep[0], "entry_no", "block_no")
+
+    if headers_only or "payload" in files.columns:
+        blocks = blocks_of(files)
+    else:
+        large = files.where(~is_zip & (F.col("length") > range_bytes))
+        ranges = find_ranges(large, keep, choose_delimiter, range_bytes)
+        others = files.join(ranges.select(keep[0]).distinct(), keep[0], "left_anti")
+        blocks = blocks_of(others).union(range_blocks(ranges, keep, choose_delimiter, block_characters))
     return blocks.withColumn("header", split_fields(F.col("header"), F.col("delimiter")))
 
 
@@ -112,55 +88,23 @@ def first_heading(*candidates: str) -> Column:
 
 
 def _file_blocks(
+    choose_delimiter: Callable[[str], str],
+    first_entry_only: bool,
+    headers_only: bool,
+    block_characters: int,
     payload: bytes | None,
     path: str | None,
     is_zip: bool,
-    max_entries: int | None,
-    cut_entry: Callable[[Entry], Iterator[Block]],
 ) -> Iterator[Block]:
     with open_csv_sources(payload, path, is_zip) as entries:
         if not entries:
             yield Block(problem="bad_zip" if entries is None else "no_csv")
             return
-        for entry in entries[:max_entries]:
-            yield from cut_entry(entry)
-
-
-def _entry_blocks(
-    choose_delimiter: Callable[[str], str], headers_only: bool, block_characters: int, entry: Entry
-) -> Iterator[Block]:
-    facts = entry.facts
-    block = Block(None, entry.number, entry.name, facts.n_bytes, facts.encoding, bool(facts.mark))
-    with as_text(entry.open(), facts) as text:
-        opening = next(_record_batches(text, DELIMITERS, 0), None)
-    if opening is None:
-        yield block
-        return
-
-    delimiter = choose_delimiter(opening[0])
-    with as_text(entry.open(), facts) as text:
-        batches = _record_batches(text, delimiter, 0 if headers_only else block_characters)
-        header, *first_records = next(batches)
-        block, n_records = block._replace(delimiter=delimiter, header=header), 0
-        for block_no, records in enumerate([()] if headers_only else chain([first_records], batches)):
-            yield block._replace(block_no=block_no, records_before=n_records, records=records)
-            n_records += len(records)
-
-
-def _record_batches(text: TextIO, delimiters: str, size: int) -> Iterator[list[str]]:
-    """Non-empty lists of whole records, about ``size`` characters each. Empty lines are skipped."""
-    quoted_field = rf'(?<![^{re.escape(delimiters)}\n])"(?:[^"]++|"")*+"?'
-    record = re.compile(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++')
-    unfinished = ""
-    while lines := text.read(max(size, len(unfinished))) + text.readline():
-        records = record.findall(unfinished + lines)
-        # Only a record that is still inside quotes can end in a line break.
-        unfinished = records.pop() if records and records[-1].endswith("\n") else ""
-        if records:
-            yield records
-    if unfinished:
-        yield [unfinished]
-
-
-def _block_size(block: Block) -> int:
-    return len(block.header or "") + sum(map(len, block.records))
+        for entry in entries[:1] if first_entry_only else entries:
+            head = csv_text.header_block(entry, choose_delimiter)
+            if headers_only or head.header is None:
+                yield head
+                continue
+            with as_text(entry.open(), entry.facts) as text:
+                batches = csv_text.record_batches(text, head.delimiter, block_characters)
+                yield from csv_text.numbered_blocks(head, batches)

@@ -21,7 +21,7 @@ from aforo.storage import Location, materialize, task_file_system
 # The file extension that each kind of landing folder is searched for; downloads may have any.
 _EXTENSIONS = {SNAPSHOTS: ".xml", POINT_FILES: ".csv", ARCHIVES: ".zip", DOWNLOADS: ""}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "path string, is_folder boolean, modified_micros bigint"
+_LISTING_SCHEMA = "path string, is_folder boolean, length bigint, modified_micros bigint"
 _PATH_HASH_BITS = 31
 
 
@@ -36,7 +36,7 @@ def is_table(location: str) -> bool:
 
 
 def read_landed(spark: SparkSession, table: InputTable, location: str) -> DataFrame:
-    """One row per landed file, with its ``path`` in place of the payload.
+    """One row per landed file, with its ``path`` and ``length`` in place of the payload.
 
     Executors do the listing, one task per subfolder. Spark's ``binaryFile`` source would leave out
     empty files, which have to be reported.
@@ -72,7 +72,7 @@ def _list(path: str, recursive: bool) -> Iterator[tuple]:
     root = file_system.get_file_info(inner_path)
     found = [root] if root.is_file else file_system.get_file_info(arrow_fs.FileSelector(inner_path, True, recursive))
     for info in found:
-        yield path + info.path[len(root.path) :], not info.is_file, (info.mtime_ns or 0) // 1000
+        yield path + info.path[len(root.path) :], not info.is_file, info.size, (info.mtime_ns or 0) // 1000
 
 
 def _describe(files: DataFrame, table: InputTable) -> DataFrame:
@@ -94,7 +94,8 @@ def _describe(files: DataFrame, table: InputTable) -> DataFrame:
         "url": F.col("path"),
     }
     wanted = F.lower(name).endswith(_EXTENSIONS[table]) & ~name.startswith(".")
-    return files.where(wanted).select(*(described[c].alias(c) for c in table.columns if c != "payload"), "path")
+    known = [described[column].alias(column) for column in table.columns if column != "payload"]
+    return files.where(wanted).select(*known, "path", "length")
 
 
 def _require_unique(landed: DataFrame, id_column: str) -> None:

@@ -13,7 +13,7 @@ from aforo.operators.columns import empty_frame
 from aforo.operators.components import connected_components
 from aforo.operators.expand import BATCH_BYTES, expand_rows
 from aforo.operators.joins import lookup_join, pick_by_id
-from aforo.operators.partitions import widen
+from aforo.operators.partitions import deal, widen
 from aforo.operators.proximity import proximity_clusters
 from aforo.operators.ranking import exact_medians, number_rows
 from aforo.operators.runs import equal_runs
@@ -68,6 +68,12 @@ def test_only_small_inputs_are_widened(spark):
     assert "Exchange" not in plan_of(widen(spark.range(10**9), "id"))
 
 
+def test_pieces_are_dealt_evenly(spark):
+    n_tasks = spark.sparkContext.defaultParallelism
+    pieces = deal(spark.range(2 * n_tasks).withColumn("file", F.lit("a")), "file", "id")
+    assert values(pieces.select(F.spark_partition_id().alias("task")), "task") == sorted(2 * list(range(n_tasks)))
+
+
 def test_one_row_can_expand_into_many_batches(spark):
     def count_up(limit):
         return ((number,) for number in range(limit))

@@ -3,6 +3,7 @@
 import os
 import zipfile
 from datetime import datetime
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -18,8 +19,9 @@ from aforo.sources.feed_xml import feed_readings, feed_texts
 from aforo.sources.html_links import read_links
 from aforo.sources.landing import read_landed
 from aforo.sources.tables import DOWNLOADS, PAGES, POINTS, READINGS, SNAPSHOTS
+from aforo.storage import materialize
 from tests.brute_force.parsing import split_csv
-from tests.support import at, feed_xml, land, rows_of, table_of, values, zipped
+from tests.support import assert_same_rows, at, feed_xml, land, rows_of, table_of, values, zipped
 
 
 def blocks_of(spark, payloads, **options):
@@ -41,6 +43,22 @@ def test_random_csv_texts_split_like_a_plain_reader(spark, delimiter, block_char
     assert values(explode_records(blocks, "file_id"), "file_id", "record_no", "fields") == expected
 
 
+@pytest.mark.parametrize(("range_bytes", "block_characters"), [(1, 100), (7, 2), (30, 7)])
+def test_reading_by_byte_ranges_equals_reading_whole_files(spark, tmp_path, range_bytes, block_characters):
+    random, alphabet = Random(13), ["a", "ñ", '"', '"', ";", ";", ",", "\n", "\n", "\r\n", "\r"]
+    texts = ["".join(random.choices(alphabet, k=random.randrange(120))) for _ in range(80)]
+    contents = [text.encode(random.choice(["utf-8", "utf-8-sig", "latin-1", "utf-16"])) for text in [*texts, "\n" * 99]]
+    files = read_landed(spark, DOWNLOADS, land(tmp_path, {f"{n}.csv": content for n, content in enumerate(contents)}))
+    whole, ranged = (
+        materialize(read_csv_blocks(files, ["file_id"], F.lit(False), **sizes), "blocks")
+        for sizes in ({}, {"range_bytes": range_bytes, "block_characters": block_characters})
+    )
+    assert_same_rows(explode_records(ranged, "file_id"), explode_records(whole, "file_id"))
+    assert_same_rows(*(blocks.where("block_no = 0").drop("records") for blocks in (ranged, whole)))
+    numbering = values(ranged, "file_id", "block_no", "records_before")
+    assert all(a[0] != b[0] or (a[1] < b[1] and a[2] <= b[2]) for a, b in pairwise(numbering))
+
+
 def test_dialects(spark):
     expected = {
         b'\n"a,b,c"|d\n': ("utf-8", False, "|", ["a,b,c", "d"]),
