@@ -36,7 +36,7 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, as opposed to on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
