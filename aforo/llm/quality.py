@@ -13,7 +13,7 @@ from aforo.llm.tasks import share, text_function, to_binary
 from aforo.llm.word_vectors import WordVectors
 from aforo.operators.partitions import widen
 
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 HIDDEN_UNITS = 32
 TRAINING_STEPS = 1_500
 

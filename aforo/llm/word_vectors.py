@@ -58,8 +58,8 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row of features for each whole text.
 
-        For spellings and for shapes: the mean vector, its length, which is high when a text has little variety, and
-        the mean cosine of adjacent words, which is high when it stutters. Last, the logarithm of the word count.
+        For spellings and for shapes: the mean vector; its length, which is high when a text has little variety; and
+        the mean squared step from word to word, which is low when it stutters. Last, the logarithm of the word count.
         """
         words = Words.of(texts)
         features = []
@@ -69,13 +69,14 @@ class WordVectors:
         return np.column_stack([*features, np.log1p(words.counts)])
 
     def _pool_rows(self, rows: np.ndarray) -> np.ndarray:
-        total, adjacent = np.zeros(DIMENSIONS), 0.0
+        total, travel = np.zeros((2, DIMENSIONS))
         for start in range(0, len(rows), _POOLED_AT_ONCE):
             vectors = self.table.take(rows[start : start + _POOLED_AT_ONCE + 1], axis=0)
+            steps = vectors[1:] - vectors[:-1]
             total += vectors[:_POOLED_AT_ONCE].sum(axis=0)
-            adjacent += float(np.vdot(vectors[:-1], vectors[1:]))
+            travel += np.einsum("ij,ij->j", steps, steps)
         mean = total / max(len(rows), 1)
-        return np.append(mean, [np.sqrt(mean @ mean), adjacent / max(len(rows) - 1, 1)])
+        return np.concatenate([mean, [np.sqrt(mean @ mean)], travel / max(len(rows) - 1, 1)])
 
 
 def _units(vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
