@@ -1,6 +1,7 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -20,7 +21,15 @@ TOKEN = np.dtype("<u4")
 
 # About 35 bytes each.
 CACHED_WORDS = 1_500_000
-_WORDS_PER_CALL = 1_000
+_WORDS_AT_ONCE = 10_000
+
+# Most words are Latin letters, perhaps followed by punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = '.,;:!?)"*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+
+# Texts on which a tokenizer must agree with a short cut before that is taken.
+_PLAIN_PROBES = [_LETTERS + _PUNCTUATION, *(f"Word{mark}{mark}" for mark in _PUNCTUATION), "camelCase", "Été."]
 _SPACING_PROBE = " It's  a\ttest,\n\nof 42 (spaced) wörds.\r\n"
 
 
@@ -74,15 +83,35 @@ class TextEncoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        return self._encode_whole(_SPACING_PROBE) == self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_whole(word)]
+        return self._encode_whole(_SPACING_PROBE) == by_word
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), pa.array(encoding.ids, pa.uint32()))
+    @cached_property
+    def _encode_word(self) -> Callable[[str], list[int]]:
+        """Preparing a word takes the tokenizer three times as long as its model, so plain words go straight there.
+
+        That needs a tokenizer that prepares them character by character, and parts letters from punctuation.
+        """
+        tokenizer, characters = self._tokenizer, _LETTERS + _PUNCTUATION
+        added_tokens = tokenizer.get_added_tokens_decoder().values()
+        adds_plain_words = any(set(token.content) <= set(characters) for token in added_tokens)
+        if adds_plain_words or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return self._encode_whole
+        prepared = (tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) for c in characters)
+        spelling = {ord(c): "".join(part for part, _ in parts) for c, parts in zip(characters, prepared)}
+        tokenize = tokenizer.model.tokenize
+
+        def encode_word(word: str) -> list[int]:
+            plain = _PLAIN_WORD.fullmatch(word)
+            if plain is None:
+                return self._encode_whole(word)
+            return [token.id for part in plain.groups() if part for token in tokenize(part.translate(spelling))]
+
+        agrees = all(encode_word(word) == self._encode_whole(word) for word in _PLAIN_PROBES)
+        return encode_word if agrees else self._encode_whole
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words. A full cache keeps its older half, as common words come early."""
@@ -97,8 +126,8 @@ class TextEncoder:
         is_new = slots < 0
         new_words = vocabulary.filter(is_new)
         slots[is_new] = len(self._known_words) + np.arange(len(new_words))
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-        new_ids = [self._encode_words(_decoded(words)) for words in calls]
+        parts = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
+        new_ids = [pa.array(map(self._encode_word, _decoded(part)), self._known_ids.type) for part in parts]
         self._known_words = pa.concat_arrays([self._known_words, new_words])
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(slots)
