@@ -37,7 +37,8 @@ def test_the_sample_corpus_meets_its_targets(spark, data_dir):
     for source, rows in given.items():
         own = [mixed[row["doc_id"]] for row in rows]
         assert [row["size"] for row in own] == [len(split(row["text"])) for row in rows]
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in own)
+        assert all(row["source_size"] == sizes[source] for row in own)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in own)
         assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in own)
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2 + 1e-6
 

@@ -35,7 +35,8 @@ def test_many_nested_rules_across_ranges(spark):
 
     def address():
         host = ".".join(generator.choices(["a", "b", "ab", "a-b"], k=generator.randint(1, 3)))
-        return host, "/" * generator.randint(0, 1) and "/" + "".join(generator.choices("a/é ", k=generator.randint(0, 4)))
+        path = "/" + "".join(generator.choices("a/é ", k=generator.randint(0, 4)))
+        return host, generator.choice(["", path, path, path])
 
     rules = [(*address(), generator.choice(["allow", "block"])) for _ in range(120)]
     pages = [(n, "https://" + ("a.b/hot" if n % 3 == 0 else "".join(address()))) for n in range(900)]
@@ -46,7 +47,8 @@ def test_odd_urls_have_defined_results(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "x://net", "x://NET/", "x://planet/", "x://example.net:80/en/"),
         *("x://WWW.Example.NET/en/?a=/de/#b", "x://example.net/EN/", "x://example.net?/en/", "x://É.org/fr/\n"),
-        *("x://a/b://example.com/de/", "x://example.com./de/", "x://.net/", "x://" + "a." * 5000 + "net/" + "p" * 50_000),
+        *("x://a/b://example.com/de/", "x://example.com./de/", "x://.net/"),
+        "x://" + "a." * 5000 + "net/" + "p" * 50_000,
     ]
     pages = [*enumerate(urls), (None, "x://a.net/"), (None, "x://a.net/"), (5, urls[5]), (5, "x://org/fr/")]
     assert_judged_like_brute_force(spark, pages, queries.URL_RULES)
@@ -55,7 +57,8 @@ def test_odd_urls_have_defined_results(spark):
 def test_odd_rules_have_defined_results(spark):
     rules = [("A.org", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("b.org", "/?", "allow")]
     pages = frame(spark, WEB_PAGES.schema, [(1, "x://a.org"), (2, "x://b.org/?"), (3, None)])
-    assert values(allowed_pages(pages, rule_table(spark, rules), default="block"), "page_id", "url") == [(1, "x://a.org")]
+    allowed = allowed_pages(pages, rule_table(spark, rules), default="block")
+    assert values(allowed, "page_id", "url") == [(1, "x://a.org")]
     with pytest.raises(JobError, match="verdict"):
         judge_urls(pages, rule_table(spark, [("org", "/", None)]))
 
