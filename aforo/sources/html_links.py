@@ -23,7 +23,7 @@ _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+"
 _MARKUP = "|".join(
     [
-        r"<!--.*?(?:-->|\z)",
+        r"<!--(?:-?>|.*?(?:--!?>|\z))",
         *(rf"<{name}(?=[\s/>]).*?(?:</{name}\s*+>|\z)" for name in ("script", "style")),
         r"<[!?][^>]*+>?",
         rf"</?[a-z]{_REST_OF_TAG}>?",
@@ -48,15 +48,16 @@ def read_links(fetched_pages: DataFrame) -> DataFrame:
     )
     found = F.array_remove(F.regexp_extract_all("html", F.lit(_TOKEN), 1), "")
     pages = for_parsing(usable, "page_id").select("page_id", F.col("url").alias("page_url"), found.alias("anchors"))
-    anchor, href = F.col("anchor"), F.col("href")
+    anchor, href, target = F.col("anchor"), F.col("href"), F.col("target")
+    has_path = href.rlike(r"\A[^?#]")
     return (
         pages.withColumn("n_anchors", F.size("anchors"))
         .select("page_id", "page_url", "n_anchors", F.posexplode_outer("anchors").alias("index", "anchor"))
         .withColumns({"anchor_no": F.col("index") + 1, "href": _href(anchor), "title": _text(anchor)})
-        .withColumns({"href": _decoded(href, _unescape_attribute), "title": _decoded(F.col("title"), html.unescape)})
+        .withColumns({"href": _decoded(href, _unescape_attribute), "title": _decoded(F.col("title"), _unescape)})
         .withColumn("target", join_url(F.col("page_url"), href))
-        .withColumn("target", computed_once(remove_dot_segments(F.col("target"))))
-        .withColumns({"format": url_format(F.col("target")), "is_blank": href == ""})
+        .withColumn("target", computed_once(F.when(has_path, remove_dot_segments(target)).otherwise(target)))
+        .withColumns({"format": url_format(target), "is_blank": href == ""})
         .select("page_id", "anchor_no", "page_url", "target", "title", "format", "is_blank", "n_anchors")
     )
 
@@ -77,6 +78,11 @@ def _decoded(text: Column, unescape: Callable[[str], str]) -> Column:
     return trim_white_space(F.coalesce(decode_entities(F.when(text.contains("&"), text)), text))
 
 
+def _unescape(text: str) -> str:
+    """Python refuses to read a number of thousands of digits. Any of eight or more is beyond Unicode, and U+FFFD."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _unescape_attribute(value: str) -> str:
     """Without its semicolon, the '&reg' in '?a=1&region=2' is no entity."""
-    return html.unescape(re.sub("&(?=[A-Za-z0-9]++(?!;))", "&amp;", value))
+    return _unescape(re.sub("&(?=[A-Za-z0-9]++(?!;))", "&amp;", value))
