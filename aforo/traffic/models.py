@@ -21,7 +21,7 @@ HOURS_PER_DAY = 24
 
 # How many days of a point's own data the network's daily shape is worth in a forecast.
 _PRIOR_DAYS = 0.1
-# Each measure's step and last step on the grid that the service-level model sees.
+# Each measure's step on the grid that the service-level model sees, and after how many steps they begin to grow.
 _FEATURE_GRID = {"ocupacion": (1, 101), "carga": (1, 101), "intensidad": (200, 20)}
 # With this many bins a tree looks at every grid cell instead of at a sample of them.
 _TREE_BINS = 1024
@@ -71,16 +71,14 @@ def forecast_backtest(history: DataFrame, held_out_days: int = 3) -> DataFrame:
 def predict_service_levels(readings: DataFrame, held_out_minutes: int = 120) -> DataFrame:
     """Predict the service level where it is missing or invalid, and for the latest readings as a test.
 
-    A decision tree learns from the other readings. It is fed their counts on a fixed grid of the three
-    measures, so training takes one pass over the readings and is of bounded size after that.
+    A decision tree learns from the other readings. It is fed their counts on an open-ended grid of the
+    three measures, so training takes one pass over the readings and little work after that.
     """
     now = readings.agg(F.max("fetched_at")).first()[0]
     labelled = F.coalesce(F.col("nivel_servicio").isin(*SERVICE_LEVELS), F.lit(False))
     for_training = labelled & (F.col("fetched_at") < time_literal(now) - minutes(held_out_minutes))
     used = readings.where(F.least(*(F.coalesce(name, F.lit(-1.0)) for name in _FEATURE_GRID)) >= 0)
-    cell = {
-        f"cell_{name}": F.rint(F.least(F.col(name) / step, F.lit(last))) for name, (step, last) in _FEATURE_GRID.items()
-    }
+    cell = {f"cell_{name}": _grid_cell(F.col(name) / step, n_even) for name, (step, n_even) in _FEATURE_GRID.items()}
     used = used.withColumns(cell)
     features = array_to_vector(F.array(*cell)).alias("features")
 
@@ -100,6 +98,11 @@ def predict_service_levels(readings: DataFrame, held_out_minutes: int = 120) ->
     )
 
 
+def _grid_cell(n_steps: Column, n_even: int) -> Column:
+    """Even steps at first, then logarithmic ones, so that no value is too high to be told from its neighbours."""
+    return F.rint(F.when(n_steps <= n_even, n_steps).otherwise(n_even * (1 + F.ln(n_steps / n_even))))
+
+
 def working_day_profiles(history: DataFrame) -> DataFrame:
     """The share of each hour in a point's Monday-to-Friday traffic, for points seen at all hours."""
     hourly = timed_counts(history).where(~is_weekend("ts")).groupBy("id", F.hour("ts").alias("hour_no"))
