@@ -20,6 +20,7 @@ from aforo.storage import materialize, materialize_and_count
 
 # About a second of work and a few tens of megabytes for one task.
 SMALL_GRAPH_LINKS = 200_000
+_RANKING_SHARES = 64
 
 
 def visit_order(
@@ -72,7 +73,10 @@ def _visits(max_visits: int, start: str, pages: list[str], targets: list[str]) -
 
 
 def _visit_by_levels(starts: DataFrame, links: DataFrame, max_visits: int) -> DataFrame:
-    """A walk keeps at most ``max_visits`` rows, and ranks only the new targets of that many pages."""
+    """A walk keeps at most ``max_visits`` rows, and ranks only the new targets of that many pages.
+
+    These are first cut down to the limit in shares, so however many there are, no task sorts more than a share.
+    """
     walk = Window.partitionBy("walk_id")
     visits = starts.select("walk_id", "url").withColumns(
         {"visit_no": F.lit(1), "depth": F.lit(0), "parent_url": F.lit(None).cast("string"), "n_queued": F.lit(1)}
@@ -90,7 +94,9 @@ def _visit_by_levels(starts: DataFrame, links: DataFrame, max_visits: int) -> Da
             .withColumnRenamed("target", "url")
             .join(visits, ["walk_id", "url"], "left_anti")
         )
-        level = queued.select(
+        share = Window.partitionBy("walk_id", F.pmod(F.hash("url"), F.lit(_RANKING_SHARES))).orderBy("via")
+        hopeful = queued.withColumn("place", F.row_number().over(share)).where(F.col("place") <= max_visits)
+        level = hopeful.select(
             "walk_id",
             "url",
             (F.col("n_queued") + F.row_number().over(walk.orderBy("via"))).cast("int").alias("visit_no"),

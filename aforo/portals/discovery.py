@@ -7,16 +7,18 @@ aggregates and sorts over places.
 
 import logging
 from functools import cached_property, reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.urls import RESOURCE_FORMATS, authority, mentioned_urls, url_format, without_fragment
 from aforo.operators.joins import lookup_join
 from aforo.operators.ranking import number_rows
 from aforo.portals.links import MAX_PAGES, LinkGraph
+from aforo.portals.page_limit import OPENING, SMALL_PORTAL_OFFERS, within_page_limit
 from aforo.session import concurrently
-from aforo.storage import materialize, materialize_and_count
+from aforo.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +30,7 @@ SOURCES = ("catalog", "catalog_page", "crawl")
 _CATALOG_STAGE, _CRAWL_STAGE = 0, 1
 # How many catalog lines or crawl visits are numbered together in one task.
 _STEPS_PER_BLOCK = 1024
-# One opening of a page: the catalog line that names it and the position within that line.
-_OPENING = ["portal_id", "line_no", "mention_no"]
+_IDS_PER_LOG_LINE = 100
 
 
 def catalog_urls(catalog_lines: DataFrame) -> DataFrame:
@@ -49,23 +50,25 @@ class Discovery:
         graph: LinkGraph,
         max_pages: int = MAX_PAGES,
         max_per_page: int = MAX_PER_PAGE,
+        small_portal_offers: int = SMALL_PORTAL_OFFERS,
     ):
         self.portals = portals
         self.catalog_lines = catalog_lines
         self.graph = graph
         self.max_pages = max_pages
         self.max_per_page = max_per_page
+        self.small_portal_offers = small_portal_offers
 
     def catalog_page_resources(self) -> DataFrame:
         """The resources on the pages that each catalog names, in order of taking."""
         self._read_inputs()
-        return _numbered(self._paged(), "resource_no").select(
+        return _numbered(materialize(self._paged(), "paged"), "resource_no").select(
             "portal_id", "url", "resource_no", "page_url", "resource_title", "format"
         )
 
     def crawl_resources(self) -> DataFrame:
         """The resources that each crawl comes across, in order of first sight."""
-        return _numbered(self._crawled(), "resource_no").select(
+        return _numbered(materialize(self._crawled(), "crawled"), "resource_no").select(
             "portal_id", "url", "resource_no", "resource_title", "format", "n_links"
         )
 
@@ -107,12 +110,12 @@ class Discovery:
         fruitless = self.portals.join(self.resources.select("portal_id").distinct(), "portal_id", "left_anti")
         return fruitless.select("portal_id", "start_url").join(n_urls, "portal_id", "left").fillna(0)
 
-    def log_fruitless_portals(self, shown: int = 20) -> None:
-        """Warn of portals for which nothing was found, naming the first few."""
-        first = self.fruitless_portals().select("portal_id").orderBy("portal_id").take(shown + 1)
-        if first:
-            names = ", ".join(str(row.portal_id) for row in first[:shown])
-            log.warning("Nothing was found for portal(s) %s%s", names, " and more" if first[shown:] else "")
+    def log_fruitless_portals(self) -> None:
+        """Warn of every portal for which nothing was found."""
+        found = self.resources.select("portal_id").distinct()
+        fruitless = self.portals.select("portal_id").join(found, "portal_id", "left_anti").toLocalIterator()
+        while line := ", ".join(str(row.portal_id) for row in islice(fruitless, _IDS_PER_LOG_LINE)):
+            log.warning("Nothing was found for portal(s) %s", line)
 
     def _all_finds(self, pages_as_fallback: bool) -> DataFrame:
         self._read_inputs()
@@ -141,22 +144,20 @@ class Discovery:
         )
 
     def _paged(self, as_fallback: bool = False) -> DataFrame:
-        openings = self._mentions.where("may_open").select(*_OPENING, without_fragment(F.col("url")).alias("page_url"))
+        openings = self._mentions.where("may_open").select(*OPENING, without_fragment(F.col("url")).alias("page_url"))
         if as_fallback:
             served = self._direct().select("portal_id").distinct()
             openings = lookup_join(openings, served, ["portal_id"], "left_anti")
         offers = openings.join(self.graph.resource_links().where(~F.col("is_blank")), "page_url")
-        taken = _first_offers(_within_page_limit(offers, self.max_per_page))
-        finds = taken.withColumnRenamed("title", "resource_title").withColumns(
+        taken = _first_offers(within_page_limit(offers, self.max_per_page, self.small_portal_offers))
+        return taken.withColumnRenamed("title", "resource_title").withColumns(
             {"source": F.lit("catalog_page"), "place": _place(_CATALOG_STAGE, "line_no", "mention_no", "anchor_no")}
         )
-        return materialize(finds, "paged")
 
     def _crawled(self) -> DataFrame:
-        finds = self.graph.crawled_resources(self.portals, self.max_pages).withColumns(
+        return self.graph.crawled_resources(self.portals, self.max_pages).withColumns(
             {"source": F.lit("crawl"), "place": _place(_CRAWL_STAGE, "visit_no", "anchor_no")}
         )
-        return materialize(finds, "crawled")
 
 
 def _first_mentions(catalog_lines: DataFrame, *extra: Column) -> DataFrame:
@@ -172,37 +173,6 @@ def _first_offers(offers: DataFrame) -> DataFrame:
     return offers.groupBy("portal_id", "url").agg(F.min(offer).alias("offer")).select("portal_id", "url", "offer.*")
 
 
-def _within_page_limit(offers: DataFrame, limit: int) -> DataFrame:
-    """Drop the links beyond the point at which each opened page has given ``limit`` new resources.
-
-    That point depends on what earlier pages gave, and what a page leaves behind falls to later ones.
-    This is deferred acceptance: every URL goes to its earliest remaining offer, each page cuts off what
-    exceeds its limit, and so on until no page overflows. Only URLs on overfull pages take part.
-    """
-    crowded = offers.where(F.col("n_anchors") > limit)
-    contested, n_contested = materialize_and_count(offers.join(crowded, ["portal_id", "url"], "left_semi"), "contested")
-    if not n_contested:
-        return offers
-
-    def up_to(stops: DataFrame, rows: DataFrame) -> DataFrame:
-        within = F.col("stop").isNull() | (F.col("anchor_no") <= F.col("stop"))
-        return rows.join(stops, _OPENING, "left").where(within).select(rows.columns)
-
-    page = Window.partitionBy(_OPENING).orderBy("anchor_no")
-    remaining = contested
-    while True:
-        claims = _first_offers(remaining).select(
-            *_OPENING,
-            F.col("anchor_no").alias("stop"),
-            F.row_number().over(page).alias("n_given"),
-            F.lead("anchor_no").over(page).isNotNull().alias("overflows"),
-        )
-        stops, n_overflowing = materialize_and_count(claims.where(claims.n_given == limit), "stops", claims.overflows)
-        if not n_overflowing:
-            return up_to(stops, offers)
-        remaining = up_to(stops, contested)
-
-
 def _place(stage: int, step: str, position: str, detail: str | None = None) -> Column:
     return F.struct(
         F.lit(stage).alias("stage"),
