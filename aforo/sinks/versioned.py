@@ -6,6 +6,7 @@ file that lists the current folder of every partition. There is one writer at a
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ WHOLE_TABLE = "all"
 _PART = "part"
 _COMMITS = "commits"
 
+# An appended piece is listed as 'partition+version'. A partition with this many pieces is rewritten as one.
+MAX_PIECES = 16
+
 
 class VersionedTable:
     """``partition`` computes a row's partition, as a date, a whole number or a word; few, not one per key."""
@@ -35,10 +39,22 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
-        current = self._last_commit()["partitions"]
-        paths = [f"{self._root}/{path}" for name, path in current.items() if partitions is None or name in partitions]
+        paths = [f"{self._root}/{path}" for path in self._pieces(partitions).values()]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._last_commit()["version"]
+
+    def is_compact(self) -> bool:
+        """Whether every partition is in one piece."""
+        return len(self._pieces()) == len(self.partitions())
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows."""
+        return set(map(_partition_of, self._pieces()))
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch was committed already, and is only being replayed after a restart."""
         return batch_id <= self._last_commit()["batch_id"]
@@ -50,48 +66,66 @@ class VersionedTable:
 
         For a partitioned table, ``incoming`` is evaluated twice.
         """
-        touched = [WHOLE_TABLE]
-        if self._is_partitioned:
-            touched = [partition_name(row[0]) for row in incoming.select(self._partition).distinct().collect()]
+        touched = self.partitions_of(incoming)
         if touched and (batch_id is None or not self.has_batch(batch_id)):
             self.replace(combine(self.read(touched), incoming), touched, batch_id)
         return touched
 
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Commit ``rows`` beside the stored ones. Now and then, a partition's pieces are replaced by their ``fold``."""
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        self._commit(rows, (), batch_id, f"+{self.version + 1}")
+        n_pieces = Counter(map(_partition_of, self._pieces()))
+        if scattered := [name for name, count in n_pieces.items() if count >= MAX_PIECES]:
+            self.replace(fold(self.read(scattered)), scattered)
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
-        """Commit ``rows`` in place of the whole table, or of the named partitions and any they fall in."""
+        """Commit ``rows`` in place of the whole table, or of the named partitions, which must cover them."""
+        self._commit(rows, partitions, batch_id)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that ``rows`` fall in."""
+        if not self._is_partitioned:
+            return [WHOLE_TABLE]
+        return [partition_name(row[0]) for row in rows.select(self._partition).distinct().collect()]
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the table no longer uses. Those of earlier runs are never removed for you."""
+        in_use = _folders_of(self._last_commit())
+        return [f"{self._root}/{name}" for name in self._root.names("data-*") if name not in in_use]
+
+    def _pieces(self, partitions: Collection[str] | None = None) -> dict[str, str]:
+        current = self._last_commit()["partitions"].items()
+        return {piece: path for piece, path in current if partitions is None or _partition_of(piece) in partitions}
+
+    def _commit(self, rows: DataFrame, instead_of: Collection[str] | None, batch_id: int | None, tag: str = "") -> None:
         previous = self._last_commit()
         folder = OwnFolder(self.spark, str(self._root), "data")
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*columns, self._partition.alias(_PART)).write.partitionBy(_PART).parquet(str(folder))
 
-        replaced = previous["partitions"] if partitions is None else partitions
+        replaced = self._pieces(instead_of)
         current = {name: path for name, path in previous["partitions"].items() if name not in replaced}
         for child in folder.names(f"{_PART}=*"):
-            current[child.partition("=")[2]] = f"{folder.name}/{child}"
+            current[child.partition("=")[2] + tag] = f"{folder.name}/{child}"
         commit = {
             "version": previous["version"] + 1,
             "batch_id": previous["batch_id"] if batch_id is None else batch_id,
             "schema": self.schema.toNullable().toDDL(),
             "partitions": current,
         }
-        self._commit_file(commit["version"]).create_text(json.dumps(commit))
+        _commit_file(self._root, commit["version"]).create_text(json.dumps(commit))
         self._known_commit = commit
         self._own_folders.append(folder)
         self._remove_own_leftovers(_folders_of(previous) | _folders_of(commit))
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses. Those of earlier runs are never removed for you."""
-        in_use = _folders_of(self._last_commit())
-        return [f"{self._root}/{name}" for name in self._root.names("data-*") if name not in in_use]
-
     def _last_commit(self) -> dict:
-        if not self._known_commit["version"] or self._commit_file(self._known_commit["version"] + 1).exists():
-            self._known_commit = _newest_commit(self._root) or self._known_commit
+        self._known_commit = _newest_commit(self._root, self._known_commit["version"]) or self._known_commit
         return self._known_commit
 
-    def _commit_file(self, version: int) -> Location:
-        return self._root / _COMMITS / f"{version:012}.json"
-
     def _remove_own_leftovers(self, in_use: set[str]) -> None:
         """Drop what this writer made and has since replaced, sparing the version just before for readers."""
         for folder in self._own_folders:
@@ -107,9 +141,23 @@ def versioned_tables(spark: SparkSession, output_dir: str) -> dict[str, Versione
     return {name: VersionedTable(spark, str(root / name), found["schema"]) for name, found in commits.items() if found}
 
 
-def _newest_commit(table: Location) -> dict | None:
-    names = (table / _COMMITS).names("*.json")
-    return json.loads((table / _COMMITS / names[-1]).read_text()) if names else None
+def _commit_file(table: Location, version: int) -> Location:
+    return table / f"{_COMMITS}/{version:012}.json"
+
+
+def _newest_commit(table: Location, after: int = 0) -> dict | None:
+    """Versions have no gaps, so the newest is found in a logarithmic number of looks, without listing them all."""
+    newest, stride = after, 1
+    while stride:
+        if _commit_file(table, newest + stride).exists():
+            newest, stride = newest + stride, stride * 2
+        else:
+            stride //= 2
+    return json.loads(_commit_file(table, newest).read_text()) if newest > after else None
+
+
+def _partition_of(piece: str) -> str:
+    return piece.partition("+")[0]
 
 
 def _folders_of(commit: dict) -> set[str]:

@@ -13,6 +13,8 @@ from aforo.storage import materialize, scratch_scope
 from aforo.traffic.readings import READING_KEY, VERSION_ORDER, deduplicate, has_key
 
 _SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
+# Days this far apart share a partition, so that faulty clocks cannot make any number of them.
+_DAY_PARTITIONS = 1024
 
 
 class CurrentSnapshots:
@@ -66,7 +68,7 @@ class ReadingStore:
             f"{output_dir}/store",
             "idelem bigint, fecha_hora timestamp_ntz, intensidad double, ocupacion double, "
             "nivel_servicio double, fetched_at timestamp_ntz, origin string",
-            partition=F.to_date("fecha_hora"),
+            partition=F.pmod(F.unix_date(F.to_date("fecha_hora")), F.lit(_DAY_PARTITIONS)),
         )
 
     def initialize(self, readings: DataFrame) -> None:

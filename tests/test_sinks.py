@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aforo.errors import JobError
 from aforo.plans.readings import geo_points_export
 from aforo.session import temporary_settings
-from aforo.sinks import catalog, geo
+from aforo.sinks import catalog, geo, versioned
 from aforo.sinks.formats import CSV, JSON_LINES, OPEN_FORMATS, PARQUET
 from aforo.sinks.time_ordered import in_time_order
 from aforo.sinks.typed_tables import write_typed_tables
@@ -92,6 +92,14 @@ def test_a_replayed_batch_is_merged_once(spark, out):
     assert values(VersionedTable(spark, out, PAIRS).read(), "number") == [0, 1]
 
 
+def test_appended_pieces_are_folded_now_and_then(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 3)
+    for number in (1, 2, 2, 3, 4):
+        table = VersionedTable(spark, out, "id bigint")
+        table.append(spark.range(number, number + 1), number, lambda rows: rows.selectExpr("sum(id) AS id"))
+    assert values(VersionedTable(spark, out, "id bigint").read(), "id") == [4, 6]
+
+
 def test_a_writer_removes_only_its_own_old_versions(spark, out):
     rows = frame(spark, PAIRS, [("a", 1)])
     VersionedTable(spark, out, PAIRS).replace(rows)
