@@ -37,7 +37,11 @@ _ARGUMENT_HELP = {
     "portals": "a Parquet table with the settings of many portals",
     "pages": "the Parquet table of fetched pages",
     "max_pages": "the most URLs that one crawl visits",
-    "overwrite": "convert again what is converted already",
+    "overwrite": "write again what is done already",
+    "detect_charset": "read text that is not Unicode in its likeliest character set instead of as Latin-1",
+    "panels": "comma-separated panels",
+    "now": "the moment at which the windows end, such as 2025-07-08T12:00; by default the latest fetch",
+    "windows": "minutes to look back: one number for all panels, or comma-separated PANEL=MINUTES",
     "files_per_batch": "the most new files that one batch takes in",
     "explain": "print Spark's plan for the result",
 }

@@ -4,24 +4,29 @@ A job may return a DataFrame, whose first rows are then shown.
 """
 
 import inspect
+from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from aforo.errors import MissingInput
+from aforo.errors import JobError, MissingInput
 from aforo.functions.urls import authority
 from aforo.operators.columns import empty_frame
 from aforo.plans import named_queries
+from aforo.portals import landing_area, republishing
 from aforo.portals.conversion import Converter
 from aforo.portals.discovery import Discovery
 from aforo.portals.inventory import convert_portals
+from aforo.portals.ledger import LEDGER_FOLDER, Ledger
 from aforo.portals.links import MAX_PAGES, LinkGraph
 from aforo.sinks.catalog import publish_table, temporary_views
 from aforo.sinks.formats import CSV, OPEN_FORMATS, PARQUET
+from aforo.sinks.reloads import loaded_folder, superseded_loads
 from aforo.sinks.versioned import versioned_tables
 from aforo.sources.catalog_text import read_catalog_file
-from aforo.sources.landing import is_table, read_raw, stream_raw
+from aforo.sources.landing import Watch, is_table, read_raw
 from aforo.sources.tables import (
     ARCHIVES,
     CATALOG_LINES,
@@ -34,9 +39,8 @@ from aforo.sources.tables import (
     SNAPSHOTS,
     read_parquet,
 )
-from aforo.storage import Location
 from aforo.streaming import ingest, monitors, summaries
-from aforo.traffic import exports, feed, geo, history, history_load, points, quality, realtime
+from aforo.traffic import dashboard, exports, feed, geo, history, history_load, points, quality, realtime, views
 from aforo.traffic.live_tables import CurrentSnapshots, ReadingStore
 
 # Each streaming job by name, with the table whose rows it takes in.
@@ -142,9 +146,22 @@ def export_points(
     return geo.export_points(READINGS.read(spark, readings), POINTS.read(spark, points_table), output_dir, utm_zone)
 
 
-def convert_files(spark: SparkSession, downloads: str, output_dir: str, overwrite: bool = False) -> DataFrame:
+def land_downloads(spark: SparkSession, table: str, output_dir: str, overwrite: bool = False) -> DataFrame:
+    """Store a Parquet table of downloads as files in OUTPUT_DIR, with a manifest of their URLs."""
+    return landing_area.land_downloads(DOWNLOADS.read(spark, table), output_dir, overwrite).groupBy("outcome").count()
+
+
+def republish_files(spark: SparkSession, downloads: str, output_dir: str) -> DataFrame:
+    """Republish CSV files in UTF-8 with commas, ISO dates and decimal points, and as typed Parquet."""
+    return republishing.republish(read_raw(spark, DOWNLOADS, downloads), output_dir)
+
+
+def convert_files(
+    spark: SparkSession, downloads: str, output_dir: str, overwrite: bool = False, detect_charset: bool = False
+) -> DataFrame:
     """Convert CSV and ZIP files to Parquet, skipping those that the ledger shows as done."""
-    ledger = Converter(spark, output_dir).run(read_raw(spark, DOWNLOADS, downloads), overwrite)
+    converter = Converter(spark, output_dir, detect_charset=detect_charset)
+    ledger = converter.run(read_raw(spark, DOWNLOADS, downloads), overwrite)
     return ledger.groupBy("action", "status", "reason").count()
 
 
@@ -201,15 +218,45 @@ def stream(
         job = job_class(spark, output_dir, POINTS.read(spark, points_table))
     else:
         raise MissingInput(f"{name} needs --points-table")
-    rows = stream_raw(spark, table, source, files_per_batch)
+    watch = Watch(spark, table, source, output_dir, files_per_batch)
     if every:
-        with job.running(rows, processingTime=every):
-            spark.streams.awaitAnyTermination()
+        pause = spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0]
+        with job.running(watch.stream, processingTime=every) as running:
+            while not running.awaitTermination(pause.total_seconds()):
+                watch.look()
     else:
-        job.catch_up(rows)
+        job.catch_up(watch.stream)
     return job.result()
 
 
+def refresh_dashboard(
+    spark: SparkSession,
+    output_dir: str,
+    panels: str = ",".join(dashboard.PANELS),
+    now: str | None = None,
+    windows: str = "",
+) -> None:
+    """Run the dashboard's panels on what the loads left in OUTPUT_DIR, show them and save them in its 'dashboard'.
+
+    The source is the live data if both the feed and the points are loaded, and else the history.
+    """
+    names = panels.split(",")
+    try:
+        moment = datetime.fromisoformat(now) if now else None
+        settings = [setting.rpartition("=") for setting in windows.split(",") if setting]
+        minutes = {name: int(count) for panel, _, count in settings for name in ([panel] if panel else names)}
+    except ValueError as error:
+        raise JobError(f"cannot read --now or --windows: {error}") from error
+    tables = _loaded_tables(spark, output_dir)
+    if views.ENRICHED_VIEW in tables:
+        moment = moment or feed.newest_fetch(spark, output_dir)
+    with temporary_views(tables):
+        refreshed = dashboard.refresh(spark, names, moment, minutes)
+    for name, rows in refreshed.panels.items():
+        print(f"{name}, from {refreshed.source_name}")
+        PARQUET.write(rows, f"{output_dir}/dashboard", name).show(truncate=40)
+
+
 def describe(name: str | None = None) -> None:
     """List the named queries, or explain the one given by --name."""
     if name:
@@ -245,22 +292,18 @@ def sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     and traffic_summary. A table that a job keeps up to date, such as ledger, goes by its folder's name.
     """
     tables = {name: table.read() for name, table in versioned_tables(spark, output_dir).items()}
-    loads = {feed.READINGS_TABLE: "readings", points.POINTS_TABLE: "points", history.HISTORY_TABLE: "history"}
-    for name, folder in loads.items():
-        if (Location(spark, output_dir) / folder).exists():
-            tables[name] = read_parquet(spark, f"{output_dir}/{folder}")
-    if feed.READINGS_TABLE in tables and points.POINTS_TABLE in tables:
-        realtime.publish_views(tables[feed.READINGS_TABLE], tables[points.POINTS_TABLE])
+    if LEDGER_FOLDER in tables:
+        tables[LEDGER_FOLDER] = Ledger(spark, output_dir).read()
     # The names are only lent to the statement, or they would hide the tables of later loads.
-    with temporary_views(tables):
+    with temporary_views(tables | _loaded_tables(spark, output_dir)):
         return spark.sql(statement)
 
 
 def list_superseded(spark: SparkSession, output_dir: str) -> None:
-    """Print the folders of old table versions in OUTPUT_DIR, which may be removed while no job runs there."""
-    for table in versioned_tables(spark, output_dir).values():
-        for folder in table.superseded_folders():
-            print(folder)
+    """Print the folders of old loads and table versions in OUTPUT_DIR, which may be removed while no job runs there."""
+    old_versions = (table.superseded_folders() for table in versioned_tables(spark, output_dir).values())
+    for folder in chain(superseded_loads(spark, output_dir), *old_versions):
+        print(folder)
 
 
 JOBS = (
@@ -278,9 +321,12 @@ JOBS = (
     export_summary,
     export_readings,
     export_points,
+    land_downloads,
     convert_files,
+    republish_files,
     convert_portal,
     stream,
+    refresh_dashboard,
     describe,
     query,
     sql,
@@ -288,6 +334,21 @@ JOBS = (
 )
 
 
+def _loaded_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The loads in a folder by their table names, with both views if the feed and the points are among them."""
+    loads = {
+        feed.READINGS_TABLE: feed.READINGS_FOLDER,
+        points.POINTS_TABLE: points.POINTS_FOLDER,
+        history.HISTORY_TABLE: "history",
+    }
+    folders = {name: loaded_folder(spark, output_dir, folder) for name, folder in loads.items()}
+    tables = {name: read_parquet(spark, str(folder)) for name, folder in folders.items() if folder.exists()}
+    if feed.READINGS_TABLE in tables and points.POINTS_TABLE in tables:
+        tables[views.ENRICHED_VIEW] = views.enriched(tables[feed.READINGS_TABLE], tables[points.POINTS_TABLE])
+        tables[views.SUMMARY_VIEW] = views.minute_summary(tables[feed.READINGS_TABLE])
+    return tables
+
+
 def _choose(choices: dict, name: str, described_as: str):
     if name not in choices:
         raise MissingInput(f"there is no {described_as} named {name}; choose from {', '.join(sorted(choices))}")

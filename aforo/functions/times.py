@@ -85,13 +85,8 @@ def local_to_utc(time: Column, zone: str) -> Column:
     return time if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
 
 
-def to_instant(time: Column) -> Column:
-    """Read a zone-less time as UTC, for watermarks, which accept only zoned timestamps."""
-    return F.timestamp_seconds(_exact_seconds(time - _epoch()))
-
-
 def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
+    """A zoned timestamp as the zone-less time that it is in UTC."""
     return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 

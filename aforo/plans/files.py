@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.times import time_literal
-from aforo.portals import charsets, csv_contents, data_sets, downloads
+from aforo.portals import charsets, csv_contents, data_sets, downloads, landing_area, record_changes, republishing
 from aforo.portals.conversion import Converter
 from aforo.sources.tables import DOWNLOADS
 from aforo.storage import scratch_folder
@@ -62,8 +62,8 @@ def csv_dialect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_charset_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the legacy character set of every CSV that is not Unicode.
 
-    Conversion reads such files as Latin-1; this shows where that garbles signs such as '€', and with what
-    ``confidence``.
+    Unless told to detect it, conversion reads such files as Latin-1; this shows where that garbles signs such
+    as '€', and with what ``confidence``.
     """
     return charsets.guess_charsets(DOWNLOADS.load(spark, data_dir))
 
@@ -148,3 +148,29 @@ def convert_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = CO
     Converter(spark, output_dir).run(files.where(F.col("fetched_at") < time_literal(stopped_at)))
     ledger = Converter(spark, output_dir).run(files)
     return ledger.select("url", F.col("previous_status").alias("first_status"), "action", "status", "sha256", "n_rows")
+
+
+def downloads_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the downloads as files in a landing folder, and return its manifest.
+
+    The manifest ties every file to its URL, status, size and checksum, so the conversion, its stream and the
+    inventory can work from the folder alone. A repeat of the same bytes shares the earlier file.
+    """
+    return landing_area.land_downloads(DOWNLOADS.load(spark, data_dir), scratch_folder(spark, "landing"))
+
+
+def csv_guide_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish every CSV in UTF-8 with commas, ISO dates and decimal points, and as typed Parquet.
+
+    Files are read in their detected character set. Returns the published texts of every record.
+    """
+    return republishing.republish(DOWNLOADS.load(spark, data_dir), scratch_folder(spark, "republished"))
+
+
+def csv_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records that each new download of a CSV adds or removes.
+
+    With these, a copy of the data can be kept current without loading the whole file again. An edited record is
+    one removal and one addition.
+    """
+    return record_changes.record_changes(DOWNLOADS.load(spark, data_dir))

@@ -170,3 +170,34 @@ def traffic_unified_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = views.unified(READINGS.load(spark, data_dir), HISTORY.load(spark, data_dir))
     return publish_view(rows, views.UNIFIED_VIEW)
+
+
+REGULAR_SERIES_SQL = f"""
+WITH measured AS (
+    SELECT id, time_bucket(INTERVAL 15 MINUTES, ts) AS slot, avg(intensidad) AS mean, count(*) AS n_rows
+    FROM ({TIMED_COUNTS_SQL}) GROUP BY ALL
+), grid AS (
+    SELECT id, unnest(generate_series(min(slot), max(slot), INTERVAL 15 MINUTES)) AS slot FROM measured GROUP BY id
+), placed AS (
+    SELECT g.id, g.slot, a.mean AS before, b.mean AS after, a.n_rows,
+           date_diff('minute', a.slot, g.slot) // 15 AS step, date_diff('minute', a.slot, b.slot) // 15 AS n_steps
+    FROM grid g
+    ASOF JOIN measured a ON a.id = g.id AND g.slot >= a.slot
+    ASOF JOIN measured b ON b.id = g.id AND g.slot <= b.slot
+)
+SELECT id, slot,
+       CASE WHEN step = 0 THEN before WHEN n_steps <= 5 THEN before + (after - before) * step / n_steps END
+           AS intensidad,
+       CASE WHEN step = 0 THEN 'measured' WHEN n_steps <= 5 THEN 'filled' ELSE 'missing' END AS origin,
+       if(step = 0, n_rows, 0) AS n_rows, if(step = 0, 0, n_steps - 1) AS gap_slots
+FROM placed
+"""
+
+
+def history_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the history into a regular quarter-hour series per point, as models and charts need it.
+
+    Gaps of up to an hour are filled along a straight line and longer ones stay empty; ``origin`` tells which values
+    were measured.
+    """
+    return history.regular_series(HISTORY.load(spark, data_dir))

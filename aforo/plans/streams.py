@@ -38,8 +38,8 @@ WHERE idelem IS NOT NULL
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each reading on once, however often it is delivered.
 
-    A correction with other values passes as a new reading. Readings are remembered for two hours, and older
-    ones are not accepted.
+    A correction with other values passes as a new reading. A reading that is more than two hours old when
+    it is fetched is not accepted.
     """
     return Deduplication(spark, scratch_folder(spark, "stream")).replay(READINGS.load(spark, data_dir))
 

@@ -1,85 +1,34 @@
-"""Telling the legacy character sets apart, for CSV files that are not Unicode.
+"""The legacy character sets of the published CSV files that are not Unicode."""
 
-Any byte is valid Latin-1, so a wrong choice raises no error and just shows '\\x80' for '€'. Each candidate
-is scored by how likely the characters it makes of the file's non-ASCII bytes are in a public data set.
-"""
-
-import unicodedata
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.urls import RESOURCE_FORMATS, url_format
 from aforo.portals.downloads import newest_downloads, successful
-from aforo.sources.archives import open_csv_sources
+from aforo.sources.archives import DamagedArchive, open_csv_sources
 from aforo.sources.content import expand_files
-
-# How much of a file's beginning has the first say.
-OPENING_BYTES = 512_000
-# The candidates, most common first; the first wins a tie.
-CHARSETS = ("latin-1", "windows-1252", "iso-8859-15", "cp850", "mac-roman")
-# The letters and signs to be expected in Spanish text.
-EXPECTED_CHARACTERS = "áéíóúüñçÁÉÍÓÚÜÑÇºª¿¡€‘’“”«»–—…•·°²³½¼¾´µ\xa0"
-
-_EXPECTED, _OTHER_LETTER, _OTHER_SIGN, _IMPOSSIBLE = 3, 1, 0, -10
+from aforo.sources.legacy_text import OPENING_BYTES, guess_charset
 
 
 def guess_charsets(files: DataFrame, opening_bytes: int = OPENING_BYTES) -> DataFrame:
-    """The likeliest ``charset`` of each source that is not Unicode.
-
-    The first ``opening_bytes`` decide. Where they fit several candidates equally well, as plain ASCII
-    does, the rest of the file settles the matter. ``confidence`` is the share of the whole file's
-    non-ASCII bytes that the winner reads as expected characters.
-    """
-    histograms = expand_files(
+    """The likeliest ``charset`` of each source that is not Unicode, by :func:`guess_charset`."""
+    guesses = expand_files(
         successful(newest_downloads(files), *RESOURCE_FORMATS),
-        partial(_high_byte_counts, opening_bytes=opening_bytes),
-        "entry_no int, n_bytes bigint, high_byte int, in_opening bigint, in_file bigint",
+        partial(_guesses, opening_bytes),
+        "entry_no int, n_bytes bigint, n_non_ascii_bytes bigint, charset string, confidence double",
         keep=["file_id", "url"],
         arguments=[url_format(F.col("url")) == "ZIP"],
     )
-
-    def verdict(rank: int, charset: str) -> Column:
-        weights = ", ".join(str(_weight(byte, charset)) for byte in range(128, 256))
-        weight, in_file = F.expr(f"array({weights})[high_byte]"), F.col("in_file")
-        return F.struct(
-            F.sum(F.col("in_opening") * weight).alias("opening_score"),
-            F.sum(in_file * weight).alias("file_score"),
-            F.lit(-rank).alias("precedence"),
-            F.lit(charset).alias("charset"),
-            (F.sum(F.when(weight == _EXPECTED, in_file).otherwise(0)) / F.sum(in_file)).alias("confidence"),
-        )
-
-    guesses = histograms.groupBy("file_id", "entry_no", "url", "n_bytes").agg(
-        F.sum("in_file").alias("n_non_ascii_bytes"),
-        F.greatest(*(verdict(rank, charset) for rank, charset in enumerate(CHARSETS))).alias("best"),
-    )
-    return guesses.select("*", "best.charset", "best.confidence").drop("best")
-
-
-def _weight(byte: int, charset: str) -> int:
-    character = bytes([byte]).decode(charset, errors="ignore")
-    if not character or unicodedata.category(character) == "Cc":
-        return _IMPOSSIBLE
-    if character in EXPECTED_CHARACTERS:
-        return _EXPECTED
-    return _OTHER_LETTER if character.isalpha() else _OTHER_SIGN
-
-
-def _high_byte_counts(payload: bytes | None, path: str | None, is_zip: bool, opening_bytes: int) -> Iterator[tuple]:
-    with open_csv_sources(payload, path, is_zip) as entries:
-        for entry in entries or ():
-            if entry.facts.encoding != "latin-1":
-                continue
-            with entry.open() as content:
-                in_opening = _histogram(content.read(opening_bytes).removeprefix(entry.facts.mark))
-                in_file = sum(map(_histogram, iter(partial(content.read, OPENING_BYTES), b"")), in_opening)
-            for byte in np.flatnonzero(in_file).tolist():
-                yield entry.number, entry.facts.n_bytes, byte, int(in_opening[byte]), int(in_file[byte])
+    return guesses.select("file_id", "entry_no", "url", *guesses.columns[3:])
 
 
-def _histogram(chunk: bytes) -> np.ndarray:
-    return np.bincount(np.frombuffer(chunk, np.uint8), minlength=256)[128:]
+def _guesses(opening_bytes: int, payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[tuple]:
+    with suppress(DamagedArchive), open_csv_sources(payload, path, is_zip) as entries:
+        for entry in entries:
+            if entry.facts.encoding == "latin-1":
+                with entry.open() as content:
+                    yield entry.number, entry.facts.n_bytes, *guess_charset(content, entry.facts.mark, opening_bytes)

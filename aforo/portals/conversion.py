@@ -1,29 +1,33 @@
 """Bulk conversion of downloaded CSV and ZIP files to typed Parquet, with a ledger row for every URL.
 
-Each run writes below a folder of its own, and the ledger, committed last, says where a URL's current
-output lies. So a file counts as converted only once its output is complete, and a run can be stopped
-at any point without harming what earlier runs made.
+Downloads are converted in waves. Each wave writes below a folder of its own and then commits its rows of the ledger,
+which says where a URL's current output lies. So a file counts as converted only once its output is complete, and a
+stop at any point costs one wave at most.
+
+A download is read once, to be hashed and cut into blocks. These are stored, since a column's type depends on all of
+them, and then shuffled once, to the tasks that write the parts.
 """
 
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import partial, reduce
+import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.text import or_empty
-from aforo.functions.urls import entry_stem, local_name, table_stem, url_format
+from aforo.functions.urls import url_format
 from aforo.operators.columns import in_order
-from aforo.operators.expand import expand_rows
-from aforo.operators.joins import lookup_join, pick_by_id
-from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, table_blocks
-from aforo.portals.downloads import newest_downloads, successful
-from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
+from aforo.operators.joins import pick_by_id
+from aforo.operators.latest import greatest_per_key
+from aforo.operators.partitions import task_count
+from aforo.portals.csv_contents import column_kinds, table_blocks
+from aforo.portals.downloads import download_folder, newest_downloads, source_folder, successful
+from aforo.portals.ledger import Ledger
+from aforo.sinks.typed_tables import PART_BYTES, discard_parts, write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import fingerprints, http_failed
-from aforo.sources.csv_text import BLOCK_CHARACTERS
-from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope, task_file_system
+from aforo.sources.csv_text import BLOCK_CHARACTERS, Cutting
+from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope
 
 # Why a download is not converted, in the words of the ledger's note.
 REASON_NOTES = {
@@ -35,107 +39,164 @@ REASON_NOTES = {
     "write_failed": "the output did not match its source",
 }
 
+# A wave gives each task about this many downloads, or this many bytes of landed files, whichever is less.
+_WAVE_FILES_PER_TASK = 1_000
+_WAVE_BYTES_PER_TASK = 512 << 20
+
 _COUNTS = ["n_tables", "n_failed", "n_rows", "n_rejected"]
 _OUTCOME_COLUMNS = ["status", "reason", *_COUNTS, "note", "parquet_path"]
-_LEDGER_SCHEMA = (
-    "url string, file_id bigint, format string, http_status int, bytes bigint, sha256 string, status string, "
-    "reason string, n_tables int, n_failed int, n_rows bigint, n_rejected bigint, note string, "
-    "parquet_path string, previous_status string, action string"
-)
-# Names in output paths are cut to this many characters, so that any script fits 255 bytes.
-_PATH_NAME_LENGTH = 50
 
 
 def assess(files: DataFrame) -> DataFrame:
     """The outcome that converting each URL would have, without writing anything."""
-    downloads = newest_downloads(files)
-    return _outcomes(_intake(downloads), _tally(table_blocks(downloads)))
+    intake = _with_early_digests(_intake(files), files, F.lit(False))
+    return _outcomes(intake, _tally(table_blocks(newest_downloads(files), Cutting(with_digests=True))))
+
+
+def typed_parts(blocks: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Stored table blocks as :func:`write_typed_tables` takes them, with a table for each source.
+
+    Every part gets a leading block that holds only its table's names and types. So the types reach the rows in the
+    shuffle that gathers the parts, and need no join.
+    """
+    placed = in_parts(blocks, ".parquet", part_bytes)
+    tables = column_kinds(placed, "owner", "table").groupBy("owner", "table").agg(
+        in_order("column_no", "column_name").alias("column_names"),
+        in_order("column_no", "data_type").alias("data_types"),
+    )
+    leads = placed.select("table", "part_no").distinct().join(tables, "table").withColumn("block_no", F.lit(-1))
+    return leads.unionByName(placed.select("owner", "table", "part_no", "block_no", "rows"), allowMissingColumns=True)
+
+
+def in_parts(blocks: DataFrame, extension: str, part_bytes: int) -> DataFrame:
+    """The blocks of sources that have a header, each with its ``owner``, ``table`` and ``part_no``."""
+    part_no = F.floor(F.col("block_no") / max(1, part_bytes // BLOCK_CHARACTERS))
+    places = {"owner": F.col("file_id"), "table": source_folder(extension), "part_no": part_no}
+    return blocks.where(F.col("delimiter").isNotNull()).withColumns(places)
 
 
 class Converter:
     """The converted tables and the ledger in one output folder.
 
+    Text that is not Unicode is read as Latin-1, or with ``detect_charset`` in its likeliest character set.
+
     No run deletes what an earlier one made, since someone may still be reading it. Outputs that the ledger
     has stopped pointing to are listed in ``retired``, for the operator to remove.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, part_bytes: int = PART_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        part_bytes: int = PART_BYTES,
+        detect_charset: bool = False,
+        wave_files: int | None = None,
+    ):
         self.spark = spark
         self.tables_dir = f"{output_dir}/tables"
-        self.ledger = VersionedTable(spark, f"{output_dir}/ledger", _LEDGER_SCHEMA)
+        self.ledger = Ledger(spark, output_dir)
         self.retired = VersionedTable(spark, f"{output_dir}/retired", "url string, parquet_path string")
-        self._blocks_per_part = max(1, part_bytes // BLOCK_CHARACTERS)
+        self._part_bytes = part_bytes
+        self._cutting = Cutting(detect_charset=detect_charset, with_digests=True, spread=False)
+        self._wave_files = wave_files or _WAVE_FILES_PER_TASK * task_count(spark)
 
-    @scratch_scope()
     def run(self, files: DataFrame, overwrite: bool = False) -> DataFrame:
-        """Convert each URL's newest download, merge the outcomes into the ledger and return all of it.
+        """:meth:`update`, then compact the ledger and return all of it."""
+        self.update(files, overwrite)
+        self.ledger.compact()
+        return self.ledger.read()
+
+    @scratch_scope()
+    def update(self, files: DataFrame, overwrite: bool = False) -> None:
+        """Convert each URL's newest download, and add the outcomes to the ledger.
 
         ``action`` tells what the last run to see a URL did: 'new', 'retried' after an error, 'changed',
         or 'skipped' because the same bytes were converted before, which ``overwrite`` rules out.
         A download older than the one in the ledger is ignored.
         """
-        ledger, action = self.ledger.read(), F.col("action")
-        planned = _plan_actions(_intake(newest_downloads(files)), ledger, overwrite)
-        work, n_changed = materialize_and_count(planned, "conversion-plan", only=action == "changed")
-        due = work.where(action != "skipped")
-
-        run_folder = OwnFolder(self.spark, self.tables_dir, "run")
-        blocks = materialize(table_blocks(pick_by_id(files, due, "file_id")), "csv-blocks")
-        receipts = materialize(write_typed_tables(self._typed_blocks(blocks), str(run_folder)), "receipts")
-
-        converted = _verified_outcomes(due, _tally(blocks), receipts, run_folder)
-        skipped = work.where(action == "skipped").withColumns({c: F.col("before")[c] for c in _OUTCOME_COLUMNS})
-        unseen = ledger.join(work, "url", "left_anti")
-        merged = reduce(DataFrame.union, (rows.select(ledger.columns) for rows in (converted, skipped, unseen)))
-        faults, write_failed = Observation(), F.col("reason") == "write_failed"
-        self.ledger.replace(merged.observe(faults, F.count_if(write_failed).alias("count")))
-
-        if faults.get["count"]:
-            _discard_parts(receipts, self.ledger.read().where(write_failed), run_folder)
-        if n_changed:
-            self.retired.merge(work.where(action == "changed").select("url", "before.parquet_path"), DataFrame.union)
-        return self.ledger.read()
-
-    def _typed_blocks(self, blocks: DataFrame) -> DataFrame:
-        types = column_kinds(blocks).groupBy(SOURCE_KEY).agg(in_order("column_no", "data_type").alias("data_types"))
-        entry_folder = _numbered_name("entry_no", entry_stem(F.col("entry_name")), ".parquet")
-        return lookup_join(blocks, types, SOURCE_KEY, "inner", salt_by=["block_no"]).select(
-            F.col("file_id").alias("owner"),
-            F.concat_ws("/", _download_folder(), entry_folder).alias("table"),
-            F.floor(F.col("block_no") / self._blocks_per_part).alias("part_no"),
-            "block_no",
-            "column_names",
-            "data_types",
-            "rows",
+        sizes, is_due = Observation(), F.col("action") != "skipped"
+        totals = F.count_if(is_due).alias("n_files"), F.sum(F.when(is_due, F.col("length"))).alias("n_bytes")
+        plan = materialize(self._plan(files, overwrite).observe(sizes, *totals), "conversion-plan")
+        wave_bytes = _WAVE_BYTES_PER_TASK * task_count(self.spark)
+        load = max((sizes.get.get("n_files") or 0) / self._wave_files, (sizes.get.get("n_bytes") or 0) / wave_bytes)
+        for in_wave in _id_ranges(plan.where(is_due), math.ceil(load)):
+            self._convert(files.where(in_wave), plan.where(in_wave))
+
+    def _plan(self, files: DataFrame, overwrite: bool) -> DataFrame:
+        intake, before = _intake(files), F.col("before")
+        known = self.ledger.read(files.select("url").distinct()).select("url", F.struct("*").alias("before"))
+        current = intake.join(known, "url", "left").where(before.isNull() | (F.col("file_id") >= before["file_id"]))
+        may_skip = F.lit(not overwrite) & (before["status"] == "converted")
+        action = (
+            F.when(before.isNull(), "new")
+            .when(before["status"] == "error", "retried")
+            .when(may_skip & (before["sha256"] == F.col("sha256")), "skipped")
+            .otherwise("changed")
         )
+        hashed = _with_early_digests(current, files, may_skip)
+        return hashed.withColumns({"previous_status": before["status"], "action": action})
 
-
-def _intake(downloads: DataFrame) -> DataFrame:
-    """What is known of each download before it is opened; ``bytes`` is null if nothing landed."""
-    prints = fingerprints(successful(downloads), ["file_id"]).withColumnRenamed("n_bytes", "bytes")
-    known = downloads.select("url", "file_id", url_format(F.col("url")).alias("format"), "http_status")
-    return known.join(prints, "file_id", "left")
-
-
-def _plan_actions(intake: DataFrame, ledger: DataFrame, overwrite: bool) -> DataFrame:
-    before = F.col("before")
-    compared = intake.join(ledger.select("url", F.struct(*ledger.columns).alias("before")), "url", "left")
-    action = (
-        F.when(before.isNull(), "new")
-        .when(before["status"] == "error", "retried")
-        .when(F.lit(not overwrite) & (before["sha256"] == F.col("sha256")), "skipped")
-        .otherwise("changed")
-    )
-    current = compared.where(before.isNull() | (F.col("file_id") >= before["file_id"]))
-    return current.withColumns({"previous_status": before["status"], "action": action})
+    @scratch_scope()
+    def _convert(self, files: DataFrame, plan: DataFrame) -> None:
+        action, write_failed = F.col("action"), F.col("reason") == "write_failed"
+        due = plan.where(action != "skipped")
+        folder = OwnFolder(self.spark, self.tables_dir, "run")
+        blocks = materialize(table_blocks(pick_by_id(files, due, "file_id"), self._cutting), "csv-blocks")
+        try:
+            receipts = materialize(write_typed_tables(typed_parts(blocks, self._part_bytes), str(folder)), "receipts")
+        except Exception:
+            folder.remove()
+            raise
+
+        converted = _verified_outcomes(due, _tally(blocks), receipts, folder).select(self.ledger.columns)
+        skipped = plan.where(action == "skipped").withColumns({c: F.col("before")[c] for c in _OUTCOME_COLUMNS})
+        seen, outcomes = Observation(), converted.union(skipped.select(self.ledger.columns))
+        counts = F.count_if(write_failed).alias("failed"), F.count_if(action == "changed").alias("changed")
+        self.ledger.record(outcomes.observe(seen, *counts))
+
+        if seen.get.get("failed"):
+            failed = self.ledger.read().where(write_failed).select(F.col("file_id").alias("owner"))
+            discard_parts(receipts.join(failed, "owner", "left_semi"), folder)
+        if seen.get.get("changed"):
+            self.retired.append(plan.where(action == "changed").select("url", "before.parquet_path"))
+
+
+def _id_ranges(due: DataFrame, n_ranges: int) -> list[Column]:
+    """Ranges that cover all ids and share out the due ones evenly. A table of payloads can skip row groups by them."""
+    if n_ranges <= 1:
+        return [F.lit(True)]
+    file_id, shares = F.col("file_id"), [number / n_ranges for number in range(1, n_ranges)]
+    ends = sorted(set(due.agg(F.percentile_approx(file_id, shares)).first()[0]))
+    inner = [(file_id > low) & (file_id <= high) for low, high in pairwise(ends)]
+    return [file_id <= ends[0], *inner, file_id > ends[-1]]
+
+
+def _intake(files: DataFrame) -> DataFrame:
+    """What is known of each URL's newest download before it is opened. Only a landed file's ``length`` is."""
+    sized = files if "length" in files.columns else files.withColumn("length", F.lit(None).cast("bigint"))
+    newest = greatest_per_key(sized, ["url"], ["file_id", "http_status", "length"])
+    return newest.withColumn("format", url_format(F.col("url")))
+
+
+def _with_early_digests(intake: DataFrame, files: DataFrame, may_skip: Column) -> DataFrame:
+    """Add ``bytes`` and ``sha256`` for the downloads that may never be cut. The others are hashed while they are."""
+    is_wanted = ~http_failed() & (may_skip | (F.col("format") == "UNKNOWN"))
+    intake, n_wanted = materialize_and_count(intake, "intake", only=is_wanted)
+    if not n_wanted:
+        return intake.withColumns({"bytes": F.lit(None).cast("bigint"), "sha256": F.lit(None).cast("string")})
+    prints = fingerprints(successful(pick_by_id(files, intake.where(is_wanted), "file_id")), ["file_id"])
+    return intake.join(prints.withColumnRenamed("n_bytes", "bytes"), "file_id", "left")
 
 
 def _tally(blocks: DataFrame) -> DataFrame:
     opens_source = F.col("entry_no").isNotNull() & (F.col("block_no") == 0)
-    is_headless = opens_source & F.col("column_names").isNull()
+    is_headless = opens_source & F.col("delimiter").isNull()
     return blocks.groupBy("file_id").agg(
         F.min("problem").alias("problem"),
-        F.min(F.when(is_headless, F.col("entry_name"))).alias("failed_entry"),
+        F.min("damaged_entry").alias("damaged_entry"),
+        F.min("sha256").alias("read_sha256"),
+        F.min(F.when(F.col("sha256").isNotNull(), F.col("n_bytes"))).alias("read_bytes"),
+        F.sort_array(F.collect_list(F.when(is_headless, F.col("entry_name")))).alias("failed_entries"),
         F.count_if(opens_source & ~is_headless).cast("int").alias("n_tables"),
         F.count_if(is_headless).cast("int").alias("n_failed"),
         F.sum("n_rows").alias("n_rows"),
@@ -143,7 +204,7 @@ def _tally(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _verified_outcomes(intake: DataFrame, tallies: DataFrame, receipts: DataFrame, run_folder: OwnFolder) -> DataFrame:
+def _verified_outcomes(intake: DataFrame, tallies: DataFrame, receipts: DataFrame, folder: OwnFolder) -> DataFrame:
     """The outcomes with ``parquet_path``, once every output is checked against its source's row count."""
     written = receipts.groupBy(F.col("owner").alias("file_id")).agg(
         F.sum(F.when(F.col("n_bytes") > 0, F.col("n_written"))).alias("n_written"), F.min("error").alias("error")
@@ -152,7 +213,7 @@ def _verified_outcomes(intake: DataFrame, tallies: DataFrame, receipts: DataFram
     verified = tallies.join(written, "file_id", "left").withColumn(
         "problem", F.when(F.col("error").isNotNull() | is_short, "write_failed").otherwise(F.col("problem"))
     )
-    output = F.concat(F.lit(f"{run_folder}/"), _download_folder())
+    output = F.concat(F.lit(f"{folder}/"), download_folder(".parquet"))
     return _outcomes(intake, verified).withColumns(
         {
             "parquet_path": F.when(F.col("status") == "converted", output).otherwise(""),
@@ -162,6 +223,7 @@ def _verified_outcomes(intake: DataFrame, tallies: DataFrame, receipts: DataFram
 
 
 def _outcomes(intake: DataFrame, tallies: DataFrame) -> DataFrame:
+    content = {"bytes": F.coalesce("read_bytes", "bytes"), "sha256": or_empty(F.coalesce("read_sha256", "sha256"))}
     first_reason = (
         F.when(http_failed(), "http_error")
         .when(F.col("bytes").isNull(), "not_landed")
@@ -170,42 +232,14 @@ def _outcomes(intake: DataFrame, tallies: DataFrame) -> DataFrame:
         .otherwise(or_empty("problem"))
     )
     reason = F.col("reason")
-    failed_entries = F.format_string("entries without a header: %d, such as %s", "n_failed", "failed_entry")
+    failed_entries = F.concat(F.lit("entries without a header: "), F.array_join("failed_entries", " | "))
     note = F.coalesce(
         F.when(reason == "http_error", F.format_string("HTTP %d", "http_status")),
+        F.concat(F.lit(f"{REASON_NOTES['bad_zip']}, as this entry is damaged: "), "damaged_entry"),
         *(F.when(reason == name, text) for name, text in REASON_NOTES.items()),
         F.when(F.col("n_failed") > 0, failed_entries),
     )
-    decided = intake.join(tallies, "file_id", "left").withColumn("reason", first_reason)
+    decided = intake.join(tallies, "file_id", "left").withColumns(content).withColumn("reason", first_reason)
     return decided.fillna(0, ["bytes", *_COUNTS]).withColumns(
-        {
-            "sha256": or_empty("sha256"),
-            "status": F.when(reason == "", "converted").otherwise("error"),
-            "note": or_empty(note),
-        }
+        {"status": F.when(reason == "", "converted").otherwise("error"), "note": or_empty(note)}
     )
-
-
-def _download_folder() -> Column:
-    """A CSV's table, or the folder of a ZIP's tables. The id keeps equal file names apart."""
-    url = F.col("url")
-    as_table = _numbered_name("file_id", table_stem(local_name(url)), ".parquet")
-    return F.when(url_format(url) == "CSV", as_table).otherwise(_numbered_name("file_id", local_name(url), ""))
-
-
-def _numbered_name(number: str, name: Column, extension: str) -> Column:
-    short_name = F.substring(name, 1, _PATH_NAME_LENGTH)
-    return F.concat(F.col(number).cast("string"), F.lit("-"), short_name, F.lit(extension))
-
-
-def _discard_parts(receipts: DataFrame, failed: DataFrame, run_folder: OwnFolder) -> None:
-    """Remove the parts that this run wrote for downloads that it could not finish."""
-    parts = receipts.where(F.col("error").isNull()).join(failed, F.col("owner") == F.col("file_id"), "left_semi")
-    expand_rows(parts, partial(_remove_part, str(run_folder)), ["path"], "removed string").count()
-
-
-def _remove_part(run_folder: str, path: str) -> Iterator[tuple]:
-    file_system, inner_path = task_file_system(f"{run_folder}/{path}")
-    with suppress(FileNotFoundError):
-        file_system.delete_file(inner_path)
-    yield (path,)

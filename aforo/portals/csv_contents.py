@@ -15,6 +15,7 @@ from aforo.operators.ranking import number_rows
 from aforo.portals.downloads import csv_blocks, newest_downloads, successful
 from aforo.sinks.formats import PARQUET
 from aforo.sources.csv_blocks import explode_records, is_overlong
+from aforo.sources.csv_text import Cutting
 from aforo.storage import materialize
 
 SOURCE_KEY = ["file_id", "entry_no"]
@@ -24,7 +25,7 @@ _SKETCH_BITS = 13
 
 def dialects(files: DataFrame) -> DataFrame:
     """Size, encoding, delimiter and column count of every source."""
-    sources = csv_blocks(newest_downloads(files), headers_only=True).where(F.col("problem").isNull())
+    sources = csv_blocks(newest_downloads(files), Cutting(headers_only=True)).where(F.col("problem").isNull())
     n_columns = F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns")
     return sources.select(*SOURCE_KEY, "n_bytes", "encoding", "has_bom", "delimiter", n_columns)
 
@@ -42,7 +43,7 @@ def quarantine_overlong(files: DataFrame, output_dir: str) -> DataFrame:
     return PARQUET.write(rejected, output_dir, "rejected_records")
 
 
-def table_blocks(downloads: DataFrame) -> DataFrame:
+def table_blocks(downloads: DataFrame, cutting: Cutting = Cutting()) -> DataFrame:
     """The blocks of the downloads' sources as pieces of tables.
 
     ``rows`` holds one value per column for each of the ``n_rows`` records that fit the header, and
@@ -52,22 +53,26 @@ def table_blocks(downloads: DataFrame) -> DataFrame:
     n_columns = F.size("header")
     split = F.transform("records", lambda record: split_fields(record, F.col("delimiter")))
     fitting = F.filter(split, lambda fields: F.size(fields) <= n_columns)
+    blocks = (
+        csv_blocks(downloads, cutting)
+        .withColumn("rows", computed_once(F.transform(fitting, lambda fields: padded_values(fields, n_columns))))
+        .withColumns({"column_names": column_names(F.col("header")), "n_rows": F.size("rows")})
+        .withColumn("n_rejected", F.size("records") - F.col("n_rows"))
+    )
+    return with_column_summaries(blocks).drop("header", "records", "records_before")
+
+
+def with_column_summaries(blocks: DataFrame) -> DataFrame:
+    """Add ``columns`` to blocks that have ``column_names`` and ``rows``: each column's kinds and count of values."""
 
     def summed_up(column: Column) -> Column:
         counted = column.withField("kinds", kinds_of(column["values"])).withField("n_values", F.size(column["values"]))
         return counted.dropFields("values")
 
-    return (
-        csv_blocks(downloads)
-        .withColumn("rows", computed_once(F.transform(fitting, lambda fields: padded_values(fields, n_columns))))
-        .withColumns({"column_names": column_names(F.col("header")), "n_rows": F.size("rows")})
-        .withColumn("n_rejected", F.size("records") - F.col("n_rows"))
-        .withColumn("columns", F.transform(_block_columns(), summed_up))
-        .drop("header", "records", "records_before")
-    )
+    return blocks.withColumn("columns", F.transform(block_columns(), summed_up))
 
 
-def _block_columns() -> Column:
+def block_columns() -> Column:
     """Each column of a block as ``column_no``, ``column_name`` and its non-null ``values``."""
 
     def column(name: Column, index: Column) -> Column:
@@ -96,11 +101,9 @@ def column_types(files: DataFrame) -> DataFrame:
     return columns.select(*SOURCE_KEY, "column_no", "column_name", "data_type", "n_values", "n_nulls")
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
-    """The columns that appear, vanish or change type between successive good downloads of a CSV."""
-    columns = column_kinds(table_blocks(successful(files, "CSV")), "url").groupBy("url", "file_id")
-    schemas = materialize(columns.agg(F.collect_list(F.struct("column_name", "data_type")).alias("columns")), "schemas")
-    editions = number_rows(schemas, "url", F.col("file_id"), F.shiftright("file_id", 16), "edition")
+def successive_editions(downloads: DataFrame) -> DataFrame:
+    """Pair each ``url``'s downloads in order of id, as ``old`` and ``new``, each of ``file_id`` and ``columns``."""
+    editions = number_rows(downloads, "url", F.col("file_id"), F.shiftright("file_id", 16), "edition")
 
     # Each edition is the new side of its own comparison and the old side of the next.
     is_new = F.col("step") == 0
@@ -109,6 +112,14 @@ def schema_drift(files: DataFrame) -> DataFrame:
         F.max(F.when(is_new, F.struct("file_id", "columns"))).alias("new"),
         F.max(F.when(~is_new, F.struct("file_id", "columns"))).alias("old"),
     )
+    return pairs.select("url", "old", "new").dropna()
+
+
+def schema_drift(files: DataFrame) -> DataFrame:
+    """The columns that appear, vanish or change type between successive good downloads of a CSV."""
+    columns = column_kinds(table_blocks(successful(files, "CSV")), "url").groupBy("url", "file_id")
+    schemas = materialize(columns.agg(F.collect_list(F.struct("column_name", "data_type")).alias("columns")), "schemas")
+    pairs = successive_editions(schemas)
 
     def type_in(side: str) -> Column:
         place = F.array_position(f"{side}.columns.column_name", F.col("column_name")).cast("int")
@@ -141,7 +152,7 @@ def guide_audit(files: DataFrame) -> DataFrame:
     def is_numeric(value: Column) -> Column:
         return matches(value, r"[+-]?\d++(?:[.,]\d++)?")
 
-    pieces = table_blocks(newest_downloads(files)).select(*source, F.inline(_block_columns()))
+    pieces = table_blocks(newest_downloads(files)).select(*source, F.inline(block_columns()))
     columns = pieces.withColumn("values", F.array_distinct("values")).groupBy(*source, "column_no").agg(
         any_value(lambda value: value.contains("/") & value.rlike(r"\A\d\d?/\d\d?/\d{4}")).alias("has_local_date"),
         (any_value(is_numeric) & any_value(lambda value: ~is_numeric(value))).alias("is_mixed"),
@@ -158,7 +169,7 @@ def guide_audit(files: DataFrame) -> DataFrame:
 
 def column_cardinality(files: DataFrame) -> DataFrame:
     """Per column name across all sources, the number of values and an estimate of the distinct ones."""
-    pieces = table_blocks(newest_downloads(files)).select(*SOURCE_KEY, F.inline(_block_columns()))
+    pieces = table_blocks(newest_downloads(files)).select(*SOURCE_KEY, F.inline(block_columns()))
     distinct = F.posexplode(F.array_distinct("values")).alias("index", "value")
     values = pieces.withColumn("n_values", F.size("values")).select("column_name", *SOURCE_KEY, "n_values", distinct)
     per_source = values.groupBy("column_name", *SOURCE_KEY).agg(

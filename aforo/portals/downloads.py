@@ -1,16 +1,20 @@
 """What was downloaded: names, archive contents, copies and dead links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.urls import RESOURCE_FORMATS, entry_stem, local_name, table_stem, url_format
 from aforo.operators.joins import lookup_join
 from aforo.operators.latest import greatest_per_key, newest_fetches
 from aforo.sources.archives import read_entries
-from aforo.sources.content import fingerprints, has_content, http_failed
+from aforo.sources.content import content_bytes, fingerprints, has_content, http_failed
 from aforo.sources.csv_blocks import read_csv_blocks
+from aforo.sources.csv_text import Cutting
 from aforo.storage import materialize
 
+# Names in output paths are cut to this many characters, so that any script fits 255 bytes.
+_PATH_NAME_LENGTH = 50
+
 
 def newest_downloads(files: DataFrame) -> DataFrame:
     """Each URL's last download, good or bad; an older one never stands in for it."""
@@ -23,11 +27,29 @@ def successful(downloads: DataFrame, *formats: str) -> DataFrame:
     return landed.where(url_format(F.col("url")).isin(*formats)) if formats else landed
 
 
-def csv_blocks(downloads: DataFrame, headers_only: bool = False) -> DataFrame:
+def csv_blocks(downloads: DataFrame, cutting: Cutting = Cutting()) -> DataFrame:
     """The blocks of every CSV source among the downloads, loose (``entry_no`` 0) or inside a ZIP."""
     is_zip = url_format(F.col("url")) == "ZIP"
-    files = successful(downloads, *RESOURCE_FORMATS)
-    return read_csv_blocks(files, ["file_id", "url"], is_zip, headers_only=headers_only)
+    return read_csv_blocks(successful(downloads, *RESOURCE_FORMATS), ["file_id", "url"], is_zip, cutting)
+
+
+def numbered_name(number: str, name: Column, extension: str) -> Column:
+    """A file name that the column ``number`` keeps apart from equal ones."""
+    short_name = F.substring(name, 1, _PATH_NAME_LENGTH)
+    return F.concat(F.col(number).cast("string"), F.lit("-"), short_name, F.lit(extension))
+
+
+def download_folder(extension: str) -> Column:
+    """Where a loose CSV's table goes, or the tables of a ZIP."""
+    url = F.col("url")
+    as_table = numbered_name("file_id", table_stem(local_name(url)), extension)
+    return F.when(url_format(url) == "CSV", as_table).otherwise(numbered_name("file_id", local_name(url), ""))
+
+
+def source_folder(extension: str) -> Column:
+    """Where the table of a CSV source goes, loose or zipped."""
+    entry_folder = numbered_name("entry_no", entry_stem(F.col("entry_name")), extension)
+    return F.concat_ws("/", download_folder(extension), entry_folder)
 
 
 def output_names(files: DataFrame) -> DataFrame:
@@ -73,7 +95,7 @@ def broken_links(anchors: DataFrame, files: DataFrame) -> DataFrame:
         F.count_distinct("page_url").alias("n_pages"),
         F.min("page_url").alias("first_page_url"),
     )
-    sized = files.withColumn("n_bytes", F.octet_length("payload"))
+    sized = files.withColumn("n_bytes", content_bytes(files))
     newest = greatest_per_key(sized, ["url"], ["file_id", "http_status", "n_bytes"])
     problem = (
         F.when(F.col("file_id").isNull(), "never_fetched")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.errors import NothingToLoad
-from aforo.functions.urls import authority, local_name, url_path
-from aforo.operators.joins import pick_by_id
+from aforo.functions.urls import authority, local_name, url_path, without_fragment
+from aforo.operators.joins import lookup_join, pick_by_id
+from aforo.operators.latest import greatest_per_key
 from aforo.portals.conversion import REASON_NOTES, Converter, assess
 from aforo.portals.csv_contents import guide_audit
 from aforo.portals.discovery import Discovery
 from aforo.sinks.formats import CSV
-from aforo.sources.landing import is_table, read_landed
+from aforo.sources.landing import has_manifest, is_table, read_landed
 from aforo.sources.tables import DOWNLOADS
 from aforo.storage import Location, materialize
 
@@ -36,6 +37,8 @@ def convert_portals(
 ) -> DataFrame:
     """Convert what the portals publish, write ``inventory.csv`` and return its rows.
 
+    The portals for which nothing was found are listed in ``portals_without_resources.csv``.
+
     ``downloads_location`` is a Parquet table of downloads or a folder of landed files. A resource that
     fails becomes an error row; :class:`NothingToLoad` is raised only if no portal has any resource.
     """
@@ -43,6 +46,7 @@ def convert_portals(
     if resources.isEmpty():
         raise NothingToLoad("no CSV or ZIP resource was found; check the catalogs and start URLs")
     discovery.log_fruitless_portals()
+    CSV.write(discovery.fruitless_portals(), output_dir, "portals_without_resources.csv")
 
     downloads = _downloads_of(resources.select("url").distinct(), downloads_location)
     ledger = Converter(resources.sparkSession, output_dir).run(downloads, overwrite)
@@ -101,12 +105,25 @@ def _downloads_of(urls: DataFrame, location: str) -> DataFrame:
     if is_table(location):
         row_address = F.concat(F.lit(f"{root}#file_id="), F.col("file_id").cast("string"))
         return _newest_of(DOWNLOADS.read(spark, location), urls).withColumn("local_path", row_address)
+    landed = read_landed(spark, DOWNLOADS, location)
+    if not has_manifest(spark, location):
+        landed = materialize(_with_mirrored_urls(landed, urls, root), "mirrored")
+    return _newest_of(landed, urls).withColumn("local_path", F.col("path"))
+
 
-    # In a folder, a URL's file lies under its host and path, as mirroring tools leave it, or directly
-    # under its safe name. A name that several URLs lay claim to identifies none of them.
+def _with_mirrored_urls(landed: DataFrame, urls: DataFrame, root: str) -> DataFrame:
+    """Find each URL's files in a folder without a manifest.
+
+    They lie under its host, path and query, as mirroring tools leave them; failing that under its host and path, or
+    directly under its safe name. A name belongs to the URL that it fits best, and to none if several fit it alike.
+    """
     url = F.col("url")
-    names = F.array(F.concat(authority(url), url_path(url)), local_name(url))
-    claims = urls.select(url, F.explode(names).alias("name")).groupBy(F.concat(F.lit(f"{root}/"), "name").alias("path"))
-    sole_claims = claims.agg(F.min(url).alias("url"), F.count("*").alias("n_claims")).where(F.col("n_claims") == 1)
-    landed = read_landed(spark, DOWNLOADS, location).drop("url").join(sole_claims.drop("n_claims"), "path")
-    return landed.withColumn("local_path", F.col("path"))
+    place = F.concat(authority(url), url_path(url))
+    query = F.regexp_extract(without_fragment(url), r"(?s)\?.*", 0)
+    names = F.posexplode(F.array(F.concat(place, query), place, local_name(url))).alias("looseness", "name")
+    landed = landed.withColumnRenamed("url", "name")
+    claims = urls.select(url, names).withColumn("name", F.concat(F.lit(f"{root}/"), "name"))
+    rivals = claims.groupBy("name", "looseness").agg(F.min(url).alias("url"), F.count("*").alias("n_urls"))
+    best = greatest_per_key(rivals.withColumn("fit", -F.col("looseness")), ["name"], ["fit", "n_urls", "url"])
+    owned = best.where(F.col("n_urls") == 1).join(landed.select("name").distinct(), "name", "left_semi")
+    return lookup_join(landed, greatest_per_key(owned, ["url"], ["fit", "name"]), ["name"], "inner").drop("name", "fit")

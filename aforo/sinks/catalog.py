@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aforo.errors import JobError, MissingInput
-from aforo.storage import Location
+from aforo.storage import Location, unique_name
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -19,6 +19,14 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_lasting_view(spark: SparkSession, name: str, statement: str, tables: dict[str, str]) -> None:
+    """Create or replace a view that lasts as long as the catalog. ``tables`` fill the statement's ``{fields}``."""
+    query = statement.format(**{field: _quoted(table) for field, table in tables.items()})
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {query}")
+    # A view of the session's own would hide it.
+    spark.catalog.dropTempView(name)
+
+
 @contextmanager
 def temporary_views(views: dict[str, DataFrame]) -> Iterator[None]:
     """Publish views for the length of a block. DataFrames built on them stay usable afterwards."""
@@ -31,6 +39,18 @@ def temporary_views(views: dict[str, DataFrame]) -> Iterator[None]:
             rows.sparkSession.catalog.dropTempView(name)
 
 
+def new_database(spark: SparkSession, location: str) -> str:
+    """Create a database with a name that no other run will choose, and return that."""
+    database = f"aforo_{unique_name()}"
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", {"name": database, "path": location})
+    return database
+
+
+def qualified(database: str | None, name: str) -> str:
+    """A table's or view's name in ``database``, by default the current one."""
+    return f"{database}.{name}" if database else name
+
+
 def publish_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
 ) -> DataFrame:
@@ -81,6 +101,10 @@ def _create(spark: SparkSession, name: str, path: str, schema: StructType, parti
         spark.catalog.recoverPartitions(name)
 
 
+def _quoted(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def _outgoing_name(name: str) -> str:
     return f"{name}__outgoing"
 

@@ -1,7 +1,9 @@
-"""Laying rows out by time, so that a range query reads only the files and row groups it needs.
+"""Laying rows out by time, so that a range query reads only the files, row groups and pages it needs.
 
-Spark does not compare Parquet statistics with filters on zone-less timestamps, but it does for dates.
-Time-ordered tables therefore carry the day of their time as well, and :func:`since` filters on both.
+Spark does not compare Parquet statistics with filters on zone-less timestamps, but it does for whole numbers. So a
+time-ordered table carries its time's minute as a number too, and perhaps its day as a partition. These guide columns
+are named after the time, as in ``ts__minute``, and marked by a comment. :func:`within` filters on them as well, and
+never on a column that lacks the mark.
 """
 
 from datetime import datetime
@@ -10,7 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAY_COLUMN = "dia"
+from aforo.errors import JobError
+from aforo.functions.times import span_number
+
+_MARK = "minutes since 1970, for skipping data"
 
 
 class TimeProfile(NamedTuple):
@@ -21,9 +26,27 @@ class TimeProfile(NamedTuple):
     ts_max: datetime | None
 
 
-def with_day(rows: DataFrame, time: str) -> DataFrame:
-    """Add the calendar day of ``time``, by which scans can skip row groups."""
-    return rows.withColumn(DAY_COLUMN, F.to_date(time))
+def minute_column(time: str) -> str:
+    return f"{time}__minute"
+
+
+def day_column(time: str) -> str:
+    return f"{time}__day"
+
+
+def minute_definition(time: str) -> str:
+    """The minute column as part of a schema."""
+    return f"{minute_column(time)} bigint COMMENT '{_MARK}'"
+
+
+def with_minute(rows: DataFrame, time: str) -> DataFrame:
+    """Add or renew the minute of ``time``. Raises :class:`JobError` if the input uses a guide column's name."""
+    taken = {minute_column(time), day_column(time)} & set(rows.columns)
+    if taken and not _is_guided(rows, time):
+        raise JobError(f"the column name {min(taken)} is reserved for tables that are stored in time order")
+    return rows.withColumn(minute_column(time), span_number(F.col(time), 1)).withMetadata(
+        minute_column(time), {"comment": _MARK}
+    )
 
 
 def in_time_order(rows: DataFrame, time: str, *outer_keys: str) -> DataFrame:
@@ -31,14 +54,23 @@ def in_time_order(rows: DataFrame, time: str, *outer_keys: str) -> DataFrame:
     order = [*outer_keys, F.col(time).asc_nulls_last()]
     # The hash lets one crowded instant, or a mass of null times, spread over several files.
     ranged = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
-    return with_day(ranged, time).sortWithinPartitions(*order)
+    return with_minute(ranged, time).sortWithinPartitions(*order)
+
+
+def write_by_day(rows: DataFrame, time: str, path: str) -> None:
+    """Write Parquet with a folder for each day and every file in time order, without a shuffle."""
+    dated = with_minute(rows, time).withColumn(day_column(time), F.to_date(time))
+    dated.sortWithinPartitions(day_column(time), time).write.parquet(path, partitionBy=day_column(time))
 
 
-def since(rows: DataFrame, time: str, start: Column) -> DataFrame:
-    """The rows whose time is at or after ``start``."""
-    if DAY_COLUMN in rows.columns:
-        rows = rows.where(F.col(DAY_COLUMN) >= F.to_date(start))
-    return rows.where(F.col(time) >= start)
+def within(rows: DataFrame, time: str, start: Column, end: Column | None = None) -> DataFrame:
+    """The rows whose time is at or after ``start``, and before ``end`` if there is one."""
+    guides = {minute_column(time): lambda moment: span_number(moment, 1), day_column(time): F.to_date}
+    for name in guides.keys() & rows.columns if _is_guided(rows, time) else ():
+        rows = rows.where(F.col(name) >= guides[name](start))
+        rows = rows if end is None else rows.where(F.col(name) <= guides[name](end))
+    rows = rows.where(F.col(time) >= start)
+    return rows if end is None else rows.where(F.col(time) < end)
 
 
 def profile_columns(time: str) -> list[Column]:
@@ -46,6 +78,6 @@ def profile_columns(time: str) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.min(time).alias("ts_min"), F.max(time).alias("ts_max")]
 
 
-def time_profile(rows: DataFrame, time: str) -> TimeProfile:
-    """Compute the :class:`TimeProfile` of a whole table."""
-    return TimeProfile(*rows.agg(*profile_columns(time)).first())
+def _is_guided(rows: DataFrame, time: str) -> bool:
+    name = minute_column(time)
+    return name in rows.columns and rows.schema[name].metadata.get("comment") == _MARK

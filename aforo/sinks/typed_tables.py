@@ -1,10 +1,13 @@
-"""Writing any number of Parquet tables, each with its own schema, in one Spark job.
+"""Writing any number of Parquet or CSV tables, each with its own schema, in one Spark job.
 
 Spark's writer takes one schema per job, and a portal has nearly as many schemas as files. So Spark
 deals the blocks of text values out into parts of bounded size, and each task writes its parts with Arrow.
 A part has a fixed name and appears by renaming, which makes retried and speculative tasks harmless.
 """
 
+import errno
+import io
+import time
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import groupby
@@ -13,15 +16,24 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.operators.expand import expand_rows
 from aforo.operators.partitions import deal
-from aforo.storage import task_file_system, unique_name
+from aforo.sources.content import open_content
+from aforo.sources.csv_text import BLOCK_CHARACTERS, record_batches
+from aforo.storage import OwnFolder, task_file_system, unique_name
 
 # How much CSV text goes into one Parquet file, and so into a task's memory at a time.
 PART_BYTES = 64 << 20
 
+# Seconds to wait before each new try after a fault of the storage. If all fail, so does the task.
+_RETRY_WAITS = (0.5, 3)
+# Faults that come from the file's own name or size, and would come again.
+_LASTING_FAULTS = (errno.ENAMETOOLONG, errno.EILSEQ, errno.EINVAL, errno.EFBIG)
+
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 _RECEIPT_SCHEMA = "owner bigint, path string, n_written bigint, n_bytes bigint, error string"
 _RECEIPT = pa.schema(
@@ -32,12 +44,15 @@ _RECEIPT = pa.schema(
 def write_typed_tables(blocks: DataFrame, root: str) -> DataFrame:
     """Plan the writing of tables below ``root``. It happens when the returned receipts are computed.
 
-    ``blocks`` has ``table`` (a relative folder), ``part_no``, ``block_no``, ``column_names``,
-    ``data_types``, ``rows`` (arrays of one text per column) and an ``owner`` id to tag receipts with.
-    A part's receipt has its relative ``path``, and either the row count and size read back from the
-    file or the ``error`` that kept it from being written.
+    ``blocks`` has ``table`` (a relative folder, written as CSV if it ends in '.csv'), ``part_no``, ``block_no``,
+    ``rows`` (arrays of one text per column) and an ``owner`` id to tag receipts with. ``column_names`` and
+    ``data_types`` are taken from a part's first block, which need not have rows.
+
+    A part's receipt has its relative ``path``, and either the row count and size read back from the file or the
+    ``error`` that would keep it from ever being written. A storage that stays out of order fails the job instead.
     """
-    path = F.format_string("%s/part-%05d.snappy.parquet", "table", "part_no").alias("path")
+    extension = F.when(F.col("table").endswith(".csv"), "csv").otherwise("snappy.parquet")
+    path = F.format_string("%s/part-%05d.%s", "table", "part_no", extension).alias("path")
     parts = deal(blocks, "table", "part_no").select(path, "owner", "block_no", "column_names", "data_types", "rows")
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +81,19 @@ def write_file(path: str, write: Callable[[pa.NativeFile], object]) -> None:
         raise
 
 
+def discard_parts(receipts: DataFrame, own_folder: OwnFolder) -> None:
+    """Remove the parts with these receipts, which this run wrote for tables that it could not finish."""
+    root = str(own_folder)
+
+    def remove(path: str) -> Iterator[tuple]:
+        file_system, inner_path = task_file_system(f"{root}/{path}")
+        with suppress(FileNotFoundError):
+            file_system.delete_file(inner_path)
+        yield (path,)
+
+    expand_rows(receipts.where(F.col("error").isNull()), remove, ["path"], "removed string").count()
+
+
 def _slices_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         start = 0
@@ -77,14 +105,36 @@ def _slices_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa
 
 def _write_part(root: str, path: str, blocks: pa.Table) -> dict:
     receipt = {"owner": blocks["owner"][0].as_py(), "path": path}
-    try:
-        table = _typed_table(blocks)
-        write_file(f"{root}/{path}", lambda sink: pq.write_table(table, sink, compression="snappy"))
-        file_system, inner_path = task_file_system(f"{root}/{path}")
-        with file_system.open_input_file(inner_path) as written:
-            return {**receipt, "n_written": pq.read_metadata(written).num_rows, "n_bytes": written.size()}
-    except (pa.ArrowInvalid, pa.ArrowCapacityError, OSError) as error:
-        return {**receipt, "error": f"{type(error).__name__}: {error}"}
+    store = _store_csv if path.endswith(".csv") else _store_parquet
+    waits = list(_RETRY_WAITS)
+    while True:
+        try:
+            n_written, n_bytes = store(f"{root}/{path}", blocks)
+            return {**receipt, "n_written": n_written, "n_bytes": n_bytes}
+        except (pa.ArrowInvalid, pa.ArrowCapacityError, OSError) as error:
+            if not isinstance(error, OSError) or error.errno in _LASTING_FAULTS:
+                return {**receipt, "error": f"{type(error).__name__}: {error}"}
+            if not waits:
+                raise
+            time.sleep(waits.pop(0))
+
+
+def _store_parquet(path: str, blocks: pa.Table) -> tuple[int, int]:
+    table = _typed_table(blocks)
+    write_file(path, lambda sink: pq.write_table(table, sink, compression="snappy"))
+    with open_content(None, path) as written:
+        return pq.read_metadata(written).num_rows, written.size()
+
+
+def _store_csv(path: str, blocks: pa.Table) -> tuple[int, int]:
+    """Texts are quoted and nulls empty. A lone null would be an empty line, which readers skip, so it is quoted too."""
+    rows, names = pc.list_flatten(blocks["rows"]), blocks["column_names"][0].as_py()
+    columns = [pc.list_element(rows, index) for index in range(len(names))]
+    table = pa.table(columns if len(columns) > 1 else [columns[0].fill_null("")], names)
+    write_file(path, lambda sink: arrow_csv.write_csv(table, sink))
+    with open_content(None, path) as written:
+        n_bytes, text = written.size(), io.TextIOWrapper(written, "utf-8", newline="\n")
+        return sum(map(len, record_batches(text, ",", BLOCK_CHARACTERS))) - 1, n_bytes
 
 
 def _typed_table(blocks: pa.Table) -> pa.Table:

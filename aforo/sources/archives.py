@@ -1,10 +1,11 @@
 """ZIP archives, for which Spark has no reader."""
 
+import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
@@ -20,6 +21,10 @@ _BZIP2_DAMAGE = "Invalid data stream"
 _EMPTY_ARCHIVE = b"PK\x05\x06" + bytes(18)
 
 
+class DamagedArchive(Exception):
+    """An archive cannot be read. The argument names the entry at fault, or is None for the archive's directory."""
+
+
 class Entry(NamedTuple):
     """A file inside an archive, numbered from 1, or a loose file, numbered 0."""
 
@@ -33,32 +38,33 @@ class Entry(NamedTuple):
         return self.name is None or self.name.lower().endswith(".csv")
 
 
-def checked_entries(stream: BinaryIO) -> list[Entry] | None:
-    """An archive's entries in stored order, or None unless all of them unpack with the right checksum."""
-    if stream.read(len(_EMPTY_ARCHIVE) + 1) == _EMPTY_ARCHIVE:
-        return []
-    try:
-        archive = zipfile.ZipFile(stream)
-        entries = []
-        for number, member in enumerate(archive.infolist(), 1):
-            with archive.open(member) as content:
-                entries.append(Entry(number, member.filename, inspect(content), partial(archive.open, member)))
-    except _DAMAGE:
-        return None
-    except OSError as error:
-        if str(error) != _BZIP2_DAMAGE:
-            raise
-        return None
-    return entries
+def open_archive(stream: BinaryIO) -> zipfile.ZipFile:
+    """An archive whose directory can be read."""
+    is_empty = stream.read(len(_EMPTY_ARCHIVE) + 1) == _EMPTY_ARCHIVE
+    with _noticing_damage(None):
+        return zipfile.ZipFile(io.BytesIO(_EMPTY_ARCHIVE) if is_empty else stream)
+
+
+def checked_entry(archive: zipfile.ZipFile, number: int) -> Entry:
+    """An entry that unpacks with the right checksum."""
+    member = archive.infolist()[number - 1]
+    with _noticing_damage(member.filename), archive.open(member) as content:
+        return Entry(number, member.filename, inspect(content), partial(archive.open, member))
+
+
+def checked_entries(stream: BinaryIO) -> list[Entry]:
+    """An archive's entries in stored order. Raises :class:`DamagedArchive` unless all of them are sound."""
+    archive = open_archive(stream)
+    return [checked_entry(archive, number) for number in range(1, len(archive.infolist()) + 1)]
 
 
 @contextmanager
-def open_csv_sources(payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[list[Entry] | None]:
-    """The CSV entries of an archive, None if it is unreadable, or a loose file as its own only entry."""
+def open_csv_sources(payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[list[Entry]]:
+    """The CSV entries of a sound archive, or a loose file as its own only entry."""
     reopen = partial(open_content, payload, path)
     with reopen() as stream:
         entries = checked_entries(stream) if is_zip else [Entry(0, None, inspect(stream), reopen)]
-        yield entries and [entry for entry in entries if entry.is_csv]
+        yield [entry for entry in entries if entry.is_csv]
 
 
 def read_entries(archives: DataFrame, keep: list[str]) -> DataFrame:
@@ -68,6 +74,18 @@ def read_entries(archives: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _entry_rows(payload: bytes | None, path: str | None) -> Iterator[tuple]:
-    with open_content(payload, path) as stream:
-        for entry in checked_entries(stream) or ():
+    with suppress(DamagedArchive), open_content(payload, path) as stream:
+        for entry in checked_entries(stream):
             yield entry.number, entry.name, entry.facts.n_bytes, entry.facts.sha256, entry.is_csv
+
+
+@contextmanager
+def _noticing_damage(entry_name: str | None) -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise DamagedArchive(entry_name) from error
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise
+        raise DamagedArchive(entry_name) from error

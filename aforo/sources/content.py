@@ -42,6 +42,11 @@ def has_content(files: DataFrame) -> Column:
     return F.col("payload" if "payload" in files.columns else "path").isNotNull()
 
 
+def content_bytes(files: DataFrame) -> Column:
+    """The size of what a fetch left behind; null if nothing."""
+    return F.octet_length("payload").cast("bigint") if "payload" in files.columns else F.col("length")
+
+
 def for_parsing(documents: DataFrame, id_column: str) -> DataFrame:
     """Give every core some documents. They compress so well that one row group can be minutes of work."""
     return widen(documents, id_column, split_bytes=ROW_GROUP_BYTES)
@@ -101,8 +106,7 @@ def fingerprints(files: DataFrame, keep: list[str]) -> DataFrame:
     """``n_bytes`` and ``sha256`` of every file that has content."""
     files = files.where(has_content(files))
     if "payload" in files.columns:
-        n_bytes = F.octet_length("payload").cast("bigint")
-        return files.select(*keep, n_bytes.alias("n_bytes"), F.sha2("payload", 256).alias("sha256"))
+        return files.select(*keep, content_bytes(files).alias("n_bytes"), F.sha2("payload", 256).alias("sha256"))
     return expand_files(files, _fingerprint, "n_bytes bigint, sha256 string", keep)
 
 

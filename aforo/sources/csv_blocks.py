@@ -3,11 +3,11 @@
 Spark's CSV reader takes one dialect per job and cannot see into a ZIP, which for an open-data portal
 means one job per file. Here a single job streams through all files and only unzips, decodes and cuts the
 text where records end. The blocks are then shuffled, so that splitting fields, typing and writing use the
-whole cluster even if one file holds most of the data. A large loose file in a landing folder is not even
-read by one task, but by byte ranges.
+whole cluster even if one file holds most of the data. A large file in a landing folder is not even read by
+one task, but by byte ranges or, if it is an archive, by shares of its entries.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,41 +16,25 @@ from pyspark.sql import functions as F
 from aforo.functions.csv_fields import split_fields
 from aforo.operators.columns import computed_once
 from aforo.operators.partitions import spread
-from aforo.sources import csv_text
-from aforo.sources.archives import open_csv_sources
-from aforo.sources.content import as_text, expand_files
-from aforo.sources.csv_ranges import RANGE_BYTES, find_ranges, range_blocks
-from aforo.sources.csv_text import Block
-
-
-def read_csv_blocks(
-    files: DataFrame,
-    keep: list[str],
-    is_zip: Column,
-    choose_delimiter: Callable[[str], str] = csv_text.most_frequent_delimiter,
-    first_entry_only: bool = False,
-    headers_only: bool = False,
-    block_characters: int = csv_text.BLOCK_CHARACTERS,
-    range_bytes: int = RANGE_BYTES,
-) -> DataFrame:
+from aforo.sources.archives import DamagedArchive, open_csv_sources
+from aforo.sources.content import expand_files, inspect, open_content
+from aforo.sources.csv_ranges import find_ranges, range_blocks
+from aforo.sources.csv_text import BLOCK_SCHEMA, Block, Cutting, entry_blocks
+from aforo.sources.zip_shares import shared_out_blocks
+
+
+def read_csv_blocks(files: DataFrame, keep: list[str], is_zip: Column, cutting: Cutting = Cutting()) -> DataFrame:
     """The ``keep`` columns, led by the file's id, and the fields of :class:`Block` for files with content.
 
     ``header`` comes back as an array of fields, null for a source without one. An archive that yields
     no source gives one row whose ``problem`` is 'bad_zip' or 'no_csv'.
     """
-
-    def blocks_of(whole_files: DataFrame) -> DataFrame:
-        cut = partial(_file_blocks, choose_delimiter, first_entry_only, headers_only, block_characters)
-        blocks = expand_files(whole_files, cut, csv_text.BLOCK_SCHEMA, keep, [is_zip], Block.n_characters)
-        return blocks if headers_only else spread(blocks, keep[0], "entry_no", "block_no")
-
-    if headers_only or "payload" in files.columns:
-        blocks = blocks_of(files)
+    is_large = F.coalesce(F.col("length") > cutting.range_bytes, F.lit(False))
+    if cutting.headers_only or "payload" in files.columns or files.where(is_large).isEmpty():
+        blocks = _whole_file_blocks(files, keep, is_zip, cutting)
     else:
-        large = files.where(~is_zip & (F.col("length") > range_bytes))
-        ranges = find_ranges(large, keep, choose_delimiter, range_bytes)
-        others = files.join(ranges.select(keep[0]).distinct(), keep[0], "left_anti")
-        blocks = blocks_of(others).union(range_blocks(ranges, keep, choose_delimiter, block_characters))
+        small = _whole_file_blocks(files.where(~is_large), keep, is_zip, cutting)
+        blocks = small.union(_large_file_blocks(files.where(is_large), keep, is_zip, cutting))
     return blocks.withColumn("header", split_fields(F.col("header"), F.col("delimiter")))
 
 
@@ -87,24 +71,45 @@ def first_heading(*candidates: str) -> Column:
     return F.get(F.array_intersect(F.lit(list(candidates)), "header"), 0)
 
 
-def _file_blocks(
-    choose_delimiter: Callable[[str], str],
-    first_entry_only: bool,
-    headers_only: bool,
-    block_characters: int,
-    payload: bytes | None,
-    path: str | None,
-    is_zip: bool,
-) -> Iterator[Block]:
-    with open_csv_sources(payload, path, is_zip) as entries:
-        if not entries:
-            yield Block(problem="bad_zip" if entries is None else "no_csv")
-            return
-        for entry in entries[:1] if first_entry_only else entries:
-            head = csv_text.header_block(entry, choose_delimiter)
-            if headers_only or head.header is None:
-                yield head
-                continue
-            with as_text(entry.open(), entry.facts) as text:
-                batches = csv_text.record_batches(text, head.delimiter, block_characters)
-                yield from csv_text.numbered_blocks(head, batches)
+def _whole_file_blocks(files: DataFrame, keep: list[str], is_zip: Column, cutting: Cutting) -> DataFrame:
+    blocks = expand_files(files, partial(_cut_file, cutting), BLOCK_SCHEMA, keep, [is_zip], Block.n_characters)
+    return spread(blocks, keep[0], "entry_no", "block_no") if cutting.spread and not cutting.headers_only else blocks
+
+
+def _large_file_blocks(files: DataFrame, keep: list[str], is_zip: Column, cutting: Cutting) -> DataFrame:
+    loose = files.where(~is_zip)
+    ranges = find_ranges(loose, keep, cutting.choose_delimiter, cutting.range_bytes)
+    if cutting.detect_charset:
+        # A character set is guessed from the whole file.
+        ranges = ranges.where(F.col("encoding") == "utf-8")
+    undivided = loose.join(ranges.select(keep[0]).distinct(), keep[0], "left_anti")
+    blocks = (
+        range_blocks(ranges, keep, cutting.choose_delimiter, cutting.block_characters)
+        .union(_whole_file_blocks(undivided, keep, is_zip, cutting._replace(spread=True, with_digests=False)))
+        .union(shared_out_blocks(files.where(is_zip), keep, cutting))
+    )
+    return blocks.union(expand_files(files, _digest_row, BLOCK_SCHEMA, keep)) if cutting.with_digests else blocks
+
+
+def _cut_file(cutting: Cutting, payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[Block]:
+    if path is not None:
+        # A small file is fetched once, however often it is read.
+        with open_content(None, path) as stream:
+            if stream.size() <= cutting.range_bytes:
+                payload, path = stream.read(), None
+    if cutting.with_digests:
+        yield from _digest_row(payload, path)
+    try:
+        with open_csv_sources(payload, path, is_zip) as entries:
+            if not entries:
+                yield Block(problem="no_csv")
+            for entry in entries[:1] if cutting.first_entry_only else entries:
+                yield from entry_blocks(entry, cutting)
+    except DamagedArchive as damage:
+        yield Block(problem="bad_zip", damaged_entry=damage.args[0])
+
+
+def _digest_row(payload: bytes | None, path: str | None) -> Iterator[Block]:
+    with open_content(payload, path) as stream:
+        facts = inspect(stream)
+    yield Block(n_bytes=facts.n_bytes, sha256=facts.sha256)

@@ -19,8 +19,6 @@ from aforo.sources.content import ContentFacts, inspect, open_content
 from aforo.sources.csv_text import BLOCK_SCHEMA, Block, header_block, numbered_blocks, record_batches, record_pattern
 from aforo.storage import materialize
 
-RANGE_BYTES = 8 << 20
-
 _READING = "struct<first_byte: bigint, n_records: bigint, ends_quoted: boolean>"
 _LONGEST_MARK = 3
 

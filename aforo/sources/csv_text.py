@@ -6,14 +6,20 @@ from typing import NamedTuple, TextIO
 
 from aforo.sources.archives import Entry
 from aforo.sources.content import as_text
+from aforo.sources.legacy_text import guess_charset
 
 # The delimiters in use, most likely first.
 DELIMITERS = ";,\t|"
 BLOCK_CHARACTERS = 32 << 10
+# A landed file above this size is read by several tasks.
+RANGE_BYTES = 8 << 20
 
 
 class Block(NamedTuple):
-    """Consecutive raw records of one CSV source. Block 0 exists even if the source has no record."""
+    """Consecutive raw records of one CSV source. Block 0 exists even if the source has no record.
+
+    A row without an ``entry_no`` is about a whole file instead: its ``problem``, or its size and digest.
+    """
 
     problem: str | None = None
     entry_no: int | None = None
@@ -26,6 +32,8 @@ class Block(NamedTuple):
     block_no: int = 0
     records_before: int = 0
     records: list[str] | tuple = ()
+    damaged_entry: str | None = None
+    sha256: str | None = None
 
     def n_characters(self) -> int:
         return len(self.header or "") + sum(map(len, self.records))
@@ -33,7 +41,8 @@ class Block(NamedTuple):
 
 BLOCK_SCHEMA = (
     "problem string, entry_no int, entry_name string, n_bytes bigint, encoding string, has_bom boolean, "
-    "delimiter string, header string, block_no bigint, records_before bigint, records array<string>"
+    "delimiter string, header string, block_no bigint, records_before bigint, records array<string>, "
+    "damaged_entry string, sha256 string"
 )
 
 
@@ -42,6 +51,38 @@ def most_frequent_delimiter(header: str) -> str:
     return max(DELIMITERS, key=re.sub(r'"[^"]*"?', "", header).count)
 
 
+class Cutting(NamedTuple):
+    """How files are cut into blocks.
+
+    With ``detect_charset``, text that is not Unicode is read in its likeliest character set instead of as Latin-1.
+    With ``with_digests``, every file also gives a row with its size and SHA-256. Without ``spread``, only the blocks
+    of a large source are shuffled, which suits a caller that is going to shuffle all of them anyway.
+    """
+
+    choose_delimiter: Callable[[str], str] = most_frequent_delimiter
+    first_entry_only: bool = False
+    headers_only: bool = False
+    detect_charset: bool = False
+    with_digests: bool = False
+    spread: bool = True
+    block_characters: int = BLOCK_CHARACTERS
+    range_bytes: int = RANGE_BYTES
+
+
+def entry_blocks(entry: Entry, cutting: Cutting) -> Iterator[Block]:
+    """All blocks of one source."""
+    if cutting.detect_charset and entry.facts.encoding == "latin-1":
+        with entry.open() as content:
+            charset = guess_charset(content, entry.facts.mark).charset
+        entry = entry._replace(facts=entry.facts._replace(encoding=charset))
+    head = header_block(entry, cutting.choose_delimiter)
+    if cutting.headers_only or head.header is None:
+        yield head
+        return
+    with as_text(entry.open(), entry.facts) as text:
+        yield from numbered_blocks(head, record_batches(text, head.delimiter, cutting.block_characters))
+
+
 def header_block(entry: Entry, choose_delimiter: Callable[[str], str]) -> Block:
     """A source's block 0 without its records. Its ``header`` is None if the source has no text."""
     facts = entry.facts

@@ -3,9 +3,13 @@
 Anything that the downloader knows can be put in the path as ``key=value`` folders, for instance
 ``zone_id=3/snapshot_id=17/http_status=200/fetched_at=20250708T090000/feed.xml``. Otherwise the zone is 0,
 the status 200, the fetch time is the file's modification time, and the id grows with that time.
+
+A path cannot hold a whole URL, so a folder of downloads may have a manifest instead: Parquet files in ``manifest``
+with a row per download. Without one, a download's URL is its path less the ``key=value`` folders.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +20,21 @@ from aforo.functions.times import from_instant
 from aforo.operators.expand import expand_rows
 from aforo.operators.partitions import spread
 from aforo.sources.tables import ARCHIVES, DOWNLOADS, POINT_FILES, SNAPSHOTS, InputTable
-from aforo.storage import Location, materialize, task_file_system
+from aforo.storage import Location, materialize_and_count, scratch_scope, task_file_system
+
+MANIFEST_FOLDER = "manifest"
+MANIFEST_SCHEMA = (
+    "file_id bigint, url string, fetched_at timestamp_ntz, http_status int, outcome string, local_path string, "
+    "bytes bigint, sha256 string"
+)
 
 # The file extension that each kind of landing folder is searched for; downloads may have any.
 _EXTENSIONS = {SNAPSHOTS: ".xml", POINT_FILES: ".csv", ARCHIVES: ".zip", DOWNLOADS: ""}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "path string, is_folder boolean, length bigint, modified_micros bigint"
+_DOWNLOAD_SCHEMA = "file_id bigint, url string, fetched_at timestamp_ntz, http_status int, path string, length bigint"
 _PATH_HASH_BITS = 31
+_DESCRIBING_FOLDER = "(?<=/)(?:file_id|zone_id|http_status|fetched_at)=[^/]+/"
 
 
 def read_raw(spark: SparkSession, table: InputTable, location: str) -> DataFrame:
@@ -38,39 +50,85 @@ def is_table(location: str) -> bool:
 def read_landed(spark: SparkSession, table: InputTable, location: str) -> DataFrame:
     """One row per landed file, with its ``path`` and ``length`` in place of the payload.
 
-    Executors do the listing, one task per subfolder. Spark's ``binaryFile`` source would leave out
-    empty files, which have to be reported.
+    Spark's ``binaryFile`` source would leave out empty files, which have to be reported.
     """
     root = Location(spark, location)
     if not root.exists():
         raise MissingInput(f"there is no landed file or folder at {location}")
-    top = spark.range(1, numPartitions=1).select(F.lit(str(root)).alias("path"))
-    children = expand_rows(top, _list, ["path", F.lit(False)], _LISTING_SCHEMA)
-    listing = expand_rows(spread(children, "path"), _list, ["path", F.lit(True)], _LISTING_SCHEMA)
-    files = listing.where(~F.col("is_folder")).withColumn("modificationTime", F.timestamp_micros("modified_micros"))
-    landed = materialize(_describe(files, table), "landed")
+    if table is DOWNLOADS and has_manifest(spark, location):
+        return _as_downloads(spark.read.schema(MANIFEST_SCHEMA).parquet(str(root / MANIFEST_FOLDER)), root)
+    landed = _describe(_list_files(spark, root), table)
     _require_unique(landed, table.columns[0])
     return spread(landed, "path")
 
 
-def stream_raw(spark: SparkSession, table: InputTable, location: str, files_per_batch: int) -> DataFrame:
-    """The stream of what is added to a Parquet table or, for raw input, of the files landing in a folder.
+def has_manifest(spark: SparkSession, location: str) -> bool:
+    """Whether a folder of downloads tells each file's URL."""
+    return (Location(spark, location) / MANIFEST_FOLDER).exists()
 
-    Spark's file streams do not report empty files.
-    """
-    if not Location(spark, location).exists():
-        raise MissingInput(f"there is no folder to watch at {location}")
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if is_table(location) or table not in _EXTENSIONS:
-        return reader.schema(table.schema).parquet(location)
-    files = reader.load(location, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return _describe(files, table)
 
+class Watch:
+    """The ``stream`` of what is added to a Parquet table or, for raw input, of the files landing in a folder.
+
+    Spark's file streams pass over empty files. That does no harm to a feed, but every download needs its ledger row.
+    So downloads are streamed through their manifest, or failing that through a listing in ``state_dir``, to which
+    :meth:`look` adds the files that have landed since it was last called.
+    """
 
-def _list(path: str, recursive: bool) -> Iterator[tuple]:
+    def __init__(self, spark: SparkSession, table: InputTable, location: str, state_dir: str, files_per_batch: int):
+        self._root, self._listing = Location(spark, location), None
+        if not self._root.exists():
+            raise MissingInput(f"there is no folder to watch at {location}")
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if is_table(location) or table not in _EXTENSIONS:
+            self.stream = reader.schema(table.schema).parquet(location)
+        elif table is not DOWNLOADS:
+            files = reader.load(location, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+            self.stream = _describe(files, table)
+        elif has_manifest(spark, location):
+            manifest = reader.schema(MANIFEST_SCHEMA).parquet(str(self._root / MANIFEST_FOLDER))
+            self.stream = _as_downloads(manifest, self._root)
+        else:
+            self._listing = Location(spark, state_dir) / "listing"
+            self._listing.make_folder()
+            self.stream = reader.schema(_DOWNLOAD_SCHEMA).parquet(str(self._listing))
+            self.look()
+
+    @scratch_scope()
+    def look(self) -> None:
+        """Let the stream know of newly landed files, where Spark does not look for itself."""
+        if self._listing is None:
+            return
+        spark = self._root.spark
+        listed = spark.read.schema(_DOWNLOAD_SCHEMA).parquet(str(self._listing))
+        new = read_landed(spark, DOWNLOADS, str(self._root)).join(listed, "file_id", "left_anti")
+        if not new.isEmpty():
+            new.write.parquet(str(self._listing), mode="append")
+
+
+def _as_downloads(manifest: DataFrame, root: Location) -> DataFrame:
+    """A manifest's ``local_path`` may be relative to the folder, and is empty or null if nothing landed."""
+    stated = F.nullif("local_path", F.lit(""))
+    path = F.when(stated.rlike(r"\A(?:\w+:)?/"), stated).otherwise(F.concat(F.lit(f"{root}/"), stated))
+    length = F.when(stated.isNotNull(), F.col("bytes"))
+    return manifest.select("file_id", "url", "fetched_at", "http_status", path.alias("path"), length.alias("length"))
+
+
+def _list_files(spark: SparkSession, root: Location) -> DataFrame:
+    """Executors list a tree level by level, so that the folders of even a single portal are spread over all of them."""
+    folders, n_folders, levels = spark.range(1, numPartitions=1).select(F.lit(str(root)).alias("path")), 1, []
+    while n_folders:
+        found = expand_rows(folders, _list, ["path"], _LISTING_SCHEMA)
+        found, n_folders = materialize_and_count(found, "listing", only=F.col("is_folder"))
+        folders = spread(found.where("is_folder").select("path"), "path")
+        levels.append(found.where(~F.col("is_folder")))
+    return reduce(DataFrame.union, levels).withColumn("modificationTime", F.timestamp_micros("modified_micros"))
+
+
+def _list(path: str) -> Iterator[tuple]:
     file_system, inner_path = task_file_system(path)
     root = file_system.get_file_info(inner_path)
-    found = [root] if root.is_file else file_system.get_file_info(arrow_fs.FileSelector(inner_path, True, recursive))
+    found = [root] if root.is_file else file_system.get_file_info(arrow_fs.FileSelector(inner_path, True))
     for info in found:
         yield path + info.path[len(root.path) :], not info.is_file, info.size, (info.mtime_ns or 0) // 1000
 
@@ -91,7 +149,7 @@ def _describe(files: DataFrame, table: InputTable) -> DataFrame:
         "http_status": F.coalesce(from_path("http_status").try_cast("int"), F.lit(200)),
         "fetched_at": F.coalesce(stated_time.try_cast("timestamp_ntz"), from_instant(F.col("modificationTime"))),
         "file_name": name,
-        "url": F.col("path"),
+        "url": F.regexp_replace("path", _DESCRIBING_FOLDER, ""),
     }
     wanted = F.lower(name).endswith(_EXTENSIONS[table]) & ~name.startswith(".")
     known = [described[column].alias(column) for column in table.columns if column != "payload"]

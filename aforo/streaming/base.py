@@ -1,21 +1,23 @@
-"""What all streaming jobs share: their folders, their sinks, and the ways of running them."""
+"""What all streaming jobs share: their folders, and the ways of running them.
+
+No job relies on a watermark. A backlog is cut into batches by file and not by time, so a watermark would pass rows
+that are still waiting. Jobs keep what they need in their own tables instead, divided by time, and a batch reads only
+the parts that it touches.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aforo.operators.columns import empty_frame
 from aforo.operators.partitions import task_count
-from aforo.session import is_single_machine, temporary_settings
+from aforo.session import temporary_settings
 from aforo.storage import Location, scratch_scope
 from aforo.streaming.replay import Replay
 
-# No job holds results back for the watermark, so expired state can wait for the next batch with data.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself. The default way of
 # checkpointing would start several processes for every small file.
 _MOUNTED_DISK_SETTINGS = {
@@ -24,21 +26,15 @@ _MOUNTED_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-# On a cluster, state goes to the executors' disks instead of their heaps, unless the session chose a store.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints live in ``output_dir``; starting it there again resumes it."""
+    """A job whose tables and checkpoint live in ``output_dir``; starting it there again resumes it."""
 
-    # The input columns that the job reads, or None for all of them.
+    # The name of the job's checkpoint, and the input columns that it reads, or None for all of them.
+    name: str
     input_columns: Sequence[str] | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -46,30 +42,28 @@ class StreamJob(ABC):
         self.output_dir = output_dir
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, not yet started."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, not yet started."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
     @contextmanager
-    def running(self, stream: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
-        """Run the job's queries for the length of a block; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        with ExitStack() as stops:
-            queries = []
-            with temporary_settings(self.spark, self._settings()):
-                for name, writer in self.writers(self._input(stream)).items():
-                    checkpoint = f"{self.output_dir}/checkpoints/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                    stops.callback(queries[-1].stop)
-            yield queries
+    def running(self, stream: DataFrame, **trigger) -> Iterator[StreamingQuery]:
+        """Run the job for the length of a block; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        with temporary_settings(self.spark, self._settings()):
+            writer = self.writer(self._input(stream)).trigger(**trigger)
+            query = writer.start(checkpointLocation=f"{self.output_dir}/checkpoints/{self.name}")
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        with self.running(stream, availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+        with self.running(stream, availableNow=True) as query:
+            query.awaitTermination()
 
     @scratch_scope()
     def replay(self, table: DataFrame, n_batches: int | None = None) -> DataFrame:
@@ -83,56 +77,30 @@ class StreamJob(ABC):
         return self.result()
 
     def _settings(self) -> dict[str, str]:
-        # Every partition of a stream's state costs files in every batch, and Spark never merges them.
-        settings = _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        # Spark does not merge the partitions of a cached batch, and each costs files in every table.
+        settings = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         if str(Location(self.spark, self.output_dir)).startswith("file:"):
             settings |= _MOUNTED_DISK_SETTINGS
-        if not is_single_machine(self.spark) and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings |= _STATE_ON_DISK
         return settings
 
     def _input(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.input_columns) if self.input_columns else rows
 
-    def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append to a Parquet table exactly once, by way of the file sink's own log."""
-        return rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")
-
-    def _appended(self, name: str, schema: str) -> DataFrame:
-        folder = Location(self.spark, f"{self.output_dir}/{name}")
-        if not folder.exists():
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(str(folder))
-
-
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch's new or changed rows to ``handle``, which may read them more than once."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return rows.writeStream.outputMode("update").foreachBatch(handle_cached)
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block that reads them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
-def overwrite_by(*keys: str) -> Combine:
-    """Combine stored and incoming rows by letting the incoming ones win. Null is a key value."""
 
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        changed = incoming.select(F.struct(*keys).alias("_key"))
-        return stored.join(changed, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(incoming)
-
-    return combine
+def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The sum of every other column for each key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def add_up_by(*keys: str) -> Combine:
     """Combine stored and incoming rows by summing every other column."""
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(incoming).groupBy(*keys).agg(*totals)
-
-    return combine
+    return lambda stored, incoming: totals_by(stored.unionByName(incoming), *keys)

@@ -4,61 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aforo.functions.numbers import positive_zero
+from aforo.operators.columns import empty_frame
 from aforo.portals.conversion import Converter
 from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.feed_xml import FEED_COLUMNS, FEED_READINGS_SCHEMA, feed_readings
-from aforo.streaming.base import StreamJob, add_up_by
-from aforo.streaming.lateness import timely_events
+from aforo.storage import Location
+from aforo.streaming.base import StreamJob, cached, totals_by
+from aforo.streaming.lateness import is_timely, span_of
 from aforo.traffic.readings import MEASURES
 
 
 class FeedIngest(StreamJob):
-    """Appends the readings of XML snapshots as they land. A bad snapshot simply gives none."""
+    """Appends the readings of XML snapshots as they land, exactly once. A bad snapshot simply gives none."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"readings": self._append(feed_readings(stream), "readings")}
+    name = "readings"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return feed_readings(stream).writeStream.format("parquet").option("path", f"{self.output_dir}/readings")
 
     def result(self) -> DataFrame:
-        readings = self._appended("readings", FEED_READINGS_SCHEMA)
+        folder = Location(self.spark, f"{self.output_dir}/readings")
+        if folder.exists():
+            readings = self.spark.read.schema(FEED_READINGS_SCHEMA).parquet(str(folder))
+        else:
+            readings = empty_frame(self.spark, FEED_READINGS_SCHEMA)
         return readings.select("snapshot_id", "pm_no", "zone_id", "fetched_at", *FEED_COLUMNS)
 
 
 class Deduplication(StreamJob):
-    """Passes each timely reading on once; a correction with other values counts as a new reading."""
+    """Passes each timely reading on once; a correction with other values counts as a new reading.
+
+    A batch is reduced to its distinct readings before any shuffle, and compared with what was passed on in the same
+    spans of time. So the job remembers nothing beyond its output, of which it reads only the last hours.
+    """
 
+    name = "unique_readings"
     input_columns = ("idelem", "fecha_hora", *MEASURES, "fetched_at")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        # The state store compares bytes, to which 0.0 and -0.0 differ.
-        keyed = stream.where(F.col("idelem").isNotNull()).withColumns({m: positive_zero(F.col(m)) for m in MEASURES})
-        unique = timely_events(keyed).dropDuplicates(["idelem", "event_time", *MEASURES])
-        return {"unique_readings": self._append(unique.select("idelem", "fecha_hora", *MEASURES), "unique_readings")}
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        schema = "idelem bigint, fecha_hora timestamp_ntz, " + ", ".join(f"{name} double" for name in MEASURES)
+        self.passed_on = VersionedTable(spark, f"{output_dir}/unique_readings", schema, span_of("fecha_hora"))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        accepted = stream.where(is_timely() & F.col("idelem").isNotNull())
+        return accepted.select(self.passed_on.schema.names).writeStream.foreachBatch(self._pass_on)
+
+    def _pass_on(self, readings: DataFrame, batch_id: int) -> None:
+        with cached(readings.distinct()) as distinct:
+            seen = self.passed_on.read(self.passed_on.partitions_of(distinct)).select(F.struct("*").alias("seen"))
+            new = distinct.join(seen, F.struct(*distinct.columns) == F.col("seen"), "left_anti")
+            self.passed_on.append(new, batch_id)
 
     def result(self) -> DataFrame:
-        measures = ", ".join(f"{name} double" for name in MEASURES)
-        return self._appended("unique_readings", f"idelem bigint, fecha_hora timestamp_ntz, {measures}")
+        return self.passed_on.read()
 
 
 class FileConversion(StreamJob):
-    """Converts downloads as they land. A batch replayed after a stop finds its finished files in the ledger."""
+    """Converts downloads as they land. A batch writes only its own rows of the ledger and of the counts.
+
+    A batch that is replayed after a stop finds its finished files in the ledger.
+    """
+
+    name = "conversion"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.converter = Converter(spark, output_dir)
         self.download_counts = VersionedTable(spark, f"{output_dir}/download_counts", "url string, n_downloads bigint")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"conversion": stream.writeStream.foreachBatch(self._convert)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._convert)
 
     def _convert(self, downloads: DataFrame, batch_id: int) -> None:
         counts = downloads.groupBy("url").agg(F.count("*").alias("n_downloads"))
         concurrently(
             self.spark,
-            lambda: self.converter.run(downloads),
-            lambda: self.download_counts.merge(counts, add_up_by("url"), batch_id),
+            lambda: self.converter.update(downloads),
+            lambda: self.download_counts.append(counts, batch_id, lambda rows: totals_by(rows, "url")),
         )
 
     def result(self) -> DataFrame:
-        return self.converter.ledger.read().join(self.download_counts.read(), "url")
+        return self.converter.ledger.read().join(totals_by(self.download_counts.read(), "url"), "url")

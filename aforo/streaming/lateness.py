@@ -1,11 +1,12 @@
-"""Which readings a stream accepts, and the watermark that follows from that."""
+"""Which readings a stream accepts, and the spans of time that its tables are divided into."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aforo.functions.times import minutes, to_instant
+from aforo.functions.times import minutes, span_number
 
 MAX_LATENESS_MINUTES = 120
+SPAN_MINUTES = 60
 
 
 def is_timely() -> Column:
@@ -14,12 +15,6 @@ def is_timely() -> Column:
     return F.coalesce(F.col("fecha_hora").between(fetched_at - minutes(MAX_LATENESS_MINUTES), fetched_at), F.lit(False))
 
 
-def timely_events(readings: DataFrame) -> DataFrame:
-    """The timely readings with a watermarked ``event_time``.
-
-    Filtering first keeps a clock that runs ahead from dragging the watermark along. With readings
-    arriving in order of fetching, the watermark then stays behind every timely one; the extra second
-    is for a reading exactly at the limit.
-    """
-    timely = readings.where(is_timely()).withColumn("event_time", to_instant(F.col("fecha_hora")))
-    return timely.withWatermark("event_time", f"{MAX_LATENESS_MINUTES} minutes 1 second")
+def span_of(time: str) -> Column:
+    """The partition of a stream's table that holds a time. One that no timely reading can reach is never read again."""
+    return span_number(F.col(time), SPAN_MINUTES)

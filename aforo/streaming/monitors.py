@@ -22,6 +22,7 @@ _UNSETTLED = "unsettled"
 class LatestState(StreamJob):
     """Each point's newest reading. No reading is too late, and none from the future is believed."""
 
+    name = "latest_state"
     input_columns = ("idelem", *_STATE_ORDER)
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -33,9 +34,9 @@ class LatestState(StreamJob):
             "ocupacion double, nivel_servicio double, st_x double, st_y double",
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         credible = stream.where(F.col("idelem").isNotNull() & (F.col("fecha_hora") <= F.col("fetched_at")))
-        return {"latest_state": credible.writeStream.foreachBatch(self._upsert)}
+        return credible.writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, readings: DataFrame, batch_id: int) -> None:
         def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -53,6 +54,7 @@ class QualityLog(StreamJob):
     The log is divided by day of fetching, so a batch rewrites only the current day.
     """
 
+    name = "quality_log"
     input_columns = ("snapshot_id", "fecha_hora", "ocupacion", "nivel_servicio", "fetched_at")
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -60,9 +62,9 @@ class QualityLog(StreamJob):
         schema = "fetched_on date, snapshot_id bigint, " + ", ".join(f"{name} bigint" for name in _LOG_COUNTS)
         self.log = VersionedTable(spark, f"{output_dir}/quality_log", schema, F.col("fetched_on"))
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.withColumn("fetched_on", F.to_date("fetched_at"))
-        return {"quality_log": dated.writeStream.foreachBatch(self._add)}
+        return dated.writeStream.foreachBatch(self._add)
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
         key = ["fetched_on", "snapshot_id"]
@@ -83,9 +85,10 @@ class PointOutages(StreamJob):
 
     The table holds each point's spans of steady reporting; an outage is what follows a span. A span is
     settled once no timely reading can fall before its successor any more. Settled spans are filed by day,
-    and each batch merges its readings only with the unsettled ones, a handful per point.
+    and a batch reopens only the days from its earliest reading on, so files may come in any order.
     """
 
+    name = "outages"
     input_columns = ("idelem", "fecha_hora", "fetched_at")
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -97,21 +100,26 @@ class PointOutages(StreamJob):
             "is_outage boolean, settled_on date",
             partition=F.coalesce(F.col("settled_on").cast("string"), F.lit(_UNSETTLED)),
         )
+        self.clock = VersionedTable(spark, f"{output_dir}/newest_fetch", "fetched_at timestamp_ntz")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"outages": stream.writeStream.foreachBatch(self._advance)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._advance)
 
     def _advance(self, readings: DataFrame, batch_id: int) -> None:
-        newest_fetch = readings.agg(F.max("fetched_at")).first()[0]
+        fetches = readings.unionByName(self.clock.read(), allowMissingColumns=True)
+        timely_time = F.when(is_timely(), F.col("fecha_hora"))
+        newest_fetch, earliest = fetches.agg(F.max("fetched_at"), F.min(timely_time)).first()
         if newest_fetch is None or self.spans.has_batch(batch_id):
             return
+        first_day = str((earliest or newest_fetch).date())
+        reopened = [name for name in self.spans.partitions() if name == _UNSETTLED or name >= first_day]
         # No outage fits inside one slot, so a slot's readings shrink to their first and last time.
         timely = readings.where(F.col("idelem").isNotNull() & is_timely())
         slots = timely.groupBy("idelem", floor_time("fecha_hora", OUTAGE_MINUTES)).agg(
             F.min("fecha_hora").alias("first_seen"), F.max("fecha_hora").alias("last_seen")
         )
         span = ["idelem", "first_seen", "last_seen"]
-        spans = _join_spans(self.spans.read([_UNSETTLED]).select(span).union(slots.select(span)))
+        spans = _join_spans(self.spans.read(reopened).select(span).union(slots.select(span)))
 
         now, today, back_at = time_literal(newest_fetch), newest_fetch.date(), F.col("back_at")
         marked = spans.withColumns(
@@ -120,7 +128,8 @@ class PointOutages(StreamJob):
                 "settled_on": F.when(back_at <= now - minutes(MAX_LATENESS_MINUTES), today),
             }
         )
-        self.spans.replace(marked.unionByName(self.spans.read([str(today)])), [_UNSETTLED], batch_id)
+        self.clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("fetched_at")))
+        self.spans.replace(marked, reopened, batch_id)
 
     def result(self) -> DataFrame:
         silent_s = seconds_between(F.col("last_seen"), F.col("back_at")).alias("silent_s")

@@ -42,6 +42,6 @@ class Replay:
 
 
 def _batch_count(table: DataFrame, duration: timedelta) -> int:
-    """Small batches keep state small, down to the span of lateness for which it is held anyway."""
+    """Large tables get more batches, down to the span of lateness, which every batch revisits anyway."""
     by_size = estimated_bytes(table) // (task_count(table.sparkSession) * SMALLEST_SPLIT_BYTES)
     return max(MIN_BATCHES, min(by_size, duration // timedelta(minutes=MAX_LATENESS_MINUTES)))

@@ -1,64 +1,79 @@
 """Streams that keep figures per window of time up to date, unfinished windows included.
 
-Their tables are divided into spans of three hours, and a batch rewrites only the spans that it changes:
-as readings may be two hours late, usually one or two.
+Their tables hold sums and counts, to which batches can be added in any order. They are divided into spans of an hour,
+and a batch rewrites only the spans that it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aforo.functions.numbers import non_negative
-from aforo.functions.times import floor_time, from_instant, span_number
+from aforo.functions.times import floor_time, minutes
 from aforo.operators.ranking import top_rows_per_group
+from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.tables import READINGS
-from aforo.streaming.base import StreamJob, add_up_by, for_each_batch, overwrite_by
-from aforo.streaming.lateness import is_timely, timely_events
+from aforo.streaming.base import StreamJob, add_up_by, cached
+from aforo.streaming.lateness import is_timely, span_of
 from aforo.traffic.districts import with_district
 from aforo.traffic.readings import CONGESTED_LEVEL
-from aforo.traffic.views import mean_readings
 
 _JAMMED_LEVEL = 3
-_SPAN_MINUTES = 180
+_WINDOW_MINUTES, _SLIDE_MINUTES = 60, 15
 
 
 class MinuteSummary(StreamJob):
     """Mean intensity and occupancy per minute, subarea and service level; untimely rows are set aside."""
 
+    name = "minute_summary"
+    input_columns = READINGS.columns
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.summary = VersionedTable(
             spark,
             f"{output_dir}/minute_summary",
             "minuto timestamp_ntz, subarea string, nivel_servicio double, n_rows bigint, "
-            "intensidad_media double, ocupacion_media double",
-            partition=span_number(F.col("minuto"), _SPAN_MINUTES),
+            "intensidad_media double, ocupacion_media double, "
+            "n_intensidad bigint, sum_intensidad double, n_ocupacion bigint, sum_ocupacion double",
+            partition=span_of("minuto"),
+        )
+        self.untimely = VersionedTable(spark, f"{output_dir}/set_aside", READINGS.schema, F.to_date("fetched_at"))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._take)
+
+    def _take(self, readings: DataFrame, batch_id: int) -> None:
+        concurrently(
+            self.spark,
+            lambda: self._add(readings.where(is_timely()), batch_id),
+            lambda: self.untimely.append(readings.where(~is_timely()), batch_id),
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        groups = timely_events(stream).groupBy(F.window("event_time", "1 minute"), "subarea", "nivel_servicio")
-        changed = groups.agg(F.count("*").alias("n_rows"), *mean_readings())
-        changed = changed.withColumn("minuto", from_instant(F.col("window.start"))).drop("window")
-        return {
-            "minute_summary": for_each_batch(changed, self._store),
-            "set_aside": self._append(stream.where(~is_timely()), "set_aside"),
-        }
+    def _add(self, readings: DataFrame, batch_id: int) -> None:
+        key = ["minuto", "subarea", "nivel_servicio"]
+        means = {f"{measure}_media": _mean(measure) for measure in ("intensidad", "ocupacion")}
+
+        def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return add_up_by(*key)(stored.drop(*means), incoming).withColumns(means)
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.summary.merge(changed, overwrite_by("minuto", "subarea", "nivel_servicio"), batch_id)
+        groups = readings.withColumn("minuto", floor_time("fecha_hora", 1)).groupBy(key)
+        with cached(groups.agg(F.count("*").alias("n_rows"), *_sums("intensidad"), *_sums("ocupacion"))) as sums:
+            self.summary.merge(sums, add, batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().drop("n_intensidad", "sum_intensidad", "n_ocupacion", "sum_ocupacion")
 
     def set_aside(self) -> DataFrame:
         """The readings that were too old, ahead of time or without a time."""
-        return self._appended("set_aside", READINGS.schema)
+        return self.untimely.read()
 
 
 class DistrictTraffic(StreamJob):
-    """Quarter-hour traffic per district. The table keeps sums, so the stream itself needs no state."""
+    """Quarter-hour traffic per district."""
 
+    name = "district_traffic"
     input_columns = ("idelem", "fecha_hora", "intensidad", "nivel_servicio", "fetched_at")
 
     def __init__(self, spark: SparkSession, output_dir: str, points: DataFrame):
@@ -69,11 +84,11 @@ class DistrictTraffic(StreamJob):
             f"{output_dir}/district_traffic",
             "window_start timestamp_ntz, distrito string, n_rows bigint, n_congested bigint, "
             "n_measured bigint, sum_intensidad double",
-            partition=span_number(F.col("window_start"), _SPAN_MINUTES),
+            partition=span_of("window_start"),
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"district_traffic": stream.where(is_timely()).writeStream.foreachBatch(self._add)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.where(is_timely()).writeStream.foreachBatch(self._add)
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
         intensity = non_negative(F.col("intensidad"))
@@ -98,31 +113,48 @@ class DistrictTraffic(StreamJob):
 class TopPoints(StreamJob):
     """The busiest points of every hour-long window, sliding by quarter-hours and revised by late readings."""
 
+    name = "top_points"
     input_columns = ("idelem", "fecha_hora", "intensidad", "fetched_at")
 
     def __init__(self, spark: SparkSession, output_dir: str, limit: int = 15):
         super().__init__(spark, output_dir)
         self.limit = limit
-        point, span = "idelem bigint, intensidad_media double", span_number(F.col("window_start"), _SPAN_MINUTES)
-        # All means are kept, because a late reading can push a point out and let any other one in.
-        self.means = VersionedTable(spark, f"{output_dir}/window_means", f"window_start timestamp_ntz, {point}", span)
+        # All points are kept, because a late reading can push one out and let any other one in.
+        self.totals = VersionedTable(
+            spark,
+            f"{output_dir}/window_totals",
+            "window_start timestamp_ntz, idelem bigint, n_intensidad bigint, sum_intensidad double",
+            partition=span_of("window_start"),
+        )
         self.ranking = VersionedTable(
-            spark, f"{output_dir}/top_points", f"window_start timestamp_ntz, row_no int, {point}", span
+            spark,
+            f"{output_dir}/top_points",
+            "window_start timestamp_ntz, row_no int, idelem bigint, intensidad_media double",
+            partition=span_of("window_start"),
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events = timely_events(stream.where(F.col("idelem").isNotNull() & F.col("intensidad").isNotNull()))
-        means = events.groupBy(F.window("event_time", "60 minutes", "15 minutes"), "idelem").agg(
-            F.avg("intensidad").alias("intensidad_media")
-        )
-        changed = means.withColumn("window_start", from_instant(F.col("window.start"))).drop("window")
-        return {"top_points": for_each_batch(changed, self._revise)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        measured = stream.where(is_timely() & F.col("idelem").isNotNull() & F.col("intensidad").isNotNull())
+        return measured.writeStream.foreachBatch(self._revise)
 
-    def _revise(self, changed: DataFrame, batch_id: int) -> None:
-        spans = self.means.merge(changed, overwrite_by("window_start", "idelem"), batch_id)
+    def _revise(self, readings: DataFrame, batch_id: int) -> None:
+        slides = readings.groupBy(floor_time("fecha_hora", _SLIDE_MINUTES).alias("slide"), "idelem")
+        starts = F.array(*(F.col("slide") - minutes(back) for back in range(0, _WINDOW_MINUTES, _SLIDE_MINUTES)))
+        with cached(slides.agg(*_sums("intensidad"))) as sums:
+            in_windows = sums.withColumn("window_start", F.explode(starts)).drop("slide")
+            spans = self.totals.merge(in_windows, add_up_by("window_start", "idelem"), batch_id)
         if spans:
+            means = self.totals.read(spans).withColumn("intensidad_media", _mean("intensidad"))
             order = [F.desc("intensidad_media"), F.asc("idelem")]
-            self.ranking.replace(top_rows_per_group(self.means.read(spans), "window_start", self.limit, order), spans)
+            self.ranking.replace(top_rows_per_group(means, "window_start", self.limit, order), spans)
 
     def result(self) -> DataFrame:
         return self.ranking.read()
+
+
+def _sums(measure: str) -> list[Column]:
+    return [F.count(measure).alias(f"n_{measure}"), F.sum(measure).alias(f"sum_{measure}")]
+
+
+def _mean(measure: str) -> Column:
+    return F.try_divide(f"sum_{measure}", f"n_{measure}")

@@ -1,14 +1,16 @@
 """Jobs that load raw feed snapshots, and reports on what a load finds."""
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.errors import NothingToLoad
 from aforo.sinks.catalog import publish_table
 from aforo.sinks.formats import PARQUET
-from aforo.sinks.time_ordered import time_profile, with_day
+from aforo.sinks.reloads import loaded_folder, reloading
+from aforo.sinks.time_ordered import day_column, with_minute, write_by_day
 from aforo.sources.content import fingerprints, http_failed
 from aforo.sources.feed_xml import SNAPSHOT_COLUMNS, feed_readings, feed_texts, typed_fields
 from aforo.traffic.quality import check_report
@@ -16,42 +18,51 @@ from aforo.traffic.quality import check_report
 log = logging.getLogger(__name__)
 
 READINGS_TABLE = "feed_readings"
+READINGS_FOLDER = "readings"
 
-_FIRST_LOOK_SNAPSHOTS = 16
+# Readers of Parquet pass over files whose name starts with an underscore.
+_NEWEST_FETCH_FILE = "_newest_fetch"
 
 
 def ingest_feed(
     snapshots: DataFrame, output_dir: str, table_name: str = READINGS_TABLE, source_zone: str = "UTC"
 ) -> DataFrame:
-    """Write the snapshots' readings to ``readings`` as Parquet and publish them as a table.
+    """Parse the snapshots, once, and :func:`store_readings`."""
+    return store_readings(feed_readings(snapshots, source_zone), output_dir, table_name)
 
-    Raises :class:`NothingToLoad` before writing if no snapshot holds a reading, so that an outage of
-    the feed cannot empty the table.
+
+def store_readings(readings: DataFrame, output_dir: str, table_name: str = READINGS_TABLE) -> DataFrame:
+    """Replace the folder ``readings`` by these, stored by day, and publish them as a table.
+
+    The earlier load stays if this one fails. Without a reading it raises :class:`NothingToLoad`, so that an outage
+    of the feed cannot empty the table.
     """
-    # A look at a few snapshots nearly always finds one, and spares parsing all of them twice.
-    if not (_has_readings(snapshots.limit(_FIRST_LOOK_SNAPSHOTS)) or _has_readings(snapshots)):
-        raise NothingToLoad("no snapshot holds a reading")
-    written = _write_readings(feed_readings(snapshots, source_zone), output_dir)
-    table = publish_table(snapshots.sparkSession, table_name, f"{output_dir}/readings", written.schema)
-    profile = time_profile(table, "fecha_hora")
-    log.info("Loaded %d readings into %s; the newest is from %s", profile.n_rows, table_name, profile.ts_max)
-    return table
+    spark, seen = readings.sparkSession, Observation()
+    newest = [F.max(name).cast("string").alias(name) for name in ("fecha_hora", "fetched_at")]
+    with reloading(spark, output_dir, READINGS_FOLDER) as folder:
+        write_by_day(readings.observe(seen, F.count("*").alias("n_rows"), *newest), "fecha_hora", str(folder))
+        loaded = seen.get
+        if not loaded.get("n_rows"):
+            raise NothingToLoad("no snapshot holds a reading")
+        (folder / _NEWEST_FETCH_FILE).create_text(loaded["fetched_at"])
+    log.info("Loaded %d readings into %s; the newest is from %s", loaded["n_rows"], table_name, loaded["fecha_hora"])
+    day = day_column("fecha_hora")
+    schema = with_minute(readings, "fecha_hora").withColumn(day, F.to_date("fecha_hora")).schema
+    return publish_table(spark, table_name, f"{output_dir}/{READINGS_FOLDER}", schema, day)
+
+
+def newest_fetch(spark: SparkSession, output_dir: str) -> datetime | None:
+    """The latest ``fetched_at`` among the stored readings, as their load recorded it; None if it did not."""
+    record = loaded_folder(spark, output_dir, READINGS_FOLDER) / _NEWEST_FETCH_FILE
+    return datetime.fromisoformat(record.read_text()) if record.exists() else None
 
 
 def validate_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
-    """Write the readings, then run the data checks on what was written, snapshot by snapshot."""
-    written = _write_readings(feed_readings(snapshots), output_dir)
+    """Write the readings to ``checked_readings``, then run the data checks on those, snapshot by snapshot."""
+    written = PARQUET.write(feed_readings(snapshots), output_dir, "checked_readings")
     return check_report(written, groups=snapshots.select("snapshot_id")).drop("column_name")
 
 
-def _has_readings(snapshots: DataFrame) -> bool:
-    return feed_texts(snapshots).where(F.col("outcome") == "loaded").count() > 0
-
-
-def _write_readings(readings: DataFrame, output_dir: str) -> DataFrame:
-    return PARQUET.write(with_day(readings, "fecha_hora").sortWithinPartitions("fecha_hora"), output_dir, "readings")
-
-
 def write_ingest_report(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Write and return each snapshot's outcome, number of readings and newest time."""
     report = feed_texts(snapshots).groupBy("snapshot_id", "zone_id", "outcome").agg(

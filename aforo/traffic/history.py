@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aforo.errors import CheckFailed
 from aforo.functions.numbers import is_finite, nan_to_null
-from aforo.functions.times import TIME_FORMATS, parse_time
+from aforo.functions.times import TIME_FORMATS, floor_time, minutes, parse_time
 from aforo.operators.columns import computed_once, first_present
 from aforo.operators.partitions import widen
 from aforo.sinks.catalog import open_table, publish_table
@@ -25,6 +25,9 @@ TIME_HEADINGS = ("fecha_hora", "fecha")
 SLOT_MINUTES = 15
 SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 _SLOTS_PER_MASK = SLOTS_PER_DAY // 2
+# The longest gap, in slots, that is filled by interpolation.
+MAX_FILLED_SLOTS = 4
+_SLOTS_PER_STRETCH = 4096
 
 
 def with_ts(history: DataFrame, formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
@@ -51,20 +54,24 @@ def store_history(history: DataFrame, output_dir: str, table_name: str = HISTORY
 
 
 def cluster_by_time(spark: SparkSession, output_dir: str, table_name: str = HISTORY_TABLE) -> DataFrame:
-    """Rebuild a Parquet table of history under its own name, with ``ts`` added and the rows in time order.
+    """Rebuild a Parquet table of history under its own name, by :func:`store_in_time_order`."""
+    return store_in_time_order(open_table(spark, table_name), output_dir, table_name)
+
+
+def store_in_time_order(stored: DataFrame, output_dir: str, table_name: str = HISTORY_TABLE) -> DataFrame:
+    """Publish a copy of history that is stored as Parquet, with ``ts`` added and the rows in time order.
 
     The copy goes to a new folder and takes the name only once its row count is confirmed, so a stop
     at any point leaves a complete table.
     """
-    old = open_table(spark, table_name)
     folder = f"history-{unique_name()}"
     # Its place in the old file tells a row from its copies, so that a mass of them can be spread as well.
-    placed = old.withColumn("_place", F.col("_metadata.row_index"))
+    placed = stored.withColumn("_place", F.col("_metadata.row_index"))
     rebuilt = PARQUET.write(in_time_order(with_ts(placed), "ts").drop("_place"), output_dir, folder)
-    if rebuilt.count() != old.count():
+    if rebuilt.count() != stored.count():
         raise CheckFailed(f"the rebuilt copy of {table_name} has a different number of rows")
     log.info("Rebuilt %s in time order in %s/%s", table_name, output_dir, folder)
-    return publish_table(spark, table_name, f"{output_dir}/{folder}", rebuilt.schema)
+    return publish_table(stored.sparkSession, table_name, f"{output_dir}/{folder}", rebuilt.schema)
 
 
 def daily_profile(timed: DataFrame) -> DataFrame:
@@ -121,3 +128,32 @@ def completeness(history: DataFrame) -> DataFrame:
         F.length(F.array_max(F.split("slots", "1"))).alias("longest_gap"),
         (n_slots / SLOTS_PER_DAY).alias("coverage"),
     )
+
+
+def regular_series(history: DataFrame, max_filled_slots: int = MAX_FILLED_SLOTS) -> DataFrame:
+    """Each point's mean intensity for every quarter-hour ``slot`` from its first count to its last.
+
+    ``origin`` is 'measured', 'filled' along a straight line across a gap of at most ``max_filled_slots``, or
+    'missing'. Counts are reduced to slots before the shuffle, so a crowded point costs no more than any other.
+    """
+    slots = timed_counts(history).groupBy("id", floor_time("ts", SLOT_MINUTES).alias("measured_at"))
+    measured = slots.agg(F.avg("intensidad").alias("mean"), F.count("*").alias("n_rows"))
+    point = Window.partitionBy("id").orderBy("measured_at")
+    seconds_to_next = (F.lead("measured_at").over(point) - F.col("measured_at")).cast("bigint")
+    n_steps = F.coalesce(F.floor(seconds_to_next / (60 * SLOT_MINUTES)), F.lit(1))
+    spans = measured.withColumns({"n_steps": n_steps, "next_mean": F.lead("mean").over(point)})
+
+    # A faulty clock can open a gap of centuries, which is unfolded a stretch at a time.
+    step, last_step = F.col("step"), F.col("n_steps") - 1
+    stretches = spans.withColumn("first", F.explode(F.sequence(F.lit(0), last_step, F.lit(_SLOTS_PER_STRETCH))))
+    stretch = F.sequence("first", F.least(F.col("first") + _SLOTS_PER_STRETCH - 1, last_step))
+    is_measured, is_short = step == 0, last_step <= max_filled_slots
+    on_line = F.col("mean") + (F.col("next_mean") - F.col("mean")) * step / F.col("n_steps")
+    return stretches.withColumn("step", F.explode(stretch)).select(
+        "id",
+        (F.col("measured_at") + step * minutes(SLOT_MINUTES)).alias("slot"),
+        F.when(is_measured, F.col("mean")).when(is_short, on_line).alias("intensidad"),
+        F.when(is_measured, "measured").when(is_short, "filled").otherwise("missing").alias("origin"),
+        F.when(is_measured, F.col("n_rows")).otherwise(0).alias("n_rows"),
+        F.when(is_measured, 0).otherwise(last_step).alias("gap_slots"),
+    )

@@ -1,10 +1,11 @@
 """Loading the monthly ZIP archives of history, at once or as a backfill that can stop and resume.
 
 A zone may issue a month again. The highest ``archive_id`` that loads is the one that counts, so a broken
-reissue never displaces a good month.
+reissue never displaces a good month. Earlier issues are opened only where the newest does not load.
 """
 
 import logging
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,28 +15,30 @@ from aforo.errors import CheckFailed, NothingToLoad
 from aforo.functions.numbers import parse_double, parse_integer
 from aforo.functions.times import parse_time
 from aforo.operators.joins import lookup_join, pick_by_id
-from aforo.operators.latest import greatest_per_key
 from aforo.sinks.catalog import publish_table
 from aforo.sinks.formats import PARQUET, partition_name
-from aforo.sinks.time_ordered import DAY_COLUMN, TimeProfile, in_time_order, profile_columns
+from aforo.sinks.time_ordered import TimeProfile, in_time_order, minute_column, minute_definition, profile_columns
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import has_content
 from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks
+from aforo.sources.csv_text import Cutting
 from aforo.sources.tables import HISTORY
-from aforo.storage import materialize, scratch_scope
+from aforo.storage import Location, materialize, materialize_and_count, scratch_scope
 from aforo.traffic.history import HISTORY_TABLE, TIME_HEADINGS
 
 log = logging.getLogger(__name__)
 
 # What identifies one zone's month across its issues.
 MONTH_FILE = ["zone_id", "file_name"]
+# A backfill commits whole months, as soon as they come to this many archives.
+WAVE_ARCHIVES = 2_000
 
 _ARCHIVE_COLUMNS = ["archive_id", *MONTH_FILE, "archive_month"]
 _FINDINGS = ["problem", "entry_name", "time_column"]
 _COUNTS = ["n_rows", "n_rejected", "n_no_time"]
 _ROW_SCHEMA = (
     "archive_id bigint, record_no bigint, zone_id bigint, file_name string, archive_month date, "
-    f"{HISTORY.schema}, ts timestamp_ntz, {DAY_COLUMN} date"
+    f"{HISTORY.schema}, ts timestamp_ntz, {minute_definition('ts')}"
 )
 _RECORD_SCHEMA = "archive_id bigint, zone_id bigint, file_name string, loads boolean"
 _NO_ROWS = TimeProfile(0, None, None)
@@ -66,35 +69,39 @@ def load_months(
 ) -> DataFrame:
     """Load the archives of one year or month, by default all, into ``history``; return the whole table.
 
-    The table is divided by ``archive_month`` and each month is stored in time order. A loaded month
-    replaces its earlier copy as a whole; other months stay.
+    The table is divided by ``archive_month`` and each month is stored in time order. A zone's loaded month
+    replaces its earlier copy as a whole; other zones and other months stay.
     """
     for wanted, part in ((year, F.year), (month, F.month)):
         if wanted is not None:
             archives = archives.where(part(_archive_month()) == wanted)
-    records = materialize(_records(archives), "history-records")
-    issues = materialize(_latest_issues(_examine(records)), "issues")
-    totals = issues.groupBy("archive_month").agg(F.sum("n_rows"), F.min("ts_min"), F.max("ts_max"))
-    expected = _by_month(totals)
+    records, examined = _unpack_newest(archives, archives.select("archive_id", *MONTH_FILE))
+    issues = examined.where("loads")
+    expected = _by_month(issues)
     if not expected:
         raise NothingToLoad("no archive holds a CSV with a time column")
 
-    path = f"{output_dir}/history"
-    ordered = in_time_order(_rows_of(records, issues), "ts", "archive_month")
+    spark, path = archives.sparkSession, f"{output_dir}/history"
+    rows = _rows_of(records, issues)
+    if Location(spark, path).exists():
+        stored = spark.read.schema(rows.schema).parquet(path).where(_in_months(expected))
+        others = materialize(lookup_join(stored, issues.select(MONTH_FILE), MONTH_FILE, "left_anti"), "other-zones")
+        carried_over = others.groupBy("archive_month").agg(*profile_columns("ts"))
+        rows, expected = rows.unionByName(others), _by_month(carried_over.union(issues.select(carried_over.columns)))
+
+    ordered = in_time_order(rows, "ts", "archive_month")
     ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="archive_month")
     # A dynamic overwrite passes over a month that was reloaded without any rows.
     for emptied in (loaded for loaded, profile in expected.items() if profile == _NO_ROWS):
         PARQUET.write(ordered.drop("archive_month").limit(0), path, f"archive_month={partition_name(emptied)}")
 
-    table = publish_table(archives.sparkSession, table_name, path, ordered.schema, "archive_month")
+    table = publish_table(spark, table_name, path, ordered.schema, "archive_month")
     _verify(table, expected)
     return table
 
 
 def _verify(table: DataFrame, expected: dict[date | None, TimeProfile]) -> None:
-    month = F.col("archive_month")
-    reloaded = table.where(month.isin(list(filter(None, expected))) | month.isNull())
-    written = _by_month(reloaded.groupBy(month).agg(*profile_columns("ts")))
+    written = _by_month(table.where(_in_months(expected)).groupBy("archive_month").agg(*profile_columns("ts")))
     for loaded, profile in expected.items():
         if written.get(loaded, _NO_ROWS) != profile:
             raise CheckFailed(f"the month {loaded} was stored with {written.get(loaded)} instead of {profile}")
@@ -102,46 +109,71 @@ def _verify(table: DataFrame, expected: dict[date | None, TimeProfile]) -> None:
 
 
 def _by_month(profiles: DataFrame) -> dict[date | None, TimeProfile]:
-    return {month: TimeProfile(*profile) for month, *profile in profiles.collect()}
+    totals = profiles.groupBy("archive_month").agg(F.sum("n_rows"), F.min("ts_min"), F.max("ts_max"))
+    return {month: TimeProfile(*profile) for month, *profile in totals.collect()}
+
+
+def _in_months(months: Collection[date | None]) -> Column:
+    month = F.col("archive_month")
+    return month.isin(list(filter(None, months))) | (month.isNull() & F.lit(None in months))
 
 
 class Backfill:
     """A history table beside a lasting record of the archives examined for it.
 
-    Rows are committed before the record. After a stop between the two, the next run unpacks the same
-    archives again and puts their rows in place of themselves.
+    Work is committed in waves of whole months, so a stop costs one wave at most. Rows are committed before the
+    record. After a stop between the two, the next run unpacks the same archives again and puts their rows in place
+    of themselves.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, wave_archives: int = WAVE_ARCHIVES):
         self.table = VersionedTable(spark, f"{output_dir}/backfill", _ROW_SCHEMA, F.col("archive_month"))
         self.record = VersionedTable(spark, f"{output_dir}/backfill_record", _RECORD_SCHEMA)
+        self._wave_archives = wave_archives
 
-    @scratch_scope()
     def run(self, archives: DataFrame) -> DataFrame:
         """Load what the record shows to be missing or reissued, and report what happened to each month."""
         record = self.record.read()
+        loaded_before = materialize(_loaded(record, "first_archive_id"), "loaded-before")
         unseen = archives.select("archive_id", *MONTH_FILE).join(record, "archive_id", "left_anti")
-        due = lookup_join(unseen, _loaded(record, "loaded_id"), MONTH_FILE).where(
-            F.col("loaded_id").isNull() | (F.col("archive_id") > F.col("loaded_id"))
+        due = lookup_join(unseen, loaded_before, MONTH_FILE).where(
+            F.col("first_archive_id").isNull() | (F.col("archive_id") > F.col("first_archive_id"))
         )
-        records = materialize(_records(pick_by_id(archives, due, "archive_id")), "history-records")
-        examined = materialize(_examine(records), "examined")
+        with scratch_scope():
+            due = materialize(due.select("archive_id", *MONTH_FILE, _archive_month().alias("archive_month")), "due")
+            for months in self._waves(due):
+                self._load(archives, due.where(_in_months(months)))
+        return self._report(archives, loaded_before)
+
+    def _waves(self, due: DataFrame) -> Iterator[list[date | None]]:
+        months, n_archives = [], 0
+        for month, count in sorted(due.groupBy("archive_month").count().collect(), key=lambda row: row[0] or date.max):
+            months.append(month)
+            n_archives += count
+            if n_archives >= self._wave_archives:
+                yield months
+                months, n_archives = [], 0
+        if months:
+            yield months
+
+    @scratch_scope()
+    def _load(self, archives: DataFrame, due: DataFrame) -> None:
+        records, examined = _unpack_newest(archives, due)
 
         def with_new_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
-            kept = lookup_join(stored.drop(DAY_COLUMN), issues.select(MONTH_FILE), MONTH_FILE, "left_anti")
+            kept = lookup_join(stored.drop(minute_column("ts")), issues.select(MONTH_FILE), MONTH_FILE, "left_anti")
             return in_time_order(kept.unionByName(_rows_of(records, issues)), "ts", "archive_month")
 
-        self.table.merge(_latest_issues(examined), with_new_issues)
-        self.record.replace(record.unionByName(examined.select(record.columns)))
-        return self._report(archives, record)
+        self.table.merge(examined.where("loads"), with_new_issues)
+        self.record.append(examined)
 
-    def _report(self, archives: DataFrame, earlier_record: DataFrame) -> DataFrame:
+    def _report(self, archives: DataFrame, loaded_before: DataFrame) -> DataFrame:
         first, final = F.col("first_archive_id"), F.col("final_archive_id")
         action = F.when(final.isNull(), "missing").when(first.isNull(), "added").when(first == final, "kept")
         return (
             archives.select(MONTH_FILE)
             .distinct()
-            .join(_loaded(earlier_record, "first_archive_id"), MONTH_FILE, "left")
+            .join(loaded_before, MONTH_FILE, "left")
             .join(_loaded(self.record.read(), "final_archive_id"), MONTH_FILE, "left")
             .withColumn("action", action.otherwise("replaced"))
             .join(self.table.read().groupBy(MONTH_FILE).agg(*profile_columns("ts")), MONTH_FILE, "left")
@@ -158,10 +190,30 @@ def _archive_month() -> Column:
     return F.regexp_replace(month_and_year, "(.+)-(.+)", "$2-$1").try_cast("date")
 
 
+def _unpack_newest(archives: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the archives that had to be opened, and what was found; at most one per month file ``loads``."""
+
+    def unpack(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        records = materialize(_records(pick_by_id(archives, chosen, "archive_id")), "history-records")
+        return records, materialize(_examine(records), "examined")
+
+    newest = candidates.groupBy(MONTH_FILE).agg(F.max("archive_id").alias("archive_id"))
+    records, examined = unpack(newest)
+    earlier = candidates.join(newest, "archive_id", "left_anti")
+    unserved = earlier.join(examined.where("loads"), MONTH_FILE, "left_anti")
+    stand_ins, n_stand_ins = materialize_and_count(unserved, "earlier-issues")
+    if not n_stand_ins:
+        return records, examined
+    more_records, also_examined = unpack(stand_ins)
+    best = also_examined.where("loads").groupBy(MONTH_FILE).agg(F.max("archive_id").alias("archive_id"))
+    counting = also_examined.join(best, "archive_id", "left_semi").unionByName(also_examined.where(~F.col("loads")))
+    return records.union(more_records), materialize(examined.unionByName(counting), "examined")
+
+
 def _records(archives: DataFrame) -> DataFrame:
     """The typed records of each archive's first CSV. ``fits`` is null in the one row of an archive without any."""
     files = archives.where(has_content(archives)).withColumn("archive_month", _archive_month())
-    blocks = read_csv_blocks(files, _ARCHIVE_COLUMNS, F.lit(True), lambda header: ";", first_entry_only=True)
+    blocks = read_csv_blocks(files, _ARCHIVE_COLUMNS, F.lit(True), Cutting(lambda header: ";", first_entry_only=True))
     blocks = blocks.withColumn("time_column", first_heading(*TIME_HEADINGS))
     headings = {name: F.lit(name) for name in HISTORY.columns} | {"fecha": F.col("time_column")}
     typed = named_fields(blocks, [*_ARCHIVE_COLUMNS, *_FINDINGS], headings, outer=True).withColumns(
@@ -188,11 +240,6 @@ def _examine(records: DataFrame) -> DataFrame:
     )
 
 
-def _latest_issues(examined: DataFrame) -> DataFrame:
-    issue = ["archive_id", *TimeProfile._fields]
-    return greatest_per_key(examined.where("loads"), [*MONTH_FILE, "archive_month"], issue)
-
-
 def _rows_of(records: DataFrame, issues: DataFrame) -> DataFrame:
     rows = records.where("fits").select("archive_id", "record_no", *MONTH_FILE, "archive_month", *HISTORY.columns, "ts")
     return lookup_join(rows, issues.select("archive_id"), ["archive_id"], "left_semi", salt_by=["record_no"])

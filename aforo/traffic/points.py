@@ -3,21 +3,26 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aforo.errors import NothingToLoad
 from aforo.functions.text import matches
+from aforo.operators.columns import empty_frame
 from aforo.operators.joins import lookup_join
 from aforo.operators.latest import greatest_per_key
 from aforo.sinks.catalog import publish_table
-from aforo.sinks.formats import PARQUET
+from aforo.sinks.reloads import loaded_folder, reloading
 from aforo.sources.content import has_content
 from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks
+from aforo.sources.csv_text import Cutting
+from aforo.sources.tables import POINTS
 from aforo.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 POINTS_TABLE = "listed_points"
+POINTS_FOLDER = "points"
 POINT_ATTRIBUTES = ["descripcion", "cod_cent", "distrito", "barrio"]
 # The headings under which a list may give the point's id, by preference.
 KEY_HEADINGS = ("id", "idelem")
@@ -51,7 +56,7 @@ def _list_records(point_files: DataFrame, key_headings: Sequence[str]) -> DataFr
     month = F.regexp_extract("file_name", r"(?<!\d)(?!0000)\d{4}-\d\d(?!\d)", 0).try_cast("date")
     files = point_files.where(has_content(point_files)).withColumn("list_month", month)
     keep = ["list_id", "zone_id", "list_month"]
-    blocks = read_csv_blocks(files, keep, is_zip=F.lit(False), choose_delimiter=_list_delimiter)
+    blocks = read_csv_blocks(files, keep, F.lit(False), Cutting(_list_delimiter))
     headings = {"id": F.col("key_column"), **{name: F.lit(name) for name in POINT_ATTRIBUTES}}
     keyed = blocks.withColumn("key_column", first_heading(*key_headings))
     key = F.trim("id")
@@ -83,7 +88,7 @@ def ingest_points(
     current_only: bool = False,
     key_headings: Sequence[str] = KEY_HEADINGS,
 ) -> DataFrame:
-    """Write all lists, or only each zone's latest, to ``points`` and publish them as a table.
+    """Read all lists, or only each zone's latest, and :func:`store_points`.
 
     Lists without a key column are left out with a warning; :func:`list_report` names them.
     """
@@ -92,14 +97,35 @@ def ingest_points(
     points = _as_points(records)
     if current_only:
         points = current_points(materialize(points, "points"))
-    written = PARQUET.write(points, output_dir, "points")
-    table = publish_table(point_files.sparkSession, table_name, f"{output_dir}/points", written.schema)
-    log.info("Loaded %d points into %s", table.count(), table_name)
+    table = store_points(points, output_dir, table_name)
     if left_out.get["n_lists"]:
         log.warning("Left out %d list(s) without a column %s", left_out.get["n_lists"], " or ".join(key_headings))
     return table
 
 
+def store_points(points: DataFrame, output_dir: str, table_name: str = POINTS_TABLE) -> DataFrame:
+    """Replace the folder ``points`` by these, and publish them as a table.
+
+    The earlier load stays if this one fails, and without a point it raises :class:`NothingToLoad`.
+    """
+    spark = points.sparkSession
+    with reloading(spark, output_dir, POINTS_FOLDER) as folder:
+        points.write.parquet(str(folder))
+        n_points = spark.read.schema(points.schema).parquet(str(folder)).count()
+        if not n_points:
+            raise NothingToLoad("no list has a key column and a point")
+    log.info("Loaded %d points into %s", n_points, table_name)
+    return publish_table(spark, table_name, f"{output_dir}/{POINTS_FOLDER}", points.schema)
+
+
+def publish_stored_points(spark: SparkSession, output_dir: str, table_name: str = POINTS_TABLE) -> DataFrame:
+    """Publish the points of the last load as a table, or no points if there has been none."""
+    folder = loaded_folder(spark, output_dir, POINTS_FOLDER)
+    if not folder.exists():
+        empty_frame(spark, POINTS.schema).write.parquet(str(folder))
+    return publish_table(spark, table_name, str(folder), spark.read.parquet(str(folder)).schema)
+
+
 def monthly_changes(listed: DataFrame) -> DataFrame:
     """The points that each zone's monthly list adds, removes or changes against its previous one."""
     # A list whose ids are all unreadable is still its month's list, so null ids stay until it is chosen.

@@ -4,12 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aforo.sinks.catalog import open_table, publish_view
+from aforo.errors import NothingToLoad
+from aforo.sinks.catalog import qualified
 from aforo.sources.landing import read_raw
 from aforo.sources.tables import POINT_FILES, SNAPSHOTS
 from aforo.traffic.feed import READINGS_TABLE, ingest_feed
-from aforo.traffic.points import POINTS_TABLE, ingest_points
-from aforo.traffic.views import ENRICHED_VIEW, SUMMARY_VIEW, enriched, minute_summary
+from aforo.traffic.points import POINTS_TABLE, ingest_points, publish_stored_points
+from aforo.traffic.views import ENRICHED_VIEW, publish_views
 
 log = logging.getLogger(__name__)
 
@@ -17,25 +18,29 @@ PREVIEW_ROWS = 20
 
 
 def run_live_flow(
-    spark: SparkSession, feed_location: str, points_location: str, output_dir: str, source_zone: str = "UTC"
+    spark: SparkSession,
+    feed_location: str,
+    points_location: str,
+    output_dir: str,
+    source_zone: str = "UTC",
+    database: str | None = None,
 ) -> DataFrame:
     """Load the feed and the current point lists, publish both views, and answer from the enriched one.
 
     Each location is a folder of landed files or a Parquet table of payloads. A rerun replaces
-    everything with the same result.
+    everything with the same result. If no list gives a point, the earlier points stay.
     """
-    ingest_feed(read_raw(spark, SNAPSHOTS, feed_location), output_dir, source_zone=source_zone)
-    ingest_points(read_raw(spark, POINT_FILES, points_location), output_dir, current_only=True)
-    publish_views(open_table(spark, READINGS_TABLE), open_table(spark, POINTS_TABLE))
-    answer = spark.table(ENRICHED_VIEW).select(
+    snapshots, point_lists = read_raw(spark, SNAPSHOTS, feed_location), read_raw(spark, POINT_FILES, points_location)
+    ingest_feed(snapshots, output_dir, qualified(database, READINGS_TABLE), source_zone)
+    try:
+        ingest_points(point_lists, output_dir, qualified(database, POINTS_TABLE), current_only=True)
+    except NothingToLoad as problem:
+        log.warning("The points stay as they were: %s", problem)
+        publish_stored_points(spark, output_dir, qualified(database, POINTS_TABLE))
+    publish_views(spark, database)
+    answer = spark.table(qualified(database, ENRICHED_VIEW)).select(
         "snapshot_id", "pm_no", "fecha_hora", "idelem", "desc_punto", "intensidad", "ocupacion", "nivel_servicio"
     )
     preview = [answer.columns, *answer.take(PREVIEW_ROWS)]
     log.info("Preview of %s:\n%s", ENRICHED_VIEW, "\n".join(" | ".join(map(str, row)) for row in preview))
     return answer
-
-
-def publish_views(readings: DataFrame, points: DataFrame) -> None:
-    """Create or replace the enriched view and the per-minute summary view."""
-    publish_view(enriched(readings, points), ENRICHED_VIEW)
-    publish_view(minute_summary(readings), SUMMARY_VIEW)

@@ -12,7 +12,7 @@ from aforo.functions.times import floor_time, minutes, time_literal
 from aforo.operators.columns import first_present, require_columns
 from aforo.operators.ranking import top_rows
 from aforo.sinks.catalog import first_existing
-from aforo.sinks.time_ordered import since
+from aforo.sinks.time_ordered import within
 from aforo.storage import materialize
 from aforo.traffic.history import HISTORY_TABLE
 from aforo.traffic.readings import MEASURES
@@ -44,10 +44,13 @@ def last_minutes(rows: DataFrame, window_minutes: int, now: datetime | None = No
     results repeatable, and a sensor whose clock runs ahead cannot move the window. It enters the plan
     as a constant, so that the filter reaches the scan.
     """
-    time = first_present(rows, TIME_COLUMNS)
-    if now is None:
-        now = rows.agg(F.max(first_present(rows, ("fetched_at", time)))).first()[0]
-    return since(rows, time, time_literal(now) - minutes(window_minutes))
+    start = time_literal(now or latest_moment(rows)) - minutes(window_minutes)
+    return within(rows, first_present(rows, TIME_COLUMNS), start)
+
+
+def latest_moment(rows: DataFrame) -> datetime | None:
+    """The latest fetch, or the latest time in a source without fetch times."""
+    return rows.agg(F.max(first_present(rows, ("fetched_at", *TIME_COLUMNS)))).first()[0]
 
 
 def ascending(*names: str) -> list[Column]:

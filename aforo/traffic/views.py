@@ -1,14 +1,16 @@
 """The views that SQL users query."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.numbers import nan_to_null
 from aforo.functions.text import or_empty
 from aforo.functions.times import floor_time
 from aforo.operators.columns import require_columns
-from aforo.operators.joins import lookup_join
+from aforo.sinks.catalog import publish_lasting_view, qualified
+from aforo.traffic.feed import READINGS_TABLE
 from aforo.traffic.history import with_ts
+from aforo.traffic.points import POINTS_TABLE
 
 ENRICHED_VIEW = "traffic_enriched"
 SUMMARY_VIEW = "traffic_summary"
@@ -19,15 +21,41 @@ _UNIFIED_COLUMNS = (
     "tipo_elem st_x st_y"
 ).split()
 
+# A catalog keeps a view as text, so these restate :func:`enriched` and :func:`minute_summary` in Spark SQL.
+_ENRICHED_STATEMENT = """
+SELECT r.*, p.descripcion AS desc_punto, p.cod_cent, p.distrito, p.barrio
+FROM {readings} r LEFT JOIN {points} p ON p.id = r.idelem
+"""
+_SUMMARY_STATEMENT = """
+SELECT fecha_hora - make_dt_interval(0, 0, 0, extract(SECOND FROM fecha_hora)) AS minuto, subarea, nivel_servicio,
+       avg(intensidad) AS intensidad_media, avg(ocupacion) AS ocupacion_media
+FROM {readings} GROUP BY ALL
+"""
+
+
+def publish_views(spark: SparkSession, database: str | None = None) -> None:
+    """Create or replace both views over the loaded tables, for all sessions of the catalog.
+
+    The views hold no data, and follow every reload. A session that was reading them during one has to
+    ``REFRESH TABLE`` the reloaded table, as Spark remembers its files.
+    """
+    tables = {"readings": qualified(database, READINGS_TABLE), "points": qualified(database, POINTS_TABLE)}
+    publish_lasting_view(spark, qualified(database, ENRICHED_VIEW), _ENRICHED_STATEMENT, tables)
+    publish_lasting_view(spark, qualified(database, SUMMARY_VIEW), _SUMMARY_STATEMENT, tables)
+
 
 def enriched(readings: DataFrame, points: DataFrame, point_key: str = "id") -> DataFrame:
-    """Every reading beside each row of its point. No reading is lost; an id listed twice doubles its readings."""
+    """Every reading beside each row of its point. No reading is lost; an id listed twice doubles its readings.
+
+    Nothing is read until the result is. Each query then broadcasts the points if they are within the session's
+    threshold, and otherwise has adaptive execution split a crowded id.
+    """
     require_columns(readings, ["idelem"], "the readings table")
     require_columns(points, [point_key, "descripcion", "cod_cent", "distrito", "barrio"], "the points table")
     details = points.select(
         F.col(point_key).alias("idelem"), F.col("descripcion").alias("desc_punto"), "cod_cent", "distrito", "barrio"
     )
-    return lookup_join(readings, details, ["idelem"]).select(*readings.columns, *details.columns[1:])
+    return readings.join(details, "idelem", "left").select(*readings.columns, *details.columns[1:])
 
 
 def mean_readings() -> list[Column]:
@@ -41,8 +69,22 @@ def minute_summary(readings: DataFrame) -> DataFrame:
     return readings.groupBy(minute, "subarea", "nivel_servicio").agg(*mean_readings())
 
 
-def history_as_readings(history: DataFrame) -> DataFrame:
-    """History rows under the feed's column names; what the history lacks is null."""
+def hourly_control_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """What the two published views hold for each hour, read by name as any SQL user would."""
+    for table in (READINGS_TABLE, POINTS_TABLE):
+        spark.catalog.refreshTable(qualified(database, table))
+    enriched_rows, summary_rows = (spark.table(qualified(database, name)) for name in (ENRICHED_VIEW, SUMMARY_VIEW))
+    details = enriched_rows.groupBy(floor_time("fecha_hora", 60).alias("hora")).agg(
+        F.count("*").alias("n_enriched"),
+        F.count("distrito").alias("n_with_district"),
+        F.avg("intensidad").alias("intensidad_media"),
+    )
+    summed = summary_rows.groupBy(floor_time("minuto", 60).alias("hour")).agg(F.count("*").alias("n_summary"))
+    return details.join(summed, F.col("hora").eqNullSafe(F.col("hour"))).drop("hour")
+
+
+def history_as_readings(history: DataFrame, *extra: Column) -> DataFrame:
+    """History rows under the feed's column names, beside ``extra`` columns; what the history lacks is null."""
     timed = history if "ts" in history.columns else with_ts(history)
     return timed.select(
         F.col("ts").alias("fecha_hora"),
@@ -53,6 +95,7 @@ def history_as_readings(history: DataFrame) -> DataFrame:
         "tipo_elem",
         F.lit(None).cast("string").alias("subarea"),
         *(F.lit(None).cast("double").alias(name) for name in ("nivel_servicio", "st_x", "st_y")),
+        *extra,
     )
 
 

@@ -11,7 +11,8 @@ from functools import cache
 from itertools import groupby, pairwise
 from urllib.parse import urlsplit
 
-from tests.brute_force.parsing import split_csv, to_double, to_integer
+from aforo.sources.legacy_text import guess_charset
+from tests.brute_force.parsing import split_csv, to_double, to_integer, to_time
 from tests.support import grouped, stored
 
 _NULLS = {"", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None"}
@@ -51,8 +52,11 @@ def _decode(content):
         return "latin-1", body != content, body.decode("latin-1")
 
 
-def _read_source(content):
+def _read_source(content, detect_charset=False):
     encoding, has_bom, text = _decode(content)
+    if detect_charset and encoding == "latin-1":
+        raw = text.encode("latin-1")
+        text = raw.decode(guess_charset(io.BytesIO(raw), b"").charset, "replace")
     first_line = next((line for line in re.split("\r?\n", re.sub('"[^"]*"', "q", text)) if line), "")
     delimiter = sorted(";,\t|", key=first_line.count, reverse=True)[0] if first_line else None
     header, *records = split_csv(text, delimiter) or [[]]
@@ -67,6 +71,7 @@ def _read_source(content):
         if len(record) <= len(header)
     }
     return {
+        "content": content,
         "n_bytes": len(content),
         "encoding": encoding,
         "has_bom": has_bom,
@@ -241,3 +246,47 @@ def csv_union_by_header(data_dir):
                 "n_sources": len(sources),
                 "n_rows": sum(len(source["kept"]) for source in sources),
             }
+
+
+def downloads_land(data_dir):
+    for history in _histories(data_dir):
+        for number, download in enumerate(history):
+            is_repeat = download["sha256"] in [earlier["sha256"] for earlier in history[:number]]
+            outcome = ("cached" if is_repeat else "downloaded") if download["sha256"] else download["reason"]
+            yield download | {"outcome": outcome, "is_current": download is history[-1]}
+
+
+def _republished(texts):
+    if all(re.fullmatch(r"\d\d?/.*\d", text) and to_time(text) for text in texts):
+        return {text: (to_time(text) if " " in text else to_time(text).date()).isoformat() for text in texts}
+    is_numeric = all(re.fullmatch("[+-]?[0-9]+(,[0-9]+)?", text) for text in texts)
+    return {text: text.replace(",", ".") if is_numeric else text for text in texts}
+
+
+def csv_guide_republish(data_dir):
+    for source in csv_dialect_profile(data_dir):
+        read = _read_source(source["content"], detect_charset=True)
+        columns = [_republished(texts) for texts in read["columns"]]
+        for number, fields in read["kept"].items():
+            yield source | {"record_no": number, "fields": [column.get(text) for column, text in zip(columns, fields)]}
+
+
+def csv_record_changes(data_dir):
+    for history in _histories(data_dir):
+        readable = [d["sources"][0] for d in history if d["format"] == "CSV" and d["n_tables"]]
+        for earlier, later in pairwise(readable):
+            names = [name for name in dict.fromkeys(later["names"]) if name in earlier["names"]]
+            before, after = (
+                Counter(tuple(row[source["names"].index(name)] for name in names) for row in source["kept"].values())
+                for source in (earlier, later)
+            )
+            for fields in before | after if names else ():
+                if before[fields] != after[fields]:
+                    yield later | {
+                        "previous_file_id": earlier["file_id"],
+                        "column_names": names,
+                        "fields": fields,
+                        "change": "added" if after[fields] > before[fields] else "removed",
+                        "n_before": before[fields],
+                        "n_after": after[fields],
+                    }

@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
 def data_dir(request):
     """A folder of sample tables. Set TEST_DATA_SETS, say to 'sf0.001,sf0.1', to test on others."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {request.param}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

@@ -1,9 +1,13 @@
 """What each named query with an exact result is compared with: its SQL or its brute-force version."""
 
-from aforo.plans import discovery, feed, files, history, patterns, places, readings, recent, streams
+from pyspark.sql.types import StructType
+
+from aforo.plans import discovery, feed, files, history, patterns, places, publishing, readings, recent, streams
 from tests.brute_force import discovery as slow_discovery
 from tests.brute_force import files as slow_files
+from tests.brute_force import publishing as slow_publishing
 from tests.brute_force import traffic as slow_traffic
+from tests.result_schemas import SCHEMAS
 from tests.support import assert_same_rows, run_sql
 
 SQL = {
@@ -31,6 +35,7 @@ SQL = {
     history.history_summary_export: history.EXPORTED_SUMMARY_SQL,
     history.history_daily_summary: history.DAILY_SUMMARY_SQL,
     history.history_completeness: history.COMPLETENESS_SQL,
+    history.history_gap_fill: history.REGULAR_SERIES_SQL,
     history.traffic_unified_view: history.UNIFIED_SQL,
     places.district_hourly_traffic: places.HOURLY_TRAFFIC_SQL,
     places.district_top_points: places.DISTRICT_TOP_POINTS_SQL,
@@ -88,6 +93,11 @@ BRUTE_FORCE = {
     files.csv_union_by_header: slow_files.csv_union_by_header,
     files.landed_files_convert: slow_files.landed_files_convert,
     files.convert_resume: slow_files.convert_resume,
+    files.downloads_land: slow_files.downloads_land,
+    files.csv_guide_republish: slow_files.csv_guide_republish,
+    files.csv_record_changes: slow_files.csv_record_changes,
+    publishing.dashboard_refresh: slow_publishing.dashboard_refresh,
+    publishing.shared_views_reload: slow_publishing.shared_views_reload,
     streams.stream_feed_ingest: slow_traffic.stream_feed_ingest,
     streams.stream_file_conversion: slow_files.stream_file_conversion,
 }
@@ -98,8 +108,12 @@ _FREE_COLUMNS = ("unique_name", "local_path", "parquet_path", "note")
 
 
 def check_query(spark, query, data_dir):
-    """Assert that a query returns the expected rows, and return how many these are."""
-    result = query(spark, data_dir).drop(*_FREE_COLUMNS)
+    """Assert that a query returns the expected columns and rows, and return how many rows these are."""
+    result = query(spark, data_dir)
+    assert result.schema.simpleString() == StructType.fromDDL(SCHEMAS[query.__name__]).simpleString()
+    if query not in EXACT_QUERIES:
+        return result.count()
+    result = result.drop(*_FREE_COLUMNS)
     if query in SQL:
         expected = run_sql(data_dir, SQL[query])
         assert all(result.columns == list(row) for row in expected[:1])

@@ -2,9 +2,10 @@
 
 import io
 import math
+import uuid
 import zipfile
 from collections import Counter, defaultdict
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -117,6 +118,32 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def rows_scanned(rows):
+    """Run a query, and count the rows that its scans took from their files."""
+    rows.collect()
+    pending, n_rows = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(number) for number in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            pending.append(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        if kind == "FileSourceScanExec":
+            n_rows += node.metrics().apply("numOutputRows").value()
+    return n_rows
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Yield a function that tells how many Spark jobs the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def file_states(folder):
     """The size and time of change of every file below a folder."""
     files = (path for path in local(folder).rglob("*") if path.is_file())

@@ -4,6 +4,7 @@ import pytest
 
 from aforo.cli import main
 from aforo.sources.tables import READINGS
+from aforo.traffic.dashboard import PANELS
 from tests.awkward_tables import SITE
 from tests.support import at, feed_xml, land, local, values, write_tables
 
@@ -31,7 +32,9 @@ def run(spark, capsys):
         ("export-summary {data}/traffic_readings.parquet {out} --time fecha_hora --key idelem", "summary.csv/part-*"),
         ("export-readings {data}/traffic_readings.parquet {out}", "readings.jsonl/part-*"),
         ("export-points {data}/traffic_readings.parquet {data}/measure_points.parquet {out}", "*/geojson/*.geojson"),
-        ("convert-files {data}/portal_files.parquet {out} --overwrite", "tables/*/*-plain.parquet/part-*"),
+        ("convert-files {data}/portal_files.parquet {out} --detect-charset", "tables/*/*-plain.parquet/part-*"),
+        ("land-downloads {data}/portal_files.parquet {out}", "files/*/*/*-plain.csv"),
+        ("republish-files {data}/portal_files.parquet {out}", "published/*/*-plain.csv/part-*.csv"),
         ("query csv_records {data} --output-dir {out} --file-format csv --explain", "csv_records.csv/part-*"),
     ],
 )
@@ -46,6 +49,20 @@ def test_sql_sees_what_the_live_flow_loaded(run, tmp_path, out):
     assert "Ribera" in run("sql", out, "SELECT barrio FROM traffic_enriched")
 
 
+def test_the_dashboard_runs_on_what_is_loaded_for_a_given_moment_and_window(run, spark, awkward_dir, tmp_path, out):
+    run("refresh-dashboard", out, status=1)
+    run("load-history", f"{awkward_dir}/history_archives.parquet", out)
+    assert "latest_readings, from history" in run("refresh-dashboard", out, "--panels", "latest_readings")
+
+    feed = feed_xml(*({"idelem": 1, "fecha_hora": at(minute), "st_x": 1, "st_y": 2} for minute in (-50, -20, -5)))
+    landing = land(tmp_path / "landing", {"a.xml": feed, "a.csv": "id;barrio\n1;Ribera\n"})
+    run("live", landing, landing, out)
+    assert run("refresh-dashboard", out, "--now", at(), "--windows", "25,map_markers=10").count("from enriched") == 7
+    n_rows = {path.name: spark.read.parquet(str(path)).count() for path in local(out).glob("dashboard/*")}
+    assert n_rows == dict.fromkeys(PANELS, 2) | {"map_markers": 1, "top_points_last_hour": 1}
+    run("refresh-dashboard", out, "--windows", "soon", status=1)
+
+
 def test_sql_sees_the_current_version_of_an_updated_table(run, spark, tmp_path, out):
     stored = write_tables(tmp_path, {READINGS: [{"idelem": 1, "fecha_hora": at(), "intensidad": 111.0}]})
     landing = land(tmp_path / "landing", {"a.xml": feed_xml({"idelem": 1, "fecha_hora": at(), "intensidad": 222})})

@@ -1,5 +1,8 @@
 """Bulk conversion: what the Parquet files hold, and how reruns and failures behave."""
 
+import re
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +11,11 @@ from aforo.portals import conversion
 from aforo.portals.charsets import guess_charsets
 from aforo.portals.conversion import Converter
 from aforo.portals.data_sets import union_by_header
+from aforo.sinks import typed_tables
 from aforo.sources.landing import read_landed
 from aforo.sources.tables import DOWNLOADS
 from tests.brute_force import files as slow_files
-from tests.support import Stop, file_states, land, local, rows_of, stop, table_of, values, zipped
+from tests.support import Stop, file_states, land, local, plan_of, rows_of, stop, table_of, values, zipped
 
 READERS = {"bigint": int, "double": float, "boolean": lambda text: text.lower() == "true", "string": str}
 
@@ -70,12 +74,50 @@ def test_reruns_skip_what_is_done_unless_told_to_overwrite(spark, out):
 
 def test_nothing_counts_as_converted_before_the_ledger_says_so(spark, out, monkeypatch):
     files, interrupted = downloads(spark, ("a.csv", b"a\n1\n")), Converter(spark, out)
-    monkeypatch.setattr(interrupted.ledger, "replace", stop)
+    monkeypatch.setattr(interrupted.ledger, "record", stop)
     with pytest.raises(Stop):
         interrupted.run(files)
     assert values(Converter(spark, out).run(files), "action", "status") == [("new", "converted")]
 
 
+def test_a_run_that_stops_halfway_keeps_its_finished_waves(spark, out, monkeypatch):
+    files = downloads(spark, *((f"{number}.csv", b"a\n1\n") for number in range(6)))
+    interrupted = Converter(spark, out, wave_files=2)
+    commits = [stop, *[interrupted.ledger.record] * 2]
+    monkeypatch.setattr(interrupted.ledger, "record", lambda outcomes: commits.pop()(outcomes))
+    with pytest.raises(Stop):
+        interrupted.run(files)
+    assert values(Converter(spark, out, wave_files=1).run(files), "action") == ["new"] * 2 + ["skipped"] * 4
+
+
+def test_a_passing_fault_of_the_storage_is_retried_and_a_lasting_one_fails_the_task(tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("connection reset")
+
+    blocks = pa.table({"owner": [1], "column_names": [["a"]], "data_types": [["bigint"]], "rows": [[["1"]]]})
+    tries = [fail] * 3 + [typed_tables.write_file, fail]
+    monkeypatch.setattr(typed_tables, "_RETRY_WAITS", (0, 0))
+    monkeypatch.setattr(typed_tables, "write_file", lambda *arguments: tries.pop()(*arguments))
+    assert typed_tables._write_part(str(tmp_path), "t/part.parquet", blocks)["n_written"] == 1
+    with pytest.raises(OSError, match="connection reset"):
+        typed_tables._write_part(str(tmp_path), "t/part.parquet", blocks)
+
+
+def test_the_text_of_landed_files_is_read_once_and_shuffled_once(spark, tmp_path, out, without_broadcast, monkeypatch):
+    plans, store = [], conversion.materialize
+    monkeypatch.setattr(conversion, "materialize", lambda rows, name: plans.append(plan_of(rows)) or store(rows, name))
+    Converter(spark, out).run(read_landed(spark, DOWNLOADS, land(tmp_path / "landing", {"a.csv": "a\n1\n"})))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:rows|records)#", "".join(plans))) == 1
+    assert len(re.findall(r"\) MapInArrow\nInput .*\nArguments: expand", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(("detect_charset", "price"), [(False, "5 \x80"), (True, "5 €")])
+def test_a_euro_sign_survives_when_the_character_set_is_detected(spark, out, detect_charset, price):
+    files = downloads(spark, ("a.csv", "precio\n5 €\n".encode("cp1252")))
+    (path,) = values(Converter(spark, out, detect_charset=detect_charset).run(files), "parquet_path")
+    assert content(path) == {"precio": [price]}
+
+
 def test_a_file_that_cannot_be_written_leaves_nothing_and_stops_nothing(spark, out, monkeypatch):
     write = conversion.write_typed_tables
 

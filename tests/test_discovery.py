@@ -1,6 +1,7 @@
 """Discovery at its limits, and the whole portal job."""
 
 import csv
+import re
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from aforo.portals.inventory import INVENTORY_COLUMNS, convert_portals
 from aforo.portals.links import LinkGraph
 from aforo.sources.tables import CATALOG_LINES, PAGES, PORTALS
 from tests.brute_force import discovery as slow_discovery
-from tests.support import assert_same_rows, land, local, rows_of, values, write_tables, zipped
+from tests.support import assert_same_rows, counting_jobs, land, local, rows_of, table_of, values, write_tables, zipped
 
 
 def discover(spark, folder, catalog, links, start_url=None, **limits):
@@ -29,13 +30,24 @@ def discover(spark, folder, catalog, links, start_url=None, **limits):
     return Discovery(portals, lines, LinkGraph(fetched), **limits)
 
 
-def test_what_an_overfull_page_leaves_behind_falls_to_later_pages(spark, tmp_path):
+@pytest.mark.parametrize("small_portal_offers", [0, 40, 1000])
+def test_what_an_overfull_page_leaves_behind_falls_to_later_pages(spark, tmp_path, small_portal_offers):
     random = Random(11)
     links = {f"p{page}": [f"{random.randrange(40)}.csv" for _ in range(random.choice([2, 12]))] for page in range(14)}
-    run = discover(spark, tmp_path, [*links, "p1#again"], links, max_per_page=3)
+    catalog = [*links, "p1#again"]
+    run = discover(spark, tmp_path, catalog, links, max_per_page=3, small_portal_offers=small_portal_offers)
     assert_same_rows(run.catalog_page_resources(), slow_discovery.catalog_page_resources(str(tmp_path), 3))
 
 
+def test_many_pages_that_share_their_links_take_few_jobs(spark, tmp_path):
+    links = {f"p{page}": [f"{number}.csv" for number in range(6000)] for page in range(20)}
+    run = discover(spark, tmp_path, links, links)
+    with counting_jobs(spark) as n_jobs:
+        found = values(run.catalog_page_resources(), "resource_no", "page_url")
+    assert found == [(number + 1, f"http://site/p{number // 300}") for number in range(6000)]
+    assert n_jobs() < 25
+
+
 def test_the_page_limit_ends_a_crawl_and_a_later_find_keeps_the_first_place(spark, tmp_path):
     links = {"start": ["second", "third", "c.csv"], "second": ["a.csv"], "third": ["beyond.csv"]}
     run = discover(spark, tmp_path, ["third", "a.csv", "b.zip"], links, "http://site/start", max_pages=2)
@@ -50,7 +62,7 @@ def test_the_inventory_tells_where_each_landed_resource_went(spark, tmp_path, ou
     landed = {
         "site/2024/data.csv": "a\n1\n",
         "site/2025/data.csv": "a\n1\n2\n",
-        "año.zip": zipped(("good.csv", "a\n1\n2\n3\n"), ("blank.csv", "")),
+        "año.zip": zipped(("good.csv", "a\n1\n2\n3\n"), ("blank.csv", ""), ("void.csv", "\n")),
         "undiscovered.csv": "a\n1\n",
     }
     run = discover(spark, tmp_path, ["2024/data.csv", "2025/data.csv", "files/año.zip", "missing.csv"], {})
@@ -60,7 +72,7 @@ def test_the_inventory_tells_where_each_landed_resource_went(spark, tmp_path, ou
         (0, "error", "no file was landed for this URL"),
         (1, "converted", ""),
         (2, "converted", ""),
-        (3, "converted", "entries without a header: 1, such as blank.csv"),
+        (3, "converted", "entries without a header: blank.csv | void.csv"),
     ]
     for row in inventory:
         for path in (row["local_path"], row["parquet_path"]):
@@ -70,6 +82,29 @@ def test_the_inventory_tells_where_each_landed_resource_went(spark, tmp_path, ou
     assert [list(row) for part in parts for row in part] == [INVENTORY_COLUMNS] * 4
 
 
+def test_mirrored_files_are_found_by_their_query_and_behind_describing_folders(spark, tmp_path, out):
+    landed = {
+        "site/x.csv": "a\n1\n",
+        "site/x.csv?v=2": "a\n1\n2\n",
+        "site/y.csv": "a\n1\n2\n3\n",
+        "http_status=404/site/gone.csv": "",
+        "site/file_id=1/twice.csv": "a\n",
+        "site/file_id=2/twice.csv": "a\n1\n2\n3\n4\n",
+    }
+    run = discover(spark, tmp_path, ["x.csv", "x.csv?v=2", "x.csv?v=3", "y.csv?v=1", "gone.csv", "twice.csv"], {})
+    inventory = values(convert_portals(run, land(tmp_path / "landing", landed), out), "url", "reason", "n_rows")
+    assert [row[1:] for row in inventory] == [("http_error", 0), ("", 4), ("", 1), ("", 2), ("not_landed", 0), ("", 3)]
+
+
+def test_every_portal_without_resources_is_reported(spark, tmp_path, out, caplog):
+    run = discover(spark, tmp_path, ["a.csv"], {})
+    run.portals = table_of(spark, PORTALS, [{"portal_id": number} for number in range(1, 252)])
+    convert_portals(run, land(tmp_path / "landing", {"a.csv": "a\n"}), out)
+    logged = re.findall(r"\d+", "".join(re.findall(r"portal\(s\)(.*\n)", caplog.text)))
+    written = spark.read.csv(f"{out}/portals_without_resources.csv", header=True)
+    assert sorted(logged) == values(written, "portal_id") == sorted(map(str, range(2, 252)))
+
+
 def test_the_portal_job_fails_if_it_finds_nothing(spark, tmp_path, out):
     with pytest.raises(NothingToLoad):
         convert_portals(discover(spark, tmp_path, ["about"], {"about": ["guide.pdf"]}), str(tmp_path), out)

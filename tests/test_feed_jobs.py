@@ -1,16 +1,31 @@
 """The jobs that load, merge, check and publish the live feed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aforo.errors import CheckFailed, MissingInput, NothingToLoad
+from aforo.session import temporary_settings
+from aforo.sinks.catalog import publish_view
 from aforo.sources.tables import POINT_FILES, POINTS, READINGS, SNAPSHOTS
 from aforo.storage import Location
-from aforo.traffic import maps, quality, recent
-from aforo.traffic.feed import READINGS_TABLE, ingest_feed
+from aforo.traffic import dashboard, maps, quality, recent, views
+from aforo.traffic.feed import READINGS_TABLE, ingest_feed, newest_fetch, store_readings
 from aforo.traffic.live_tables import CurrentSnapshots, ReadingStore
-from aforo.traffic.points import ingest_points
+from aforo.traffic.points import POINTS_TABLE, ingest_points, publish_stored_points, store_points
 from aforo.traffic.realtime import run_live_flow
-from tests.support import Stop, assert_same_rows, at, feed_xml, file_states, land, stop, table_of, values
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    counting_jobs,
+    feed_xml,
+    file_states,
+    land,
+    rows_scanned,
+    stop,
+    table_of,
+    values,
+)
 
 
 def snapshot(snapshot_id, minute, *readings, zone_id=1):
@@ -42,6 +57,60 @@ def test_point_lists_without_the_key_column_are_left_out_with_a_warning(spark, o
     assert "Left out 1 list(s) without a column code" in caplog.text
 
 
+def test_a_failed_or_empty_reload_leaves_the_tables_readable(spark, out):
+    ingest_feed(table_of(spark, SNAPSHOTS, [snapshot(1, 0, reading(1))]), out)
+    ingest_points(table_of(spark, POINT_FILES, [{"file_name": "a.csv", "payload": "id\n1\n"}]), out)
+    before = file_states(out)
+    with pytest.raises(NothingToLoad):
+        ingest_points(table_of(spark, POINT_FILES, [{"file_name": "a.csv", "payload": "no key\n2\n"}]), out)
+    failing = table_of(spark, READINGS, [{}]).repartition(1).where(F.raise_error("lost the source").isNull())
+    with pytest.raises(Exception, match="lost the source"):
+        store_readings(failing, out)
+    assert file_states(out) == before
+    assert values(spark.table(READINGS_TABLE), "idelem") == values(spark.table(POINTS_TABLE), "id") == [1]
+
+
+def test_a_reload_stopped_between_its_renames_gives_the_earlier_load_back(spark, out, monkeypatch):
+    store_points(table_of(spark, POINTS, [{"id": 1}]), out)
+    moves = [stop, Location.move_to]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "move_to", lambda source, target: moves.pop()(source, target))
+        store_points(table_of(spark, POINTS, [{"id": 2}]), out)
+    assert values(publish_stored_points(spark, out), "id") == [1]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_enriched_view_reads_nothing_until_asked_and_sees_new_points(spark, out, threshold):
+    readings = store_readings(table_of(spark, READINGS, [{"idelem": 2}]), out)
+    points = store_points(table_of(spark, POINTS, [{"id": 1}]), out)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with counting_jobs(spark) as n_jobs:
+            publish_view(views.enriched(readings, points), "own_view")
+            views.publish_views(spark)
+        assert n_jobs() == 0
+        spark.sql(f"INSERT INTO {POINTS_TABLE} (id, barrio) VALUES (2, 'Ribera')")
+        for view in ("own_view", views.ENRICHED_VIEW):
+            assert values(spark.table(view), "barrio") == ["Ribera"]
+
+
+def test_the_lasting_views_state_the_same_as_their_functions(spark, awkward_dir, out):
+    readings = store_readings(READINGS.load(spark, awkward_dir), out)
+    points = store_points(POINTS.load(spark, awkward_dir), out)
+    views.publish_views(spark)
+    assert_same_rows(spark.newSession().table(views.ENRICHED_VIEW), views.enriched(readings, points))
+    assert_same_rows(spark.newSession().table(views.SUMMARY_VIEW), views.minute_summary(readings))
+
+
+def test_a_recent_window_reads_little_of_the_loaded_readings(spark, out):
+    rows = [{"idelem": 1, "fecha_hora": at(-n / 20), "fetched_at": at(-n / 20)} for n in range(100_000)]
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        store_readings(table_of(spark, READINGS, rows), out)
+    store_points(table_of(spark, POINTS, [{"id": 1}]), out)
+    views.publish_views(spark)
+    (series,) = dashboard.refresh(spark, ["minute_intensity_series"], newest_fetch(spark, out)).panels.values()
+    assert sum(values(series, "n_rows")) == 2401 and rows_scanned(series) < 5000
+
+
 def test_the_live_flow_runs_from_landed_files_and_can_be_repeated(spark, tmp_path, out):
     files = {"a.xml": feed_xml(reading(1, 100), reading(2, 300)), "puntos_2025-07.csv": "id,descripcion\n1,Peña\n"}
     landing = land(tmp_path / "landing", files | {"puntos_2025-06.csv": "id,descripcion\n2,no longer listed\n"})

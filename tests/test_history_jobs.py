@@ -6,13 +6,29 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from aforo.errors import MissingInput, NothingToLoad
+from aforo.errors import JobError, MissingInput, NothingToLoad
+from aforo.functions.times import time_literal
+from aforo.session import temporary_settings
 from aforo.sinks.formats import CSV
+from aforo.sinks.time_ordered import in_time_order, within
 from aforo.sources.landing import read_landed
 from aforo.sources.tables import ARCHIVES, HISTORY
 from aforo.traffic import history
 from aforo.traffic.history_load import Backfill, load_months
-from tests.support import Stop, assert_same_rows, frame, land, local, rows_of, stop, table_of, values, zipped
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    local,
+    rows_of,
+    rows_scanned,
+    stop,
+    table_of,
+    values,
+    zipped,
+)
 
 
 def month_zip(*records):
@@ -40,6 +56,30 @@ def test_a_reloaded_month_replaces_its_old_copy_and_no_other(spark, out):
         load_months(reissued, out, year=2025, month=11)
 
 
+def test_reloading_one_zone_keeps_the_month_of_the_others(spark, out):
+    load_months(table_of(spark, ARCHIVES, [issue(n, "11-2024.zip", f"{n};", zone_id=n) for n in (1, 2)]), out)
+    reloaded = load_months(table_of(spark, ARCHIVES, [issue(3, "11-2024.zip", "3;", zone_id=2)]), out)
+    assert values(reloaded, "zone_id", "id") == [(1, 1), (2, 3)]
+
+
+def test_an_earlier_issue_is_opened_only_if_the_newest_does_not_load(spark, tmp_path, out):
+    names = [f"archive_id={n}/{month}-2024.zip" for n, month in enumerate([11, 11, 12, 12, 12], 1)]
+    landing = land(tmp_path / "landing", {name: month_zip(f"{n};") for n, name in enumerate(names, 1)} | {names[4]: ""})
+    archives = read_landed(spark, ARCHIVES, landing)
+    (local(landing) / names[0]).unlink()
+    assert values(load_months(archives, out), "id") == [2, 4]
+
+
+def test_a_backfill_that_stops_halfway_keeps_its_finished_months(spark, out, monkeypatch):
+    archives = table_of(spark, ARCHIVES, [issue(n, f"0{n}-2025.zip", f"{n};") for n in (1, 2)])
+    interrupted = Backfill(spark, out, wave_archives=1)
+    commits = [stop, interrupted.table.merge]
+    monkeypatch.setattr(interrupted.table, "merge", lambda *arguments: commits.pop()(*arguments))
+    with pytest.raises(Stop):
+        interrupted.run(archives)
+    assert values(Backfill(spark, out).run(archives), "final_archive_id", "action") == [(1, "kept"), (2, "added")]
+
+
 def test_a_backfill_survives_a_stop_and_unpacks_nothing_twice(spark, out, monkeypatch):
     issues = [issue(1, "11-2024.zip", "1;", "2;"), issue(2, "11-2024.zip", "3;", zone_id=2)]
     Backfill(spark, out).run(table_of(spark, ARCHIVES, issues))
@@ -47,7 +87,7 @@ def test_a_backfill_survives_a_stop_and_unpacks_nothing_twice(spark, out, monkey
     # If a kept archive were opened again, its swapped content would show up in the table.
     issues = [issue(2, "11-2024.zip", "99;", zone_id=2), issue(3, "11-2024.zip", "4;")]
     interrupted = Backfill(spark, out)
-    monkeypatch.setattr(interrupted.record, "replace", stop)
+    monkeypatch.setattr(interrupted.record, "append", stop)
     with pytest.raises(Stop):
         interrupted.run(table_of(spark, ARCHIVES, issues))
 
@@ -65,7 +105,23 @@ def test_rebuilding_in_time_order_can_stop_and_be_repeated(spark, awkward_dir, o
         history.cluster_by_time(spark, out, "rebuilt")
     assert_same_rows(spark.table("rebuilt"), rows)
     for _ in range(2):
-        assert_same_rows(history.cluster_by_time(spark, out, "rebuilt").drop("dia"), history.with_ts(rows))
+        assert_same_rows(history.cluster_by_time(spark, out, "rebuilt").drop("ts__minute"), history.with_ts(rows))
+
+
+def test_a_range_of_the_rebuilt_table_reads_little_and_other_columns_play_no_part(spark, out):
+    rows = [(str(at(n * 7919 % 50_000)), date(1999, 1, 1)) for n in range(50_000)]
+    history.store_history(frame(spark, "fecha string, dia date", rows), out, "rebuilt")
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        table = history.cluster_by_time(spark, out, "rebuilt")
+    wanted = within(table, "ts", time_literal(at(20_000, 30)), time_literal(at(20_100, 30)))
+    assert values(wanted, "dia") == [date(1999, 1, 1)] * 100 and rows_scanned(wanted) <= 2000
+
+
+def test_a_column_that_only_has_the_name_of_a_guide_filters_nothing_and_is_not_overwritten(spark):
+    rows = frame(spark, "ts timestamp_ntz, ts__minute bigint", [(at(), 0)])
+    assert within(rows, "ts", time_literal(at())).count() == 1
+    with pytest.raises(JobError, match="ts__minute is reserved"):
+        in_time_order(rows, "ts")
 
 
 def test_the_time_column_is_chosen_by_preference(spark):

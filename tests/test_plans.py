@@ -5,9 +5,6 @@ import re
 import pytest
 
 from aforo.plans import discovery, feed, files, history, patterns, places, readings, recent
-from aforo.sinks.formats import PARQUET
-from aforo.sinks.time_ordered import in_time_order
-from aforo.traffic.recent import intensity_series
 from tests.expectations import check_query
 from tests.support import plan_of
 
@@ -49,13 +46,6 @@ def test_typed_queries_shuffle_little_and_stay_in_the_jvm(spark, awkward_dir, qu
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
-def test_a_recent_window_reaches_the_scan_of_a_time_ordered_table(spark, awkward_dir, out):
-    table = PARQUET.write(in_time_order(history.history_parse_times(spark, awkward_dir), "ts"), out, "history")
-    plan = plan_of(intensity_series(table))
-    assert "GreaterThanOrEqual(dia,2025-06-04)" in plan
-    assert "ReadSchema: struct<intensidad:double,ts:timestamp_ntz,dia:date>" in plan
-
-
 def test_payloads_are_read_once_or_not_at_all(spark, awkward_dir):
     for query, n_reads in ((files.csv_records, 1), (files.resource_output_names, 0)):
         assert len(re.findall("ReadSchema: .*payload", plan_of(query(spark, awkward_dir)))) == n_reads

@@ -2,6 +2,7 @@
 
 import os
 import zipfile
+from contextlib import suppress
 from datetime import datetime
 from itertools import pairwise
 from random import Random
@@ -12,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aforo.errors import JobError, MissingInput
-from aforo.sources.archives import open_csv_sources
+from aforo.sources.archives import DamagedArchive, open_csv_sources
 from aforo.sources.catalog_text import read_catalog_file
 from aforo.sources.csv_blocks import explode_records, read_csv_blocks
+from aforo.sources.csv_text import Cutting
 from aforo.sources.feed_xml import feed_readings, feed_texts
 from aforo.sources.html_links import read_links
 from aforo.sources.landing import read_landed
@@ -26,7 +28,7 @@ from tests.support import assert_same_rows, at, feed_xml, land, rows_of, table_o
 
 def blocks_of(spark, payloads, **options):
     files = table_of(spark, DOWNLOADS, [{"payload": payload} for payload in payloads])
-    return read_csv_blocks(files, ["file_id"], F.lit(False), **options)
+    return read_csv_blocks(files, ["file_id"], F.lit(False), Cutting(**options))
 
 
 @pytest.mark.parametrize(("delimiter", "block_characters"), [(";", 1), ("|", 7), ("\t", 10_000)])
@@ -50,7 +52,7 @@ def test_reading_by_byte_ranges_equals_reading_whole_files(spark, tmp_path, rang
     contents = [text.encode(random.choice(["utf-8", "utf-8-sig", "latin-1", "utf-16"])) for text in [*texts, "\n" * 99]]
     files = read_landed(spark, DOWNLOADS, land(tmp_path, {f"{n}.csv": content for n, content in enumerate(contents)}))
     whole, ranged = (
-        materialize(read_csv_blocks(files, ["file_id"], F.lit(False), **sizes), "blocks")
+        materialize(read_csv_blocks(files, ["file_id"], F.lit(False), Cutting(**sizes)), "blocks")
         for sizes in ({}, {"range_bytes": range_bytes, "block_characters": block_characters})
     )
     assert_same_rows(explode_records(ranged, "file_id"), explode_records(whole, "file_id"))
@@ -91,8 +93,24 @@ def test_a_damaged_archive_is_unreadable_or_still_gives_the_right_content(compre
     content = b"a;b\n" + b"1;2\n" * 20
     archive = bytearray(zipped(("a.csv", content), compression=compression))
     archive[place % len(archive)] ^= flipped_bits
-    with open_csv_sources(bytes(archive), None, is_zip=True) as entries:
-        assert all(entry.open().read() == content for entry in entries or ())
+    with suppress(DamagedArchive), open_csv_sources(bytes(archive), None, is_zip=True) as entries:
+        assert all(entry.open().read() == content for entry in entries)
+
+
+@pytest.mark.parametrize("first_entry_only", [False, True])
+def test_sharing_out_the_entries_of_archives_equals_reading_them_whole(spark, tmp_path, first_entry_only):
+    many = [(f"{n}.csv", f"año\n{n}\n".encode(("latin-1", "utf-16")[n % 2]) * 9) for n in range(30)]
+    sound = zipped(("notes.txt", "unharmed" * 9), *many, compression=zipfile.ZIP_STORED)
+    archives = [sound, sound.replace(b"unharmed", b"tampered"), sound[:-30], zipped(("a.pdf", "x")), zipped()]
+    files = read_landed(spark, DOWNLOADS, land(tmp_path, {f"{n}.zip": content for n, content in enumerate(archives)}))
+    cutting = Cutting(first_entry_only=first_entry_only, with_digests=True, spread=False)
+    whole, shared = (
+        read_csv_blocks(files, ["file_id"], F.lit(True), cutting._replace(range_bytes=size)) for size in (10**6, 20)
+    )
+    assert_same_rows(shared, whole)
+    assert ("bad_zip", "notes.txt") in values(shared, "problem", "damaged_entry")
+    tasks = shared.where("entry_no > 0").select(F.spark_partition_id()).distinct()
+    assert first_entry_only or tasks.count() > 1
 
 
 def test_a_landed_archive_without_entries_is_readable(tmp_path):
@@ -123,6 +141,8 @@ def test_landed_snapshots_are_read_in_their_declared_encoding(spark, tmp_path):
 
 def test_anchors_in_untidy_markup(spark):
     expected = {
+        "<!--><a href=a>1</a><!---><a href=b>2</a><!-- --!><a href=c>3</a>": [("a", "1"), ("b", "2"), ("c", "3")],
+        f"<a href='&#{'9' * 5000};'>&#{'0' * 5000}65;&#{'1' * 5000};</a>": [("\ufffd", "A\ufffd")],
         "<a href=one>1<a href=two>2": [("one", "1"), ("two", "2")],
         "<a data-href=no title='href=no' HREF = yes href=no>x</A>": [("yes", "x")],
         "<a href>self</a><abbr href=no>x</abbr><a>none</a>": [("", "self")],
@@ -140,6 +160,17 @@ def test_anchors_in_untidy_markup(spark):
     ]
 
 
+def test_a_link_without_a_path_keeps_that_of_its_page_as_it_is(spark):
+    page = {"url": "http://site/a/../b", "html": "<a href=''></a><a href='?q'></a><a href='#f'></a><a href=c></a>"}
+    targets = values(read_links(table_of(spark, PAGES, [page])), "anchor_no", "target")
+    assert targets == [(1, page["url"]), (2, page["url"] + "?q"), (3, page["url"] + "#f"), (4, "http://site/c")]
+
+
+def test_downloads_under_their_own_ids_share_a_url(spark, out):
+    land(out, {"site/file_id=1/a.csv": "old", "site/file_id=2/http_status=404/a.csv": ""})
+    assert values(read_landed(spark, DOWNLOADS, out), "url") == [f"file:{out}/site/a.csv"] * 2
+
+
 def test_a_landing_path_can_tell_what_the_downloader_knew(spark, out):
     described = "zone_id=3/snapshot_id=17/http_status=503/fetched_at=20250708T120500/feed.XML"
     landed = read_landed(spark, SNAPSHOTS, land(out, {described: "", "notes.txt": "x", ".partial.xml": "x"}))

@@ -4,15 +4,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from aforo.plans import streams
-from aforo.sources.landing import stream_raw
+from aforo.sources.landing import Watch
 from aforo.sources.tables import DOWNLOADS, POINTS, READINGS, SNAPSHOTS
-from aforo.streaming import base
 from aforo.streaming.ingest import Deduplication, FeedIngest, FileConversion
 from aforo.streaming.lateness import is_timely
 from aforo.streaming.monitors import LatestState, PointOutages, QualityLog
 from aforo.streaming.replay import Replay
 from aforo.streaming.summaries import DistrictTraffic, MinuteSummary, TopPoints
-from tests.support import assert_same_rows, at, feed_xml, file_states, land, local, run_sql, table_of, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    feed_xml,
+    file_states,
+    land,
+    local,
+    run_sql,
+    table_of,
+    values,
+    write_tables,
+)
 
 STATEMENTS = {
     Deduplication: streams.UNIQUE_READINGS_SQL,
@@ -33,10 +43,14 @@ def forget_last_batch(output_dir):
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def catch_up(job, table, location, files_per_batch=100):
+    job.catch_up(Watch(job.spark, table, str(location), job.output_dir, files_per_batch).stream)
+    return job.result()
+
+
 def deliver(job, inbox, *readings):
     table_of(job.spark, READINGS, readings).write.parquet(str(inbox), mode="append")
-    job.catch_up(stream_raw(job.spark, READINGS, str(inbox), files_per_batch=100))
-    return job.result()
+    return catch_up(job, READINGS, inbox)
 
 
 @pytest.mark.parametrize("job_class", STATEMENTS)
@@ -50,24 +64,29 @@ def test_restarts_and_a_repeated_batch_do_not_change_the_result(spark, awkward_d
     assert_same_rows(job_class(spark, out, *points).result(), run_sql(awkward_dir, STATEMENTS[job_class]))
 
 
-@pytest.mark.parametrize("job_class", [Deduplication, MinuteSummary])
-def test_old_state_is_dropped_but_a_reading_at_the_limit_still_counts(spark, out, job_class):
-    times = [(0, 0), (300, 300), (9000, 300), (180, 300)]
-    rows = [{"idelem": 1, "fecha_hora": at(dated), "fetched_at": at(fetched)} for dated, fetched in times]
-    job, inbox = job_class(spark, out), f"{out}/inbox"
-    deliver(job, inbox, *rows[:3])
-    table_of(spark, READINGS, rows[3:]).write.parquet(inbox, mode="append")
-    with job.running(stream_raw(spark, READINGS, inbox, 100), availableNow=True) as (stateful, *_):
-        stateful.awaitTermination()
-        assert stateful.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert job.result().count() == 3
+@pytest.mark.parametrize("job_class", [Deduplication, MinuteSummary, TopPoints, PointOutages])
+def test_a_backlog_gives_the_same_result_one_file_at_a_time_in_any_order(spark, tmp_path, out, job_class):
+    def reading(idelem, dated, fetched):
+        return {"idelem": idelem, "intensidad": float(dated % 7), "fecha_hora": at(dated), "fetched_at": at(fetched)}
 
+    files = [
+        [reading(1, 3000, 3000), reading(1, 0, 0), reading(2, 0, 120)],
+        [reading(1, 0, 5), reading(1, 10, 10), reading(2, 9000, 10)],
+        [reading(1, 1500, 1500), reading(2, 0, 0), reading(2, 0, 121)],
+    ]
+    for rows in files:
+        table_of(spark, READINGS, rows).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
+    whole = write_tables(tmp_path, {READINGS: [row for rows in files for row in rows]})
+    result = catch_up(job_class(spark, out), READINGS, tmp_path / "inbox", files_per_batch=1)
+    assert_same_rows(result, run_sql(whole, STATEMENTS[job_class]))
 
-def test_on_a_cluster_state_is_kept_on_disk(spark, awkward_dir, out, monkeypatch):
-    monkeypatch.setattr(base, "is_single_machine", lambda session: False)
-    passed_on = Deduplication(spark, out).replay(READINGS.load(spark, awkward_dir))
-    assert_same_rows(passed_on, run_sql(awkward_dir, streams.UNIQUE_READINGS_SQL))
-    assert list(local(out).rglob("*.changelog"))
+
+@pytest.mark.parametrize("job_class", [Deduplication, MinuteSummary])
+def test_hours_that_can_no_longer_change_are_not_read_again(spark, tmp_path, out, job_class):
+    deliver(job_class(spark, out), tmp_path / "inbox", {"idelem": 1, "fecha_hora": at()})
+    for path in local(out).glob(f"{job_class.name}/*/*/part-*"):
+        path.write_bytes(b"made unreadable for the test")
+    deliver(job_class(spark, out), tmp_path / "inbox", {"idelem": 1, "fecha_hora": at(300), "fetched_at": at(300)})
 
 
 def test_untimely_readings_are_set_aside_whole(spark, awkward_dir, out):
@@ -106,7 +125,7 @@ def test_a_snapshot_split_over_batches_is_checked_as_one(spark, tmp_path, out):
 def test_landed_snapshots_are_appended_exactly_once(spark, tmp_path, out):
     landing = tmp_path / "landing zone"
     for files in ({"a.xml": feed_xml({"idelem": 1}), "cut.xml": "<pms><pm>"}, {"b.xml": feed_xml({"idelem": 2})}):
-        FeedIngest(spark, out).catch_up(stream_raw(spark, SNAPSHOTS, land(landing, files), files_per_batch=1))
+        catch_up(FeedIngest(spark, out), SNAPSHOTS, land(landing, files), files_per_batch=1)
         forget_last_batch(out)
     assert values(FeedIngest(spark, out).result(), "idelem") == [1, 2]
 
@@ -116,10 +135,19 @@ def test_neither_a_repeated_batch_nor_an_older_download_is_converted(spark, tmp_
         inbox = str(tmp_path / "downloads.parquet")
         download = {"file_id": file_id, "url": "http://site/a.csv", "payload": payload}
         table_of(spark, DOWNLOADS, [download]).write.parquet(inbox, mode="append")
-        FileConversion(spark, out).catch_up(stream_raw(spark, DOWNLOADS, inbox, files_per_batch=100))
+        catch_up(FileConversion(spark, out), DOWNLOADS, inbox)
         return file_states(f"{out}/tables")
 
     output = convert(2, b"a\n1\n2\n")
     forget_last_batch(out)
     assert convert(1, b"a\n1\n") == output
     assert values(FileConversion(spark, out).result(), "file_id", "n_downloads", "n_rows") == [(2, 2, 2)]
+
+
+def test_empty_landed_files_get_ledger_rows_and_a_batch_writes_only_its_own(spark, tmp_path, out):
+    landing = land(tmp_path / "landing", {"a.csv": "a\n1\n", "empty.csv": "", "http_status=404/gone.csv": ""})
+    assert values(catch_up(FileConversion(spark, out), DOWNLOADS, landing), "reason") == ["", "empty_csv", "http_error"]
+    before = file_states(f"{out}/ledger")
+    assert catch_up(FileConversion(spark, out), DOWNLOADS, land(landing, {"b.csv": "b\n"})).count() == 4
+    added = [str(path) for path in file_states(f"{out}/ledger").keys() - before if path.suffix == ".parquet"]
+    assert values(spark.read.parquet(*added), "url") == [f"file:{landing}/b.csv"]
