@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aforo.errors import MissingInput
 from aforo.session import temporary_settings
 from aforo.storage import temporary_folder
 
@@ -29,17 +30,33 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def whole_row() -> Column:
-    """All columns as the one struct ``row``, which carries them past an operator's own columns."""
-    return F.struct("*").alias("row")
+class Carried:
+    """A table's columns under neutral names, so that they ride past an operator's own without clashing.
+
+    They stay separate columns, so those that a caller does not ask for are never read or shuffled.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._names = table.columns
+        self.rows = table.toDF(*(f"carried_{number}" for number in range(len(self._names))))
+
+    def __getitem__(self, name: str) -> Column:
+        if name not in self._names:
+            raise MissingInput(f"the table lacks the column {name}")
+        return F.col(self.rows.columns[self._names.index(name)])
+
+    def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
+        """The carried columns of ``rows`` under their own names, with ``results`` in their place or after them."""
+        own = [results.get(name, F.col(neutral)).alias(name) for name, neutral in zip(self._names, self.rows.columns)]
+        new = {name.lower(): column.alias(name) for name, column in results.items() if name not in self._names}
+        # Spark does not tell names apart by case.
+        kept = [column for name, column in zip(self._names, own) if name.lower() not in new]
+        return rows.select(*kept, *new.values())
 
 
-def with_fields_of(rows: DataFrame, results: str) -> DataFrame:
-    """Unpack :func:`whole_row`, with the fields of the struct ``results`` in place of or after its own."""
-    row = F.col("row")
-    for name in rows.schema[results].dataType.names:
-        row = row.withField(name, F.col(results)[name])
-    return rows.select(row.alias("row")).select("row.*")
+def fields_of(rows: DataFrame, struct: str) -> dict[str, Column]:
+    """The fields of a struct column, by name."""
+    return {name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

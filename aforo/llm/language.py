@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aforo.errors import JobError
 from aforo.llm.cross_parsing import UNIT, PhraseCounter, code_units
-from aforo.llm.frames import store, whole_row, with_fields_of
+from aforo.llm.frames import Carried, fields_of, store
 from aforo.llm.network import softmax
 from aforo.llm.tasks import bounds_of, share, text_function
 from aforo.operators.expand import expand_rows
@@ -118,8 +118,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared_model = share(documents.sparkSession, model)
     predict = text_function(lambda letters: shared_model().predict(letters), "lang_pred string, score double")
-    judged = documents.select(whole_row(), predict(letters_only(F.col("text").cast("string"))).alias("verdict"))
-    return with_fields_of(judged, "verdict")
+    carried = Carried(documents)
+    judged = carried.rows.withColumn("verdict", predict(letters_only(carried["text"].cast("string"))))
+    return carried.restore(judged, **fields_of(judged, "verdict"))
 
 
 def _excerpts(letters: str) -> Iterator[tuple[int, str]]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aforo.llm.frames import let, store, whole_row, with_fields_of
+from aforo.llm.frames import Carried, let, store
 from aforo.llm.ranges import with_rank
 from aforo.llm.words import word_count
 from aforo.operators.partitions import shuffle_partitions
@@ -46,11 +46,12 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, budget: float, max_e
     if budget < 0 or max_epochs < 0:
         raise ValueError("the budget and the number of epochs cannot be negative")
     n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
-    sized = documents.select(
-        whole_row(),
-        _source_key().alias("source_key"),
-        word_count("text").alias("size"),
+    carried = Carried(documents)
+    lot = F.shiftrightunsigned(F.xxhash64(carried["doc_id"], carried["text"]), 1)
+    sized = carried.rows.select(
+        "*",
+        _source_key(carried["source"]),
+        word_count(carried["text"]).alias("size"),
         lot.alias("lot"),
         F.shiftright(lot, 63 - n_blocks.bit_length()).alias("block"),
     )
@@ -68,8 +69,8 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, budget: float, max_e
     copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.greatest("n_copies", F.lit(1)) - 1)))
     share_due = (F.col("copy_no") * F.col("source_size") + F.col("middle")) / F.col("target")
     position = F.when(F.col("n_copies") > 0, position_of_share(F.col("schedule"), F.col("areas"), share_due))
-    plan = F.struct("size", "source_size", "target", "n_copies", "copy_no", position.alias("position"))
-    mixed = with_fields_of(copies.select("row", plan.alias("plan")), "plan")
+    plan = {name: F.col(name) for name in ("size", "source_size", "target", "n_copies", "copy_no")}
+    mixed = carried.restore(copies, **plan, position=position)
     return mixed.orderBy(F.asc_nulls_last("position"), "doc_id", "copy_no")
 
 
@@ -96,9 +97,9 @@ def position_of_share(schedule: Column, areas: Column, share: Column) -> Column:
     return let(F.size(F.filter(areas, lambda area: area < due)) - 1, within)
 
 
-def _source_key() -> Column:
+def _source_key(source: Column) -> Column:
     """The source as a join key that is never null."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("")).alias("source_key")
 
 
 def _sum_before(window: WindowSpec) -> Column:
@@ -107,7 +108,7 @@ def _sum_before(window: WindowSpec) -> Column:
 
 def _weighted_sources(blocks: DataFrame, schedules: DataFrame) -> DataFrame:
     sizes = blocks.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    given = schedules.groupBy(_source_key().alias("source_key")).agg(F.max("schedule").alias("schedule"))
+    given = schedules.groupBy(_source_key(F.col("source"))).agg(F.max("schedule").alias("schedule"))
     weights = F.transform(F.col("schedule").cast("array<double>"), lambda weight: F.greatest(weight, F.lit(0.0)))
     constant = F.array_repeat(F.coalesce(F.get(weights, 0), F.lit(0.0)), 2)
     sources = (

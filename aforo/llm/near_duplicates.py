@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.llm.frames import ids_and_texts, store, whole_row
+from aforo.llm.frames import Carried, ids_and_texts, store
 from aforo.llm.hamming import meeting_groups
 from aforo.llm.minhash import SKETCH, Similarity
 from aforo.llm.tasks import from_binary, text_function
@@ -58,14 +58,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     groups = near_duplicate_groups(documents, similarity)
     dropped = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-copies")
-    text_hash = F.xxhash64(F.col("text").cast("string"))
-    rows = documents.select(
-        whole_row(), F.coalesce(F.col("doc_id").cast("bigint"), text_hash).alias("key"), text_hash.alias("text_hash")
-    )
-    has_id = F.col("row.doc_id").isNotNull()
+    carried = Carried(documents)
+    has_id, text_hash = carried["doc_id"].isNotNull(), F.xxhash64(carried["text"].cast("string"))
+    rows = carried.rows.withColumn("key", F.coalesce(carried["doc_id"].cast("bigint"), text_hash))
     kept = rows.join(dropped, (F.col("key") == F.col("doc_id")) & has_id, "left_anti")
-    turn = F.row_number().over(Window.partitionBy("key", has_id).orderBy(F.desc("text_hash")))
-    return kept.withColumn("turn", turn).where(F.col("turn") == 1).select("row.*")
+    turn = F.row_number().over(Window.partitionBy("key", has_id).orderBy(text_hash.desc()))
+    return carried.restore(kept.withColumn("turn", turn).where(F.col("turn") == 1))
 
 
 def _own_id_unless(name: str) -> Column:

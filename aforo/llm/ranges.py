@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.llm.frames import store, whole_row
+from aforo.llm.frames import Carried, store
 from aforo.operators.partitions import task_count
 
 
@@ -49,8 +49,8 @@ def with_previous(rows: DataFrame, name: str, value: str, key: str) -> DataFrame
     Null keys come first, and rows with equal keys are ordered by value. The rows are shuffled once, with the last
     row of every range also visiting the next range.
     """
-    place = F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63)))
-    keyed = rows.select(whole_row(), place.alias("place"))
+    carried = Carried(rows)
+    keyed = carried.rows.withColumn("place", F.coalesce(carried[key].cast("bigint"), F.lit(-(2**63))))
     last_places = _last_place_of_each_range(keyed)
     n_ranges = max(1, len(last_places))
 
@@ -58,11 +58,10 @@ def with_previous(rows: DataFrame, name: str, value: str, key: str) -> DataFrame
     stay = F.struct(home.alias("range_no"), F.lit(True).alias("is_home"))
     visit = F.struct(((home + 1) % n_ranges).alias("range_no"), F.lit(False).alias("is_home"))
     stops = F.when(F.col("place").isin(last_places), F.array(stay, visit)).otherwise(F.array(stay))
-    dealt = keyed.select("row", "place", F.inline(stops)).repartitionById(n_ranges, F.col("range_no"))
+    dealt = keyed.select("*", F.inline(stops)).repartitionById(n_ranges, F.col("range_no"))
 
-    own = F.col("row")[value]
-    previous = F.lag(own).over(Window.partitionBy("range_no").orderBy("is_home", "place", own))
-    return dealt.withColumn("row", F.col("row").withField(name, previous)).where("is_home").select("row.*")
+    previous = F.lag(carried[value]).over(Window.partitionBy("range_no").orderBy("is_home", "place", carried[value]))
+    return carried.restore(dealt.withColumn("previous", previous).where("is_home"), **{name: F.col("previous")})
 
 
 def _last_place_of_each_range(keyed: DataFrame) -> list[int]:

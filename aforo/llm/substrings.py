@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.frames import ids_and_texts, store, whole_row, with_fields_of
+from aforo.llm.frames import Carried, fields_of, ids_and_texts, store
 from aforo.llm.tasks import bounds_of, from_binary, run_indices, small_batches, starts_run, text_function, to_binary
 from aforo.llm.words import Words
 from aforo.operators.partitions import spread, task_count, widen
@@ -49,9 +49,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     """
     repeats = store(repeated_windows(documents, window), "repeated-windows")
     patterns = spread(repeats, "doc_id").groupBy("doc_id").agg(F.collect_list("hash").alias("patterns"))
-    rows = documents.select(whole_row(), F.col("doc_id").cast("bigint").alias("doc_id"))
-    cut = text_function(partial(_cut_texts, window=window), _CUT)(F.col("row.text").cast("string"), "patterns")
-    return with_fields_of(rows.join(patterns, "doc_id", "left").select("row", cut.alias("cut")), "cut")
+    carried = Carried(documents)
+    cut = text_function(partial(_cut_texts, window=window), _CUT)(carried["text"].cast("string"), "patterns")
+    searched = carried.rows.join(patterns, carried["doc_id"] == F.col("doc_id"), "left").withColumn("cut", cut)
+    return carried.restore(searched, **fields_of(searched, "cut"))
 
 
 def repeated_windows(

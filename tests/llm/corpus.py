@@ -20,7 +20,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345 !!", "Ünï\u00a0cödé 😀 漢
 # Names that operators use for their own columns or results, and one that needs quoting.
 CLASHING_NAMES = (
     "row score size hash key group position target lot block plan cut patterns verdict rule host lang_pred "
-    "n_words ids turn place rank partition component text_hash a.b"
+    "n_words ids turn place rank partition component text_hash carried_0 Copy_No a.b"
 ).split()
 
 
