@@ -22,8 +22,9 @@ from aforo.operators.ranking import top_rows_per_group
 
 log = logging.getLogger(__name__)
 
-SAMPLE_ROWS = 8_192
-PARTITIONS = 64
+# By default there are more partitions for more rows, within these bounds, and the sample grows with them.
+MIN_PARTITIONS, MAX_PARTITIONS = 64, 512
+MAX_SAMPLE_ROWS = 32_768
 TARGET_RECALL = 0.96
 
 # A task compares at most about this many rows with this many queries, and holds this many scores at a time.
@@ -31,7 +32,7 @@ BLOCK_ROWS = 16_384
 _SCORES_AT_ONCE = 1 << 21
 
 _TRIAL_QUERIES = 256
-_LEAST_SAMPLE_ROWS_PER_PARTITION = 24
+_SAMPLE_ROWS_PER_PARTITION, _LEAST_SAMPLE_ROWS_PER_PARTITION = 128, 24
 _MATCHES = "query_id bigint, vec_id bigint, score double, partition int"
 
 
@@ -58,10 +59,12 @@ class PartitionIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, n_partitions: int = PARTITIONS, sample_rows: int = SAMPLE_ROWS
+        cls, embeddings: DataFrame, n_partitions: int | None = None, max_sample_rows: int = MAX_SAMPLE_ROWS
     ) -> "PartitionIndex":
-        """Learn up to ``n_partitions`` from at most ``sample_rows`` rows, picked by hash, and index every row."""
+        """Learn up to ``n_partitions`` from at most ``max_sample_rows`` rows, picked by hash, and index every row."""
         vectors = store(usable_vectors(embeddings), "vectors")
+        n_partitions = n_partitions or int(np.clip(math.sqrt(vectors.count()) / 8, MIN_PARTITIONS, MAX_PARTITIONS))
+        sample_rows = min(max_sample_rows, _SAMPLE_ROWS_PER_PARTITION * n_partitions)
         sample = bounded_sample(vectors, sample_rows, ["vec_id", "embedding"]).toArrow()
         n_trials = min(_TRIAL_QUERIES, len(sample) // 4)
         router = Router.fit(sample["embedding"][n_trials:], n_partitions, _LEAST_SAMPLE_ROWS_PER_PARTITION)

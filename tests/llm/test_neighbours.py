@@ -47,7 +47,7 @@ def test_the_graph_is_cut_evenly_and_along_its_clusters():
 def test_clustered_vectors_need_few_probes_and_rows_outside_the_sample_are_found(spark):
     vectors = dict(enumerate(clustered(1500).tolist()))
     rows = frame(spark, EMBEDDINGS.schema, list(vectors.items()))
-    index = PartitionIndex.build(rows, sample_rows=600)
+    index = PartitionIndex.build(rows, max_sample_rows=600)
     n_probes = index.probes_for(10)
     assert index.sizes.sum() == 1500 and n_probes <= index.router.n_partitions / 2
     result = found(index.search(rows.where("vec_id < 40"), 10, n_probes))
