@@ -39,6 +39,7 @@ from aforo.sources.tables import (
     SNAPSHOTS,
     read_parquet,
 )
+from aforo.storage import unique_name
 from aforo.streaming import ingest, monitors, summaries
 from aforo.traffic import dashboard, exports, feed, geo, history, history_load, points, quality, realtime, views
 from aforo.traffic.live_tables import CurrentSnapshots, ReadingStore
@@ -250,8 +251,10 @@ def refresh_dashboard(
     tables = _loaded_tables(spark, output_dir)
     if views.ENRICHED_VIEW in tables:
         moment = moment or feed.newest_fetch(spark, output_dir)
-    with temporary_views(tables):
-        refreshed = dashboard.refresh(spark, names, moment, minutes)
+    # Under names of their own, so that what other folders have published in the catalog plays no part.
+    prefix = f"loaded_{unique_name()}_"
+    with temporary_views({prefix + name: rows for name, rows in tables.items()}):
+        refreshed = dashboard.refresh(spark, names, moment, minutes, prefix)
     for name, rows in refreshed.panels.items():
         print(f"{name}, from {refreshed.source_name}")
         PARQUET.write(rows, f"{output_dir}/dashboard", name).show(truncate=40)

@@ -24,10 +24,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "dashboard")
     database = new_database(spark, output_dir)
     history.store_in_time_order(HISTORY.load(spark, data_dir), output_dir, qualified(database, history.HISTORY_TABLE))
-    from_history = dashboard.refresh(spark, database=database)
+    from_history = dashboard.refresh(spark, name_prefix=f"{database}.")
 
     run_live_flow(spark, SNAPSHOTS.path_in(data_dir), POINT_FILES.path_in(data_dir), output_dir, database=database)
-    live = dashboard.refresh(spark, now=recent.latest_moment(SNAPSHOTS.load(spark, data_dir)), database=database)
+    last_fetch = recent.latest_moment(SNAPSHOTS.load(spark, data_dir))
+    live = dashboard.refresh(spark, now=last_fetch, name_prefix=f"{database}.")
     return from_history.as_one_table(spark).union(live.as_one_table(spark))
 
 

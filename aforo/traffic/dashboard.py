@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aforo.errors import MissingInput
 from aforo.operators.columns import empty_frame
-from aforo.sinks.catalog import open_table, qualified
+from aforo.sinks.catalog import open_table
 from aforo.sinks.time_ordered import minute_column
 from aforo.traffic import maps, recent
 from aforo.traffic.feed import READINGS_TABLE
@@ -65,10 +65,12 @@ def refresh(
     panels: Sequence[str] = PANELS,
     now: datetime | None = None,
     window_minutes: Mapping[str, int] | None = None,
-    database: str | None = None,
+    name_prefix: str = "",
 ) -> Refresh:
     """Run the panels on the enriched view if there is one, else on the history table.
 
+    Tables and views are looked up under ``name_prefix``, such as a database's name and a dot.
+
     ``now`` defaults to the source's latest moment, and ``window_minutes`` overrides panels' own windows. The history
     has no positions and no point details, so it gives no markers and no panel of enriched readings. Raises
     :class:`MissingInput` if there is no source, no time column, or no panel of a given name.
@@ -76,12 +78,12 @@ def refresh(
     window_minutes = window_minutes or {}
     if unknown := {*panels, *window_minutes} - set(PANELS):
         raise MissingInput(f"there is no panel named {min(unknown)}; choose from {', '.join(PANELS)}")
-    source = recent.pick_source(spark, [qualified(database, name) for name in (ENRICHED_VIEW, HISTORY_TABLE)])
-    is_live = source.name == qualified(database, ENRICHED_VIEW)
+    source = recent.pick_source(spark, [name_prefix + name for name in (ENRICHED_VIEW, HISTORY_TABLE)])
+    is_live = source.name == name_prefix + ENRICHED_VIEW
     rows = source.rows if source.time_column == "fecha_hora" else _as_readings(source.rows)
     draw = {name: partial(panel, rows) for name, panel in _ON_ANY_SOURCE.items()}
     if is_live and _WITH_POINTS in panels:
-        loaded = (open_table(spark, qualified(database, name)) for name in (READINGS_TABLE, POINTS_TABLE))
+        loaded = (open_table(spark, name_prefix + name) for name in (READINGS_TABLE, POINTS_TABLE))
         draw[_WITH_POINTS] = partial(recent.newest_with_points, *loaded)
     for name in window_minutes.keys() & draw.keys():
         draw[name] = partial(draw[name], window_minutes=window_minutes[name])

@@ -21,7 +21,7 @@ def run(spark, capsys):
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("ingest-feed {data}/feed_snapshots.parquet {out} --source-zone Europe/Paris", "readings/part-*"),
+        ("ingest-feed {data}/feed_snapshots.parquet {out} --source-zone Europe/Paris", "readings/*=2025-07-08/part-*"),
         ("report-feed {data}/feed_snapshots.parquet {out}", "ingest_report/part-*"),
         ("refresh-current {data}/feed_snapshots.parquet {out}", "current/commits/*.json"),
         ("ingest-points {data}/point_files.parquet {out} --key-column code --current-only", "points/part-*"),
