@@ -137,7 +137,7 @@ def export_summary(spark: SparkSession, table: str, output_dir: str, time: str =
 
 def export_readings(spark: SparkSession, readings: str, output_dir: str) -> DataFrame:
     """Publish readings as CSV, JSON Lines and Parquet."""
-    return exports.export_readings(READINGS.read(spark, readings), output_dir)
+    return exports.export_readings(READINGS.read(spark, readings).select(READINGS.columns), output_dir)
 
 
 def export_points(

@@ -11,6 +11,7 @@ from aforo.portals.csv_contents import SOURCE_KEY, column_kinds, table_blocks
 from aforo.portals.downloads import newest_downloads
 from aforo.sinks.formats import PARQUET
 from aforo.sinks.typed_tables import PART_BYTES, write_typed_tables
+from aforo.sources.csv_text import Cutting
 from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope
 
 # Added to every data set, to tell which source each row came from.
@@ -25,7 +26,8 @@ def union_by_header(files: DataFrame, output_dir: str, part_bytes: int = PART_BY
     ``n_rows`` is read back from the written files.
     """
     names_digest = F.sha2(F.to_json("column_names"), 256)
-    blocks = materialize(table_blocks(newest_downloads(files)).withColumn("data_set", names_digest), "csv-blocks")
+    unshuffled = table_blocks(newest_downloads(files), Cutting(spread=False))
+    blocks = materialize(unshuffled.withColumn("data_set", names_digest), "csv-blocks")
     data_sets = materialize(_describe(blocks, part_bytes), "data-sets")
 
     # Blocks are dealt over a data set's parts by hash, so even the largest is written by many tasks.

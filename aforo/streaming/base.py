@@ -87,15 +87,6 @@ class StreamJob(ABC):
         return rows.select(*self.input_columns) if self.input_columns else rows
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block that reads them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
     """The sum of every other column for each key."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -9,8 +9,8 @@ from aforo.portals.conversion import Converter
 from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.feed_xml import FEED_COLUMNS, FEED_READINGS_SCHEMA, feed_readings
-from aforo.storage import Location
-from aforo.streaming.base import StreamJob, cached, totals_by
+from aforo.storage import Location, cached
+from aforo.streaming.base import StreamJob, totals_by
 from aforo.streaming.lateness import is_timely, span_of
 from aforo.traffic.readings import MEASURES
 

@@ -14,7 +14,8 @@ from aforo.operators.ranking import top_rows_per_group
 from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.tables import READINGS
-from aforo.streaming.base import StreamJob, add_up_by, cached
+from aforo.storage import cached
+from aforo.streaming.base import StreamJob, add_up_by
 from aforo.streaming.lateness import is_timely, span_of
 from aforo.traffic.districts import with_district
 from aforo.traffic.readings import CONGESTED_LEVEL

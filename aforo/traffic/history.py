@@ -14,7 +14,7 @@ from aforo.operators.partitions import widen
 from aforo.sinks.catalog import open_table, publish_table
 from aforo.sinks.formats import CSV, PARQUET
 from aforo.sinks.time_ordered import in_time_order, profile_columns
-from aforo.storage import unique_name
+from aforo.storage import cached, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -86,11 +86,10 @@ def mean_measures() -> list[Column]:
 
 def export_summary(history: DataFrame, output_dir: str, time: str = "fecha", key: str = "id") -> DataFrame:
     """Write the means per stored time and point, newest text first, as Parquet and CSV; return them."""
-    order = [F.col(time).desc_nulls_last(), key]
     summary = history.groupBy(time, key).agg(*mean_measures())
-    exported = PARQUET.write(summary.orderBy(*order), output_dir, "summary.parquet").orderBy(*order)
-    CSV.write(exported, output_dir, "summary.csv")
-    return exported
+    with cached(summary.orderBy(F.col(time).desc_nulls_last(), key)) as ordered:
+        CSV.write(ordered, output_dir, "summary.csv")
+        return PARQUET.write(ordered, output_dir, "summary.parquet")
 
 
 def daily_summary(history: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from aforo.functions.numbers import clamp, non_negative, plain_decimal
 from aforo.functions.text import or_empty
 from aforo.functions.times import floor_time
 from aforo.operators.columns import first_present
-from aforo.operators.ranking import top_rows
-from aforo.traffic.recent import ascending, last_minutes
+from aforo.traffic.recent import newest_rows
 
 # The names under which a source may give each coordinate, by preference.
 X_COLUMNS = ("st_x", "lon", "long", "longitude")
@@ -25,18 +24,15 @@ def marker_radius(intensity: Column) -> Column:
 def markers(readings: DataFrame, window_minutes: int = 30, limit: int = 1000, now: datetime | None = None) -> DataFrame:
     """The newest positioned readings with the radius and popup text of their marker."""
     x, y = (F.col(first_present(readings, names)) for names in (X_COLUMNS, Y_COLUMNS))
-    positioned = last_minutes(readings, window_minutes, now).where(x.isNotNull() & y.isNotNull())
-    shown = positioned.select(
-        "fecha_hora",
-        "idelem",
-        x.alias("lon"),
-        y.alias("lat"),
-        "intensidad",
-        "ocupacion",
-        or_empty("descripcion").alias("descripcion"),
-    )
-    ties = ascending("idelem", "intensidad", "ocupacion", "lon", "lat", "descripcion")
-    newest = top_rows(shown, limit, [F.desc("fecha_hora"), *ties])
+
+    def shown(rows: DataFrame) -> DataFrame:
+        description = or_empty("descripcion").alias("descripcion")
+        return rows.where(x.isNotNull() & y.isNotNull()).select(
+            "fecha_hora", "idelem", x.alias("lon"), y.alias("lat"), "intensidad", "ocupacion", description
+        )
+
+    ties = ["idelem", "intensidad", "ocupacion", "lon", "lat", "descripcion"]
+    newest = newest_rows(readings, shown, ties, window_minutes, limit, now)
     return newest.withColumns({"radius": marker_radius(F.col("intensidad")), "popup": _popup()})
 
 

@@ -1,10 +1,10 @@
 """Questions about the last minutes or hours: the data behind lists, charts and the live map."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.numbers import nan_to_null
@@ -50,7 +50,7 @@ def last_minutes(rows: DataFrame, window_minutes: int, now: datetime | None = No
 
 def latest_moment(rows: DataFrame) -> datetime | None:
     """The latest fetch, or the latest time in a source without fetch times."""
-    return rows.agg(F.max(first_present(rows, ("fetched_at", *TIME_COLUMNS)))).first()[0]
+    return rows.agg(_latest(rows)).first()[0]
 
 
 def ascending(*names: str) -> list[Column]:
@@ -58,13 +58,36 @@ def ascending(*names: str) -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in names]
 
 
+def newest_rows(
+    rows: DataFrame,
+    shown: Callable[[DataFrame], DataFrame],
+    ties: Sequence[str],
+    window_minutes: int,
+    limit: int,
+    now: datetime | None,
+) -> DataFrame:
+    """The newest ``limit`` rows of ``shown(rows)`` within the window, numbered in ``row_no``, from one scan.
+
+    The newest rows of a window are among the newest of all. So without a ``now``, the scan that finds those also
+    notes the latest moment, and the window is applied to them afterwards.
+    """
+    order = [F.desc("fecha_hora"), *ascending(*ties)]
+    if now is not None:
+        return top_rows(shown(last_minutes(rows, window_minutes, now)), limit, order)
+    seen = Observation()
+    newest = shown(rows.observe(seen, _latest(rows).cast("string").alias("now"))).orderBy(*order).limit(limit)
+    candidates = rows.sparkSession.createDataFrame(newest.toArrow(), newest.schema).coalesce(1)
+    start = F.lit(seen.get.get("now")).cast("timestamp_ntz") - minutes(window_minutes)
+    return top_rows(within(candidates, "fecha_hora", start), limit, order)
+
+
 def newest_readings(
     readings: DataFrame, window_minutes: int = 30, limit: int = 50, now: datetime | None = None
 ) -> DataFrame:
     """The newest readings, numbered in ``row_no``. Ties are broken by the values, so the list is repeatable."""
     require_columns(readings, ["idelem"], "the readings table")
-    shown = last_minutes(readings, window_minutes, now).select("fecha_hora", "idelem", *MEASURES)
-    return top_rows(shown, limit, [F.desc("fecha_hora"), *ascending("idelem", *MEASURES)])
+    ties = ["idelem", *MEASURES]
+    return newest_rows(readings, lambda rows: rows.select("fecha_hora", *ties), ties, window_minutes, limit, now)
 
 
 def newest_with_points(
@@ -104,6 +127,10 @@ def busiest(
     return top_rows(means, limit, [F.desc_nulls_last("intensidad_media"), *ascending(*keys)])
 
 
+def _latest(rows: DataFrame) -> Column:
+    return F.max(first_present(rows, ("fetched_at", *TIME_COLUMNS)))
+
+
 def _minute(rows: DataFrame) -> Column:
     return floor_time(first_present(rows, TIME_COLUMNS), 1).alias("minuto")
 

@@ -1,12 +1,15 @@
 """Every command, from its arguments to what it prints and writes."""
 
+import time
+
 import pytest
 
 from aforo.cli import main
+from aforo.sources.landing import Watch
 from aforo.sources.tables import READINGS
 from aforo.traffic.dashboard import PANELS
 from tests.awkward_tables import SITE
-from tests.support import at, feed_xml, land, local, values, write_tables
+from tests.support import Stop, at, feed_xml, land, local, values, write_tables
 
 
 @pytest.fixture
@@ -78,6 +81,30 @@ def test_a_stream_catches_up_with_a_landing_folder(run, tmp_path, out):
     run("stream", "district-traffic", landing, out, status=1)
 
 
+def test_a_stream_takes_the_loaded_readings_one_file_at_a_time(run, tmp_path, out):
+    landed = {f"fetched_at=2025070{n}T120000/a.xml": feed_xml({"fecha_hora": f"{n}/7/2025 11:0:0"}) for n in (7, 8)}
+    run("ingest-feed", land(tmp_path / "landing", landed), out)
+    shown = run("stream", "minute-summary", f"{out}/readings", out, "--files-per-batch", 1)
+    assert "2025-07-07 11:00:00" in shown and "2025-07-08 11:00:00" in shown
+
+
+def test_a_running_stream_keeps_looking_for_landed_files(run, tmp_path, out, monkeypatch):
+    landing, look, deadline = land(tmp_path / "landing", {"a.csv": ""}), Watch.look, time.monotonic() + 120
+
+    def look_until_both_are_done(watch):
+        n_batches = len(list(local(out).glob("checkpoints/conversion/commits/[0-9]")))
+        if n_batches == 2 or time.monotonic() > deadline:
+            raise Stop
+        if n_batches and not (local(landing) / "b.csv").exists():
+            land(landing, {"b.csv": ""})
+        look(watch)
+
+    monkeypatch.setattr(Watch, "look", look_until_both_are_done)
+    with pytest.raises(Stop):
+        run("stream", "file-conversion", landing, out, "--every", "1 second")
+    assert run("sql", out, "SELECT reason FROM ledger").count("empty_csv") == 2
+
+
 def test_one_portal_is_converted_from_a_catalog_file_and_a_start_url(run, awkward_dir, tmp_path, out):
     land(tmp_path, {"catalog.csv": f"title;link\nSame;{SITE}/same.csv\n"})
     sources = ["--catalog", tmp_path / "catalog.csv", "--start-url", f"{SITE}/a", "--max-pages", 1]

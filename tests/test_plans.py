@@ -5,8 +5,11 @@ import re
 import pytest
 
 from aforo.plans import discovery, feed, files, history, patterns, places, readings, recent
+from aforo.sources.tables import READINGS
+from aforo.traffic.maps import markers
+from aforo.traffic.recent import newest_readings
 from tests.expectations import check_query
-from tests.support import plan_of
+from tests.support import counting_jobs, plan_of, rows_scanned
 
 
 @pytest.mark.parametrize(
@@ -46,6 +49,14 @@ def test_typed_queries_shuffle_little_and_stay_in_the_jvm(spark, awkward_dir, qu
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("panel", [newest_readings, markers])
+def test_the_newest_rows_and_the_latest_fetch_come_from_one_scan(spark, awkward_dir, panel):
+    stored = READINGS.load(spark, awkward_dir)
+    with counting_jobs(spark) as n_jobs:
+        newest = panel(stored)
+    assert n_jobs() == 1 and rows_scanned(newest) == 0
+
+
 def test_payloads_are_read_once_or_not_at_all(spark, awkward_dir):
     for query, n_reads in ((files.csv_records, 1), (files.resource_output_names, 0)):
         assert len(re.findall("ReadSchema: .*payload", plan_of(query(spark, awkward_dir)))) == n_reads
