@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.llm.frames import ids_and_texts
-from aforo.llm.tasks import bounds_of, run_indices, small_batches, to_binary
+from aforo.llm.tasks import bounds_of, small_batches, to_binary
 from aforo.llm.tokens import TOKEN, TextEncoder
 from aforo.operators.columns import in_order
 from aforo.operators.partitions import task_count
@@ -19,37 +20,64 @@ SEQUENCE_TOKENS = 2048
 # Every run ends with some windows partly filled, so short runs are merged.
 MIN_RUN_DOCUMENTS = 2_000
 
+# Documents are cut to fill gaps of at least this many tokens, once those could take all the tokens in sight.
+LEAST_FILLED_GAP = 32
+_TOKENS_IN_SIGHT = 1 << 21
+
 PIECES = (
-    "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+    "doc_id bigint, row_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
+    "sequence_id bigint, offset bigint"
 )
 
 
 class SumOfSquaresPacker:
     """Places items one at a time so that the sum of the squared numbers of windows per fill level stays least.
 
-    The rule keeps a few windows at many levels, so that most later items find one that they fill exactly.
+    The rule keeps a few windows at many levels, so that most later items find one that they fill exactly. Where
+    no later items are to come, :meth:`place_or_cut` fills those windows instead of leaving them to padding.
     """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, least_filled_gap: int | None = None):
         self.capacity = capacity
         # Empty and full windows do not count, so the first and last entries stay 0.
         self.windows_per_level = np.zeros(capacity + 1, np.int64)
         self._windows_at: list[deque[int]] = [deque() for _ in range(capacity)]
         self._n_windows = 0
+        self._least_filled_gap = least_filled_gap or capacity
+        self._room_worth_filling = 0
 
     def place(self, size: int) -> tuple[int, int]:
-        """Put an item in a window; return the window's number and the item's offset there."""
+        """Put a whole item in a window; return the window's number and the item's offset there."""
         level = self._best_level(size)
+        return self._add(level, size), level
+
+    def place_or_cut(self, size: int, n_ahead: int) -> tuple[int, int, int]:
+        """:meth:`place`, also returning how much was placed.
+
+        If the open windows have room for all ``n_ahead`` tokens known to come, the emptiest takes as much as fits.
+        """
+        if n_ahead > self._room_worth_filling:
+            return *self.place(size), size
+        level = int(np.flatnonzero(self.windows_per_level)[0])
+        length = min(size, self.capacity - level)
+        return self._add(level, length), level, length
+
+    def _add(self, level: int, size: int) -> int:
         if level:
             window = self._windows_at[level].popleft()
-            self.windows_per_level[level] -= 1
+            self._count(level, -1)
         else:
             window = self._n_windows
             self._n_windows += 1
         if level + size < self.capacity:
             self._windows_at[level + size].append(window)
-            self.windows_per_level[level + size] += 1
-        return window, level
+            self._count(level + size, 1)
+        return window
+
+    def _count(self, level: int, change: int) -> None:
+        self.windows_per_level[level] += change
+        if self.capacity - level >= self._least_filled_gap:
+            self._room_worth_filling += change * (self.capacity - level)
 
     def _best_level(self, size: int) -> int:
         """The level to add to, 0 being a new window. Of equally good levels, the fullest."""
@@ -66,44 +94,48 @@ def pack_documents(
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     order: Sequence[Column] = (),
+    least_filled_gap: int | None = LEAST_FILLED_GAP,
 ) -> DataFrame:
     """Tokenise every text, append ``end_id``, and place the ids in sequences of at most ``sequence_tokens``.
 
     Returns a row per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids`` (little-endian unsigned
-    32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Only documents longer than a sequence
-    are cut: into full sequences and a rest.
+    32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. A document longer than a sequence is
+    cut into full sequences and a rest. Others stay whole, except to fill gaps of ``least_filled_gap`` tokens or more:
+    at the end of a run, or where lengths fit together so badly that gaps pile up. With None they always stay whole.
 
     Each task packs its run of documents in one pass. Without ``order`` nothing is shuffled, and the runs are the
     input's partitions, which should then be those of a stored table. With ``order`` they are consecutive ranges of
     it, and sequence ids rise with it. Sequence ids are not consecutive from one run to the next.
 
     A null or empty text is the end id alone. Every row is packed on its own, also if its ``doc_id`` is null or
-    repeated. Other columns are ignored, and an empty table gives no pieces.
+    repeated; ``row_id`` tells such rows' pieces apart. Other columns are ignored, and an empty table gives no pieces.
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
     encoder = TextEncoder(tokenizer_path, end_id).shared(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquaresPacker(sequence_tokens)
-        for batch in small_batches(batches):
-            ids, bounds = encoder().encode(batch["text"])
+        packer = SumOfSquaresPacker(sequence_tokens, least_filled_gap)
+        encoded = ((batch, *encoder().encode(batch["text"])) for batch in small_batches(batches))
+        for (batch, ids, bounds), n_in_sight in _looking_ahead(encoded):
             doc_tokens = np.diff(bounds)
-            owners, starts, lengths = _cut(doc_tokens, sequence_tokens)
-            windows, offsets = np.array([packer.place(length) for length in lengths.tolist()]).T
+            pieces = np.array(list(_pieces(packer, doc_tokens.tolist(), n_in_sight)))
+            owners, starts, windows, offsets, lengths = np.ascontiguousarray(pieces.T)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
+                    "row_id": batch["row_id"].take(owners),
                     "start": starts,
                     "length": lengths,
                     "ids": to_binary(ids, bounds_of(lengths)),
                     "doc_tokens": doc_tokens[owners],
                     "sequence_id": (batch["run_no"][0].as_py() << 32) + windows,
-                    "offset": offsets.copy(),
+                    "offset": offsets,
                 }
             )
 
-    return _in_runs(documents, order).withColumn("run_no", F.spark_partition_id()).mapInArrow(pack, PIECES)
+    numbers = {"run_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    return _in_runs(documents, order).withColumns(numbers).mapInArrow(pack, PIECES)
 
 
 def build_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -135,9 +167,23 @@ def _in_runs(documents: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ids_and_texts(keyed.repartitionByRange(n_runs, "turn").sortWithinPartitions("turn"))
 
 
-def _cut(doc_tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document number, start and length of each piece."""
-    n_pieces = -(-doc_tokens // capacity)
-    owners = np.repeat(np.arange(len(doc_tokens)), n_pieces)
-    starts = run_indices(np.zeros_like(n_pieces), n_pieces) * capacity
-    return owners, starts, np.minimum(doc_tokens[owners] - starts, capacity)
+def _looking_ahead(encoded: Iterator[tuple]) -> Iterator[tuple[tuple, int]]:
+    """Each batch with its ids, and the number of tokens that are known to come from its first one on."""
+    waiting, sizes = deque(), deque()
+    for batch in chain(encoded, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            sizes.append(len(batch[1]))
+        while waiting and (batch is None or sum(sizes) - sizes[0] >= _TOKENS_IN_SIGHT):
+            yield waiting.popleft(), sum(sizes)
+            sizes.popleft()
+
+
+def _pieces(packer: SumOfSquaresPacker, doc_tokens: list[int], n_ahead: int) -> Iterator[tuple[int, ...]]:
+    """The document number, start, window, offset and length of each piece."""
+    for owner, n_tokens in enumerate(doc_tokens):
+        start = 0
+        while start < n_tokens:
+            window, offset, length = packer.place_or_cut(min(n_tokens - start, packer.capacity), n_ahead)
+            yield owner, start, window, offset, length
+            start, n_ahead = start + length, n_ahead - length

@@ -47,16 +47,29 @@ def test_every_placement_minimises_the_sum_of_squared_counts():
 def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, vocabulary):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (8, "twice"), (8, "twice"), (9, prose(9, 20_000))]
     rows += [(n, prose(n, n % 40)) for n in range(10, 200)]
-    pieces = rows_of(pack_documents(with_clashing_columns(documents(spark, rows)), vocabulary, 1, CAPACITY))
+    table = with_clashing_columns(documents(spark, rows))
+    pieces = rows_of(pack_documents(table, vocabulary, 1, CAPACITY, least_filled_gap=None))
     tokenizer, expected = Tokenizer.from_file(vocabulary), Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN)
         expected.update((doc_id, n, len(ids), ids[n : n + CAPACITY].tobytes()) for n in range(0, len(ids), CAPACITY))
     assert Counter((row["doc_id"], row["start"], row["doc_tokens"], row["ids"]) for row in pieces) == expected
+    assert len(grouped(pieces, "row_id")) == len(rows)
     assert all(len(piece["ids"]) == 4 * piece["length"] for piece in pieces)
     assert_gapless(pieces, CAPACITY)
 
 
+def test_only_the_last_documents_are_cut_to_fill_the_gaps(spark, vocabulary):
+    rows = [(n, "word " * 39) for n in range(100)]
+    pieces = rows_of(pack_documents(documents(spark, rows), vocabulary, 1, CAPACITY, least_filled_gap=4))
+    assert_gapless(pieces, CAPACITY)
+    assert len(grouped(pieces, "sequence_id")) == 63
+    for doc_id, own in grouped(pieces, "doc_id").items():
+        assert len(own) == 1 or doc_id >= 63
+        assert [piece["start"] for piece in own] == [0, *np.cumsum([piece["length"] for piece in own[:-1]])]
+        assert b"".join(piece["ids"] for piece in own) == pieces[0]["ids"]
+
+
 def test_runs_follow_a_given_order_and_never_share_a_sequence(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "MIN_RUN_DOCUMENTS", 10)
     rows = documents(spark, [(n, prose(n, n % 9)) for n in range(300)]).repartition(5)
@@ -85,5 +98,5 @@ def test_the_sample_corpus_packs_tightly_without_a_shuffle(spark, data_dir):
     packed = queries.packed_pieces(spark, data_dir)
     pieces = rows_of(packed)
     assert_gapless(pieces, 2048)
-    assert sum(piece["length"] for piece in pieces) > 0.95 * 2048 * len(grouped(pieces, "sequence_id"))
+    assert sum(piece["length"] for piece in pieces) > 0.99 * 2048 * len(grouped(pieces, "sequence_id"))
     assert "Exchange" not in plan_of(packed)
