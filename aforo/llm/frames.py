@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ def store_in(rows: DataFrame, empty_folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(empty_folder)
 
 
+def stored_order(rows: DataFrame) -> list[Column]:
+    """The order in which rows lie in their Parquet files, which a scan does not keep; none if they are not stored."""
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    return [place["file_path"], place["row_index"]]
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
