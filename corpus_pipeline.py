@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm import language, mixing, near_duplicates, packing, queries, substrings
-from aforo.llm.frames import store_in
+from aforo.llm.frames import store_in, stored_order
 from aforo.llm.tables import DOCUMENTS
 from aforo.llm.tokens import tokenizer_file
 from aforo.operators.partitions import widen
@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their ids. Sequence ids follow the order of the stored documents."""
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    pieces = packing.pack_documents(docs, tokenizer_file(queries.TOKENIZER), queries.PACKED_END_ID, order=stored_order)
+    vocabulary = tokenizer_file(queries.TOKENIZER)
+    pieces = packing.pack_documents(docs, vocabulary, queries.PACKED_END_ID, order=stored_order(docs))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
