@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aforo.llm.frames import store
@@ -56,6 +57,23 @@ def test_every_copy_that_the_mix_takes_is_packed_in_its_order(outputs):
     assert packed == mixed and set(Counter(mixed).values()) == {1, 2}
 
 
+def test_packing_follows_the_files_in_name_order_and_also_takes_rows_that_are_not_stored(spark, out):
+    rows, pack = documents(spark, CLEAN), corpus_pipeline.pack_sequences
+    rows.coalesce(1).write.option("maxRecordsPerFile", 7).parquet(out)
+    for given in (spark.read.parquet(out), rows):
+        assert [row["doc_id"] for row in rows_of(pack(spark, given, "").where("start = 0"))] == list(range(60))
+    unstored_mix = corpus_pipeline.mix_sources(spark, spark.read.parquet(out), "")
+    assert pack(spark, unstored_mix, "").where("start = 0").count() == unstored_mix.count()
+
+
+def test_malformed_text_stops_no_stage(spark):
+    # Bytes that are not UTF-8, made up for the test.
+    docs = documents(spark, CLEAN[:4]).withColumn("text", F.concat("text", F.lit(b" a\xff\xc3 b").cast("string")))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, ""), name)
+    assert docs.count() >= 4
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     kept = corpus_pipeline.identify_languages(spark, documents(spark, [(1, "text"), (2, "123"), (3, None)]), "")
     assert values(kept, "doc_id") == [1]
