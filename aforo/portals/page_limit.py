@@ -2,7 +2,7 @@
 
 Where a page stops depends on what earlier pages gave, and what it leaves behind falls to later ones. Only the URLs
 on pages with more links than the limit are in question. A portal with few of those is settled by one pass in a task.
-A larger one shrinks by rounds of deferred acceptance until it is settled or small.
+A larger one shrinks by steps of deferred acceptance until it is settled or small.
 """
 
 from collections import Counter
@@ -52,7 +52,7 @@ def _up_to(stops: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _defer_acceptance(offers: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """One round: every URL goes to its earliest offer, and each page cuts off what exceeds its limit.
+    """One step: every URL goes to its earliest offer, and each page cuts off what exceeds its limit.
 
     Returns those stops, and the offers that are still open. A portal's pages up to its first overflowing one are
     settled, and so are the URLs that they took, and every portal in which no page overflows.

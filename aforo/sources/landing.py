@@ -20,7 +20,7 @@ from aforo.functions.times import from_instant
 from aforo.operators.expand import expand_rows
 from aforo.operators.partitions import spread
 from aforo.sources.tables import ARCHIVES, DOWNLOADS, POINT_FILES, SNAPSHOTS, InputTable
-from aforo.storage import Location, materialize_and_count, scratch_scope, task_file_system
+from aforo.storage import Location, materialize, materialize_and_count, scratch_scope, task_file_system
 
 MANIFEST_FOLDER = "manifest"
 MANIFEST_SCHEMA = (
@@ -33,6 +33,7 @@ _EXTENSIONS = {SNAPSHOTS: ".xml", POINT_FILES: ".csv", ARCHIVES: ".zip", DOWNLOA
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "path string, is_folder boolean, length bigint, modified_micros bigint"
 _DOWNLOAD_SCHEMA = "file_id bigint, url string, fetched_at timestamp_ntz, http_status int, path string, length bigint"
+_DEFAULT_STATUS = 200
 _PATH_HASH_BITS = 31
 _DESCRIBING_FOLDER = "(?<=/)(?:file_id|zone_id|http_status|fetched_at)=[^/]+/"
 
@@ -56,7 +57,8 @@ def read_landed(spark: SparkSession, table: InputTable, location: str) -> DataFr
     if not root.exists():
         raise MissingInput(f"there is no landed file or folder at {location}")
     if table is DOWNLOADS and has_manifest(spark, location):
-        return _as_downloads(spark.read.schema(MANIFEST_SCHEMA).parquet(str(root / MANIFEST_FOLDER)), root)
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(str(root / MANIFEST_FOLDER))
+        return materialize(_as_downloads(manifest, root), "landed")
     landed = _describe(_list_files(spark, root), table)
     _require_unique(landed, table.columns[0])
     return spread(landed, "path")
@@ -107,11 +109,19 @@ class Watch:
 
 
 def _as_downloads(manifest: DataFrame, root: Location) -> DataFrame:
-    """A manifest's ``local_path`` may be relative to the folder, and is empty or null if nothing landed."""
+    """A ``local_path`` may be relative to the folder. If it is empty, or its file is gone, nothing has landed."""
     stated = F.nullif("local_path", F.lit(""))
     path = F.when(stated.rlike(r"\A(?:\w+:)?/"), stated).otherwise(F.concat(F.lit(f"{root}/"), stated))
-    length = F.when(stated.isNotNull(), F.col("bytes"))
-    return manifest.select("file_id", "url", "fetched_at", "http_status", path.alias("path"), length.alias("length"))
+    downloads = spread(manifest.fillna(_DEFAULT_STATUS, ["http_status"]), "file_id")
+    return expand_rows(downloads, _if_present, [path], "path string, length bigint", DOWNLOADS.columns[:-1])
+
+
+def _if_present(path: str | None) -> Iterator[tuple]:
+    info = None
+    if path is not None:
+        file_system, inner_path = task_file_system(path)
+        info = file_system.get_file_info(inner_path)
+    yield (path, info.size) if info and info.is_file else (None, None)
 
 
 def _list_files(spark: SparkSession, root: Location) -> DataFrame:
@@ -146,7 +156,7 @@ def _describe(files: DataFrame, table: InputTable) -> DataFrame:
     described = {
         id_column: F.coalesce(from_path(id_column).try_cast("bigint"), id_by_time),
         "zone_id": F.coalesce(from_path("zone_id").try_cast("bigint"), F.lit(0)),
-        "http_status": F.coalesce(from_path("http_status").try_cast("int"), F.lit(200)),
+        "http_status": F.coalesce(from_path("http_status").try_cast("int"), F.lit(_DEFAULT_STATUS)),
         "fetched_at": F.coalesce(stated_time.try_cast("timestamp_ntz"), from_instant(F.col("modificationTime"))),
         "file_name": name,
         "url": F.regexp_replace("path", _DESCRIBING_FOLDER, ""),

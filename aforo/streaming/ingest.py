@@ -9,7 +9,7 @@ from aforo.portals.conversion import Converter
 from aforo.session import concurrently
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.feed_xml import FEED_COLUMNS, FEED_READINGS_SCHEMA, feed_readings
-from aforo.storage import Location, cached
+from aforo.storage import Location, cached, materialize, scratch_scope
 from aforo.streaming.base import StreamJob, totals_by
 from aforo.streaming.lateness import is_timely, span_of
 from aforo.traffic.readings import MEASURES
@@ -77,7 +77,11 @@ class FileConversion(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._convert)
 
+    @scratch_scope()
     def _convert(self, downloads: DataFrame, batch_id: int) -> None:
+        if "path" in downloads.columns:
+            # Or each use of the batch would look its files up again.
+            downloads = materialize(downloads, "landed")
         counts = downloads.groupBy("url").agg(F.count("*").alias("n_downloads"))
         concurrently(
             self.spark,

@@ -13,7 +13,7 @@ from aforo.sources.tables import CATALOG_LINES, DOWNLOADS, PAGES, PORTALS
 from aforo.streaming.ingest import FileConversion
 from tests.brute_force import discovery as slow_discovery
 from tests.brute_force import files as slow_files
-from tests.support import assert_same_rows, file_states, local, stored, table_of, values
+from tests.support import assert_same_rows, file_states, frame, land, local, stored, table_of, values
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,14 @@ def test_the_batch_conversion_takes_the_folder(spark, awkward_dir, folder, out):
     assert_same_rows(outcomes, slow_files.landed_files_convert(awkward_dir))
 
 
+def test_a_manifest_of_ones_own_needs_few_columns_and_may_name_a_lost_file(spark, tmp_path, out):
+    landing = land(tmp_path / "landing", {"x": "a\n1\n"})
+    rows = [(1, "http://site/a.csv", "x"), (2, "http://site/a.csv?v=2", f"{landing}/x"), (3, "http://site/b.csv", "y")]
+    frame(spark, "file_id bigint, url string, local_path string", rows).write.parquet(f"{landing}/manifest")
+    ledger = Converter(spark, out).run(read_landed(spark, DOWNLOADS, landing))
+    assert values(ledger, "file_id", "reason", "n_rows") == [(1, "", 1), (2, "", 1), (3, "not_landed", 0)]
+
+
 def test_the_stream_takes_the_folder(spark, awkward_dir, folder, out):
     job = FileConversion(spark, out)
     job.catch_up(Watch(spark, DOWNLOADS, folder, out, files_per_batch=1).stream)
