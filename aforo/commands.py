@@ -177,6 +177,7 @@ def convert_portal(
     pages: str | None = None,
     max_pages: int = MAX_PAGES,
     overwrite: bool = False,
+    detect_charset: bool = False,
 ) -> DataFrame:
     """Discover resources, convert them and write the inventory.
 
@@ -193,7 +194,8 @@ def convert_portal(
     else:
         lines = empty_frame(spark, CATALOG_LINES.schema)
     graph = LinkGraph(PAGES.read(spark, pages) if pages else empty_frame(spark, PAGES.schema))
-    inventory = convert_portals(Discovery(settings, lines, graph, max_pages), downloads, output_dir, overwrite)
+    discovery = Discovery(settings, lines, graph, max_pages)
+    inventory = convert_portals(discovery, downloads, output_dir, overwrite, detect_charset)
     return inventory.groupBy("source", "status", "reason").count()
 
 

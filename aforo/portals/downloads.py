@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from aforo.functions.urls import RESOURCE_FORMATS, entry_stem, local_name, table_stem, url_format
 from aforo.operators.joins import lookup_join
 from aforo.operators.latest import greatest_per_key, newest_fetches
-from aforo.sources.archives import read_entries
 from aforo.sources.content import content_bytes, fingerprints, has_content, http_failed
 from aforo.sources.csv_blocks import read_csv_blocks
 from aforo.sources.csv_text import Cutting
+from aforo.sources.zip_shares import read_entries
 from aforo.storage import materialize
 
 # Names in output paths are cut to this many characters, so that any script fits 255 bytes.

@@ -33,7 +33,11 @@ _NO_DOWNLOAD = {
 
 
 def convert_portals(
-    discovery: Discovery, downloads_location: str, output_dir: str, overwrite: bool = False
+    discovery: Discovery,
+    downloads_location: str,
+    output_dir: str,
+    overwrite: bool = False,
+    detect_charset: bool = False,
 ) -> DataFrame:
     """Convert what the portals publish, write ``inventory.csv`` and return its rows.
 
@@ -49,7 +53,7 @@ def convert_portals(
     CSV.write(discovery.fruitless_portals(), output_dir, "portals_without_resources.csv")
 
     downloads = _downloads_of(resources.select("url").distinct(), downloads_location)
-    ledger = Converter(resources.sparkSession, output_dir).run(downloads, overwrite)
+    ledger = Converter(resources.sparkSession, output_dir, detect_charset=detect_charset).run(downloads, overwrite)
     landed = ledger.join(downloads.select("file_id", "local_path"), "file_id").withColumn(
         "local_path", F.when(F.col("sha256") != "", F.col("local_path"))
     )

@@ -67,8 +67,8 @@ def open_csv_sources(payload: bytes | None, path: str | None, is_zip: bool) -> I
         yield [entry for entry in entries if entry.is_csv]
 
 
-def read_entries(archives: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per entry of each readable archive, with the size and checksum of its unpacked content."""
+def whole_archive_entries(archives: DataFrame, keep: list[str]) -> DataFrame:
+    """The entries of each readable archive, unpacked by one task, with the size and checksum of their content."""
     schema = "entry_no int, entry_name string, n_bytes bigint, sha256 string, is_csv boolean"
     return expand_files(archives, _entry_rows, schema, keep)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from aforo.operators.expand import expand_rows
 from aforo.operators.joins import lookup_join
 from aforo.operators.partitions import deal, spread
-from aforo.sources.archives import DamagedArchive, Entry, checked_entry, open_archive
+from aforo.sources.archives import DamagedArchive, Entry, checked_entry, open_archive, whole_archive_entries
 from aforo.sources.content import ContentFacts, open_content
-from aforo.sources.csv_text import BLOCK_SCHEMA, Block, Cutting, entry_blocks
+from aforo.sources.csv_text import BLOCK_SCHEMA, RANGE_BYTES, Block, Cutting, entry_blocks
 from aforo.storage import materialize
 
 _CHECKED = (
@@ -24,14 +24,21 @@ _CHECKED = (
 )
 
 
+def read_entries(archives: DataFrame, keep: list[str], share_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row per entry of each readable archive, with the size and checksum of its unpacked content."""
+    if "payload" in archives.columns:
+        return whole_archive_entries(archives, keep)
+    is_large = F.col("length") > share_bytes
+    checked = _checked_entries(archives.where(is_large), keep, share_bytes)
+    sound = lookup_join(checked, checked.where("is_damaged").select(keep[0]).distinct(), keep[:1], "left_anti")
+    large = sound.select(*keep, "entry_no", "entry_name", "facts.n_bytes", "facts.sha256", "is_csv")
+    return whole_archive_entries(archives.where(~is_large), keep).union(large)
+
+
 def shared_out_blocks(archives: DataFrame, keep: list[str], cutting: Cutting) -> DataFrame:
     """The blocks of the CSV entries of landed archives, or one row with an archive's ``problem``."""
     file_id, share = keep[0], [*keep, "path", "share_no"]
-    divide = partial(_shares, cutting.range_bytes)
-    shares = expand_rows(spread(archives, file_id), divide, ["path"], "share_no int, first int, stop int", share[:-1])
-    dealt = deal(shares, file_id, "share_no")
-    checked = materialize(expand_rows(dealt, _check, ["path", "first", "stop"], _CHECKED, share), "zip-entries")
-
+    checked = _checked_entries(archives, keep, cutting.range_bytes)
     findings = checked.groupBy(file_id).agg(
         F.min(F.when(F.col("is_damaged"), F.struct("entry_no", "entry_name"))).alias("damage"),
         F.min(F.when(F.col("is_csv"), F.col("entry_no"))).alias("first_csv"),
@@ -54,6 +61,14 @@ def shared_out_blocks(archives: DataFrame, keep: list[str], cutting: Cutting) ->
     return problems.union(blocks_of(parts.where(~is_large))).union(large)
 
 
+def _checked_entries(archives: DataFrame, keep: list[str], share_bytes: int) -> DataFrame:
+    divide, carried = partial(_shares, share_bytes), [*keep, "path"]
+    shares = expand_rows(spread(archives, keep[0]), divide, ["path"], "share_no int, first int, stop int", carried)
+    dealt = deal(shares, keep[0], "share_no")
+    checked = expand_rows(dealt, _check, ["path", "first", "stop"], _CHECKED, [*carried, "share_no"])
+    return materialize(checked, "zip-entries")
+
+
 def _shares(share_bytes: int, path: str) -> Iterator[tuple]:
     """Runs of entries that unpack to about ``share_bytes``. An unreadable directory is left for the check to report."""
     try:

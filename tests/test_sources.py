@@ -21,6 +21,7 @@ from aforo.sources.feed_xml import feed_readings, feed_texts
 from aforo.sources.html_links import read_links
 from aforo.sources.landing import read_landed
 from aforo.sources.tables import DOWNLOADS, PAGES, POINTS, READINGS, SNAPSHOTS
+from aforo.sources.zip_shares import read_entries
 from aforo.storage import materialize
 from tests.brute_force.parsing import split_csv
 from tests.support import assert_same_rows, at, feed_xml, land, rows_of, table_of, values, zipped
@@ -108,6 +109,7 @@ def test_sharing_out_the_entries_of_archives_equals_reading_them_whole(spark, tm
         read_csv_blocks(files, ["file_id"], F.lit(True), cutting._replace(range_bytes=size)) for size in (10**6, 20)
     )
     assert_same_rows(shared, whole)
+    assert_same_rows(read_entries(files, ["file_id"], share_bytes=20), read_entries(files, ["file_id"]))
     assert ("bad_zip", "notes.txt") in values(shared, "problem", "damaged_entry")
     tasks = shared.where("entry_no > 0").select(F.spark_partition_id()).distinct()
     assert first_entry_only or tasks.count() > 1
