@@ -59,7 +59,7 @@ def index_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
 
 
 def meeting_groups(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """Overlapping groups, as rows of ``group`` and ``doc_id``, such that every close pair is together in one.
+    """Overlapping groups, as ``group``, ``doc_id`` and ``n_keys``, such that every close pair is together in one.
 
     Pairs are never listed, so the result is at most a row per key, however alike the documents. A group is
     named after the least id under a key, and unites all keys with that least id, which mostly repeat each other.
@@ -68,4 +68,5 @@ def meeting_groups(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     keys = index_keys(spread(signatures.select("doc_id", "signature"), "doc_id"), index)
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.count("*").alias("n_holders"))
     shared = store(holders.where(F.col("n_holders") > 1).drop("n_holders"), "shared-keys")
-    return store(keys.join(shared, "key").select("group", "doc_id").distinct(), "meeting-groups")
+    members = keys.join(shared, "key").groupBy("group", "doc_id").agg(F.count("*").alias("n_keys"))
+    return store(members, "meeting-groups")

@@ -4,8 +4,9 @@
 2. The multi-index brings every pair of originals with close signatures together in some meeting group.
 3. Each group is searched in blocks of a bounded size. A task checks distances, confirms links on the full sets, and
    returns a spanning forest, so a crowd of near copies costs a link per member instead of a link per pair.
-4. Where a group took several blocks and is still not one component, the blocks are paired up, except within its
-   largest component. So no pair that could still join two components goes unexamined.
+4. Groups of several blocks, the crowds, overlap so much that step 3 takes a document only in its closest two. Where a
+   whole crowd is still not one component, its blocks are paired up, except within its largest component. So no pair
+   that could still join two components goes unexamined.
 """
 
 import numpy as np
@@ -25,6 +26,9 @@ from aforo.operators.partitions import spread, widen
 BLOCK_MEMBERS = 1024
 _SHINGLES_PER_MEMBER = 1024
 
+# Each crowd deals its members into blocks differently, so being in two ties the blocks of both together.
+_CLOSEST_CROWDS = 2
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS
@@ -100,18 +104,28 @@ class _LinkSearch:
         """The ``doc_id`` and ``component`` of every document with a link."""
         weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight")
         members = store(members.join(self._sets.select("doc_id", weight), "doc_id"), "members")
-        sizes = members.groupBy("group").agg(self._n_blocks(F.sum("weight")).alias("n_blocks"))
-        crowds = store(sizes.where(F.col("n_blocks") > 1), "crowds")
+        crowds = store(self._crowds(members), "crowds")
+        if crowds.isEmpty():
+            return _components_of(self._links_in(self._single_blocks(members)))
 
-        links = self._links_in(self._single_blocks(members, crowds))
+        crowded = members.join(crowds, "group", "left_semi")
+        closeness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_keys"), "group"))
+        closest = crowded.withColumn("closeness", closeness).where(
+            (F.col("closeness") <= _CLOSEST_CROWDS) | (F.col("doc_id") == F.col("group"))
+        )
+        first_pass = store(members.join(crowds, "group", "left_anti").union(closest.drop("closeness")), "first-pass")
+        links = self._links_in(self._single_blocks(first_pass))
         components = _components_of(links)
-        if crowds.isEmpty():
-            return components
-        crowded = members.join(crowds, "group", "left_semi").join(components, "doc_id", "left")
-        crowded = store(crowded.select("group", "doc_id", "weight", _own_id_unless("component")), "crowded")
-        more_links = self._links_in(self._paired_blocks(self._still_linkable(crowded)))
+
+        labelled = crowded.join(components, "doc_id", "left")
+        labelled = store(labelled.select("group", "doc_id", "weight", _own_id_unless("component")), "crowded")
+        more_links = self._links_in(self._paired_blocks(_united(self._still_linkable(labelled))))
         return components if more_links.isEmpty() else _components_of(links.union(more_links))
 
+    def _crowds(self, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("group").agg(self._n_blocks(F.sum("weight")).alias("n_blocks"))
+        return sizes.where(F.col("n_blocks") > 1)
+
     def _n_blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_members)
 
@@ -122,13 +136,13 @@ class _LinkSearch:
         tiles = spread(loaded, "group", "tile").groupBy("group", "tile")
         return store(tiles.applyInArrow(lambda tile: similarity.spanning_links(tile), "a bigint, b bigint"), "links")
 
-    @staticmethod
-    def _single_blocks(members: DataFrame, crowds: DataFrame) -> DataFrame:
+    def _single_blocks(self, members: DataFrame) -> DataFrame:
         """The document that names a group is in all its blocks, which usually ties them together."""
         n_blocks = F.coalesce("n_blocks", F.lit(1))
         all_blocks, own_block = F.sequence(F.lit(0), n_blocks - 1), F.array(_block_among(n_blocks))
         tiles = F.explode(F.when(F.col("doc_id") == F.col("group"), all_blocks).otherwise(own_block))
-        return members.join(crowds, "group", "left").withColumn("tile", tiles).withColumn("component", F.col("doc_id"))
+        sized = members.join(self._crowds(members), "group", "left")
+        return sized.withColumn("tile", tiles).withColumn("component", F.col("doc_id"))
 
     def _still_linkable(self, crowded: DataFrame) -> DataFrame:
         """The members of crowds with several components, less those with too many shingles that no other has.
@@ -149,19 +163,31 @@ class _LinkSearch:
 
     def _paired_blocks(self, members: DataFrame) -> DataFrame:
         """Blocks of outsiders are numbered first, and are paired with all; the largest component's only with them."""
-        parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-        layouts = parts.groupBy("group").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            self._n_blocks(F.max("weight")).alias("n_inside"),
-            self._n_blocks(F.sum("weight") - F.max("weight")).alias("n_outside"),
-        )
-        is_inside, n_inside, n_outside = F.col("component") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
+        is_inside = F.col("component") == F.col("largest")
+        n_inside, n_outside = self._n_blocks(F.col("weight_inside")), self._n_blocks(F.col("weight_outside"))
         block = F.when(is_inside, n_outside + _block_among(n_inside)).otherwise(_block_among(n_outside))
         partners = F.sequence(F.lit(0), n_outside + F.when(is_inside, 0).otherwise(n_inside) - 1)
-        paired = members.join(layouts.where(n_outside > 0), "group").withColumn("partner", F.explode(partners))
+        paired = members.join(_divided_groups(members), "group").withColumn("partner", F.explode(partners))
         return paired.withColumn("tile", F.greatest(block, "partner") * n_outside + F.least(block, "partner"))
 
 
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The groups with several components, each with its ``largest`` and the weight inside and outside of that."""
+    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    groups = parts.groupBy("group").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.max("weight").alias("weight_inside"),
+        (F.sum("weight") - F.max("weight")).alias("weight_outside"),
+    )
+    return groups.where(F.col("weight_outside") > 0)
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """Make one group of the crowds around the same component, so that its members' sets are sent out only once."""
+    renamed = members.join(_divided_groups(members), "group").withColumn("group", F.col("largest"))
+    return store(renamed.select(members.columns).distinct(), "united-crowds")
+
+
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "group"), n_blocks)
 
