@@ -106,15 +106,14 @@ class _LinkSearch:
         members = store(members.join(self._sets.select("doc_id", weight), "doc_id"), "members")
         crowds = store(self._crowds(members), "crowds")
         if crowds.isEmpty():
-            return _components_of(self._links_in(self._single_blocks(members)))
+            return _components_of(self._links_in(_single_blocks(members, crowds)))
 
-        crowded = members.join(crowds, "group", "left_semi")
+        crowded = _join_by_group(members, crowds, "left_semi")
         closeness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_keys"), "group"))
-        closest = crowded.withColumn("closeness", closeness).where(
-            (F.col("closeness") <= _CLOSEST_CROWDS) | (F.col("doc_id") == F.col("group"))
-        )
-        first_pass = store(members.join(crowds, "group", "left_anti").union(closest.drop("closeness")), "first-pass")
-        links = self._links_in(self._single_blocks(first_pass))
+        is_taken = (closeness <= _CLOSEST_CROWDS) | (F.col("doc_id") == F.col("group"))
+        closest = crowded.withColumn("is_taken", is_taken).where("is_taken").drop("is_taken")
+        first_pass = store(_join_by_group(members, crowds, "left_anti").unionByName(closest), "first-pass")
+        links = self._links_in(_single_blocks(first_pass, self._crowds(first_pass)))
         components = _components_of(links)
 
         labelled = crowded.join(components, "doc_id", "left")
@@ -136,21 +135,13 @@ class _LinkSearch:
         tiles = spread(loaded, "group", "tile").groupBy("group", "tile")
         return store(tiles.applyInArrow(lambda tile: similarity.spanning_links(tile), "a bigint, b bigint"), "links")
 
-    def _single_blocks(self, members: DataFrame) -> DataFrame:
-        """The document that names a group is in all its blocks, which usually ties them together."""
-        n_blocks = F.coalesce("n_blocks", F.lit(1))
-        all_blocks, own_block = F.sequence(F.lit(0), n_blocks - 1), F.array(_block_among(n_blocks))
-        tiles = F.explode(F.when(F.col("doc_id") == F.col("group"), all_blocks).otherwise(own_block))
-        sized = members.join(self._crowds(members), "group", "left")
-        return sized.withColumn("tile", tiles).withColumn("component", F.col("doc_id"))
-
     def _still_linkable(self, crowded: DataFrame) -> DataFrame:
         """The members of crowds with several components, less those with too many shingles that no other has.
 
         This rules out, in linear time and without losing a link, most documents that only share boilerplate.
         """
         divided = crowded.groupBy("group").agg((F.min("component") < F.max("component")).alias("is_divided"))
-        members = crowded.join(divided.where("is_divided"), "group", "left_semi")
+        members = _join_by_group(crowded, divided.where("is_divided"), "left_semi")
         sets = self._sets.join(members.select("doc_id").distinct(), "doc_id")
         unpack = F.arrow_udf(_unpacked, "array<bigint>")
         shingles = sets.select("doc_id", "n_shingles", F.explode(unpack("shingles")).alias("shingle"))
@@ -167,10 +158,24 @@ class _LinkSearch:
         n_inside, n_outside = self._n_blocks(F.col("weight_inside")), self._n_blocks(F.col("weight_outside"))
         block = F.when(is_inside, n_outside + _block_among(n_inside)).otherwise(_block_among(n_outside))
         partners = F.sequence(F.lit(0), n_outside + F.when(is_inside, 0).otherwise(n_inside) - 1)
-        paired = members.join(_divided_groups(members), "group").withColumn("partner", F.explode(partners))
+        paired = _join_by_group(members, _divided_groups(members)).withColumn("partner", F.explode(partners))
         return paired.withColumn("tile", F.greatest(block, "partner") * n_outside + F.least(block, "partner"))
 
 
+def _join_by_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Any group may hold a large share of all members."""
+    return lookup_join(members, groups, ["group"], how, salt_by=["doc_id"])
+
+
+def _single_blocks(members: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The document that names a group is in all its blocks, which usually ties them together."""
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    all_blocks, own_block = F.sequence(F.lit(0), n_blocks - 1), F.array(_block_among(n_blocks))
+    tiles = F.explode(F.when(F.col("doc_id") == F.col("group"), all_blocks).otherwise(own_block))
+    sized = _join_by_group(members, crowds, "left")
+    return sized.withColumn("tile", tiles).withColumn("component", F.col("doc_id"))
+
+
 def _divided_groups(members: DataFrame) -> DataFrame:
     """The groups with several components, each with its ``largest`` and the weight inside and outside of that."""
     parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -184,7 +189,7 @@ def _divided_groups(members: DataFrame) -> DataFrame:
 
 def _united(members: DataFrame) -> DataFrame:
     """Make one group of the crowds around the same component, so that its members' sets are sent out only once."""
-    renamed = members.join(_divided_groups(members), "group").withColumn("group", F.col("largest"))
+    renamed = _join_by_group(members, _divided_groups(members)).withColumn("group", F.col("largest"))
     return store(renamed.select(members.columns).distinct(), "united-crowds")
 
 

@@ -12,6 +12,7 @@ from aforo.llm import queries
 from aforo.llm.hamming import MultiIndex, meeting_groups
 from aforo.llm.minhash import MISS_CHANCE, Similarity
 from aforo.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from aforo.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashing_columns, words
 from tests.support import frame, grouped, rows_of, stored, values
 
@@ -75,8 +76,8 @@ def test_signature_distances_follow_the_binomial_law_that_sizes_the_index():
     assert similarity.index.miss_chance(0.25) <= MISS_CHANCE
 
 
-@pytest.mark.parametrize("block_members", [1024, 6])
-def test_crowds_chains_and_near_misses_match_brute_force(spark, block_members):
+@pytest.mark.parametrize(("block_members", "broadcast_bytes"), [(1024, "10m"), (6, "-1")])
+def test_crowds_chains_and_near_misses_match_brute_force(spark, block_members, broadcast_bytes):
     generator, base, chain, boilerplate = random.Random(2), words("base", 120), words("chain", 400), prose("shared", 60)
     texts = [variant(base, generator.randint(1, 5), generator) for _ in range(70)] + [" ".join(base)]
     texts += [" ".join(chain[start : start + 74]) for start in (*range(0, 150, 10), 151, 161)]
@@ -84,7 +85,8 @@ def test_crowds_chains_and_near_misses_match_brute_force(spark, block_members):
     rows = list(zip(generator.sample(range(-1000, 1000), len(texts)), texts))
     expected = brute_force(rows)
     assert 20 < len({component for *_, component in expected}) < 100
-    assert found(near_duplicate_groups(documents(spark, rows), block_members=block_members)) == expected
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert found(near_duplicate_groups(documents(spark, rows), block_members=block_members)) == expected
 
 
 def test_odd_rows_have_defined_results(spark):
