@@ -8,7 +8,7 @@ import logging
 from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aforo.errors import CheckFailed, NothingToLoad
@@ -193,21 +193,22 @@ def _archive_month() -> Column:
 def _unpack_newest(archives: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of the archives that had to be opened, and what was found; at most one per month file ``loads``."""
 
-    def unpack(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records = materialize(_records(pick_by_id(archives, chosen, "archive_id")), "history-records")
-        return records, materialize(_examine(records), "examined")
+    def unpack(chosen: DataFrame) -> DataFrame:
+        return materialize(_records(pick_by_id(archives, chosen, "archive_id")), "history-records")
 
-    newest = candidates.groupBy(MONTH_FILE).agg(F.max("archive_id").alias("archive_id"))
-    records, examined = unpack(newest)
-    earlier = candidates.join(newest, "archive_id", "left_anti")
-    unserved = earlier.join(examined.where("loads"), MONTH_FILE, "left_anti")
-    stand_ins, n_stand_ins = materialize_and_count(unserved, "earlier-issues")
+    archive_id, loads, issues = F.col("archive_id"), F.col("loads"), Window.partitionBy(MONTH_FILE)
+    records = unpack(candidates.groupBy(MONTH_FILE).agg(F.max(archive_id).alias("archive_id")))
+    examined = materialize(_examine(records), "examined")
+    unserved = candidates.join(examined.where(loads), MONTH_FILE, "left_anti")
+    earlier = unserved.withColumn("is_earlier", archive_id < F.max(archive_id).over(issues)).where("is_earlier")
+    stand_ins, n_stand_ins = materialize_and_count(earlier, "earlier-issues")
     if not n_stand_ins:
         return records, examined
-    more_records, also_examined = unpack(stand_ins)
-    best = also_examined.where("loads").groupBy(MONTH_FILE).agg(F.max("archive_id").alias("archive_id"))
-    counting = also_examined.join(best, "archive_id", "left_semi").unionByName(also_examined.where(~F.col("loads")))
-    return records.union(more_records), materialize(examined.unionByName(counting), "examined")
+
+    more_records = unpack(stand_ins)
+    is_superseded = loads & (archive_id < F.max(F.when(loads, archive_id)).over(issues))
+    counting = _examine(more_records).withColumn("counts", ~is_superseded).where("counts").drop("counts")
+    return records.union(more_records), materialize(examined.union(counting), "examined")
 
 
 def _records(archives: DataFrame) -> DataFrame:
