@@ -27,7 +27,7 @@ from aforo.sinks.typed_tables import PART_BYTES, discard_parts, write_typed_tabl
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import fingerprints, http_failed
 from aforo.sources.csv_text import BLOCK_CHARACTERS, Cutting
-from aforo.storage import OwnFolder, materialize, materialize_and_count, scratch_scope
+from aforo.storage import OwnFolder, materialize, scratch_scope
 
 # Why a download is not converted, in the words of the ledger's note.
 REASON_NOTES = {
@@ -49,8 +49,8 @@ _OUTCOME_COLUMNS = ["status", "reason", *_COUNTS, "note", "parquet_path"]
 
 def assess(files: DataFrame) -> DataFrame:
     """The outcome that converting each URL would have, without writing anything."""
-    intake = _with_early_digests(_intake(files), files, F.lit(False))
-    return _outcomes(intake, _tally(table_blocks(newest_downloads(files), Cutting(with_digests=True))))
+    blocks = table_blocks(newest_downloads(files), Cutting(with_digests=True))
+    return _outcomes(_without_digests(_intake(files)), _tally(blocks))
 
 
 def typed_parts(blocks: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -123,17 +123,22 @@ class Converter:
             self._convert(files.where(in_wave), plan.where(in_wave))
 
     def _plan(self, files: DataFrame, overwrite: bool) -> DataFrame:
+        """Only downloads that might be skipped are hashed ahead. The others are hashed while they are cut."""
         intake, before = _intake(files), F.col("before")
         known = self.ledger.read(files.select("url").distinct()).select("url", F.struct("*").alias("before"))
         current = intake.join(known, "url", "left").where(before.isNull() | (F.col("file_id") >= before["file_id"]))
-        may_skip = F.lit(not overwrite) & (before["status"] == "converted")
+        may_skip = before["status"] == "converted"
+        if overwrite or not self.ledger.table.version:
+            hashed = _without_digests(current)
+        else:
+            prints = fingerprints(successful(pick_by_id(files, current.where(may_skip), "file_id")), ["file_id"])
+            hashed = current.join(prints.withColumnRenamed("n_bytes", "bytes"), "file_id", "left")
         action = (
             F.when(before.isNull(), "new")
             .when(before["status"] == "error", "retried")
             .when(may_skip & (before["sha256"] == F.col("sha256")), "skipped")
             .otherwise("changed")
         )
-        hashed = _with_early_digests(current, files, may_skip)
         return hashed.withColumns({"previous_status": before["status"], "action": action})
 
     @scratch_scope()
@@ -178,14 +183,8 @@ def _intake(files: DataFrame) -> DataFrame:
     return newest.withColumn("format", url_format(F.col("url")))
 
 
-def _with_early_digests(intake: DataFrame, files: DataFrame, may_skip: Column) -> DataFrame:
-    """Add ``bytes`` and ``sha256`` for the downloads that may never be cut. The others are hashed while they are."""
-    is_wanted = ~http_failed() & (may_skip | (F.col("format") == "UNKNOWN"))
-    intake, n_wanted = materialize_and_count(intake, "intake", only=is_wanted)
-    if not n_wanted:
-        return intake.withColumns({"bytes": F.lit(None).cast("bigint"), "sha256": F.lit(None).cast("string")})
-    prints = fingerprints(successful(pick_by_id(files, intake.where(is_wanted), "file_id")), ["file_id"])
-    return intake.join(prints.withColumnRenamed("n_bytes", "bytes"), "file_id", "left")
+def _without_digests(intake: DataFrame) -> DataFrame:
+    return intake.withColumns({"bytes": F.lit(None).cast("bigint"), "sha256": F.lit(None).cast("string")})
 
 
 def _tally(blocks: DataFrame) -> DataFrame:

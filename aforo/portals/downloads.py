@@ -29,8 +29,9 @@ def successful(downloads: DataFrame, *formats: str) -> DataFrame:
 
 def csv_blocks(downloads: DataFrame, cutting: Cutting = Cutting()) -> DataFrame:
     """The blocks of every CSV source among the downloads, loose (``entry_no`` 0) or inside a ZIP."""
-    is_zip = url_format(F.col("url")) == "ZIP"
-    return read_csv_blocks(successful(downloads, *RESOURCE_FORMATS), ["file_id", "url"], is_zip, cutting)
+    kind = url_format(F.col("url"))
+    files = successful(downloads) if cutting.with_digests else successful(downloads, *RESOURCE_FORMATS)
+    return read_csv_blocks(files, ["file_id", "url"], F.when(kind.isin(*RESOURCE_FORMATS), kind == "ZIP"), cutting)
 
 
 def numbered_name(number: str, name: Column, extension: str) -> Column:

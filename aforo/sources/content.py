@@ -61,11 +61,15 @@ def expand_files(
     weigh: Callable[[tuple], int] | None = None,
 ) -> DataFrame:
     """:func:`expand_rows` with ``generate(payload, path, *arguments)``; ``keep`` begins with the file's id."""
+    inputs = [*payload_and_path(files), *arguments]
+    return expand_rows(for_parsing(files, keep[0]), generate, inputs, schema, keep, weigh)
+
+
+def payload_and_path(files: DataFrame) -> list[Column]:
+    """The arguments of :func:`open_content`, one of which is null."""
     if "payload" in files.columns:
-        content = [F.col("payload").cast("binary"), F.lit(None).cast("string")]
-    else:
-        content = [F.lit(None).cast("binary"), F.col("path")]
-    return expand_rows(for_parsing(files, keep[0]), generate, [*content, *arguments], schema, keep, weigh)
+        return [F.col("payload").cast("binary"), F.lit(None).cast("string")]
+    return [F.lit(None).cast("binary"), F.col("path")]
 
 
 def open_content(payload: bytes | None, path: str | None) -> BinaryIO:

@@ -7,17 +7,19 @@ whole cluster even if one file holds most of the data. A large file in a landing
 one task, but by byte ranges or, if it is an archive, by shares of its entries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.csv_fields import split_fields
 from aforo.operators.columns import computed_once
+from aforo.operators.expand import expand_rows
 from aforo.operators.partitions import spread
 from aforo.sources.archives import DamagedArchive, open_csv_sources
-from aforo.sources.content import expand_files, inspect, open_content
+from aforo.sources.content import expand_files, inspect, open_content, payload_and_path
 from aforo.sources.csv_ranges import find_ranges, range_blocks
 from aforo.sources.csv_text import BLOCK_SCHEMA, Block, Cutting, entry_blocks
 from aforo.sources.zip_shares import shared_out_blocks
@@ -27,7 +29,7 @@ def read_csv_blocks(files: DataFrame, keep: list[str], is_zip: Column, cutting:
     """The ``keep`` columns, led by the file's id, and the fields of :class:`Block` for files with content.
 
     ``header`` comes back as an array of fields, null for a source without one. An archive that yields
-    no source gives one row whose ``problem`` is 'bad_zip' or 'no_csv'.
+    no source gives one row whose ``problem`` is 'bad_zip' or 'no_csv'. Where ``is_zip`` is null, a file is not cut.
     """
     is_large = F.coalesce(F.col("length") > cutting.range_bytes, F.lit(False))
     if cutting.headers_only or "payload" in files.columns or files.where(is_large).isEmpty():
@@ -38,6 +40,34 @@ def read_csv_blocks(files: DataFrame, keep: list[str], is_zip: Column, cutting:
     return blocks.withColumn("header", split_fields(F.col("header"), F.col("delimiter")))
 
 
+def read_newest_with_heading(
+    archives: DataFrame, keep: list[str], issue_of: list[str], headings: Collection[str], cutting: Cutting
+) -> DataFrame:
+    """:func:`read_csv_blocks` for archives that are issues of one another where they agree in ``issue_of``.
+
+    The issues pass through one task from the highest id down, and once one has a CSV with any of the ``headings``, the
+    rest stay closed. Those tried before it give only a first block, without records.
+    """
+    last_served = None
+
+    def try_issue(payload: bytes | None, path: str | None, *subject) -> Iterator[Block]:
+        nonlocal last_served
+        if subject == last_served:
+            return
+        blocks = _cut_file(cutting._replace(first_entry_only=True), payload, path, is_zip=True)
+        first = next(blocks)
+        if set(headings).isdisjoint(first.headings()):
+            yield first._replace(records=())
+        else:
+            last_served = subject
+            yield from chain([first], blocks)
+
+    ordered = spread(archives, *issue_of).sortWithinPartitions(*issue_of, F.desc(keep[0]))
+    arguments = [*payload_and_path(archives), *issue_of]
+    blocks = expand_rows(ordered, try_issue, arguments, BLOCK_SCHEMA, keep, Block.n_characters)
+    return spread(blocks, keep[0], "block_no").withColumn("header", split_fields(F.col("header"), F.col("delimiter")))
+
+
 def explode_records(blocks: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:
     """One row per data record: ``record_no``, its ``fields`` and the header's ``n_columns``.
 
@@ -91,7 +121,7 @@ def _large_file_blocks(files: DataFrame, keep: list[str], is_zip: Column, cuttin
     return blocks.union(expand_files(files, _digest_row, BLOCK_SCHEMA, keep)) if cutting.with_digests else blocks
 
 
-def _cut_file(cutting: Cutting, payload: bytes | None, path: str | None, is_zip: bool) -> Iterator[Block]:
+def _cut_file(cutting: Cutting, payload: bytes | None, path: str | None, is_zip: bool | None) -> Iterator[Block]:
     if path is not None:
         # A small file is fetched once, however often it is read.
         with open_content(None, path) as stream:
@@ -99,6 +129,8 @@ def _cut_file(cutting: Cutting, payload: bytes | None, path: str | None, is_zip:
                 payload, path = stream.read(), None
     if cutting.with_digests:
         yield from _digest_row(payload, path)
+    if is_zip is None:
+        return
     try:
         with open_csv_sources(payload, path, is_zip) as entries:
             if not entries:

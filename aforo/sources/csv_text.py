@@ -38,6 +38,14 @@ class Block(NamedTuple):
     def n_characters(self) -> int:
         return len(self.header or "") + sum(map(len, self.records))
 
+    def headings(self) -> list[str]:
+        """The header's fields, unquoted."""
+        if self.header is None:
+            return []
+        delimiter = re.escape(self.delimiter)
+        fields = re.findall(rf'{delimiter}(?:"((?:[^"]|"")*+)"?)?([^{delimiter}]*)', self.delimiter + self.header)
+        return [quoted.replace('""', '"') + rest for quoted, rest in fields]
+
 
 BLOCK_SCHEMA = (
     "problem string, entry_no int, entry_name string, n_bytes bigint, encoding string, has_bom boolean, "

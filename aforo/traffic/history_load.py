@@ -20,7 +20,7 @@ from aforo.sinks.formats import PARQUET, partition_name
 from aforo.sinks.time_ordered import TimeProfile, in_time_order, minute_column, minute_definition, profile_columns
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.content import has_content
-from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks
+from aforo.sources.csv_blocks import first_heading, is_overlong, named_fields, read_csv_blocks, read_newest_with_heading
 from aforo.sources.csv_text import Cutting
 from aforo.sources.tables import HISTORY
 from aforo.storage import Location, materialize, materialize_and_count, scratch_scope
@@ -42,6 +42,8 @@ _ROW_SCHEMA = (
 )
 _RECORD_SCHEMA = "archive_id bigint, zone_id bigint, file_name string, loads boolean"
 _NO_ROWS = TimeProfile(0, None, None)
+_CUTTING = Cutting(lambda header: ";", first_entry_only=True)
+_RECENT_ISSUES = 4
 
 
 def load_report(archives: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def load_report(archives: DataFrame) -> DataFrame:
         .when(F.col("problem") == "no_csv", "no_csv")
         .otherwise("unreadable")
     )
-    contents = _examine(_records(archives)).drop(*MONTH_FILE)
+    blocks = read_csv_blocks(_openable(archives), _ARCHIVE_COLUMNS, F.lit(True), _CUTTING)
+    contents = _examine(_records(blocks)).drop(*MONTH_FILE)
     report = archives.join(contents, "archive_id", "left").fillna(0, _COUNTS)
     return report.select(
         "archive_id", *MONTH_FILE, outcome.alias("outcome"), "entry_name", "time_column", *_COUNTS, "ts_min", "ts_max"
@@ -75,14 +78,14 @@ def load_months(
     for wanted, part in ((year, F.year), (month, F.month)):
         if wanted is not None:
             archives = archives.where(part(_archive_month()) == wanted)
-    records, examined = _unpack_newest(archives, archives.select("archive_id", *MONTH_FILE))
-    issues = examined.where("loads")
+    records = _unpack_newest(archives, archives.select("archive_id", *MONTH_FILE))
+    issues = _examine(records).where("loads")
     expected = _by_month(issues)
     if not expected:
         raise NothingToLoad("no archive holds a CSV with a time column")
 
     spark, path = archives.sparkSession, f"{output_dir}/history"
-    rows = _rows_of(records, issues)
+    rows = _rows_of(records)
     if Location(spark, path).exists():
         stored = spark.read.schema(rows.schema).parquet(path).where(_in_months(expected))
         others = materialize(lookup_join(stored, issues.select(MONTH_FILE), MONTH_FILE, "left_anti"), "other-zones")
@@ -158,11 +161,12 @@ class Backfill:
 
     @scratch_scope()
     def _load(self, archives: DataFrame, due: DataFrame) -> None:
-        records, examined = _unpack_newest(archives, due)
+        records = _unpack_newest(archives, due)
+        examined = materialize(_examine(records), "examined")
 
         def with_new_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
             kept = lookup_join(stored.drop(minute_column("ts")), issues.select(MONTH_FILE), MONTH_FILE, "left_anti")
-            return in_time_order(kept.unionByName(_rows_of(records, issues)), "ts", "archive_month")
+            return in_time_order(kept.unionByName(_rows_of(records)), "ts", "archive_month")
 
         self.table.merge(examined.where("loads"), with_new_issues)
         self.record.append(examined)
@@ -190,31 +194,33 @@ def _archive_month() -> Column:
     return F.regexp_replace(month_and_year, "(.+)-(.+)", "$2-$1").try_cast("date")
 
 
-def _unpack_newest(archives: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the archives that had to be opened, and what was found; at most one per month file ``loads``."""
+def _unpack_newest(archives: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The records of the newest candidate that loads for each month file, and a row for each newer one that does not.
+
+    A month file's issues are tried in one task, so only its last few are sent there unless all of those fail.
+    """
 
     def unpack(chosen: DataFrame) -> DataFrame:
-        return materialize(_records(pick_by_id(archives, chosen, "archive_id")), "history-records")
-
-    archive_id, loads, issues = F.col("archive_id"), F.col("loads"), Window.partitionBy(MONTH_FILE)
-    records = unpack(candidates.groupBy(MONTH_FILE).agg(F.max(archive_id).alias("archive_id")))
-    examined = materialize(_examine(records), "examined")
-    unserved = candidates.join(examined.where(loads), MONTH_FILE, "left_anti")
-    earlier = unserved.withColumn("is_earlier", archive_id < F.max(archive_id).over(issues)).where("is_earlier")
-    stand_ins, n_stand_ins = materialize_and_count(earlier, "earlier-issues")
-    if not n_stand_ins:
-        return records, examined
-
-    more_records = unpack(stand_ins)
-    is_superseded = loads & (archive_id < F.max(F.when(loads, archive_id)).over(issues))
-    counting = _examine(more_records).withColumn("counts", ~is_superseded).where("counts").drop("counts")
-    return records.union(more_records), materialize(examined.union(counting), "examined")
-
-
-def _records(archives: DataFrame) -> DataFrame:
-    """The typed records of each archive's first CSV. ``fits`` is null in the one row of an archive without any."""
-    files = archives.where(has_content(archives)).withColumn("archive_month", _archive_month())
-    blocks = read_csv_blocks(files, _ARCHIVE_COLUMNS, F.lit(True), Cutting(lambda header: ";", first_entry_only=True))
+        files = _openable(pick_by_id(archives, chosen, "archive_id"))
+        blocks = read_newest_with_heading(files, _ARCHIVE_COLUMNS, MONTH_FILE, TIME_HEADINGS, _CUTTING)
+        return materialize(_records(blocks), "history-records")
+
+    is_recent = F.row_number().over(Window.partitionBy(MONTH_FILE).orderBy(F.desc("archive_id"))) <= _RECENT_ISSUES
+    issues = candidates.withColumn("is_recent", is_recent)
+    issues, n_older = materialize_and_count(issues, "issues", only=~F.col("is_recent"))
+    records = unpack(issues.where("is_recent"))
+    if not n_older:
+        return records
+    served = _examine(records).where("loads").select(MONTH_FILE)
+    return records.union(unpack(lookup_join(issues.where(~F.col("is_recent")), served, MONTH_FILE, "left_anti")))
+
+
+def _openable(archives: DataFrame) -> DataFrame:
+    return archives.where(has_content(archives)).withColumn("archive_month", _archive_month())
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    """The typed records of archives' blocks. ``fits`` is null in the one row of an archive without any."""
     blocks = blocks.withColumn("time_column", first_heading(*TIME_HEADINGS))
     headings = {name: F.lit(name) for name in HISTORY.columns} | {"fecha": F.col("time_column")}
     typed = named_fields(blocks, [*_ARCHIVE_COLUMNS, *_FINDINGS], headings, outer=True).withColumns(
@@ -241,6 +247,5 @@ def _examine(records: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(records: DataFrame, issues: DataFrame) -> DataFrame:
-    rows = records.where("fits").select("archive_id", "record_no", *MONTH_FILE, "archive_month", *HISTORY.columns, "ts")
-    return lookup_join(rows, issues.select("archive_id"), ["archive_id"], "left_semi", salt_by=["record_no"])
+def _rows_of(records: DataFrame) -> DataFrame:
+    return records.where("fits").select("archive_id", "record_no", *MONTH_FILE, "archive_month", *HISTORY.columns, "ts")

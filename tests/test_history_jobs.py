@@ -70,6 +70,12 @@ def test_an_earlier_issue_is_opened_only_if_the_newest_does_not_load(spark, tmp_
     assert values(load_months(archives, out), "id") == [2, 4]
 
 
+def test_a_good_issue_loads_behind_any_number_of_broken_ones(spark, out):
+    broken = [issue(n, "11-2024.zip") | {"payload": zipped(("a.csv", 'id;"fecha;"\n9;'))} for n in range(3, 12)]
+    archives = table_of(spark, ARCHIVES, [issue(1, "11-2024.zip", "1;"), issue(2, "11-2024.zip", "2;"), *broken])
+    assert values(load_months(archives, out), "id") == [2]
+
+
 def test_a_backfill_that_stops_halfway_keeps_its_finished_months(spark, out, monkeypatch):
     archives = table_of(spark, ARCHIVES, [issue(n, f"0{n}-2025.zip", f"{n};") for n in (1, 2)])
     interrupted = Backfill(spark, out, wave_archives=1)
