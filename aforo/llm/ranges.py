@@ -20,27 +20,22 @@ def range_number(key: Column, upper_ends: Sequence) -> Column:
     )
 
 
-def with_total_before(
-    rows: DataFrame, name: str, value: Column, block: str, order: Sequence[Column | str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the earlier rows of the group, ordered by ``block``, then ``order``.
+def with_total_before(rows: DataFrame, name: str, value: Column, block: str, order: Column | str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all earlier rows, by the non-null ``block`` and then by ``order``.
 
-    Rows are summed inside their block, and only the blocks' totals meet. ``groups`` and ``block`` must not be
-    null. ``rows`` is read twice and shuffled once.
+    Rows are summed inside their block, and only the blocks' totals meet. ``rows`` is read twice and shuffled once.
     """
-    keys = [*groups, block]
-    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
-    before_block = F.sum("_total").over(Window.partitionBy(*groups).orderBy(block)) - F.col("_total")
-    offsets = totals.select(*keys, before_block.alias("_offset"))
-    in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.groupBy(block).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(block, (F.sum("_total").over(Window.orderBy(block)) - F.col("_total")).alias("_offset"))
+    in_block = Window.partitionBy(block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("_offset") + F.sum(value).over(in_block) - value
-    return rows.join(offsets.hint("merge"), keys).select(*rows.columns, before.alias(name))
+    return rows.join(offsets.hint("merge"), block).select(*rows.columns, before.alias(name))
 
 
 def with_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
     """Add ``name``: each row's place in ``order``, from 0."""
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), order).withColumn("_range", F.spark_partition_id())
-    return with_total_before(store(ranged, "ranges"), name, F.lit(1), "_range", [order]).drop("_range")
+    return with_total_before(store(ranged, "ranges"), name, F.lit(1), "_range", order).drop("_range")
 
 
 def with_previous(rows: DataFrame, name: str, value: str, key: str) -> DataFrame:

@@ -70,7 +70,7 @@ def write_token_files(
         table = FrequencyTable.from_counts(count_into_table(staged, n_ids, count))
         (target / "blocks").make_folder()
         blocks = store(_write_blocks(staged, str(target / "blocks"), table, id_type, block_tokens), "token-blocks")
-        index = with_total_before(blocks, "first_token", F.col("n_tokens"), "part_no", ["first_byte"])
+        index = with_total_before(blocks, "first_token", F.col("n_tokens"), "part_no", "first_byte")
         index.write.parquet(str(target / "index"))
     (target / _FREQUENCIES).create_text(json.dumps(table.frequencies.tolist()))
 
