@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.llm.frames import Carried, ids_and_texts, store
+from aforo.llm.frames import Carried, ids_and_texts, store, store_in
 from aforo.llm.hamming import meeting_groups
 from aforo.llm.minhash import SKETCH, Similarity
 from aforo.llm.tasks import from_binary, text_function
 from aforo.operators.components import connected_components
 from aforo.operators.joins import lookup_join
 from aforo.operators.partitions import spread, widen
+from aforo.storage import scratch_scope, temporary_folder
 
 # A block has about this many members, where a long document counts as one per so many shingles.
 BLOCK_MEMBERS = 1024
@@ -42,17 +43,9 @@ def near_duplicate_groups(
     no part. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
-    sketches = store(_sketch(texts, similarity), "sketches")
-    originals = store(_originals(sketches), "originals")
-    members = meeting_groups(originals, similarity.index)
-    search = _LinkSearch(store(_sets_of(members, originals, texts, similarity), "sets"), similarity, block_members)
-
-    components = search.components(members)
-    least_ids = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = lookup_join(components, least_ids, ["component"], "inner")
-    by_set = originals.join(linked, "doc_id", "left").select("digest", _own_id_unless("component_id"))
-    labelled = lookup_join(sketches.select("doc_id", "n_shingles", "digest"), by_set, ["digest"])
-    return labelled.select("doc_id", "n_shingles", _own_id_unless("component_id"))
+    result_folder = temporary_folder(documents.sparkSession, "near-duplicates")
+    with scratch_scope():
+        return store_in(_groups(texts, similarity, block_members), str(result_folder))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Rows without an id cannot be told apart as documents; of those with the very same text one stays.
     """
     groups = near_duplicate_groups(documents, similarity)
-    dropped = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-copies")
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     carried = Carried(documents)
     has_id, text_hash = carried["doc_id"].isNotNull(), F.xxhash64(carried["text"].cast("string"))
     rows = carried.rows.withColumn("key", F.coalesce(carried["doc_id"].cast("bigint"), text_hash))
@@ -70,6 +63,20 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return carried.restore(kept.withColumn("turn", turn).where(F.col("turn") == 1))
 
 
+def _groups(texts: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
+    sketches = store(_sketch(texts, similarity), "sketches")
+    originals = store(_originals(sketches), "originals")
+    members = meeting_groups(originals, similarity.index)
+    search = _LinkSearch(store(_sets_of(members, originals, texts, similarity), "sets"), similarity, block_members)
+
+    components = search.components(members)
+    least_ids = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = lookup_join(components, least_ids, ["component"], "inner")
+    by_set = originals.join(linked, "doc_id", "left").select("digest", _own_id_unless("component_id"))
+    labelled = lookup_join(sketches.select("doc_id", "n_shingles", "digest"), by_set, ["digest"])
+    return labelled.select("doc_id", "n_shingles", _own_id_unless("component_id"))
+
+
 def _own_id_unless(name: str) -> Column:
     return F.coalesce(name, "doc_id").alias(name)
 
