@@ -13,12 +13,13 @@ from aforo.llm.frames import ids_and_texts
 from aforo.llm.tasks import bounds_of, small_batches, to_binary
 from aforo.llm.tokens import TOKEN, TextEncoder
 from aforo.operators.columns import in_order
-from aforo.operators.partitions import task_count
+from aforo.operators.partitions import estimated_bytes, task_count
 
 SEQUENCE_TOKENS = 2048
 
-# Every run ends with some windows partly filled, so short runs are merged.
+# Every run ends with some windows partly filled, so runs that are short by both measures are merged.
 MIN_RUN_DOCUMENTS = 2_000
+MIN_RUN_BYTES = 4 << 20
 
 # Documents are cut to fill gaps of at least this many tokens, once those could take all the tokens in sight.
 LEAST_FILLED_GAP = 32
@@ -159,7 +160,8 @@ def build_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUE
 
 
 def _in_runs(documents: DataFrame, order: Sequence[Column]) -> DataFrame:
-    most_runs = max(1, documents.count() // MIN_RUN_DOCUMENTS)
+    n_documents = documents.count()
+    most_runs = max(1, n_documents // MIN_RUN_DOCUMENTS, min(n_documents, estimated_bytes(documents) // MIN_RUN_BYTES))
     if not order:
         return ids_and_texts(documents).coalesce(most_runs)
     keyed = documents.select("doc_id", "text", F.struct(*order, F.xxhash64("doc_id", "text")).alias("turn"))

@@ -79,6 +79,15 @@ def test_runs_follow_a_given_order_and_never_share_a_sequence(spark, vocabulary,
     assert_gapless(pieces, CAPACITY)
 
 
+def test_a_few_long_documents_are_not_merged_into_one_task(spark, vocabulary, out, monkeypatch):
+    monkeypatch.setattr(packing, "MIN_RUN_BYTES", 10_000)
+    documents(spark, [(n, prose(n, 5_000)) for n in range(6)]).repartition(3).write.parquet(out)
+    for order in ([], [F.col("doc_id")]):
+        pieces = rows_of(pack_documents(spark.read.parquet(out), vocabulary, 1, order=order))
+        assert len({piece["sequence_id"] >> 32 for piece in pieces}) == 3
+        assert_gapless(pieces, 2048)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
     rows = [(sequence, offset, len(ids), np.array(ids, TOKEN).tobytes()) for sequence, offset, ids in pieces]
