@@ -26,14 +26,26 @@ _MAX_ATTEMPTS = 24
 # Peeling that has not ended by then is close to stalling, and counts as failed.
 _MAX_PEELS = 24
 
+# A longer line is taken for text that has lost its line breaks, and is cut at the ends of its sentences.
+LONGEST_PARAGRAPH = 2_000
+_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])\s*"
+
 _CELL_DIGITS = {"count": 8, "digests": 16, "checks": 16}
 _NO_ENTRIES = "array<struct<digest: bigint, sign: int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The digests of a text's distinct paragraphs: its lines, without white space around them, unless blank."""
+    """The digests of a text's distinct paragraphs: its lines, without white space around them, unless blank.
+
+    In a line of more than ``LONGEST_PARAGRAPH`` characters, each sentence counts as a paragraph.
+    """
+
+    def paragraphs_of(line: Column) -> Column:
+        return F.when(F.length(line) > LONGEST_PARAGRAPH, F.split(line, _SENTENCE_END)).otherwise(F.array(line))
+
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph)))
+    paragraphs = F.array_remove(F.flatten(F.transform(lines, paragraphs_of)), "")
+    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
 def fingerprint(text: Column, width: int = WIDTH) -> Column:
