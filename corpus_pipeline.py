@@ -2,12 +2,17 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``; other
 columns are left behind. Nulls, repeated rows and empty tables are treated as the stage's operator describes.
+
+``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps every stage's table, and resumes a run that has stopped.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm import language, mixing, near_duplicates, packing, queries, substrings
+from aforo.llm.cli import stages_main
 from aforo.llm.frames import store_in, stored_order
 from aforo.llm.tables import DOCUMENTS
 from aforo.llm.tokens import tokenizer_file
@@ -78,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(stages_main(STAGES))
