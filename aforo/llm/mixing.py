@@ -19,6 +19,9 @@ from aforo.operators.partitions import shuffle_partitions
 # Each source is summed in this many blocks per shuffle partition, so a large one is spread over all tasks.
 _BLOCKS_PER_PARTITION = 8
 
+# The first bits of a document's lot cut its source into 64 stretches, at any of which the reading may begin.
+_STRETCH_BITS = 6
+
 
 def rotating_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """A ``schedule`` for each ``source``: the given ones in turn, to sources in code point order with null last."""
@@ -33,7 +36,8 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, budget: float, max_e
     ``schedules`` has a ``schedule`` for each ``source``. Sources share the budget by their overall weights. None gives
     more than ``max_epochs`` times its words, and what it cannot give is shared among the others. A source is read in
     an order fixed by hashes, again and again, and a whole document is taken whenever its middle falls within the
-    target. So a source misses its target by at most half a document, and reruns agree.
+    target. So a source misses its target by at most half a document, and reruns agree. The reading begins at a place
+    from which the target ends between two documents, or nearly so, which keeps long ones from causing a large miss.
 
     Returns a row for each time that a document is taken, and one with a null position, sorted last, if it never is.
     The input's columns gain, or are replaced by: ``size`` and ``source_size`` in words, the source's ``target``,
@@ -53,16 +57,18 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, budget: float, max_e
         _source_key(carried["source"]),
         word_count(carried["text"]).alias("size"),
         lot.alias("lot"),
-        F.shiftright(lot, 63 - n_blocks.bit_length()).alias("block"),
+        F.shiftright(lot, 63 - _STRETCH_BITS).alias("stretch"),
+        F.shiftright(lot, 63 - max(_STRETCH_BITS, n_blocks.bit_length())).alias("block"),
     )
-    blocks = store(sized.groupBy("source_key", "block").agg(F.sum("size").alias("size")), "source-blocks")
-    sources = _with_targets(_weighted_sources(blocks, schedules), budget, max_epochs)
+    blocks = store(sized.groupBy("source_key", "stretch", "block").agg(F.sum("size").alias("size")), "source-blocks")
+    sources = _with_starts(_with_targets(_weighted_sources(blocks, schedules), budget, max_epochs))
 
     keys = ["source_key", "block"]
     before_block = _sum_before(Window.partitionBy("source_key").orderBy("block"))
     block_plans = blocks.select(*keys, before_block.alias("before_block")).join(sources, "source_key")
     before = F.col("before_block") + _sum_before(Window.partitionBy(*keys).orderBy("lot"))
-    queued = sized.join(block_plans.hint("merge"), keys).withColumn("middle", before + F.col("size") / 2)
+    middle = _within_epoch(before - F.col("start")) + F.col("size") / 2
+    queued = sized.join(block_plans.hint("merge"), keys).withColumn("middle", middle)
 
     n_turns = F.ceil(F.try_divide(F.col("target") - F.col("middle"), F.col("source_size")))
     counted = queued.withColumn("n_copies", F.when(F.col("size") > 0, F.greatest(n_turns, F.lit(0))).otherwise(0))
@@ -106,8 +112,14 @@ def _sum_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
+def _within_epoch(words: Column) -> Column:
+    return F.pmod(words, F.greatest("source_size", F.lit(1)))
+
+
 def _weighted_sources(blocks: DataFrame, schedules: DataFrame) -> DataFrame:
-    sizes = blocks.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    stretches = blocks.groupBy("source_key", "stretch").agg(F.sum("size").alias("size"))
+    placed = stretches.withColumn("edge", _sum_before(Window.partitionBy("source_key").orderBy("stretch")))
+    sizes = placed.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.collect_set("edge").alias("edges"))
     given = schedules.groupBy(_source_key(F.col("source"))).agg(F.max("schedule").alias("schedule"))
     weights = F.transform(F.col("schedule").cast("array<double>"), lambda weight: F.greatest(weight, F.lit(0.0)))
     constant = F.array_repeat(F.coalesce(F.get(weights, 0), F.lit(0.0)), 2)
@@ -133,3 +145,14 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         if not weight_left or words_left / weight_left <= words_per_weight * (1 + 1e-12):
             return sources.withColumn("target", F.least(F.col("weight") * words_per_weight, most))
         words_per_weight = words_left / weight_left
+
+
+def _with_starts(sources: DataFrame) -> DataFrame:
+    """Of the ``edges`` of a source's stretches, ``start`` at that from which the target ends nearest to another."""
+
+    def rated(start: Column) -> Column:
+        overshoots = F.transform("edges", lambda end: _within_epoch(end - start - F.col("target")))
+        misses = F.transform(overshoots, lambda overshoot: F.least(overshoot, F.col("source_size") - overshoot))
+        return F.struct(F.round(F.array_min(misses), 1).alias("miss"), start.alias("start"))
+
+    return sources.withColumn("start", F.array_min(F.transform("edges", rated))["start"]).drop("edges")

@@ -55,6 +55,14 @@ def test_sources_arrive_as_their_schedules_demand(spark):
         assert np.abs(arrived - demand / demand[-1] * own[0]["target"]).max() <= 5
 
 
+def test_long_documents_stay_whole_and_yet_leave_no_source_far_from_its_target(spark):
+    rows = documents(spark, [(n, "word " * (2_000 if n < 30 else 5 + n % 50), None, f"s{n % 10}") for n in range(900)])
+    mixed = rows_of(mix_sources(rows, rotating_schedules(rows, [[1]]), 1.5, 2).drop("text"))
+    assert {row["n_copies"] for row in mixed} == {1, 2}
+    for own in grouped(mixed, "source").values():
+        assert sum(row["size"] for row in own) == pytest.approx(own[0]["target"], rel=0.02)
+
+
 def test_reruns_agree_however_the_work_is_partitioned(spark):
     rows = documents(spark, [(n, prose(n, 1 + n % 17), None, "hot" if n % 2 else f"s{n % 5}") for n in range(200)])
 
