@@ -4,40 +4,48 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aforo.errors import JobError
-from aforo.llm import queries
+from aforo.llm import queries, token_files
 from aforo.llm.stages import Stage, run_stages
+from aforo.llm.tables import DOCUMENTS
+from aforo.llm.tokens import tokenizer_file
 from aforo.session import build_session
 from aforo.storage import Location, scratch_scope
 
 log = logging.getLogger(__name__)
 
-JOBS = (
+_QUERIES = (
     queries.quality_scores,
     queries.source_mix,
     queries.document_languages,
     queries.nearest_neighbours,
     queries.packed_pieces,
     queries.repeated_passage_removal,
-    queries.token_file_round_trip,
     queries.near_duplicate_components,
     queries.url_verdicts,
 )
 _DATA_DIR_HELP = "a folder that holds each input table as NAME.parquet"
 
 
+def write_token_files(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Tokenise all documents into a folder of compressed blocks with an index."""
+    vocabulary = tokenizer_file(queries.TOKENIZER)
+    token_files.write_token_files(DOCUMENTS.load(spark, data_dir), output, vocabulary, queries.STORED_END_ID)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Write the result of one job as a new Parquet table."""
+    """Write the result of one job to a new folder."""
     parser = argparse.ArgumentParser("aforo.llm", description="Apply one corpus operator to its whole table.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*map(_into_parquet, _QUERIES), write_token_files):
         manual = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=manual.splitlines()[0], description=manual)
         command.add_argument("data_dir", help=_DATA_DIR_HELP)
-        command.add_argument("output", help="the Parquet table to write; it must not exist yet")
+        command.add_argument("output", help="the folder to write; it must not exist yet")
         command.set_defaults(job=job)
     options = parser.parse_args(argv)
 
@@ -45,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     def write(spark: SparkSession) -> None:
         if Location(spark, options.output).exists():
             raise JobError(f"{options.output} exists already")
-        options.job(spark, options.data_dir).write.parquet(options.output)
+        options.job(spark, options.data_dir, options.output)
 
     return _exit_status(write, spark)
 
@@ -66,6 +74,14 @@ def stages_main(
     return _exit_status(run, spark)
 
 
+def _into_parquet(query: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str, str], None]:
+    @wraps(query)
+    def job(spark: SparkSession, data_dir: str, output: str) -> None:
+        query(spark, data_dir).write.parquet(output)
+
+    return job
+
+
 def _exit_status(action: Callable[[SparkSession], None], spark: SparkSession | None) -> int:
     """1 after logging a failure that the operator can act on, else 0."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

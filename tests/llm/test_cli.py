@@ -1,7 +1,8 @@
 """The command lines of the corpus jobs."""
 
 from aforo.llm import cli, queries
-from tests.support import values
+from aforo.llm.token_files import read_token_files
+from tests.support import stored, values
 
 
 def test_a_job_writes_its_result_and_never_replaces_a_table(spark, data_dir, out):
@@ -11,6 +12,11 @@ def test_a_job_writes_its_result_and_never_replaces_a_table(spark, data_dir, out
     assert values(spark.read.parquet(out), *expected.columns) == values(expected, *expected.columns)
 
 
+def test_token_files_outlast_the_job_that_wrote_them(spark, data_dir, out):
+    assert cli.main(["write-token-files", data_dir, out], spark) == 0
+    assert read_token_files(spark, out).count() == len(stored(data_dir, "documents"))
+
+
 def test_a_missing_table_is_reported(spark, tmp_path, out, caplog):
     assert cli.main(["quality-scores", str(tmp_path), out], spark) == 1
     assert cli.stages_main([], [str(tmp_path), out], spark) == 1
