@@ -31,6 +31,7 @@ _ARGUMENT_HELP = {
     "key_column": "the heading of the point's id, if it is neither id nor idelem",
     "current_only": "keep only each zone's latest list",
     "quarantine_dir": "also split the rows into accepted and quarantine inside this folder",
+    "plain_text": "leave the CSV and JSON Lines files uncompressed",
     "catalog": "the portal's exported catalog, or a Parquet table of the catalog lines of many portals",
     "start_url": "where the crawl begins",
     "allowed_hosts": "comma-separated hosts whose catalog pages may be opened, besides that of the start URL",

@@ -135,9 +135,9 @@ def export_summary(spark: SparkSession, table: str, output_dir: str, time: str =
     return history.export_summary(read_parquet(spark, table), output_dir, time, key)
 
 
-def export_readings(spark: SparkSession, readings: str, output_dir: str) -> DataFrame:
-    """Publish readings as CSV, JSON Lines and Parquet."""
-    return exports.export_readings(READINGS.read(spark, readings).select(READINGS.columns), output_dir)
+def export_readings(spark: SparkSession, readings: str, output_dir: str, plain_text: bool = False) -> DataFrame:
+    """Publish readings as gzipped CSV and JSON Lines, and as Parquet."""
+    return exports.export_readings(READINGS.read(spark, readings).select(READINGS.columns), output_dir, plain_text)
 
 
 def export_points(

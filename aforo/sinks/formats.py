@@ -1,6 +1,6 @@
 """Exports that read back to exactly the rows written: UTF-8, ISO 8601 times in UTC, '' apart from null."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ class FileFormat:
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         return spark.read.load(path, self.source, schema, **self.options, **self.read_options)
 
+    def with_options(self, **options) -> "FileFormat":
+        return replace(self, options=self.options | options)
+
 
 def partition_name(value: date | int | str | None) -> str:
     """What follows the '=' in the folder name that Spark gives to a partition."""

@@ -10,13 +10,23 @@ from aforo.operators.partitions import widen
 from aforo.session import concurrently
 from aforo.sinks.formats import OPEN_FORMATS
 
+_CODECS = {"csv": "gzip", "jsonl": "gzip", "parquet": "zstd"}
+# A gzip file cannot be split, so each must be small enough for one task to read.
+ROWS_PER_FILE = 1_000_000
 
-def export_readings(readings: DataFrame, output_dir: str) -> DataFrame:
-    """Write the readings as CSV, JSON Lines and Parquet; return hourly control totals of each as read back."""
+
+def export_readings(readings: DataFrame, output_dir: str, plain_text: bool = False) -> DataFrame:
+    """Write the readings as CSV, JSON Lines and Parquet; return hourly control totals of each as read back.
+
+    The text files are gzipped. As ``plain_text`` they take some sixty times the room of the stored readings.
+    """
     rows = widen(readings, "snapshot_id", "idelem")
 
     def export(name: str) -> DataFrame:
-        read_back = OPEN_FORMATS[name].write(rows, output_dir, f"readings.{name}")
+        sink = OPEN_FORMATS[name]
+        if not plain_text:
+            sink = sink.with_options(compression=_CODECS[name], maxRecordsPerFile=ROWS_PER_FILE)
+        read_back = sink.write(rows, output_dir, f"readings.{name}")
         return control_totals(read_back).select(F.lit(name).alias("format"), "*")
 
     totals = concurrently(readings.sparkSession, *(partial(export, name) for name in OPEN_FORMATS))

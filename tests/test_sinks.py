@@ -1,5 +1,6 @@
 """What is written reads back whole, and a stop in mid-write harms nothing."""
 
+import gzip
 import json
 import math
 import struct
@@ -19,6 +20,7 @@ from aforo.sinks.time_ordered import in_time_order
 from aforo.sinks.typed_tables import write_typed_tables
 from aforo.sinks.versioned import VersionedTable
 from aforo.sources.tables import POINTS, READINGS
+from aforo.traffic import exports
 from aforo.traffic.geo import export_points
 from tests.support import Stop, assert_same_rows, at, frame, local, rows_of, table_of, values
 
@@ -43,6 +45,21 @@ def test_text_formats_write_iso_times(spark, out):
     ]
 
 
+def test_exported_text_is_packed_in_bounded_files_that_unpack_to_the_plain_export(spark, out, monkeypatch):
+    rows = [{"idelem": n % 9, "descripcion": 'Peña, "N-S"', "fetched_at": at(n)} for n in range(3000)]
+    readings = table_of(spark, READINGS, rows)
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 500, raising=False)
+    totals = exports.export_readings(readings, f"{out}/packed")
+    assert sum(path.stat().st_size for path in local(out).glob("packed/*/part-*")) < 100 * len(rows)
+
+    assert_same_rows(totals, exports.export_readings(readings, f"{out}/plain", plain_text=True))
+    for name, n_header_lines in (("csv", 1), ("jsonl", 0)):
+        packed, plain = (local(out).glob(f"{kind}/readings.{name}/part-*") for kind in ("packed", "plain"))
+        files = [gzip.decompress(path.read_bytes()).splitlines() for path in packed]
+        assert max(map(len, files)) == 500 + n_header_lines
+        assert set(sum(files, [])) == {line for path in plain for line in path.read_bytes().splitlines()}
+
+
 def test_time_ordered_files_do_not_overlap_even_around_a_crowded_instant(spark, out):
     times = [at(number * 37 % 900) for number in range(900)] + [at(450)] * 2000 + [None] * 100
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
