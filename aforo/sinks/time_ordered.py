@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aforo.errors import JobError
 from aforo.functions.times import span_number
+from aforo.operators.partitions import small_tasks
 
 _MARK = "minutes since 1970, for skipping data"
 
@@ -60,7 +61,9 @@ def in_time_order(rows: DataFrame, time: str, *outer_keys: str) -> DataFrame:
 def write_by_day(rows: DataFrame, time: str, path: str) -> None:
     """Write Parquet with a folder for each day and every file in time order, without a shuffle."""
     dated = with_minute(rows, time).withColumn(day_column(time), F.to_date(time))
-    dated.sortWithinPartitions(day_column(time), time).write.parquet(path, partitionBy=day_column(time))
+    ordered = dated.sortWithinPartitions(day_column(time), time)
+    with small_tasks(rows.sparkSession):
+        ordered.write.parquet(path, partitionBy=day_column(time), compression="zstd")
 
 
 def within(rows: DataFrame, time: str, start: Column, end: Column | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from aforo.session import build_session, temporary_settings
+from aforo.sources.tables import READINGS
 from tests.awkward_tables import all_tables
-from tests.support import write_tables
+from tests.support import write_bulky_readings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,12 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), all_tables())
 
 
+@pytest.fixture(scope="session")
+def bulky_dir(spark, tmp_path_factory):
+    """Some 44 MB of readings: more than one small task for each of the session's three cores."""
+    return write_bulky_readings(tmp_path_factory.mktemp("bulky"), READINGS)
+
+
 @pytest.fixture(scope="module", params=["awkward", "sample"])
 def tables(request, awkward_dir, data_dir):
     """Each kind of data folder in turn."""

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -64,6 +65,21 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_bulky_readings(folder, table, n_points=40):
+    """A data folder with a file of about a megabyte per point. The descriptions are made-up noise, for bulk."""
+    schema, random = to_arrow_schema(StructType.fromDDL(table.schema)), Random(3)
+    Path(table.path_in(folder)).mkdir(parents=True)
+    for point in range(n_points):
+        rows = [
+            {"idelem": point, "subarea": str(point % 7), "intensidad": float(step // (point + 1))}
+            | {"fecha_hora": at(5 * step), "fetched_at": at(5 * step), "descripcion": random.randbytes(5000).hex()}
+            for step in range(110)
+        ]
+        path = f"{table.path_in(folder)}/part-{point}.parquet"
+        pq.write_table(pa.Table.from_pylist(completed(table, rows), schema), path)
+    return str(folder)
+
+
 def land(folder, files):
     """Make a landing folder from ``{relative path: text or bytes}``."""
     for name, content in files.items():

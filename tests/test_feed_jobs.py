@@ -111,6 +111,15 @@ def test_a_recent_window_reads_little_of_the_loaded_readings(spark, out):
     assert sum(values(series, "n_rows")) == 2401 and rows_scanned(series) < 5000
 
 
+def test_a_large_load_is_sorted_in_small_pieces_and_leaves_the_session_as_it_was(spark, bulky_dir, out):
+    readings, settings = READINGS.load(spark, bulky_dir), spark.conf.getAll
+    table = store_readings(readings, out)
+    pieces = table.groupBy("_metadata.file_path").agg(F.sum(F.length("descripcion")).alias("n_bytes"))
+    assert max(values(pieces, "n_bytes")) <= 8 << 20
+    assert_same_rows(readings, table)
+    assert spark.conf.getAll == settings
+
+
 def test_the_live_flow_runs_from_landed_files_and_can_be_repeated(spark, tmp_path, out):
     files = {"a.xml": feed_xml(reading(1, 100), reading(2, 300)), "puntos_2025-07.csv": "id,descripcion\n1,Peña\n"}
     landing = land(tmp_path / "landing", files | {"puntos_2025-06.csv": "id,descripcion\n2,no longer listed\n"})
