@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aforo.operators.partitions import shuffle_partitions
 from aforo.plans import streams
 from aforo.sources.landing import Watch
 from aforo.sources.tables import DOWNLOADS, POINTS, READINGS, SNAPSHOTS
@@ -96,6 +97,22 @@ def test_untimely_readings_are_set_aside_whole(spark, awkward_dir, out):
     assert n_summed + job.set_aside().count() == readings.count()
 
 
+def test_a_large_batch_is_staged_read_and_summed_in_small_tasks(spark, bulky_dir, out):
+    settings, n_tasks = spark.conf.getAll, []
+
+    class Watched(MinuteSummary):
+        def _take(self, readings, batch_id):
+            staged = local(spark.conf.get("spark.checkpoint.dir")).glob("replay-*/inbox/batch-0")
+            n_tasks.append(max(len(list(batch.glob("part-*"))) for batch in staged))
+            n_tasks.extend([readings.rdd.getNumPartitions(), *map(shuffle_partitions, (readings.sparkSession, spark))])
+            super()._take(readings, batch_id)
+
+    summary = Watched(spark, out).replay(READINGS.load(spark, bulky_dir), n_batches=1)
+    assert min(n_tasks) >= 6
+    assert_same_rows(summary, run_sql(bulky_dir, STATEMENTS[MinuteSummary]))
+    assert spark.conf.getAll == settings
+
+
 def test_late_readings_shorten_and_remove_an_outage(spark, tmp_path, out):
     def outages_after(dated, fetched):
         reading = {"idelem": 1, "fecha_hora": at(dated), "fetched_at": at(fetched)}
