@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aforo.functions.times import floor_time
+from aforo.operators.partitions import small_tasks, source_bytes
+from aforo.storage import materialize
 
 
 def equal_runs(
@@ -15,7 +17,8 @@ def equal_runs(
     ``last_time``, ``n_rows`` and ``peak``, the greatest ``level``, of the runs for which ``wanted`` holds.
 
     No task sees a key's whole series: runs are found hour by hour, and only the first and last run
-    of each hour meet their neighbours from other hours.
+    of each hour meet their neighbours from other hours. Nearly every row can be a run of its own, so
+    the runs are found at once, in as many small tasks as the input calls for, and stored.
     """
     singles = rows.select(
         key,
@@ -31,7 +34,8 @@ def equal_runs(
     is_final = ~F.col("_is_first") & ~F.col("_is_last")
     regrouped = hourly.where(~is_final | wanted).withColumn("_scope", F.when(is_final, F.col("first_time")))
     runs = _join_neighbours(regrouped, key, max_gap, may_continue=F.col("_is_first"))
-    return runs.where(wanted).drop("_scope", "_is_first", "_is_last")
+    with small_tasks(rows.sparkSession, source_bytes(rows)):
+        return materialize(runs.where(wanted).drop("_scope", "_is_first", "_is_last"), "runs")
 
 
 def _join_neighbours(runs: DataFrame, key: str, max_gap: Column | None, may_continue: Column) -> DataFrame:

@@ -160,6 +160,17 @@ def counting_jobs(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def tasks_per_stage(spark, action):
+    """Run an action, and count the tasks of each stage that it ran, in order."""
+    tracker = spark.sparkContext.statusTracker()
+    with counting_jobs(spark):
+        action()
+        group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = sorted({stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds})
+    return [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
 def file_states(folder):
     """The size and time of change of every file below a folder."""
     files = (path for path in local(folder).rglob("*") if path.is_file())

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from aforo.plans import discovery, feed, files, history, patterns, places, readings, recent
+from aforo.session import temporary_settings
 from aforo.sources.tables import READINGS
 from aforo.traffic.maps import markers
+from aforo.traffic.readings import stuck_runs
 from aforo.traffic.recent import newest_readings
 from tests.expectations import check_query
-from tests.support import counting_jobs, plan_of, rows_scanned
+from tests.support import at, counting_jobs, plan_of, rows_scanned, tasks_per_stage, values
 
 
 @pytest.mark.parametrize(
@@ -60,3 +62,16 @@ def test_the_newest_rows_and_the_latest_fetch_come_from_one_scan(spark, awkward_
 def test_payloads_are_read_once_or_not_at_all(spark, awkward_dir):
     for query, n_reads in ((files.csv_records, 1), (files.resource_output_names, 0)):
         assert len(re.findall("ReadSchema: .*payload", plan_of(query(spark, awkward_dir)))) == n_reads
+
+
+def test_runs_in_a_large_table_are_found_in_more_tasks_than_the_session_would_use(spark, bulky_dir):
+    stored, found = READINGS.load(spark, bulky_dir), []
+
+    def find():
+        found.extend(values(stuck_runs(stored), "idelem", "first_time", "n_readings"))
+
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanning, deduplicating, hourly, stitching = tasks_per_stage(spark, find)[:4]
+    assert min(scanning, deduplicating, hourly, stitching) >= 6
+    runs = [(key, at(5 * step), min(key + 1, 110 - step)) for key in range(40) for step in range(0, 110, key + 1)]
+    assert found == [run for run in runs if run[2] >= 12]
